@@ -1,0 +1,22 @@
+"""A join for rows of which a large share may have the same key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def skew_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """``rows.join(other, key, how)``, shaped so that a hot key is split over many tasks.
+
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle
+    and nothing after the join counts on its partitioning. That fails in the commonest case: a
+    side that was just aggregated by the key, or an aggregate by the key that follows. Joining on
+    one more column, derived from the key, gives the join shuffles of its own. Spark still turns
+    it into a broadcast when it measures a side as small.
+    """
+    route = F.hash(F.col(key[0]).cast("string"))
+    joined = rows.withColumn("_route", route).join(
+        other.withColumn("_route", route), [*key, "_route"], how
+    )
+    return joined.drop("_route")

@@ -1,0 +1,234 @@
+"""Checks on the feeds: the gate's rules, quarantines, and what the rules can't see."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from daybook.functions.bookings import cents, from_cents, is_sale, product
+from daybook.functions.values import is_filled, present
+from daybook.operators import quality
+from daybook.operators.order_statistics import lower_median, running_totals
+from daybook.operators.quarantine import repeated_ids, with_reasons
+from daybook.operators.sampling import sample_per_group
+from daybook.schemas import BOOKINGS, CUSTOMERS, FEEDS, Feed
+from daybook.session import side_by_side
+from daybook.sources.datasets import read_feeds, read_table
+from daybook.sources.scratch import materialize
+from daybook.sources.warehouse import Warehouse
+
+BASELINE_BATCHES = 7
+OUTLIER_MIN_PEERS = 10
+OUTLIER_DEVIATIONS = 10
+
+
+def _for_both_feeds(
+    spark: SparkSession, data_dir: str, report: Callable[[Feed, DataFrame], DataFrame]
+) -> DataFrame:
+    bookings, customers = (
+        report(feed, rows).select(F.lit(feed.name).alias("feed"), "*")
+        for feed, rows in zip(FEEDS, read_feeds(spark, data_dir))
+    )
+    return bookings.unionByName(customers)
+
+
+def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All nineteen rules of the gate for every batch, with measured value and verdict."""
+    measures = quality.measure(*read_feeds(spark, data_dir), ["date_str"])
+    return quality.rule_report(measures, ["date_str"])
+
+
+def duplicate_key_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that repeat within a batch. One variant is a plain repeat, more are a conflict.
+
+    The ids are found first, so that only their rows are shuffled in full.
+    """
+
+    def offenders(feed: Feed, rows: DataFrame) -> DataFrame:
+        key = ["date_str", feed.id_column]
+        variants = rows.join(materialize(repeated_ids(rows, feed.id_column)), key).distinct()
+        counted = variants.groupBy(*key, "row_count").count()
+        return counted.toDF("date_str", "key_value", "row_count", "variants")
+
+    return _for_both_feeds(spark, data_dir, offenders)
+
+
+def _quarantine(
+    warehouse: Warehouse,
+    feed: Feed,
+    rows: DataFrame,
+    required: Sequence[str],
+    non_negative: Sequence[str] = (),
+) -> DataFrame:
+    """Write the tables ``clean_FEED`` and ``quarantined_FEED``, and return the second."""
+    flagged = with_reasons(rows, feed.id_column, required, non_negative)
+    clean, quarantined = (warehouse.table(f"{name}_{feed.name}") for name in ("clean", "quarantined"))
+    side_by_side(
+        warehouse.spark,
+        lambda: clean.overwrite(flagged.where("reasons = ''").drop("reasons")),
+        lambda: quarantined.overwrite(flagged.where("reasons != ''")),
+    )
+    return quarantined.read()
+
+
+def booking_row_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Split the bookings into clean rows and rows that break a rule; return the latter with reasons."""
+    bookings = read_table(spark, data_dir, "booking_feed")
+    warehouse = Warehouse.at(spark, output_dir)
+    return _quarantine(warehouse, BOOKINGS, bookings, quality.REQUIRED[BOOKINGS], quality.NON_NEGATIVE)
+
+
+def customer_row_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Split the customers into clean rows and rows that break a rule; return the latter with reasons.
+
+    A null id passes the gate but is set aside here, because every merge would insert it again.
+    """
+    customers = read_table(spark, data_dir, "customer_feed")
+    required = ["customer_id", *quality.REQUIRED[CUSTOMERS]]
+    return _quarantine(Warehouse.at(spark, output_dir), CUSTOMERS, customers, required)
+
+
+def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, batch and column: nulls, blanks, exact distinct values and the commonest one's rows."""
+
+    def cells(feed: Feed, rows: DataFrame) -> DataFrame:
+        columns = feed.file_schema.names
+        as_text = rows.selectExpr("date_str", *(f"CAST({name} AS STRING)" for name in columns))
+        return as_text.unpivot("date_str", columns, "column_name", "value")
+
+    column = ["feed", "date_str", "column_name"]
+    values = _for_both_feeds(spark, data_dir, cells).groupBy(*column, "value").count()
+    return values.groupBy(column).agg(
+        F.expr("sum(count) AS row_count"),
+        F.expr("sum(IF(value IS NULL, count, 0)) AS null_count"),
+        F.expr("sum(IF(trim(value) = '', count, 0)) AS blank_count"),
+        F.expr("count(value) AS distinct_count"),
+        F.expr("max(IF(value IS NULL, 0, count)) AS top_count"),
+    )
+
+
+def batch_volume_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag batches over twice, or under half, the median size of the seven batches before them."""
+    names = [feed.name for feed in FEEDS]
+    sizes = (
+        _for_both_feeds(spark, data_dir, lambda _, rows: rows.select("date_str"))
+        .groupBy("date_str")
+        .agg(*(F.count_if(F.col("feed") == name).alias(name) for name in names))
+        .unpivot("date_str", names, "feed", "row_count")
+    )
+    earlier = Window.partitionBy("feed").orderBy("date_str").rowsBetween(-BASELINE_BATCHES, -1)
+    verdict = """CASE WHEN baseline IS NULL THEN 'unknown' WHEN row_count > 2 * baseline THEN 'high'
+                      WHEN row_count < baseline / 2 THEN 'low' ELSE 'normal' END"""
+    return sizes.select(
+        "feed", "date_str", "row_count", F.percentile("row_count", 0.5).over(earlier).alias("baseline")
+    ).withColumn("verdict", F.expr(verdict))
+
+
+def amount_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each batch's amounts have moved from the type's previous batch, from 0 to 1.
+
+    ``distance`` is the exact Kolmogorov-Smirnov statistic. A unit or currency mistake, which
+    breaks no rule, puts it close to 1.
+    """
+    batch = ["booking_type", "date_str"]
+    amounts = read_table(spark, data_dir, "booking_feed").where(present("booking_type", "amount"))
+    in_order = Window.partitionBy("booking_type").orderBy("date_str")
+    batches = materialize(
+        amounts.groupBy(batch)
+        .agg(F.count("*").alias("bookings"))
+        .withColumn("previous_batch", F.lag("date_str").over(in_order))
+        .withColumn("next_batch", F.lead("date_str").over(in_order))
+    )
+    # Each amount counts for its own batch, and as an earlier one for the next batch.
+    histogram = (
+        amounts.join(batches, batch)
+        .select(
+            "booking_type",
+            cents(F.col("amount")).alias("value"),
+            F.posexplode(F.array("date_str", "next_batch")).alias("is_earlier", "date_str"),
+        )
+        .where("date_str IS NOT NULL")
+        .groupBy(*batch, "value")
+        .agg(F.expr("sum(1 - is_earlier) AS own"), F.expr("sum(is_earlier) AS earlier"))
+    )
+    gap = "abs(own_so_far / own_total - try_divide(earlier_so_far, earlier_total))"
+    distances = (
+        running_totals(histogram, batch, ["own", "earlier"])
+        .groupBy(batch)
+        .agg(F.expr(f"max({gap}) AS distance"))
+    )
+    return batches.drop("next_batch").join(distances, batch)
+
+
+def cross_batch_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings whose content, everything but the id, turns up in more than one batch."""
+    content = [name for name in BOOKINGS.file_schema.names if name != "booking_id"]
+    return (
+        read_table(spark, data_dir, "booking_feed")
+        .groupBy(content)
+        .agg(F.collect_set("date_str").alias("seen_in"), F.count("*").alias("row_count"))
+        .where("size(seen_in) > 1")
+        .selectExpr(
+            *content,
+            "array_min(seen_in) AS first_batch",
+            "array_max(seen_in) AS last_batch",
+            "CAST(size(seen_in) AS BIGINT) AS batches",
+            "row_count",
+        )
+    )
+
+
+def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings priced over ten median deviations from the median for their product and quantity.
+
+    Both medians are exact. A product and quantity with fewer than ten bookings, or with hardly any
+    spread in price, has no outliers.
+    """
+    peers = ["product", "booking_type", "quantity"]
+    priced = (
+        read_table(spark, data_dir, "booking_feed")
+        .withColumn("product", product())
+        .where(is_filled("product") & is_sale() & F.col("amount").isNotNull())
+        .withColumn("value", cents(F.col("amount")))
+    )
+    prices = materialize(priced.groupBy(*peers, "value").count())
+    medians = materialize(lower_median(prices, peers, "median", min_count=OUTLIER_MIN_PEERS))
+    distance = F.expr("abs(value - median)")
+    distances = (
+        prices.join(medians, peers)
+        .groupBy(*peers, "median", distance.alias("value"))
+        .agg(F.sum("count").alias("count"))
+    )
+    usual = materialize(lower_median(distances, [*peers, "median"], "deviation").where("deviation > 0"))
+    return (
+        priced.join(usual, peers)
+        .where(distance.cast("decimal(19,0)") / OUTLIER_DEVIATIONS > F.col("deviation"))
+        .select(
+            "date_str",
+            "booking_id",
+            "booking_type",
+            "product",
+            "quantity",
+            "amount",
+            from_cents(F.col("median")).alias("median_amount"),
+            from_cents(F.col("deviation")).alias("deviation"),
+        )
+    )
+
+
+def batch_inspection_sample(
+    spark: SparkSession, data_dir: str, size: int = 10, seed: int = 0
+) -> DataFrame:
+    """A repeatable random sample of each batch and booking type, for people to look at."""
+    group = ["date_str", "booking_type"]
+    bookings = read_table(spark, data_dir, "booking_feed").where("booking_type IS NOT NULL")
+    sizes = bookings.groupBy(group).agg(F.count("*").alias("group_rows"))
+    return (
+        sample_per_group(bookings, group, size, seed)
+        .join(sizes, group)
+        .select("date_str", "sample_no", "group_rows", *BOOKINGS.file_schema.names)
+    )

@@ -1,0 +1,115 @@
+"""What the checks on the feeds return, in DuckDB SQL."""
+
+from daybook.plans import shared_sql as shared
+
+QUALITY_RULE_REPORT = f"""
+SELECT *, ordinal IS NOT DISTINCT FROM
+              min(ordinal) FILTER (NOT passed) OVER (PARTITION BY date_str) AS first_failure
+FROM ({shared.rule_results()})
+"""
+
+DUPLICATE_KEY_OFFENDERS = """
+SELECT 'bookings' AS feed, date_str, booking_id AS key_value, count(*) AS row_count,
+       count(DISTINCT b) AS variants
+FROM booking_feed b WHERE booking_id IS NOT NULL GROUP BY 2, 3 HAVING count(*) > 1
+UNION ALL
+SELECT 'customers', date_str, customer_id, count(*), count(DISTINCT c)
+FROM customer_feed c WHERE customer_id IS NOT NULL GROUP BY 2, 3 HAVING count(*) > 1
+"""
+
+BOOKING_ROW_QUARANTINE = """
+SELECT *, concat_ws(',',
+    if(count(booking_id) OVER (PARTITION BY date_str, booking_id) > 1, 'repeated:booking_id', NULL),
+    if(customer_id IS NULL, 'null:customer_id', NULL),
+    if(booking_date IS NULL, 'null:booking_date', NULL),
+    if(amount IS NULL, 'null:amount', NULL),
+    if(booking_type IS NULL, 'null:booking_type', NULL),
+    if(booking_status IS NULL, 'null:booking_status', NULL),
+    if(amount < 0, 'negative:amount', NULL),
+    if(quantity < 0, 'negative:quantity', NULL),
+    if(discount < 0, 'negative:discount', NULL)) AS reasons
+FROM booking_feed QUALIFY reasons <> ''
+"""
+
+CUSTOMER_ROW_QUARANTINE = """
+SELECT *, concat_ws(',',
+    if(count(customer_id) OVER (PARTITION BY date_str, customer_id) > 1,
+       'repeated:customer_id', NULL),
+    if(customer_id IS NULL, 'null:customer_id', NULL),
+    if(customer_name IS NULL, 'null:customer_name', NULL),
+    if(customer_address IS NULL, 'null:customer_address', NULL),
+    if(email IS NULL, 'null:email', NULL),
+    if(valid_from IS NULL, 'null:valid_from', NULL),
+    if(valid_to IS NULL, 'null:valid_to', NULL)) AS reasons
+FROM customer_feed QUALIFY reasons <> ''
+"""
+
+FEED_COLUMN_PROFILE = """
+WITH cells AS (
+    SELECT 'bookings' AS feed, * FROM (SELECT COLUMNS(*)::VARCHAR FROM booking_feed)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE date_str)))
+    UNION ALL
+    SELECT 'customers', * FROM (SELECT COLUMNS(*)::VARCHAR FROM customer_feed)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE date_str))))
+SELECT feed, date_str, column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
+       count(*) FILTER (trim(value, ' ') = '') AS blank_count,
+       count(DISTINCT value) AS distinct_count, max(copies) AS top_count
+FROM (SELECT *, count(value) OVER (PARTITION BY feed, date_str, column_name, value) AS copies
+      FROM cells)
+GROUP BY 1, 2, 3
+"""
+
+BATCH_VOLUME_ANOMALY = f"""
+WITH sizes AS (
+    SELECT 'bookings' AS feed, date_str,
+           (SELECT count(*) FROM booking_feed f WHERE f.date_str = b.date_str) AS row_count
+    FROM ({shared.FEED_BATCHES}) b
+    UNION ALL
+    SELECT 'customers', date_str, (SELECT count(*) FROM customer_feed f WHERE f.date_str = b.date_str)
+    FROM ({shared.FEED_BATCHES}) b)
+SELECT *, CASE WHEN baseline IS NULL THEN 'unknown' WHEN row_count > 2 * baseline THEN 'high'
+               WHEN 2 * row_count < baseline THEN 'low' ELSE 'normal' END AS verdict
+FROM (SELECT *, median(row_count) OVER (PARTITION BY feed ORDER BY date_str
+                                        ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS baseline
+      FROM sizes)
+"""
+
+AMOUNT_DISTRIBUTION_DRIFT = """
+WITH amounts AS (FROM booking_feed WHERE booking_type IS NOT NULL AND amount IS NOT NULL),
+batches AS (
+    SELECT booking_type, date_str, count(*) AS bookings,
+           lag(date_str) OVER (PARTITION BY booking_type ORDER BY date_str) AS previous_batch
+    FROM amounts GROUP BY 1, 2),
+shares AS (
+    SELECT b.*, count(*) FILTER (a.date_str = b.date_str) OVER upto / bookings AS own,
+           count(*) FILTER (a.date_str <> b.date_str) OVER upto
+               / nullif(count(*) OVER pair - bookings, 0) AS earlier
+    FROM batches b JOIN amounts a
+      ON a.booking_type = b.booking_type AND a.date_str IN (b.date_str, b.previous_batch)
+    WINDOW pair AS (PARTITION BY b.booking_type, b.date_str), upto AS (pair ORDER BY amount))
+SELECT booking_type, date_str, bookings, previous_batch, max(abs(own - earlier)) AS distance
+FROM shares GROUP BY ALL
+"""
+
+CROSS_BATCH_REPEATS = """
+SELECT * EXCLUDE (booking_id, date_str), min(date_str) AS first_batch, max(date_str) AS last_batch,
+       count(DISTINCT date_str) AS batches, count(*) AS row_count
+FROM booking_feed GROUP BY ALL HAVING batches > 1
+"""
+
+AMOUNT_OUTLIERS = """
+WITH priced AS (
+    SELECT date_str, booking_id, booking_type,
+           if(booking_type = 'Hotel', hotel_name, flight_number) AS product, quantity, amount
+    FROM booking_feed
+    WHERE booking_type IN ('Hotel', 'Flight') AND trim(product, ' ') <> ''
+      AND amount IS NOT NULL AND quantity > 0),
+centred AS (
+    SELECT *, quantile_disc(amount, 0.5)
+                  OVER (PARTITION BY booking_type, product, quantity) AS median_amount
+    FROM priced)
+SELECT *, (quantile_disc(abs(amount - median_amount), 0.5) OVER peers)::DECIMAL(18, 2) AS deviation
+FROM centred
+WINDOW peers AS (PARTITION BY booking_type, product, quantity)
+QUALIFY count(*) OVER peers >= 10 AND deviation > 0 AND abs(amount - median_amount) > 10 * deviation
+"""

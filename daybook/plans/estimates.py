@@ -1,0 +1,76 @@
+"""Reports from mergeable sketches: one scan of the feed, and a shuffle of sketches instead of rows."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from daybook.functions.bookings import booking_month, cost, is_sale
+from daybook.functions.values import present
+from daybook.sources.datasets import read_table
+
+# 2**14 HyperLogLog buckets: a standard error of 0.8%.
+HLL_BITS = 14
+WEEK_BATCHES = 7
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# A quantile's rank is off by at most 1 / 2000 of its group.
+QUANTILE_ACCURACY = 2000
+HITTER_COLUMNS = ["customer_id", "hotel_name", "flight_number"]
+# With 10,000 counters an estimate is off by under 0.0003 of the rows. Reporting from 0.0015 thus
+# finds every value above 0.002 and none below 0.001, and fewer than 1,000 can qualify.
+HITTER_COUNTERS = 10_000
+HITTER_SHARE = 0.0015
+HITTER_CANDIDATES = 1000
+# Sketches are first merged in this many groups, so that no task has to merge one per input split.
+MERGE_GROUPS = 512
+
+
+def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per batch, over the last seven batches and to date."""
+    batches = (
+        read_table(spark, data_dir, "booking_feed")
+        .groupBy("date_str")
+        .agg(F.count("*").alias("bookings"), F.hll_sketch_agg("customer_id", HLL_BITS).alias("sketch"))
+    )
+    # By now there is one row per batch.
+    to_date = Window.orderBy("date_str")
+    week = to_date.rowsBetween(1 - WEEK_BATCHES, 0)
+    return batches.select(
+        "date_str",
+        "bookings",
+        F.hll_sketch_estimate("sketch").alias("batch_customers"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(week)).alias("week_customers"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(to_date)).alias("customers_to_date"),
+    )
+
+
+def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated median, 90th and 99th percentile of a sale's cost, per type and month."""
+    quantiles = F.percentile_approx(cost(), list(QUANTILES.values()), QUANTILE_ACCURACY)
+    return (
+        read_table(spark, data_dir, "booking_feed")
+        .where(is_sale())
+        .where(present("booking_type", "booking_date", "amount", "discount"))
+        .groupBy("booking_type", booking_month())
+        .agg(F.count("*").alias("bookings"), *(quantiles[i].alias(n) for i, n in enumerate(QUANTILES)))
+    )
+
+
+def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers, hotels and flights that each hold over about 0.15% of their column's values."""
+    values = (
+        read_table(spark, data_dir, "booking_feed")
+        .select(*(F.col(name).cast("string") for name in HITTER_COLUMNS))
+        .unpivot([], HITTER_COLUMNS, "column_name", "value")
+        .where("value IS NOT NULL")
+    )
+    sketches = (
+        values.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("column_name", "merge_group")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(value, {HITTER_COUNTERS}) AS sketch"))
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {HITTER_COUNTERS}) AS sketch"))
+    )
+    return (
+        sketches.selectExpr("*", f"inline(approx_top_k_estimate(sketch, {HITTER_CANDIDATES}))")
+        .where(F.col("count") >= HITTER_SHARE * F.col("rows"))
+        .selectExpr("column_name", "item AS value", "count AS estimated_rows")
+    )

@@ -1,0 +1,62 @@
+"""Finding the customers who have more than one account."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from daybook.functions.values import folded
+from daybook.operators.components import component_roots
+from daybook.operators.joins import skew_join
+from daybook.operators.scd2 import IS_OPEN
+from daybook.operators.similarity import similar_ids
+from daybook.sources.datasets import read_table
+
+
+def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the ids that are linked, directly or through others, by an email or a phone number.
+
+    Emails are compared trimmed and in lower case, phones by their digits. Each holder of a contact
+    is linked to its lowest holder only, so a placeholder address costs one link per account.
+    """
+    listed, stored = (
+        read_table(spark, data_dir, name).select("customer_id", "email", "phone_number")
+        for name in ("customer_feed", "stored_customers")
+    )
+    rows = listed.union(stored).where("customer_id IS NOT NULL")
+    spellings = F.array(folded("email"), F.regexp_replace("phone_number", "[^0-9]+", ""))
+    contacts = (
+        rows.distinct()
+        .select("customer_id", F.posexplode(spellings).alias("channel", "contact"))
+        .where("contact != ''")
+    )
+    shared = (
+        contacts.groupBy("contact", "channel")
+        .agg(F.min("customer_id").alias("lowest"), F.max("customer_id").alias("highest"))
+        .where("lowest < highest")
+    )
+    links = skew_join(contacts, shared, ["contact", "channel"], "inner").select("customer_id", "lowest")
+
+    members = component_roots(links).toDF("customer_id", "cluster_id")
+    sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
+    return (
+        rows.select("customer_id")
+        .distinct()
+        .join(members, "customer_id", "left")
+        .withColumn("cluster_id", F.coalesce("cluster_id", "customer_id"))
+        .transform(skew_join, sizes, ["cluster_id"], "left")
+        .selectExpr("customer_id", "cluster_id", "coalesce(cluster_size, 1) AS cluster_size")
+    )
+
+
+def customer_near_duplicates(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    """Pairs of current customers in one town and postcode whose names differ by a typing slip."""
+    current = (
+        read_table(spark, data_dir, "stored_customers")
+        .where(IS_OPEN)
+        .where(F.col("customer_id").isNotNull() & F.col("customer_address").rlike(r"[0-9]{5}\z"))
+        .select(
+            F.col("customer_id").alias("id"),
+            F.substring_index("customer_address", "\n", -1).alias("block"),
+            folded("customer_name").alias("text"),
+        )
+    )
+    return similar_ids(current, max_edits).withColumnRenamed("id", "customer_id")

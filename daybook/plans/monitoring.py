@@ -1,0 +1,124 @@
+"""What goes on around the daily job: its trigger, its backlog, its ledger and its event bus."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from daybook.functions.json_documents import listed_batches, member, parse_document, requested_key
+from daybook.functions.object_keys import batch_named_in, key_of
+from daybook.functions.values import present
+from daybook.operators.alerts import JOB_STATE_CHANGE, route
+from daybook.operators.batches import landed_pairs, ledger_entries, paired_at, with_status
+from daybook.operators.joins import skew_join
+from daybook.schemas import CUSTOMERS
+from daybook.sources.datasets import read_table
+from daybook.sources.warehouse import Warehouse
+
+
+def arrival_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide for every object notice whether it starts the load (200) or finds a file missing (404).
+
+    The load starts if both files of the batch that the key names had landed when the notice came.
+    ``job_key`` is the key to start it with. A notice that can't be read has only its ``event_id``.
+    """
+    notices = (
+        read_table(spark, data_dir, "arrival_events")
+        .withColumn("notice", parse_document("payload"))
+        .select("event_id", "received_at", requested_key("notice").alias("object_key"))
+        .distinct()
+        .withColumn("date_str", batch_named_in(F.col("object_key")))
+    )
+    pairs = landed_pairs(read_table(spark, data_dir, "landing_files"), batch_name=".*")
+    complete = pairs.select("date_str", paired_at().alias("paired_at"))
+    batch, starts = F.col("date_str"), F.expr("paired_at <= received_at")
+    outcome = F.when(starts, "Job triggered for ").otherwise("Missing paired file for ")
+    return skew_join(notices, complete, ["date_str"], "left").select(
+        "event_id",
+        "object_key",
+        "date_str",
+        F.when(starts, 200).when(batch.isNotNull(), 404).alias("status_code"),
+        F.concat(outcome, batch).alias("message"),
+        F.when(starts, key_of(CUSTOMERS, batch)).alias("job_key"),
+    )
+
+
+def alert_routing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Put failed job runs and the jobs' own alerts in the outbox, each event once, and return it."""
+    notifications = route(read_table(spark, data_dir, "bus_events"))
+    outbox = Warehouse.at(spark, output_dir).table("outbox", schema=notifications.schema)
+    return outbox.write(notifications.join(outbox.read(), "event_id", "left_anti")).read()
+
+
+def batch_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlog: each landed batch as 'ready', 'missing_pair' or 'already_processed'."""
+    pairs = landed_pairs(read_table(spark, data_dir, "landing_files"))
+    ledger = ledger_entries(read_table(spark, data_dir, "ledger_versions"))
+    return with_status(pairs, ledger, ["date_str"])
+
+
+def ledger_lost_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each time a batch dropped out of the ledger, and so could be loaded twice, and its return."""
+    versions = read_table(spark, data_dir, "ledger_versions")
+    # The ledger is saved about once a day, and only numbers and times pass through this window.
+    in_order = Window.orderBy("version_id")
+    successors = versions.select(
+        "version_id",
+        F.lead("version_id").over(in_order).alias("lost_in"),
+        F.lead("written_at").over(in_order).alias("lost_at"),
+    )
+    listings = versions.select(
+        "version_id", F.explode(F.array_distinct(listed_batches("body"))).alias("date_str")
+    )
+    next_listing = F.lead("version_id").over(Window.partitionBy("date_str").orderBy("version_id"))
+    return (
+        listings.withColumn("restored_in", next_listing)
+        .join(successors, "version_id")
+        .where("NOT (restored_in <=> lost_in)")
+        .select("date_str", "lost_in", "lost_at", "restored_in")
+    )
+
+
+def ledger_fact_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare ledger and fact table batch by batch, to find half-finished loads before a restart."""
+    listed = (
+        ledger_entries(read_table(spark, data_dir, "ledger_versions"))
+        .groupBy("date_str")
+        .agg(F.count("*").alias("ledger_entries"))
+    )
+    stored = (
+        read_table(spark, data_dir, "stored_fact")
+        .groupBy("date_str")
+        .agg(F.count("*").alias("fact_rows"), F.sum("total_amount_sum").alias("total_amount"))
+    )
+    state = """CASE WHEN ledger_entries = 0 THEN 'not_in_ledger' WHEN fact_rows = 0 THEN 'no_facts'
+                    WHEN ledger_entries > 1 THEN 'listed_twice' ELSE 'consistent' END"""
+    both = listed.join(stored, "date_str", "full").fillna(0, ["ledger_entries", "fact_rows"])
+    return both.withColumn("state", F.expr(state))
+
+
+def job_run_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job, how its runs ended and how long the successful ones took.
+
+    A run starts with its first RUNNING event and ends with its last event in a final state.
+    """
+    events = (
+        read_table(spark, data_dir, "bus_events")
+        .where(F.col("detail_type") == JOB_STATE_CHANGE)
+        .withColumn("detail", parse_document("detail"))
+        .select("event_id", "event_time", *(member("detail", n) for n in ("job_name", "run_id", "state")))
+        .where(present("job_name", "run_id"))
+    )
+    is_final = F.col("state").isin("SUCCEEDED", "FAILED", "TIMEOUT", "STOPPED")
+    runs = events.groupBy("job_name", "run_id").agg(
+        F.expr("min(event_time) FILTER (WHERE state = 'RUNNING') AS started_at"),
+        F.max(F.when(is_final, F.struct("event_time", "event_id", "state"))).alias("last"),
+    )
+    seconds = "CAST(last.event_time - started_at AS DECIMAL(20, 6))"
+    timed = "last.state = 'SUCCEEDED' AND started_at <= last.event_time"
+    return runs.groupBy("job_name").agg(
+        F.count("*").alias("runs"),
+        F.expr("count_if(last.state = 'SUCCEEDED') AS succeeded"),
+        F.expr("count_if(last.state = 'FAILED') AS failed"),
+        F.expr("count_if(last.state IN ('TIMEOUT', 'STOPPED')) AS aborted"),
+        F.expr("count_if(last IS NULL) AS unfinished"),
+        F.expr(f"avg(CAST({seconds} AS DOUBLE)) FILTER (WHERE {timed}) AS mean_seconds"),
+    )

@@ -1,0 +1,250 @@
+"""Business reports on the fact table and the bookings.
+
+Every window here runs after an aggregate, over at most one row per batch or calendar day. The
+rankings keep each task's best rows before they shuffle, as Spark does for a filtered row number.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from daybook.functions.bookings import (
+    booking_month,
+    cents,
+    cost,
+    is_cancelled,
+    is_sale,
+    money_total,
+    months_after,
+    product,
+)
+from daybook.functions.values import folded, is_filled, present
+from daybook.operators.order_statistics import running_totals
+from daybook.schemas import MONEY_TOTAL
+from daybook.sources.datasets import read_table
+from daybook.sources.scratch import materialize
+
+TOP_CUSTOMERS = 100
+TOP_PRODUCTS = 10
+RFM_SCORES = 5
+ATTACH_DAYS = 3
+# The end of an address such as "Town, QB 12345".
+_REGION = r" ([A-Z]{2}) [0-9]{5}\z"
+
+
+def _latest(history: DataFrame, column: str) -> DataFrame:
+    """Per customer, a column's value in the version that lasts longest, open or not."""
+    latest = F.max(F.struct("valid_to", "valid_from", column))[column]
+    return history.groupBy("customer_id").agg(latest.alias(column))
+
+
+def fact_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table's totals and exact customer counts by batch and type, by either, and overall."""
+    fact = read_table(spark, data_dir, "stored_fact")
+    measures = [
+        F.count("*").alias("fact_rows"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("total_amount_sum").alias("total_amount"),
+        F.sum("total_quantity_sum").alias("total_quantity"),
+    ]
+    levels = [["date_str", "booking_type"], ["date_str"], ["booking_type"]]
+    level = """CASE WHEN date_str IS NULL THEN IF(booking_type IS NULL, 'all', 'type')
+                    ELSE IF(booking_type IS NULL, 'batch', 'batch_type') END AS level"""
+    # The overall row is not a grouping set, because an empty table must have it too.
+    return (
+        fact.groupingSets(levels, "date_str", "booking_type")
+        .agg(*measures)
+        .unionByName(fact.agg(*measures), allowMissingColumns=True)
+        .selectExpr(level, "*")
+    )
+
+
+def customer_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's amount and quantity per batch and over all their batches so far."""
+    timeline = Window.partitionBy("customer_id").orderBy("date_str")
+    return (
+        read_table(spark, data_dir, "stored_fact")
+        .groupBy("customer_id", "date_str")
+        .agg(
+            money_total("total_amount_sum").alias("batch_amount"),
+            F.sum("total_quantity_sum").alias("batch_quantity"),
+        )
+        .select(
+            "*",
+            F.sum("batch_amount").over(timeline).cast(MONEY_TOTAL).alias("amount_to_date"),
+            F.sum("batch_quantity").over(timeline).alias("quantity_to_date"),
+            F.lag("date_str").over(timeline).alias("previous_batch"),
+        )
+    )
+
+
+def top_customers_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred customers with the highest total of each booking type, with their latest names."""
+    ranking = Window.partitionBy("booking_type").orderBy(F.desc("total_amount"), "customer_id")
+    best = materialize(
+        read_table(spark, data_dir, "stored_fact")
+        .groupBy("booking_type", "customer_id")
+        .agg(
+            money_total("total_amount_sum").alias("total_amount"),
+            F.sum("total_quantity_sum").alias("total_quantity"),
+        )
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= TOP_CUSTOMERS)
+    )
+    their_history = read_table(spark, data_dir, "stored_customers").join(best, "customer_id", "left_semi")
+    return best.join(_latest(their_history, "customer_name"), "customer_id", "left").select(
+        "booking_type", "place", "customer_id", "customer_name", "total_amount", "total_quantity"
+    )
+
+
+def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table's totals by type and by the region of the customer's latest address."""
+    addresses = _latest(read_table(spark, data_dir, "stored_customers"), "customer_address")
+    regions = addresses.select("customer_id", F.regexp_extract("customer_address", _REGION, 1).alias("region"))
+    return (
+        read_table(spark, data_dir, "stored_fact")
+        .groupBy("customer_id", "booking_type")
+        .agg(F.sum("total_amount_sum").alias("amount"), F.sum("total_quantity_sum").alias("quantity"))
+        .join(regions, "customer_id", "left")
+        .groupBy(F.expr("IF(region != '', region, 'unknown') AS region"), "booking_type")
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum("amount").cast(MONEY_TOTAL).alias("total_amount"),
+            F.sum("quantity").alias("total_quantity"),
+        )
+    )
+
+
+def top_hotels_and_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's ten hotels and ten flights with the highest net amount.
+
+    Distinct customers are the costly measure, so they are counted afterwards, for the winners only.
+    """
+    key = ["booking_month", "booking_type", "product"]
+    sales = (
+        read_table(spark, data_dir, "booking_feed")
+        .where(is_sale() & F.col("booking_date").isNotNull() & is_filled(product()))
+        .select("*", booking_month(), folded(product()).alias("product"))
+    )
+    ranking = Window.partitionBy("booking_month", "booking_type").orderBy(F.desc("net_amount"), "product")
+    best = materialize(
+        sales.groupBy(key)
+        .agg(F.count("*").alias("bookings"), money_total(cost()).alias("net_amount"))
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= TOP_PRODUCTS)
+    )
+    return (
+        sales.join(best, key)
+        .groupBy(best.columns)
+        .agg(F.count_distinct("customer_id").alias("customers"))
+        .select("booking_month", "booking_type", "place", "product", "bookings", "customers", "net_amount")
+    )
+
+
+def monthly_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and type, how much of the revenue is completed, pending, cancelled or discounted."""
+    statuses = ("Completed", "Pending", "Cancelled")
+    status = F.col("booking_status")
+    priced = "FILTER (WHERE amount IS NOT NULL AND discount IS NOT NULL)"
+    return (
+        read_table(spark, data_dir, "booking_feed")
+        .where(is_sale())
+        .where(present("booking_date", "booking_type"))
+        .groupBy(booking_month(), "booking_type")
+        .agg(
+            F.count("*").alias("bookings"),
+            *(money_total(F.when(status == s, cost())).alias(f"{s.lower()}_cost") for s in statuses),
+            money_total(F.when(status.isNull() | ~status.isin(*statuses), cost())).alias("other_cost"),
+            (F.count_if(is_cancelled()) / F.count("*")).alias("cancellation_rate"),
+            F.count_if(cost() < 0).alias("negative_costs"),
+            F.expr(f"try_divide(double(sum(discount) {priced}), sum(amount) {priced}) AS discount_rate"),
+        )
+    )
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every customer from 1 to 5 on recency, frequency and spending, by exact fifths.
+
+    A score rises with the share of customers who have a strictly lower value, so equal values score
+    alike. Only the lowest value of each score is worked out, fifteen numbers at most; the customers
+    are never sorted as a whole.
+    """
+    customers = materialize(
+        read_table(spark, data_dir, "booking_feed")
+        .where(is_sale())
+        .where(present("customer_id", "booking_date"))
+        .groupBy("customer_id")
+        .agg(
+            F.max("booking_date").alias("last_booking"),
+            F.count("*").alias("bookings"),
+            money_total(cost()).alias("net_amount"),
+        )
+    )
+    values = {
+        "recency_score": F.unix_date("last_booking").cast("bigint"),
+        "frequency_score": F.col("bookings"),
+        "monetary_score": cents(F.col("net_amount")),
+    }
+    histogram = (
+        customers.withColumns(values)
+        .unpivot([], list(values), "measure", "value")
+        .groupBy("measure", "value")
+        .count()
+    )
+    steps = (
+        running_totals(histogram, ["measure"], ["count"])
+        .groupBy("measure", F.expr(f"1 + {RFM_SCORES} * (count_so_far - count) DIV count_total AS score"))
+        .agg(F.min("value").alias("lowest"))
+        .collect()
+    )
+
+    def score(measure: str) -> Column:
+        reached = F.lit(1)
+        for step in sorted(step for step in steps if step.measure == measure):
+            reached = F.when(values[measure] >= step.lowest, step.score).otherwise(reached)
+        return reached
+
+    return customers.withColumns({measure: score(measure) for measure in values})
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the customers who first booked in a month, how many booked in each month after it."""
+    return (
+        read_table(spark, data_dir, "booking_feed")
+        .where(present("customer_id", "booking_date"))
+        .select("customer_id", booking_month())
+        .distinct()
+        .withColumn("cohort_month", F.min("booking_month").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort_month", "booking_month")
+        .agg(F.count("*").alias("active_customers"))
+        .select(
+            "cohort_month",
+            months_after("booking_month", "cohort_month").alias("months_since"),
+            "active_customers",
+            F.max("active_customers").over(Window.partitionBy("cohort_month")).alias("cohort_size"),
+        )
+        .withColumn("retention", F.expr("active_customers / cohort_size"))
+    )
+
+
+def flight_hotel_attach_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the share of flights whose customer also booked a hotel within three days."""
+    nearby = (
+        Window.partitionBy("customer_id")
+        .orderBy(F.unix_date("booking_date"))
+        .rangeBetween(-ATTACH_DAYS, ATTACH_DAYS)
+    )
+    return (
+        read_table(spark, data_dir, "booking_feed")
+        .where("booking_type IN ('Flight', 'Hotel')")
+        .where(present("customer_id", "booking_date"))
+        .groupBy("customer_id", "booking_date")
+        .agg(
+            F.expr("count_if(booking_type = 'Flight') AS flights"),
+            F.expr("bool_or(booking_type = 'Hotel') AS has_hotel"),
+        )
+        .withColumn("attached", F.max("has_hotel").over(nearby))
+        .where("flights > 0")
+        .groupBy(booking_month())
+        .agg(F.sum("flights").alias("flights"), F.expr("sum(IF(attached, flights, 0)) AS attached_flights"))
+        .withColumn("attach_rate", F.expr("attached_flights / flights"))
+    )

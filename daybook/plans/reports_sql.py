@@ -1,0 +1,118 @@
+"""What the business reports return, in DuckDB SQL."""
+
+_MONTH = "date_trunc('month', booking_date)::DATE"
+_NET = "coalesce(sum(amount - discount), 0)::DECIMAL(28, 2)"
+
+
+def _latest(column: str) -> str:
+    return f"""SELECT customer_id, last({column} ORDER BY valid_to, valid_from, {column}) AS {column}
+               FROM stored_customers GROUP BY 1"""
+
+
+def _cost_where(test: str) -> str:
+    return f"coalesce(sum(amount - discount) FILTER ({test}), 0)::DECIMAL(28, 2)"
+
+
+def _score(column: str) -> str:
+    return f"(1 + 5 * (rank() OVER (ORDER BY {column}) - 1) // count(*) OVER ())::INT"
+
+
+FACT_ROLLUP = """
+SELECT ['batch_type', 'batch', 'type', 'all'][grouping(date_str, booking_type) + 1] AS level,
+       date_str, booking_type, count(*) AS fact_rows, count(DISTINCT customer_id) AS customers,
+       sum(total_amount_sum)::DECIMAL(28, 2) AS total_amount,
+       sum(total_quantity_sum)::BIGINT AS total_quantity
+FROM stored_fact GROUP BY CUBE (date_str, booking_type)
+"""
+
+CUSTOMER_RUNNING_TOTALS = """
+SELECT *, (sum(batch_amount) OVER w)::DECIMAL(28, 2) AS amount_to_date,
+       (sum(batch_quantity) OVER w)::BIGINT AS quantity_to_date, lag(date_str) OVER w AS previous_batch
+FROM (SELECT customer_id, date_str, coalesce(sum(total_amount_sum), 0)::DECIMAL(28, 2) AS batch_amount,
+             sum(total_quantity_sum)::BIGINT AS batch_quantity
+      FROM stored_fact GROUP BY 1, 2)
+WINDOW w AS (PARTITION BY customer_id ORDER BY date_str)
+"""
+
+TOP_CUSTOMERS_BY_TYPE = f"""
+SELECT booking_type,
+       row_number() OVER (PARTITION BY booking_type ORDER BY total_amount DESC, customer_id)
+           ::INT AS place,
+       customer_id, customer_name, total_amount, total_quantity
+FROM (SELECT booking_type, customer_id,
+             coalesce(sum(total_amount_sum), 0)::DECIMAL(28, 2) AS total_amount,
+             sum(total_quantity_sum)::BIGINT AS total_quantity
+      FROM stored_fact GROUP BY 1, 2)
+LEFT JOIN ({_latest("customer_name")}) USING (customer_id)
+QUALIFY place <= 100
+"""
+
+REVENUE_BY_REGION = f"""
+SELECT if(regexp_full_match(customer_address[-9:], ' [A-Z][A-Z] [0-9]{{5}}'), customer_address[-8:-7], 'unknown')
+           AS region,
+       booking_type, count(DISTINCT customer_id) AS customers,
+       sum(total_amount_sum)::DECIMAL(28, 2) AS total_amount,
+       sum(total_quantity_sum)::BIGINT AS total_quantity
+FROM stored_fact LEFT JOIN ({_latest("customer_address")}) USING (customer_id)
+GROUP BY 1, 2
+"""
+
+TOP_HOTELS_AND_FLIGHTS = f"""
+SELECT booking_month, booking_type,
+       row_number() OVER (PARTITION BY booking_month, booking_type ORDER BY net_amount DESC, product)
+           ::INT AS place,
+       product, bookings, customers, net_amount
+FROM (SELECT {_MONTH} AS booking_month, booking_type,
+             lower(trim(if(booking_type = 'Hotel', hotel_name, flight_number), ' ')) AS product,
+             count(*) AS bookings, count(DISTINCT customer_id) AS customers, {_NET} AS net_amount
+      FROM booking_feed
+      WHERE booking_type IN ('Hotel', 'Flight') AND product <> ''
+        AND booking_date IS NOT NULL AND quantity > 0
+      GROUP BY 1, 2, 3)
+QUALIFY place <= 10
+"""
+
+MONTHLY_STATUS_MIX = f"""
+SELECT {_MONTH} AS booking_month, booking_type, count(*) AS bookings,
+       {_cost_where("booking_status = 'Completed'")} AS completed_cost,
+       {_cost_where("booking_status = 'Pending'")} AS pending_cost,
+       {_cost_where("booking_status = 'Cancelled'")} AS cancelled_cost,
+       ({_NET} - completed_cost - pending_cost - cancelled_cost)::DECIMAL(28, 2) AS other_cost,
+       count(*) FILTER (booking_status = 'Cancelled') / count(*) AS cancellation_rate,
+       count(*) FILTER (amount < discount) AS negative_costs,
+       sum(discount) FILTER (amount IS NOT NULL)::DOUBLE
+           / nullif(sum(amount) FILTER (discount IS NOT NULL), 0)::DOUBLE AS discount_rate
+FROM booking_feed WHERE booking_date IS NOT NULL AND booking_type IS NOT NULL AND quantity > 0
+GROUP BY 1, 2
+"""
+
+CUSTOMER_RFM_SCORES = f"""
+SELECT *, {_score("last_booking")} AS recency_score, {_score("bookings")} AS frequency_score,
+       {_score("net_amount")} AS monetary_score
+FROM (SELECT customer_id, max(booking_date) AS last_booking, count(*) AS bookings, {_NET} AS net_amount
+      FROM booking_feed WHERE customer_id IS NOT NULL AND booking_date IS NOT NULL AND quantity > 0
+      GROUP BY 1)
+"""
+
+COHORT_RETENTION = f"""
+WITH dated AS (
+    SELECT customer_id, {_MONTH} AS m, min(m) OVER (PARTITION BY customer_id) AS cohort_month
+    FROM booking_feed WHERE customer_id IS NOT NULL AND booking_date IS NOT NULL),
+sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM dated GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, m)::INT AS months_since,
+       count(DISTINCT customer_id) AS active_customers, cohort_size,
+       active_customers / cohort_size AS retention
+FROM dated JOIN sizes USING (cohort_month) GROUP BY 1, 2, cohort_size
+"""
+
+FLIGHT_HOTEL_ATTACH_RATE = f"""
+WITH hotel_days AS (
+    SELECT DISTINCT customer_id, booking_date FROM booking_feed WHERE booking_type = 'Hotel')
+SELECT {_MONTH} AS booking_month, count(*) AS flights,
+       count(*) FILTER (attached) AS attached_flights, attached_flights / flights AS attach_rate
+FROM (SELECT booking_date, EXISTS (FROM hotel_days h WHERE h.customer_id = f.customer_id
+                                   AND abs(h.booking_date - f.booking_date) <= 3) AS attached
+      FROM booking_feed f
+      WHERE booking_type = 'Flight' AND customer_id IS NOT NULL AND booking_date IS NOT NULL)
+GROUP BY 1
+"""
