@@ -43,7 +43,7 @@ def fact_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     untouched = fact.read().where(~F.col("date_str").isin(batches))
     draft = draft_upsert(fact, fact_rows(bookings, customers), batches)
     fact.publish(draft, replace=batches)
-    return draft.rows.unionByName(untouched.withColumn("action", F.lit("kept")))
+    return draft.read().unionByName(untouched.withColumn("action", F.lit("kept")))
 
 
 def fact_schema_evolution(

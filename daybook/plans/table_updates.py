@@ -55,7 +55,7 @@ def record_merge_metrics(
     The counts come from the written files. An anomaly raises an alert but stops nothing. They are
     filed under the version that the history is about to get, so a repeated attempt replaces them.
     """
-    metrics = merge_metrics(before, customers, draft.rows, step)
+    metrics = merge_metrics(before, customers, draft.read(), step)
     partition = [str(history_version)]
     table = warehouse.merge_metrics()
     table.write(metrics.withColumn("history_version", F.lit(history_version)), replace=partition)

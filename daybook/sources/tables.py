@@ -26,9 +26,14 @@ _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Draft:
     """Written rows that are not yet part of their table, and the folder of each partition."""
 
-    rows: DataFrame
+    table: "Table"
+    schema: StructType
     folders: Mapping[str, str]
 
+    def read(self) -> DataFrame:
+        """The rows as they were written."""
+        return self.table.read_folders(self.folders.values(), self.schema)
+
 
 class Table:
     """A table as it was when this object was made, plus the changes made through this object.
@@ -87,7 +92,7 @@ class Table:
         """The rows of some partitions, by default all. Older files show newer columns as null."""
         if not self.schema:
             raise DaybookError(f"there is no table at {self.path}")
-        rows = self._read_folders(
+        rows = self.read_folders(
             [
                 folder
                 for partition, folders in self._manifest["folders"].items()
@@ -120,7 +125,7 @@ class Table:
         for name in Folder(self.spark, f"{self.path}/{root}").names():
             partition = unquote(name.removeprefix("partition="))
             folders["" if partition == _EMPTY_PARTITION else partition] = f"{root}/{name}"
-        return Draft(self._read_folders(folders.values(), rows.schema), folders)
+        return Draft(self, rows.schema, folders)
 
     def publish(
         self,
@@ -139,8 +144,8 @@ class Table:
         adopted = self._manifest["adopted"]
         if adopted:
             adopted = {**adopted, "replaced": sorted({*adopted["replaced"], *replace})}
-        schema = self.schema or draft.rows.schema
-        added = [draft.rows.schema[name] for name in add_columns if name not in schema.names]
+        schema = self.schema or draft.schema
+        added = [draft.schema[name] for name in add_columns if name not in schema.names]
         self._commit(
             schema=StructType([*schema, *added]).jsonValue(),
             folders=folders,
@@ -159,14 +164,15 @@ class Table:
         """Make the rows the table's whole content. They may be computed from the table itself."""
         draft = self.draft(rows)
         self._commit(
-            schema=(self.schema or draft.rows.schema).jsonValue(),
+            schema=(self.schema or draft.schema).jsonValue(),
             folders={partition: [folder] for partition, folder in draft.folders.items()},
             adopted=None,
             notes={**self.notes, **(notes or {})},
         )
         return self
 
-    def _read_folders(self, folders: Collection[str], schema: StructType) -> DataFrame:
+    def read_folders(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        """The rows in some of the table's data folders, published or not."""
         if not folders:
             return frame_of(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
