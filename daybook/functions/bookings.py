@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daybook.schemas import MONEY, MONEY_TOTAL
+from daybook.schemas import MONEY_TOTAL
 
 
 def cost() -> Column:
@@ -23,9 +23,7 @@ def is_cancelled() -> Column:
 
 def product() -> Column:
     """The hotel of a Hotel booking, the flight of a Flight booking, otherwise null."""
-    return F.expr(
-        "CASE booking_type WHEN 'Hotel' THEN hotel_name WHEN 'Flight' THEN flight_number END"
-    )
+    return F.expr("CASE booking_type WHEN 'Hotel' THEN hotel_name WHEN 'Flight' THEN flight_number END")
 
 
 def booking_month() -> Column:
@@ -41,13 +39,3 @@ def months_after(later: Column | str, earlier: Column | str) -> Column:
 def money_total(money: Column | str) -> Column:
     """Aggregate: the sum of the non-null amounts, 0 if there are none."""
     return F.coalesce(F.sum(money), F.lit(0)).cast(MONEY_TOTAL)
-
-
-def cents(money: Column) -> Column:
-    """An amount as a whole number of hundredths."""
-    return (money * 100).cast("bigint")
-
-
-def from_cents(hundredths: Column) -> Column:
-    """The inverse of ``cents``."""
-    return (hundredths.cast("decimal(19,0)") / 100).cast(MONEY)

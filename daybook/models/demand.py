@@ -23,8 +23,9 @@ def forecast(bookings: DataFrame, cutoff: date | None) -> DataFrame:
     calendar = bookings.sparkSession.range(1 - LEARNING_DAYS, FORECAST_DAYS + 1, numPartitions=1).select(
         F.explode(F.lit(BOOKING_TYPES)).alias("booking_type"), F.col("id").cast("int").alias("day")
     )
+    in_calendar = F.col("booking_date").between(last_known - LEARNING_DAYS, last_known + FORECAST_DAYS)
     daily = (
-        bookings.where(F.col("booking_date").between(last_known - LEARNING_DAYS, last_known + FORECAST_DAYS))
+        bookings.where(in_calendar)
         .groupBy("booking_type", F.datediff("booking_date", last_known).alias("day"))
         .agg(F.count("*").alias("actual"))
     )
@@ -33,7 +34,8 @@ def forecast(bookings: DataFrame, cutoff: date | None) -> DataFrame:
     # The days before a type's first booking say nothing about its demand.
     in_business = F.col("day") >= F.min(F.when(F.col("actual") > 0, F.col("day"))).over(of_type)
     factor = F.try_divide(F.avg("known").over(of_weekday), F.avg("known").over(of_type))
-    trend = F.regr_intercept("level", "day").over(of_type) + F.regr_slope("level", "day").over(of_type) * F.col("day")
+    slope = F.regr_slope("level", "day").over(of_type)
+    trend = F.regr_intercept("level", "day").over(of_type) + slope * F.col("day")
     expected = F.coalesce(trend, F.avg("level").over(of_type)) * F.coalesce("factor", F.lit(1.0))
     return (
         calendar.join(daily, ["booking_type", "day"], "left")
@@ -57,5 +59,5 @@ def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     There are no rows if no batch is named after a day as yyyy-MM-dd.
     """
     bookings = read_table(spark, data_dir, "booking_feed")
-    batch_days = bookings.select("date_str").distinct().select(parse_as(F.col("date_str"), DAY).alias("day"))
-    return forecast(bookings, batch_days.agg(F.max("day") - UNSETTLED_DAYS).first()[0])
+    cutoff = F.max(parse_as(F.col("date_str"), DAY)) - UNSETTLED_DAYS
+    return forecast(bookings, bookings.select("date_str").distinct().agg(cutoff).first()[0])

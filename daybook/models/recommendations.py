@@ -1,54 +1,50 @@
 """Hotel recommendations from what the guests of a customer's favourite hotel also book.
 
 A customer links their favourite to each of their other hotels, not every hotel to every other, so
-even an agency that has booked them all adds only one link per hotel.
+even an agency that has booked them all adds only one link per hotel. Inside this module a hotel is
+known by its ``rank`` in popularity.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.values import folded, is_filled
+from daybook.functions.values import folded, is_filled, present
 from daybook.models.holdout import split_by_batch
-from daybook.operators.joins import skew_join
-from daybook.operators.order_statistics import running_totals
+from daybook.operators.order_statistics import with_rank
+from daybook.operators.partitioning import skew_join
 from daybook.sources.datasets import read_table
 from daybook.sources.scratch import materialize
 
 # This many hotels related to the favourite rank first; all others follow in order of popularity.
 RELATED_HOTELS = 15
-_TIE_BITS = 20
 
 
 def hotel_stays(bookings: DataFrame) -> DataFrame:
     """How often, as ``count``, each customer has booked each ``hotel``."""
-    named = bookings.where("booking_type = 'Hotel' AND customer_id IS NOT NULL").where(is_filled("hotel_name"))
+    named = bookings.where("booking_type = 'Hotel'").where(present("customer_id") & is_filled("hotel_name"))
     return named.groupBy("customer_id", folded("hotel_name").alias("hotel")).count()
 
 
 def recommend(stays: DataFrame, places: int) -> DataFrame:
     """For each customer of ``hotel_stays``, the best ``places`` hotels that they haven't booked."""
     stays = materialize(stays)
-    hotels = materialize(_by_popularity(stays.groupBy("hotel").agg(F.count("*").alias("guests"))))
+    guests = stays.groupBy("hotel").count()
+    hotels = materialize(with_rank(guests, [F.desc("count"), "hotel"]).drop("count"))
+    booked = stays.join(hotels, "hotel").drop("hotel")
     # The favourite is the most booked, and among equals the least common, which says the most.
     customers = materialize(
-        stays.join(hotels, "hotel")
-        .groupBy("customer_id")
-        .agg(F.max(F.struct("count", "rank"))["rank"].alias("favourite"), F.count("*").alias("booked"))
+        booked.groupBy("customer_id").agg(
+            F.max(F.struct("count", "rank"))["rank"].alias("favourite"), F.count("*").alias("booked")
+        )
     )
-    booked = stays.join(hotels, "hotel").select("customer_id", "rank")
-
-    related = skew_join(customers, _related(booked, customers), ["favourite"], "inner")
-    # However many hotels a customer has booked, that many more ranks hold enough unbooked ones.
-    popular = customers.select("customer_id", F.expr(f"explode(sequence(1, booked + {places})) AS rank"))
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc_nulls_last("affinity"), "rank")
-    last_rank = hotels.count()
+    # However many hotels a customer has booked, that many more of their best hold enough new ones.
+    enough = f"CAST(least(booked + {places}, {hotels.count()}) AS INT)"
+    best = f"slice(array_union(coalesce(related, array()), sequence(1L, {enough})), 1, {enough})"
+    best_first = Window.partitionBy("customer_id").orderBy("preference")
     return (
-        related.select("customer_id", "rank", "affinity")
-        .unionByName(popular.where(F.col("rank") <= last_rank), allowMissingColumns=True)
-        .unionByName(booked.withColumn("is_booked", F.lit(True)), allowMissingColumns=True)
-        .groupBy("customer_id", "rank")
-        .agg(F.max("affinity").alias("affinity"), F.max("is_booked").alias("is_booked"))
-        .where("is_booked IS NULL")
+        skew_join(customers, _related(booked, customers), ["favourite"], "left")
+        .selectExpr("customer_id", f"posexplode_outer({best}) AS (preference, rank)")
+        .join(booked, ["customer_id", "rank"], "left_anti")
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
         .join(hotels, "rank")
@@ -56,19 +52,6 @@ def recommend(stays: DataFrame, places: int) -> DataFrame:
     )
 
 
-def _by_popularity(hotels: DataFrame) -> DataFrame:
-    """Each ``hotel`` with its ``rank`` from 1 by number of guests; a hash of the name breaks ties."""
-    value = F.pmod(F.xxhash64("hotel"), 2**_TIE_BITS) - F.shiftleft("guests", _TIE_BITS)
-    ties = hotels.groupBy(value.alias("value")).agg(
-        F.count("*").alias("count"), F.sort_array(F.collect_list("hotel")).alias("hotels")
-    )
-    return (
-        running_totals(ties, [], ["count"])
-        .select("count_so_far", F.posexplode("hotels").alias("index", "hotel"))
-        .selectExpr("hotel", "count_so_far - index AS rank")
-    )
-
-
 def _related(booked: DataFrame, customers: DataFrame) -> DataFrame:
     """Per ``favourite``, the hotels most strongly linked to it. Those who book widely weigh less."""
     strongest = Window.partitionBy("favourite").orderBy(F.desc("affinity"), "rank")
@@ -80,6 +63,8 @@ def _related(booked: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(F.expr("sum(ceil(1000 / sqrt(booked))) AS affinity"))
         .withColumn("place", F.row_number().over(strongest))
         .where(F.col("place") <= RELATED_HOTELS)
+        .groupBy("favourite")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "rank")))["rank"].alias("related"))
     )
 
 

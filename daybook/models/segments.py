@@ -27,9 +27,9 @@ def behaviour(bookings: DataFrame) -> DataFrame:
     )
 
 
-def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5, seed: int = 0) -> DataFrame:
+def segment(bookings: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Every customer's ``behaviour`` and ``segment``, clustered on standardised coordinates."""
-    customers = materialize(behaviour(read_table(spark, data_dir, "booking_feed")))
+    customers = materialize(behaviour(bookings))
     spreads = customers.selectExpr(
         *(f"struct(avg({c}), stddev_pop({c}), min({c}) < max({c}))" for c in COORDINATES)
     ).first()
@@ -43,3 +43,8 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5, see
     points = customers.withColumn("features", array_to_vector(F.array(point)))
     means = KMeans(k=segments, seed=seed, maxIter=60, tol=0.01, predictionCol="segment")
     return means.fit(points).transform(points).drop("features")
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide the customers into five segments of similar booking behaviour."""
+    return segment(read_table(spark, data_dir, "booking_feed"))

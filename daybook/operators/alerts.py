@@ -15,6 +15,10 @@ MERGE_FAILURE = "Glue SCD Merge Failure"
 ROW_COUNT_ANOMALY = "Glue Row Count Anomaly"
 JOB_STATE_CHANGE = "Glue Job State Change"
 
+# Remembered events are filed by week. A redelivery has the time of its original, so only the weeks
+# of the new events need to be searched for it.
+EVENT_WEEK = "CAST(trunc(DATE(event_time), 'week') AS STRING)"
+
 DETAIL = schema_of(
     job_name=TEXT,
     date_str=TEXT,

@@ -5,10 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.json_documents import listed_batches
+from daybook.functions.json_documents import announced_key, listed_batches, parse_document
 from daybook.functions.object_keys import BATCH_NAME, daily_file, office_of
 from daybook.schemas import FEEDS
 
+READY, MISSING_PAIR, ALREADY_PROCESSED = "ready", "missing_pair", "already_processed"
+
+
+def announced_objects(notices: DataFrame) -> DataFrame:
+    """The ``object_key`` that each notice announces, if any, with its receipt as ``arrived_at``."""
+    return notices.withColumn("notice", parse_document("payload")).select(
+        announced_key("notice").alias("object_key"), F.col("received_at").alias("arrived_at")
+    )
+
 
 def daily_files(objects: DataFrame, batch_name: str = BATCH_NAME) -> DataFrame:
     """The rows whose ``object_key`` is a daily file, with ``prefix``, ``kind`` and ``date_str``."""
@@ -21,13 +30,10 @@ def office_files(uploads: DataFrame) -> DataFrame:
     return daily_files(uploads).withColumn("office", office_of("prefix")).where("office IS NOT NULL")
 
 
-def pair_files(files: DataFrame, batch_key: Sequence[str], time: str = "arrived_at") -> DataFrame:
+def pair_files(files: DataFrame, batch_key: Sequence[str]) -> DataFrame:
     """Per batch, ``bookings_at`` and ``customers_at``: when each file first came, if it has."""
     return files.groupBy(*batch_key).agg(
-        *(
-            F.min(F.when(F.col("kind") == feed.name, F.col(time))).alias(f"{feed.name}_at")
-            for feed in FEEDS
-        )
+        *(F.expr(f"min(IF(kind = '{feed.name}', arrived_at, NULL)) AS {feed.name}_at") for feed in FEEDS)
     )
 
 
@@ -48,16 +54,12 @@ def landed_pairs(listing: DataFrame, batch_name: str = BATCH_NAME) -> DataFrame:
 
 def ledger_entries(ledger_versions: DataFrame) -> DataFrame:
     """One ``date_str`` per entry of the newest ledger version, in order and with repeats."""
-    newest = ledger_versions.agg(F.max_by("body", "version_id").alias("body"))
+    newest = ledger_versions.orderBy(F.desc("version_id")).limit(1)
     return newest.select(F.explode(listed_batches("body")).alias("date_str"))
 
 
 def with_status(pairs: DataFrame, ledger: DataFrame, batch_key: Sequence[str]) -> DataFrame:
     """Add ``status``: 'missing_pair', else 'already_processed' if in the ledger, else 'ready'."""
     listed = ledger.select(*batch_key).distinct().withColumn("listed", F.lit(True))
-    status = (
-        F.when(~is_paired(), "missing_pair")
-        .when(F.col("listed"), "already_processed")
-        .otherwise("ready")
-    )
+    status = F.when(~is_paired(), MISSING_PAIR).when(F.col("listed"), ALREADY_PROCESSED).otherwise(READY)
     return pairs.join(listed, list(batch_key), "left").withColumn("status", status).drop("listed")

@@ -7,7 +7,7 @@ of edges never grows, and a chain of n nodes takes about log n passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.joins import skew_join
+from daybook.operators.partitioning import skew_join
 from daybook.sources.scratch import materialize
 
 

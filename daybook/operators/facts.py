@@ -40,6 +40,12 @@ def sales_totals(
     )
 
 
+def of_listed(totals: DataFrame, customers: DataFrame, batch_key: Sequence[str] = ("date_str",)) -> DataFrame:
+    """The totals of the customers that the same batch lists."""
+    listed = listed_customers(customers, batch_key)
+    return totals.join(listed, ["customer_id", *batch_key]).select(totals.columns)
+
+
 def fact_rows(
     bookings: DataFrame,
     customers: DataFrame,
@@ -51,6 +57,4 @@ def fact_rows(
     No customer detail reaches the fact table, so the bookings are summed before the join. The join
     then sees one row per type for even the largest agency.
     """
-    totals = sales_totals(bookings, batch_key, measures)
-    listed = listed_customers(customers, batch_key)
-    return totals.join(listed, ["customer_id", *batch_key]).select(totals.columns)
+    return of_listed(sales_totals(bookings, batch_key, measures), customers, batch_key)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.operators.joins import skew_join
+from daybook.operators.partitioning import skew_join
 from daybook.operators.scd2 import DETAILS, IS_OPEN
 from daybook.schemas import HISTORY, OPEN_END
 from daybook.sources.scratch import materialize
@@ -86,6 +86,12 @@ def customers_over_time(history: DataFrame) -> DataFrame:
     return changes.select("change_date", valid.alias("valid_customers"), "gained", "lost")
 
 
+def latest_value(history: DataFrame, column: str) -> DataFrame:
+    """Per customer, a column's value in the version that lasts longest, open or not."""
+    latest = F.max(F.struct("valid_to", "valid_from", column))[column]
+    return history.groupBy("customer_id").agg(latest.alias(column))
+
+
 def chain_versions(rows: DataFrame, order: str, compared: Sequence[str]) -> DataFrame:
     """Keep each customer's rows that differ from the one before, each valid until the next.
 

@@ -1,49 +1,139 @@
-"""Exact running totals and medians over groups of any size.
+"""Exact ranks, quantiles and running sums over groups of any size.
 
-A window or ``percentile`` brings a whole group into one task. These work on histograms instead,
-with one row per group and whole-numbered ``value``, cut into stretches of neighbouring values.
-No task holds more than one stretch of a group, or the totals of its stretches.
+A window or ``percentile`` brings a whole group into one task. These operators cut a group into
+bands of neighbouring values instead. No task holds more than the distinct values of one band, or
+one total per band. Neither a group's columns nor its numeric ``value`` may be null.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A stretch spans 2**16 values, and so has at most that many rows.
-STRETCH_BITS = 16
-
-
-def running_totals(histogram: DataFrame, group: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """For each count C add ``C_so_far``, its sum up to and including this value, and ``C_total``."""
-    rows = histogram.withColumn("_stretch", F.shiftright("value", STRETCH_BITS))
-    whole = Window.partitionBy(*group)
-    upto = whole.orderBy("_stretch")
-    stretches = (
-        rows.groupBy(*group, "_stretch")
-        .agg(*(F.sum(count).alias(count) for count in counts))
-        .select(
-            *group,
-            "_stretch",
-            *((F.sum(c).over(upto) - F.col(c)).alias(f"{c}_so_far") for c in counts),
-            *(F.sum(c).over(whole).alias(f"{c}_total") for c in counts),
-        )
+from daybook.operators.partitioning import skew_join
+from daybook.sources.scratch import materialize
+
+# A band of money holds at most 10,000 distinct amounts.
+BAND_WIDTH = 100
+# A group of up to this many values is simply sorted as an array.
+SMALL_GROUP = 50_000
+
+
+def _with_band(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("band", F.floor(F.col("value").cast("double") / BAND_WIDTH))
+
+
+def _sum_before(column: str, group: Sequence[str], order: Sequence[str]) -> Column:
+    earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+
+
+def _narrow_down(counts: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Lay the counts end to end and keep the one that ``place`` falls in, with the place inside it."""
+    inside = F.col("place") - _sum_before("count", [*group, "index"], order)
+    return counts.withColumn("place", inside).where("place BETWEEN 1 AND count").drop("count")
+
+
+def rows_at_places(rows: DataFrame, group: Sequence[str], order: Sequence[str], places: Column) -> DataFrame:
+    """The rows at given places of each group, if it were sorted by ``band`` and then by ``order``.
+
+    An input row stands for ``count`` equal ones. ``places`` is a short array of positions from 1,
+    and may use ``group_rows``, the size of the group. The result has the columns of group and order,
+    ``group_rows``, and the place's ``index`` in that array.
+
+    The first pass only counts each band. The second shuffles just the bands that hold a place.
+    """
+    total = F.sum("count").alias("count")
+    wanted_bands = materialize(
+        rows.groupBy(*group, "band")
+        .agg(total)
+        .withColumn("group_rows", F.sum("count").over(Window.partitionBy(*group)))
+        .select("*", F.posexplode(places).alias("index", "place"))
+        .transform(_narrow_down, group, ["band"])
     )
-    within = Window.partitionBy(*group, "_stretch").orderBy("value")
     return (
-        rows.join(stretches, [*group, "_stretch"])
-        .withColumns({f"{c}_so_far": F.col(f"{c}_so_far") + F.sum(c).over(within) for c in counts})
-        .drop("_stretch")
+        rows.join(wanted_bands, [*group, "band"])
+        .groupBy(*group, "group_rows", "index", "place", *order)
+        .agg(total)
+        .transform(_narrow_down, group, order)
+        .drop("place")
     )
 
 
-def lower_median(
-    histogram: DataFrame, group: Sequence[str], name: str, min_count: int = 1
+def cut_points(histogram: DataFrame, group: Sequence[str], parts: int) -> DataFrame:
+    """The ``parts - 1`` values that cut each group into equal shares; for two, the lower median.
+
+    The i-th is the lowest ``value`` with at least i / parts of the group's ``count`` at or below it.
+    """
+    places = F.array(*(F.expr(f"({cut} * group_rows + {parts - 1}) DIV {parts}") for cut in range(1, parts)))
+    return rows_at_places(_with_band(histogram), group, ["value"], places).select(*group, "value")
+
+
+def medians(
+    rows: DataFrame, group: Sequence[str], min_rows: int = 1, small_group: int = SMALL_GROUP
 ) -> DataFrame:
-    """Per group whose ``count`` sums to ``min_count`` or more, the (lower) middle ``value``."""
+    """Per group of ``min_rows`` or more, the ``median`` value and the median ``deviation`` from it.
+
+    Both take the lower middle of an even number.
+    """
+    sizes = rows.groupBy(*group).count()
+    large = materialize(sizes.where(F.col("count") > max(small_group, min_rows)).select(*group))
+    if large.isEmpty():
+        return _small_medians(rows, group, min_rows)
+    of_small = _small_medians(skew_join(rows, large, group, "left_anti"), group, min_rows)
+    return of_small.unionByName(_large_medians(skew_join(rows, large, group, "left_semi"), group))
+
+
+def _small_medians(rows: DataFrame, group: Sequence[str], min_rows: int) -> DataFrame:
+    def middle(values: Column) -> Column:
+        return F.get(F.sort_array(values), F.expr("CAST((size(values) - 1) DIV 2 AS INT)"))
+
+    distances = F.transform("values", lambda value: F.abs(value - F.col("median")))
+    return (
+        rows.groupBy(*group)
+        .agg(F.collect_list("value").alias("values"))
+        .where(F.size("values") >= min_rows)
+        .withColumn("median", middle(F.col("values")))
+        .select(*group, "median", middle(distances).alias("deviation"))
+    )
+
+
+def _large_medians(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    histogram = materialize(rows.groupBy(*group, "value").count())
+    centres = materialize(cut_points(histogram, group, 2).withColumnRenamed("value", "median"))
+    distances = skew_join(histogram, centres, group, "inner").withColumn(
+        "value", F.expr("abs(value - median)")
+    )
+    return cut_points(distances, [*group, "median"], 2).withColumnRenamed("value", "deviation")
+
+
+def largest_swing(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group, as ``swing``, how far from zero the running sum of ``weight`` by ``value`` gets."""
+    weight = F.sum("weight").alias("weight")
     return (
-        running_totals(histogram, group, ["count"])
-        .where("2 * count_so_far >= count_total AND 2 * (count_so_far - count) < count_total")
-        .where(F.col("count_total") >= min_count)
-        .select(*group, F.col("value").alias(name))
+        _with_band(rows.groupBy(*group, "value").agg(weight))
+        .withColumn("level", _sum_before("weight", [*group, "band"], ["value"]) + F.col("weight"))
+        .groupBy(*group, "band")
+        .agg(weight, F.min("level").alias("low"), F.max("level").alias("high"))
+        .withColumn("start", _sum_before("weight", group, ["band"]))
+        .groupBy(*group)
+        .agg(F.expr("max(greatest(abs(start + low), abs(start + high))) AS swing"))
+    )
+
+
+def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Number all rows from 1 as ``rank``, in an order that has no ties.
+
+    Each task of a distributed sort numbers its own rows; only the tasks' sizes meet in one place.
+    """
+    numbered = materialize(
+        rows.orderBy(*order).withColumns(
+            {"_task": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+        )
+    )
+    shifts = (
+        numbered.groupBy("_task")
+        .agg(F.count("*").alias("count"), F.min("_serial").alias("first"))
+        .select("_task", (_sum_before("count", [], ["_task"]) + 1 - F.col("first")).alias("_shift"))
     )
+    return numbered.join(shifts, "_task").selectExpr(*rows.columns, "_serial + _shift AS rank")

@@ -1,4 +1,4 @@
-"""A join for rows of which a large share may have the same key."""
+"""Keeping the work evenly spread when one key or batch holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -16,7 +16,19 @@ def skew_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -
     it into a broadcast when it measures a side as small.
     """
     route = F.hash(F.col(key[0]).cast("string"))
-    joined = rows.withColumn("_route", route).join(
-        other.withColumn("_route", route), [*key, "_route"], how
-    )
+    joined = rows.withColumn("_route", route).join(other.withColumn("_route", route), [*key, "_route"], how)
     return joined.drop("_route")
+
+
+def by_batch(rows: DataFrame) -> DataFrame:
+    """Gather each batch's rows into evenly sized tasks, so that a write makes few, full files.
+
+    Spark splits a batch that is too large for one task.
+    """
+    return rows.hint("rebalance", "date_str")
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores. A larger one is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.alerts import FILE_CHECK_FAILURE, LEDGER_FAILURE, QUALITY_FAILURE
+from daybook.operators.batches import ALREADY_PROCESSED, MISSING_PAIR
 from daybook.schemas import BOOKINGS, CUSTOMERS, Feed
 
 # The columns that the rules look at, each list in the order in which it is checked.
@@ -14,7 +15,7 @@ REQUIRED = {
     BOOKINGS: ("customer_id", "booking_date", "amount", "booking_type", "booking_status"),
     CUSTOMERS: ("customer_name", "customer_address", "email", "valid_from", "valid_to"),
 }
-NON_NEGATIVE = ("amount", "quantity", "discount")
+NON_NEGATIVE = {BOOKINGS: ("amount", "quantity", "discount"), CUSTOMERS: ()}
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,7 @@ RULES = (
     has_rows(BOOKINGS),
     unique_ids(BOOKINGS),
     *(not_null(BOOKINGS, column) for column in REQUIRED[BOOKINGS]),
-    *(non_negative(BOOKINGS, column) for column in NON_NEGATIVE),
+    *(non_negative(BOOKINGS, column) for column in NON_NEGATIVE[BOOKINGS]),
     HOTEL_NAMES,
     FLIGHT_NUMBERS,
     has_rows(CUSTOMERS),
@@ -104,14 +105,7 @@ RULES = (
 )
 
 
-def counts_for(feed: Feed) -> dict[str, str]:
-    """Everything that the rules count in one feed."""
-    return {name: test for rule in RULES if rule.feed is feed for name, test in rule.counts.items()}
-
-
-def tally(
-    rows: DataFrame, id_column: str, counts: Mapping[str, str], batch_key: Sequence[str]
-) -> DataFrame:
+def tally(rows: DataFrame, id_column: str, counts: Mapping[str, str], batch_key: Sequence[str]) -> DataFrame:
     """Counts per batch and block of 64 consecutive ids, with the ids seen as bits of ``id_bits``.
 
     The bits give an exact distinct count. Ids are numbered through, so this shuffles up to 64
@@ -124,74 +118,77 @@ def tally(
     )
 
 
-def measure(bookings: DataFrame, customers: DataFrame, batch_key: Sequence[str]) -> DataFrame:
-    """One row per batch of either feed, with all the counts that the rules need."""
-    booking_tally, customer_tally = (
-        tally(rows, feed.id_column, counts_for(feed), batch_key)
-        .withColumn(distinct_ids(feed), F.bit_count("id_bits"))
-        .drop("id_block", "id_bits")
-        for feed, rows in ((BOOKINGS, bookings), (CUSTOMERS, customers))
-    )
-    tallies = booking_tally.unionByName(customer_tally, allowMissingColumns=True)
-    counts = [name for name in tallies.columns if name not in batch_key]
-    return tallies.groupBy(*batch_key).agg(
-        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts)
-    )
-
-
-def _first_broken(outcomes: Sequence[str]) -> str:
-    """SQL that gives the outcome listed for the first broken rule, or null."""
-    cases = (f"WHEN NOT ({rule.passed}) THEN {outcome}" for rule, outcome in zip(RULES, outcomes))
-    return f"CASE {' '.join(cases)} END"
-
-
-def first_error() -> Column:
-    """For a row of ``measure``, the wording of the first broken rule; null if it passes."""
-    errors = [f"'{rule.feed.label} Data Check Failed: ' || {rule.problem}" for rule in RULES]
-    return F.expr(_first_broken(errors))
-
-
-def rule_report(measures: DataFrame, batch_key: Sequence[str]) -> DataFrame:
-    """One row per batch of ``measure`` and rule, with the measured value and the verdict."""
-    ordinals = [str(ordinal) for ordinal in range(1, len(RULES) + 1)]
-    lines = (
-        f"""named_struct(
-            'ordinal', {ordinal}, 'feed', '{rule.feed.name}', 'rule', '{rule.kind}',
-            'column_name', nullif('{rule.column or ""}', ''),
-            'metric', CAST({rule.metric} AS DOUBLE), 'passed', {rule.passed})"""
-        for ordinal, rule in zip(ordinals, RULES)
-    )
-    return (
-        measures.withColumn("first_broken", F.expr(_first_broken(ordinals)))
-        .selectExpr(*batch_key, f"inline(array({', '.join(lines)}))", "first_broken")
-        .withColumn("first_failure", F.expr("ordinal <=> first_broken"))
-        .drop("first_broken")
-    )
-
-
-def verdicts(
-    batches: DataFrame, bookings: DataFrame, customers: DataFrame, batch_key: Sequence[str]
-) -> DataFrame:
-    """Per batch, ``detail_type`` and ``error`` of the first failed check; nulls if it may load.
-
-    ``batches`` has the key and a ``status`` as from ``with_status``. The file pair is checked
-    first, then the ledger, then the rules.
-    """
-    status, batch = F.col("status"), F.col("date_str")
-    unpaired, repeated = status == "missing_pair", status == "already_processed"
-    error = (
-        F.when(unpaired, F.format_string("Missing paired file for %s", batch))
-        .when(repeated, F.format_string("File pair for %s already processed", batch))
-        .otherwise(first_error())
-    )
-    detail_type = (
-        F.when(unpaired, FILE_CHECK_FAILURE)
-        .when(repeated, LEDGER_FAILURE)
-        .when(F.col("error").isNotNull(), QUALITY_FAILURE)
-    )
-    return (
-        batches.join(measure(bookings, customers, batch_key), list(batch_key), "left")
-        .fillna(0)
-        .select(*batch_key, "status", error.alias("error"))
-        .select(*batch_key, detail_type.alias("detail_type"), "error")
-    )
+@dataclass(frozen=True)
+class Gate:
+    """Rules in the order in which they are checked, and the columns that tell batches apart."""
+
+    rules: Sequence[Rule] = RULES
+    batch_key: Sequence[str] = ("date_str",)
+
+    def report(self, bookings: DataFrame, customers: DataFrame) -> DataFrame:
+        """One row per batch of either feed and rule, with the measured value and the verdict."""
+        ordinals = [str(ordinal) for ordinal in range(1, len(self.rules) + 1)]
+        lines = (
+            f"""named_struct(
+                'ordinal', {ordinal}, 'feed', '{rule.feed.name}', 'rule', '{rule.kind}',
+                'column_name', nullif('{rule.column or ""}', ''),
+                'metric', CAST({rule.metric} AS DOUBLE), 'passed', {rule.passed})"""
+            for ordinal, rule in zip(ordinals, self.rules, strict=True)
+        )
+        return (
+            self._measure(bookings, customers)
+            .withColumn("first_broken", self._first_broken(ordinals))
+            .selectExpr(*self.batch_key, f"inline(array({', '.join(lines)}))", "first_broken")
+            .withColumn("first_failure", F.expr("ordinal <=> first_broken"))
+            .drop("first_broken")
+        )
+
+    def verdicts(self, batches: DataFrame, bookings: DataFrame, customers: DataFrame) -> DataFrame:
+        """Per batch, ``detail_type`` and ``error`` of the first failed check; nulls if it may load.
+
+        ``batches`` has the key and a ``status`` as from ``with_status``. The file pair is checked
+        first, then the ledger, then the rules.
+        """
+        status, batch = F.col("status"), F.col("date_str")
+        unpaired, repeated = status == MISSING_PAIR, status == ALREADY_PROCESSED
+        problems = [f"'{rule.feed.label} Data Check Failed: ' || {rule.problem}" for rule in self.rules]
+        error = (
+            F.when(unpaired, F.format_string("Missing paired file for %s", batch))
+            .when(repeated, F.format_string("File pair for %s already processed", batch))
+            .otherwise(self._first_broken(problems))
+        )
+        detail_type = (
+            F.when(unpaired, FILE_CHECK_FAILURE)
+            .when(repeated, LEDGER_FAILURE)
+            .when(F.col("error").isNotNull(), QUALITY_FAILURE)
+        )
+        return (
+            batches.join(self._measure(bookings, customers), list(self.batch_key), "left")
+            .fillna(0)
+            .select(*self.batch_key, "status", error.alias("error"))
+            .select(*self.batch_key, detail_type.alias("detail_type"), "error")
+        )
+
+    def _measure(self, bookings: DataFrame, customers: DataFrame) -> DataFrame:
+        """One row per batch of either feed, with all the counts that the rules need."""
+        tallies = self._tally(BOOKINGS, bookings).unionByName(
+            self._tally(CUSTOMERS, customers), allowMissingColumns=True
+        )
+        counts = [name for name in tallies.columns if name not in self.batch_key]
+        return tallies.groupBy(*self.batch_key).agg(
+            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts)
+        )
+
+    def _tally(self, feed: Feed, rows: DataFrame) -> DataFrame:
+        own_rules = [rule for rule in self.rules if rule.feed is feed]
+        counts = {name: test for rule in own_rules for name, test in rule.counts.items()}
+        blocks = tally(rows, feed.id_column, counts, self.batch_key)
+        return blocks.withColumn(distinct_ids(feed), F.bit_count("id_bits")).drop("id_block", "id_bits")
+
+    def _first_broken(self, outcomes: Sequence[str]) -> Column:
+        """The outcome, a SQL expression, that is listed for the first broken rule, or null."""
+        cases = (
+            f"WHEN NOT ({rule.passed}) THEN {outcome}"
+            for rule, outcome in zip(self.rules, outcomes, strict=True)
+        )
+        return F.expr(f"CASE {' '.join(cases)} END")

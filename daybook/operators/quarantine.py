@@ -1,34 +1,37 @@
 """The row-level quality rules, for setting bad rows aside instead of refusing their batch."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.values import present
+from daybook.operators.quality import NON_NEGATIVE, REQUIRED
+from daybook.schemas import CUSTOMERS, Feed
 from daybook.sources.scratch import materialize
 
 
 def repeated_ids(rows: DataFrame, id_column: str) -> DataFrame:
-    """The non-null ids that occur more than once in a batch, with their ``row_count``."""
+    """The non-null ids that occur more than once in a batch, with their ``row_count``.
+
+    Only the ids are shuffled, and the result is written out. As a rule it is small, and Spark,
+    knowing that, joins it to the feed without shuffling the feed.
+    """
     counted = rows.where(present(id_column)).groupBy("date_str", id_column).count()
-    return counted.where("count > 1").withColumnRenamed("count", "row_count")
+    return materialize(counted.where("count > 1").withColumnRenamed("count", "row_count"))
 
 
-def with_reasons(
-    rows: DataFrame, id_column: str, required: Sequence[str], non_negative: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``reasons``: the rules that each row breaks, comma-separated, or '' for a clean row.
+def split_rows(rows: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
+    """A feed's clean rows, and the others with ``reasons``: the rules they break, comma-separated.
 
-    The repeated ids are written out first. As a rule they are few, and Spark, knowing that, joins
-    them to the feed without shuffling it.
+    A customer without an id passes the gate but is not clean: every merge would insert it again.
     """
-    repeats = materialize(repeated_ids(rows, id_column))
+    required = (feed.id_column, *REQUIRED[feed]) if feed is CUSTOMERS else REQUIRED[feed]
     breaches = {
-        f"repeated:{id_column}": "row_count > 1",
+        f"repeated:{feed.id_column}": "row_count > 1",
         **{f"null:{column}": f"{column} IS NULL" for column in required},
-        **{f"negative:{column}": f"{column} < 0" for column in non_negative},
+        **{f"negative:{column}": f"{column} < 0" for column in NON_NEGATIVE[feed]},
     }
+    broken = " OR ".join(breaches.values())
     reasons = F.concat_ws(",", *(F.when(F.expr(test), reason) for reason, test in breaches.items()))
-    flagged = rows.join(repeats, ["date_str", id_column], "left")
-    return flagged.select(*rows.columns, reasons.alias("reasons"))
+    counted = rows.join(repeated_ids(rows, feed.id_column), ["date_str", feed.id_column], "left")
+    clean = counted.where(f"({broken}) IS NOT TRUE").select(rows.columns)
+    return clean, counted.where(broken).select(*rows.columns, reasons.alias("reasons"))

@@ -2,35 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.order_statistics import rows_at_places
+from daybook.operators.partitioning import skew_join
+from daybook.sources.scratch import materialize
+
 
 def sample_per_group(rows: DataFrame, group: Sequence[str], size: int, seed: int) -> DataFrame:
-    """Up to ``size`` rows of each group, without replacement, numbered by ``sample_no``.
+    """Up to ``size`` rows of each group, without replacement, with ``sample_no`` and ``group_rows``.
 
-    Every row draws an exponential waiting time from a hash of its content, and the shortest win.
-    Identical rows would all draw the same, so they are counted instead, and only the ``size``
-    shortest times of their n copies are drawn: the gap before the i-th is exponential with rate
-    n - i + 1. Spark keeps each task's best rows before it shuffles them to their group.
+    What is drawn are places in a fixed order of the group's rows, so that each copy of a repeated
+    row has its own chance. The order deals n rows into √n bands by a hash, and only the bands with
+    a drawn place are shuffled. Rows with a null in ``group`` belong to no group.
     """
+    if size < 1:
+        raise ValueError("a sample needs at least one row")
     columns = rows.columns
-
-    def gap(copy: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64("_content", copy), 11)
-        return -F.ln((bits + 1) / 2.0**53) / (F.col("_copies") - copy + 1)
-
-    wait = F.aggregate(F.sequence(F.lit(2), "_copy"), gap(F.lit(1)), lambda sum_, i: sum_ + gap(i))
-    # The null flags keep apart rows that hold the same value in different columns.
-    content = F.xxhash64(F.lit(seed), *columns, *(F.isnull(column) for column in columns))
-    order = Window.partitionBy(*group).orderBy("_wait", "_content", "_copy")
-    return (
-        rows.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_content", content)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)).cast("int"))))
-        .withColumn("_wait", F.when(F.col("_copy") == 1, gap(F.lit(1))).otherwise(wait))
-        .withColumn("sample_no", F.row_number().over(order))
-        .where(F.col("sample_no") <= size)
-        .select("sample_no", *columns)
+    bands = materialize(rows.groupBy(*group).agg(F.ceil(F.sqrt(F.count("*"))).alias("bands")))
+    dealt = skew_join(rows, bands, group, "inner").select(
+        *columns, F.pmod(F.xxhash64(*columns), "bands").alias("band"), F.lit(1).alias("count")
     )
+    order = [name for name in columns if name not in group]
+    drawn = rows_at_places(dealt, group, order, _distinct_places(group, size, seed))
+    return drawn.select((F.col("index") + 1).alias("sample_no"), "group_rows", *columns)
+
+
+def _distinct_places(group: Sequence[str], size: int, seed: int) -> Column:
+    """Floyd's method: draw from ever more places, and take the newest if the draw is taken already."""
+
+    def draw(drawn: Column, newest: Column) -> Column:
+        place = F.pmod(F.xxhash64(F.lit(seed), *group, newest), newest) + 1
+        return F.array_append(drawn, F.when(F.array_contains(drawn, place), newest).otherwise(place))
+
+    newest_places = F.expr(f"sequence(greatest(group_rows - {size - 1}, 1), group_rows)")
+    return F.aggregate(newest_places, F.array().cast("array<bigint>"), draw)

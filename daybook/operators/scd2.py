@@ -5,6 +5,7 @@ backlog needs no merge per batch: each customer's incoming rows are lined up, at
 batch, and played through in a single pass.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -13,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.alerts import MERGE_FAILURE
-from daybook.operators.joins import skew_join
+from daybook.operators.partitioning import skew_join
+from daybook.operators.quarantine import repeated_ids
 from daybook.schemas import HISTORY, OPEN_END
 
 # A difference in any of the tracked columns ends a version.
@@ -47,25 +49,18 @@ CLOSE_ONLY = MergeRule()
 CLOSE_AND_OPEN = MergeRule(reopen=True)
 
 
-def sole_rows(customers: DataFrame) -> DataFrame:
-    """The rows whose id is not null and occurs once in its batch, without ``valid_to``.
-
-    An aggregate rather than a window, so that a flood of one id shrinks before the shuffle.
-    """
-    return (
-        customers.where("customer_id IS NOT NULL")
-        .groupBy("customer_id", "date_str")
-        .agg(F.count("*").alias("copies"), F.any_value(F.struct(*TRACKED)).alias("row"))
-        .where("copies = 1")
-        .select("customer_id", "row.*", "date_str")
-    )
+def without_repeats(customers: DataFrame) -> DataFrame:
+    """The rows whose id is null or occurs only once in its batch."""
+    return customers.join(repeated_ids(customers, "customer_id"), ["date_str", "customer_id"], "left_anti")
 
 
 def mergeable_rows(customers: DataFrame) -> DataFrame:
     """What can be merged of batches that skipped the gate: no repeated id, no null valid_from."""
-    identified = sole_rows(customers)
-    anonymous = customers.where("customer_id IS NULL").select(identified.columns)
-    return identified.unionByName(anonymous).where("valid_from IS NOT NULL")
+    return without_repeats(customers).where("valid_from IS NOT NULL")
+
+
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
 def merge_open_rows(
@@ -75,18 +70,21 @@ def merge_open_rows(
 
     Returns those rows, some now closed, and the added ones. ``added_in`` and ``closed_in`` name
     the step that did so. ``incoming`` must have passed the gate or ``mergeable_rows``, which bounds
-    a customer's updates by the number of batches. Stored rows, of which a damaged history may hold
-    any number per customer, are never gathered: each is compared with the updates alone.
+    a customer's updates by the number of batches; a repeated id fails the merge. Stored rows, of
+    which a damaged history may hold any number per customer, are never gathered: each is compared
+    with the updates alone.
     """
     tracked = F.struct(*TRACKED)
     update = F.struct(F.col(step).alias("step"), *TRACKED)
     identified, anonymous = "customer_id IS NOT NULL", "customer_id IS NULL"
     no_update = F.when(F.lit(False), update)
+    refusal = F.format_string("merge refused, customer %d occurs twice in one batch", "customer_id")
 
     updates = (
         incoming.where(identified)
         .groupBy("customer_id")
         .agg(F.sort_array(F.collect_list(update)).alias("updates"))
+        .where(F.assert_true(F.expr("size(array_distinct(updates.step)) = size(updates)"), refusal).isNull())
     )
     stored = skew_join(
         open_rows.where(identified).select("customer_id", tracked.alias("version")),
@@ -112,8 +110,7 @@ def merge_open_rows(
             "customer_id", F.col(step).alias("step"), *TRACKED, no_update.alias("closer")
         ),
     ]
-    versions = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return versions.select(
+    return _union(parts).select(
         "customer_id",
         *TRACKED,
         F.coalesce("closer.valid_from", F.lit(OPEN_END)).alias("valid_to"),
@@ -171,20 +168,16 @@ def merge_metrics(
         merged.where("added_in IS NOT NULL").selectExpr("added_in AS step", "1 AS added", "1 AS opened"),
         merged.where("closed_in IS NOT NULL").selectExpr("closed_in AS step", "-1 AS opened"),
     ]
-    per_step = (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), movements)
-        .groupBy("step", "date_str")
-        .agg(*(F.sum(name).alias(name) for name in ("incoming", "added", "opened")))
-        .groupBy("step")
-        .agg(
-            F.max("date_str").alias("date_str"),
-            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("incoming", "added", "opened")),
-        )
-    )
-    # One row per batch; the stored rows have no step and so come first.
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("incoming", "added", "opened")]
+    # The window sees one row per batch; the stored rows have no step and so come first.
     so_far = Window.orderBy(F.col("step").asc_nulls_first())
     return (
-        per_step.withColumns({"total": F.sum("added").over(so_far), "active": F.sum("opened").over(so_far)})
+        _union(movements)
+        .groupBy("step", "date_str")
+        .agg(*sums)
+        .groupBy("step")
+        .agg(F.max("date_str").alias("date_str"), *sums)
+        .withColumns({"total": F.sum("added").over(so_far), "active": F.sum("opened").over(so_far)})
         .where("step IS NOT NULL")
         .selectExpr(
             "date_str",

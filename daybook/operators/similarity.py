@@ -12,7 +12,7 @@ Candidates come from two filters, neither of which can miss a pair:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.joins import skew_join
+from daybook.operators.partitioning import skew_join
 from daybook.sources.scratch import materialize
 
 # A segment is crowded if more texts than this share it.

@@ -1,6 +1,6 @@
-"""Batch jobs and reports.
+"""Batch jobs: the daily load and its steps.
 
-Each takes a session and a folder of input tables and returns a DataFrame. Those that write also
-take ``output_dir``, by default a new folder under ``spark.checkpoint.dir``. A module ``x_sql``
-states the results of module ``x`` in DuckDB SQL, and the tests compare the two.
+An entry point takes a session and a folder of input tables and returns a DataFrame. Those that
+write also take ``output_dir``, by default a new folder under ``spark.checkpoint.dir``. A module
+``x_sql`` states the results of module ``x`` in DuckDB SQL, and the tests compare the two.
 """

@@ -1,7 +1,7 @@
 """The daily job: check a batch, update fact table and customer history, record it in the ledger."""
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from daybook.errors import BatchRefused, LedgerNotUpdated
 from daybook.functions.object_keys import batch_named_by
-from daybook.operators import quality
 from daybook.operators.alerts import LEDGER_FAILURE, MERGE_FAILURE, as_alerts
-from daybook.operators.batches import is_paired, landed_pairs
+from daybook.operators.batches import ALREADY_PROCESSED, MISSING_PAIR, READY, is_paired, landed_pairs
 from daybook.operators.facts import fact_rows
+from daybook.operators.quality import RULES, Gate, Rule
 from daybook.operators.scd2 import CLOSE_ONLY, MergeRule
 from daybook.plans.table_updates import draft_merge, draft_upsert, record_merge_metrics
 from daybook.schemas import BOOKINGS, CUSTOMERS, HISTORY, TEXT, schema_of
@@ -58,8 +58,9 @@ class DailyLoad:
 
     source: BatchSource
     warehouse: Warehouse
-    rule: MergeRule = CLOSE_ONLY
+    merge_rule: MergeRule = CLOSE_ONLY
     job_name: str = "daily_load"
+    quality_rules: Sequence[Rule] = RULES
 
     def load_object(self, object_key: str) -> Admission:
         """Load the batch that one object key names. If it is refused, alert and then fail."""
@@ -97,19 +98,19 @@ class DailyLoad:
         spark = self.warehouse.spark
         history = self.warehouse.history()
         ledger = self._settled_ledger(history)
-        status = dict.fromkeys(batches, "ready")
-        status.update({batch: "already_processed" for batch in ledger.batches if batch in batches})
-        status.update({batch: "missing_pair" for batch, paired in batches.items() if not paired})
+        status = dict.fromkeys(batches, READY)
+        status.update({batch: ALREADY_PROCESSED for batch in ledger.batches if batch in batches})
+        status.update({batch: MISSING_PAIR for batch, paired in batches.items() if not paired})
 
-        ready = [batch for batch in batches if status[batch] == "ready"]
+        ready = [batch for batch in batches if status[batch] == READY]
         bookings, customers = side_by_side(
             spark,
             lambda: self.source.records(BOOKINGS, ready),
             lambda: self.source.records(CUSTOMERS, ready),
         )
         offered = frame_of(spark, status.items(), _STATUS)
-        verdicts = quality.verdicts(offered, bookings, customers, ["date_str"])
-        findings = verdicts.where("error IS NOT NULL").collect()
+        verdicts = Gate(self.quality_rules).verdicts(offered, bookings, customers)
+        findings = sorted(verdict for verdict in verdicts.collect() if verdict.error)
         self._alert(findings)
 
         refused = {finding.date_str: finding.error for finding in findings}
@@ -153,10 +154,8 @@ class DailyLoad:
             customers = customers.where(~is_first)
         incoming = customers.withColumn("turn", F.array_position(F.lit(list(batches)), F.col("date_str")))
         with self._alerting(MERGE_FAILURE, batches):
-            draft = draft_merge(history, incoming, self.rule, step="turn", first_rows=first_rows)
-        record_merge_metrics(
-            self.warehouse, history.version + 1, before, incoming, draft, self.job_name, step="turn"
-        )
+            draft = draft_merge(history, incoming, self.merge_rule, step="turn", first_rows=first_rows)
+        record_merge_metrics(self.warehouse, before, incoming, draft, self.job_name, step="turn")
         return draft
 
     def _settled_ledger(self, history: Table) -> Ledger:
@@ -169,7 +168,7 @@ class DailyLoad:
         return ledger
 
     @contextmanager
-    def _alerting(self, detail_type: str, batches: Sequence[str]):
+    def _alerting(self, detail_type: str, batches: Sequence[str]) -> Iterator[None]:
         try:
             yield
         except Exception as error:

@@ -1,24 +1,18 @@
-"""Jobs that build the fact table, and that explain what does and doesn't reach it."""
+"""Jobs that build the fact table from the whole feed, with no gate or ledger."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.bookings import (
-    booking_month,
-    cost,
-    is_cancelled,
-    is_sale,
-    money_total,
-    months_after,
-)
-from daybook.functions.values import batch_day
-from daybook.operators.facts import enrich, fact_rows, listed_customers, sales_totals
-from daybook.operators.joins import skew_join
-from daybook.plans.table_updates import draft_upsert
-from daybook.schemas import FACT, FACT_KEY, MONEY, MONEY_TOTAL
+from daybook.functions.bookings import cost, is_cancelled, is_sale, money_total
+from daybook.operators.facts import enrich, fact_rows, sales_totals
+from daybook.plans.table_updates import draft_upsert, write_upsert
+from daybook.schemas import FACT, FACT_KEY, MONEY
 from daybook.session import side_by_side
-from daybook.sources.datasets import batches_in, read_feeds, read_table
+from daybook.sources.datasets import batches_in, read_feeds
 from daybook.sources.scratch import materialize
+from daybook.sources.tables import Table
 from daybook.sources.warehouse import Warehouse
 
 
@@ -32,140 +26,68 @@ def fact_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_rows(*read_feeds(spark, data_dir))
 
 
-def fact_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the totals of all batches into the stored fact table, with no gate or ledger.
+def backfill(
+    bookings: DataFrame, customers: DataFrame, fact: Table, measures: Sequence[Column] = ()
+) -> DataFrame:
+    """Upsert the bookings' totals, and return the whole table with each row's ``action``.
 
-    Returns the written table, each row marked as 'updated', 'inserted' or 'kept'.
+    Further ``measures`` become columns of the table. The files of other batches are not rewritten;
+    their rows show a new measure as null.
     """
-    bookings, customers = read_feeds(spark, data_dir)
     batches = batches_in(bookings)
-    fact = Warehouse.at(spark, output_dir).adopt_tables(data_dir).fact()
-    untouched = fact.read().where(~F.col("date_str").isin(batches))
-    draft = draft_upsert(fact, fact_rows(bookings, customers), batches)
-    fact.publish(draft, replace=batches)
-    return draft.read().unionByName(untouched.withColumn("action", F.lit("kept")))
+    totals = fact_rows(bookings, customers, measures=measures)
+    untouched = fact.read().where(~F.col("date_str").isin(batches)).withColumn("action", F.lit("kept"))
+    draft = draft_upsert(fact, totals, batches)
+    fact.publish(draft, replace=batches, add_columns=totals.columns)
+    return draft.read().unionByName(untouched, allowMissingColumns=True)
 
 
-def fact_schema_evolution(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Load all batches with a new measure, ``cancelled_amount_sum``, and return the widened table.
+def fact_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Upsert all batches into the stored fact table; return it marked 'updated', 'inserted' or 'kept'."""
+    fact = Warehouse.at(spark, output_dir).adopt_tables(data_dir).fact()
+    return backfill(*read_feeds(spark, data_dir), fact)
 
-    The files of other batches are not rewritten; their rows show the measure as null.
-    """
-    bookings, customers = read_feeds(spark, data_dir)
-    batches = batches_in(bookings)
+
+def fact_schema_evolution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load all batches with a new measure, ``cancelled_amount_sum``, and return the widened table."""
     cancelled = money_total(F.when(is_cancelled(), cost())).cast(MONEY).alias("cancelled_amount_sum")
     fact = Warehouse.at(spark, output_dir).adopt_tables(data_dir).fact()
-    draft = draft_upsert(fact, fact_rows(bookings, customers, measures=[cancelled]), batches)
-    return fact.publish(draft, replace=batches, add_columns=["cancelled_amount_sum"]).read()
-
-
-def fact_resend_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What loading re-sent batches would change: keys 'added', 'changed', or left behind 'stale'."""
-    bookings, customers = read_feeds(spark, data_dir)
-    stored = read_table(spark, data_dir, "stored_fact")
-    resent = F.col("date_str").isin(*set(batches_in(bookings)) & set(batches_in(stored)))
-    old = stored.where(resent).toDF(*FACT_KEY, "old_amount", "old_quantity")
-    new = fact_rows(bookings.where(resent), customers.where(resent))
-    change = """CASE WHEN old_quantity IS NULL THEN 'added' WHEN new_quantity IS NULL THEN 'stale'
-                     ELSE 'changed' END AS change"""
-    return (
-        old.join(new.toDF(*FACT_KEY, "new_amount", "new_quantity"), list(FACT_KEY), "full")
-        .where("NOT (old_amount <=> new_amount AND old_quantity <=> new_quantity)")
-        .selectExpr(*FACT_KEY, change, "old_amount", "new_amount", "old_quantity", "new_quantity")
-    )
+    backfill(*read_feeds(spark, data_dir), fact, measures=[cancelled])
+    return fact.read()
 
 
-def fact_late_customer_recovery(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Hold the sales whose customer is missing from their batch until a later batch lists them.
+def held_totals(bookings: DataFrame, customers: DataFrame) -> DataFrame:
+    """The totals that lack their customer, with ``released_in``: the next batch to list them, if any.
 
-    Returns the held totals with ``released_in``, that later batch, or null while they wait.
-    Released totals are upserted into the fact table under their original batch. The bookings that
-    still wait replace the table ``waiting_bookings``.
+    A customer's list has at most one entry per batch.
     """
-    bookings, customers = read_feeds(spark, data_dir)
     listings = customers.groupBy("customer_id").agg(F.collect_set("date_str").alias("listed_in"))
-    held = materialize(
+    return (
         sales_totals(bookings)
         .join(listings, "customer_id", "left")
         .where("array_contains(listed_in, date_str) IS NOT TRUE")
-        .selectExpr(*FACT.names, "array_min(filter(listed_in, b -> b > date_str)) AS released_in")
+        .selectExpr(*FACT.names, "array_min(filter(listed_in, batch -> batch > date_str)) AS released_in")
     )
+
+
+def recover_held(bookings: DataFrame, customers: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Upsert the released ``held_totals`` under their original batch, and return all held totals.
+
+    The bookings that still wait replace the table ``waiting_bookings``.
+    """
+    held = materialize(held_totals(bookings, customers))
     released = held.where("released_in IS NOT NULL").select(FACT.names)
     waiting = bookings.where(is_sale()).join(held.where("released_in IS NULL"), list(FACT_KEY), "left_semi")
-
-    warehouse = Warehouse.at(spark, output_dir)
-    fact, batches = warehouse.fact(), batches_in(released)
     side_by_side(
-        spark,
-        lambda: fact.publish(draft_upsert(fact, released, batches), replace=batches),
+        warehouse.spark,
+        lambda: write_upsert(warehouse.fact(), released, batches_in(released)),
         lambda: warehouse.table("waiting_bookings").overwrite(waiting.select(bookings.columns)),
     )
     return held
 
 
-def orphan_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bookings that the load drops silently because their batch lacks their customer, and why."""
-    bookings, customers = read_feeds(spark, data_dir)
-    history = read_table(spark, data_dir, "stored_customers")
-    known = (
-        history.selectExpr("customer_id", "true AS in_history")
-        .union(customers.selectExpr("customer_id", "false"))
-        .groupBy("customer_id")
-        .agg(F.bool_or("in_history").alias("in_history"))
-    )
-    customer_files = customers.selectExpr("date_str", "true AS has_customers").distinct()
-    reason = """CASE WHEN customer_id IS NULL THEN 'no_customer_id'
-                     WHEN has_customers IS NULL THEN 'no_customer_rows'
-                     WHEN in_history THEN 'in_history'
-                     WHEN NOT in_history THEN 'in_other_batch'
-                     ELSE 'unknown' END"""
-    return (
-        bookings.withColumn("total_cost", cost())
-        .transform(skew_join, listed_customers(customers), ["customer_id", "date_str"], "left_anti")
-        .transform(skew_join, known, ["customer_id"], "left")
-        .transform(skew_join, customer_files, ["date_str"], "left")
-        .withColumn("reason", F.expr(reason))
-        .select("date_str", "booking_id", "customer_id", "booking_type", "total_cost", "reason")
-    )
-
-
-def batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every booking and its cost: per batch, what is 'counted' and why the rest isn't."""
-    bookings, customers = read_feeds(spark, data_dir)
-    own_fate = """CASE WHEN (quantity > 0) IS NOT TRUE THEN 'no_quantity'
-                       WHEN booking_type IS NULL THEN 'no_type'
-                       WHEN amount IS NULL OR discount IS NULL THEN 'no_cost'
-                       ELSE 'counted' END AS fate"""
-    money = {"amount_sum": "amount", "discount_sum": "discount", "cost_sum": cost()}
-    per_customer = bookings.groupBy("date_str", "customer_id", F.expr(own_fate)).agg(
-        F.count("*").alias("bookings"),
-        *(F.sum(column).alias(name) for name, column in money.items()),
-        F.sum("quantity").alias("quantity_sum"),
-    )
-    listed = listed_customers(customers).withColumn("is_listed", F.lit(True))
-    return (
-        per_customer.join(listed, ["date_str", "customer_id"], "left")
-        .groupBy("date_str", F.expr("IF(is_listed, fate, 'no_customer') AS fate"))
-        .agg(
-            F.sum("bookings").alias("bookings"),
-            *(F.sum(name).cast(MONEY_TOTAL).alias(name) for name in money),
-            F.sum("quantity_sum").alias("quantity_sum"),
-        )
-    )
-
-
-def late_booking_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each batch adds to the revenue of each booking month, and how late it does so."""
-    so_far = Window.partitionBy("booking_month").orderBy("date_str")
-    return (
-        read_table(spark, data_dir, "booking_feed")
-        .where(is_sale() & F.col("booking_date").isNotNull())
-        .groupBy(booking_month(), "date_str")
-        .agg(F.count("*").alias("bookings"), money_total(cost()).alias("added_cost"))
-        .withColumn("cost_to_date", F.sum("added_cost").over(so_far).cast(MONEY_TOTAL))
-        .withColumn("months_late", months_after(batch_day("date_str"), "booking_month"))
-    )
+def fact_late_customer_recovery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Hold the sales whose customer is missing from their batch until a later batch lists them."""
+    return recover_held(*read_feeds(spark, data_dir), Warehouse.at(spark, output_dir))

@@ -1,7 +1,6 @@
-"""Jobs that merge, check, repair and consult the type 2 customer history."""
+"""Jobs that merge, rebuild and repair the type 2 customer history, with no gate or ledger."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from daybook.errors import AmbiguousMerge
 from daybook.operators import intervals
@@ -9,14 +8,12 @@ from daybook.operators.alerts import as_alerts
 from daybook.operators.scd2 import (
     CLOSE_AND_OPEN,
     CLOSE_ONLY,
-    IS_OPEN,
     TRACKED,
     MergeRule,
     merge_conflicts,
     mergeable_rows,
-    sole_rows,
 )
-from daybook.plans.table_updates import draft_merge, record_merge_metrics
+from daybook.plans.table_updates import draft_merge, record_merge_metrics, write_merge
 from daybook.schemas import HISTORY
 from daybook.sources.datasets import batches_in, read_table
 from daybook.sources.scratch import materialize
@@ -25,41 +22,31 @@ from daybook.sources.warehouse import OPEN, Warehouse
 JOB_NAME = "history_merge"
 
 
-def _merge_feed(
-    spark: SparkSession, data_dir: str, rule: MergeRule, output_dir: str | None
-) -> DataFrame:
+def _merge_feed(spark: SparkSession, data_dir: str, rule: MergeRule, output_dir: str | None) -> DataFrame:
     history = Warehouse.at(spark, output_dir).adopt_tables(data_dir).history()
-    incoming = mergeable_rows(read_table(spark, data_dir, "customer_feed"))
-    return history.publish(draft_merge(history, incoming, rule), replace=[OPEN]).read()
+    write_merge(history, mergeable_rows(read_table(spark, data_dir, "customer_feed")), rule)
+    return history.read()
 
 
-def scd2_close_only_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Merge all customer batches by the daily job's rule, with no gate, and return the history.
+def scd2_close_only_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge all customer batches by the daily job's rule, and return the history.
 
     A change closes the open row, and the next batch that lists the customer opens the new one.
     """
     return _merge_feed(spark, data_dir, CLOSE_ONLY, output_dir)
 
 
-def scd2_close_and_open_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def scd2_close_and_open_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge all customer batches so that a change opens its new row at once; return the history."""
     return _merge_feed(spark, data_dir, CLOSE_AND_OPEN, output_dir)
 
 
-def scd2_null_safe_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def scd2_null_safe_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """As ``scd2_close_and_open_merge``, but a value that appears or vanishes is a change too."""
     return _merge_feed(spark, data_dir, MergeRule(reopen=True, null_safe=True), output_dir)
 
 
-def scd2_merge_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def scd2_merge_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge as ``scd2_close_only_merge`` does, and return the row counts around each batch.
 
     A batch that adds more rows than it has raises an alert, but doesn't fail the merge.
@@ -67,9 +54,7 @@ def scd2_merge_metrics(
     warehouse = Warehouse.at(spark, output_dir).adopt_tables(data_dir)
     history, customers = warehouse.history(), read_table(spark, data_dir, "customer_feed")
     draft = draft_merge(history, mergeable_rows(customers), CLOSE_ONLY)
-    metrics = record_merge_metrics(
-        warehouse, history.version + 1, history.read(), customers, draft, JOB_NAME
-    )
+    metrics = record_merge_metrics(warehouse, history.read(), customers, draft, JOB_NAME)
     history.publish(draft, replace=[OPEN])
     return metrics
 
@@ -87,20 +72,15 @@ def check_for_conflicts(warehouse: Warehouse, customers: DataFrame) -> DataFrame
     return conflicts
 
 
-def merge_unless_ambiguous(
-    warehouse: Warehouse, customers: DataFrame, rule: MergeRule = CLOSE_ONLY
-) -> None:
+def merge_unless_ambiguous(warehouse: Warehouse, customers: DataFrame, rule: MergeRule = CLOSE_ONLY) -> None:
     """Merge batches that skipped the gate. If one is ambiguous, alert, change nothing and fail."""
     failed = batches_in(check_for_conflicts(warehouse, customers).where("status = 'failed'"))
     if failed:
         raise AmbiguousMerge(f"several incoming rows match one open row in {', '.join(failed)}")
-    history = warehouse.history()
-    history.publish(draft_merge(history, mergeable_rows(customers), rule), replace=[OPEN])
+    write_merge(warehouse.history(), mergeable_rows(customers), rule)
 
 
-def scd2_merge_conflicts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def scd2_merge_conflicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the batches that could not be merged into the stored history, and alert on each.
 
     This is the check that ``merge_unless_ambiguous`` makes before it writes; the history stays as it is.
@@ -109,90 +89,23 @@ def scd2_merge_conflicts(
     return check_for_conflicts(warehouse, read_table(spark, data_dir, "customer_feed"))
 
 
-def scd2_null_safe_rebuild(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Build a history from the daily files alone, write it as ``rebuilt_history`` and return it.
+def rebuild(customers: DataFrame) -> DataFrame:
+    """A history from daily rows alone, with each row's ``version`` and ``first_batch``.
 
     Any difference from the customer's previous row starts a version, a vanishing value included.
     """
-    rows = sole_rows(read_table(spark, data_dir, "customer_feed")).where("valid_from IS NOT NULL")
+    rows = mergeable_rows(customers.where("customer_id IS NOT NULL"))
     versions = intervals.chain_versions(rows, "date_str", TRACKED)
-    rebuilt = versions.selectExpr(*HISTORY.names, "version", "date_str AS first_batch")
-    return Warehouse.at(spark, output_dir).table("rebuilt_history").overwrite(rebuilt).read()
+    return versions.selectExpr(*HISTORY.names, "version", "date_str AS first_batch")
 
 
-def scd2_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per customer: open, empty and reversed rows, overlaps and gaps, and whether all is sound."""
-    return intervals.audit(read_table(spark, data_dir, "stored_customers"))
+def scd2_null_safe_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build a history from the daily files alone, write it as ``rebuilt_history`` and return it."""
+    rebuilt = rebuild(read_table(spark, data_dir, "customer_feed"))
+    return Warehouse.at(spark, output_dir).table("rebuilt_history").overwrite(rebuilt).read()
 
 
-def scd2_history_repair(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def scd2_history_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the history as ``repaired_history``, such that it passes the audit, and return it."""
     repaired = intervals.repair(read_table(spark, data_dir, "stored_customers"))
     return Warehouse.at(spark, output_dir).table("repaired_history").overwrite(repaired).read()
-
-
-def customer_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each change of a tracked attribute from one of a customer's batches to the next.
-
-    ``overlooked`` marks changes from or to null, which the daily job's merge doesn't see.
-    """
-    timeline = Window.partitionBy("customer_id").orderBy("date_str")
-    pairs = (f"'{name}', CAST(before.{name} AS STRING), CAST({name} AS STRING)" for name in TRACKED)
-    return (
-        sole_rows(read_table(spark, data_dir, "customer_feed"))
-        .withColumn("before", F.lag(F.struct("date_str", *TRACKED)).over(timeline))
-        .where("before IS NOT NULL")
-        .selectExpr(
-            "customer_id",
-            "date_str",
-            "before.date_str AS previous_batch",
-            f"stack({len(TRACKED)}, {', '.join(pairs)}) AS (attribute, old_value, new_value)",
-        )
-        .where("NOT (old_value <=> new_value)")
-        .select("customer_id", "date_str", "attribute", "previous_batch", "old_value", "new_value")
-        .withColumn("overlooked", F.expr("old_value IS NULL OR new_value IS NULL"))
-    )
-
-
-def customer_current_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest known details of every customer, also those whom the history leaves closed.
-
-    They come from the last batch that lists the customer, or else from the history.
-    """
-    stored = read_table(spark, data_dir, "stored_customers").withColumn("is_open", F.expr(IS_OPEN))
-    listed = read_table(spark, data_dir, "customer_feed").withColumn("is_open", F.lit(False))
-    precedence = F.struct(
-        "date_str", "valid_to", "valid_from", "customer_name", "customer_address", "email", "phone_number"
-    )
-    return (
-        listed.unionByName(stored, allowMissingColumns=True)
-        .where("customer_id IS NOT NULL")
-        .groupBy("customer_id")
-        .agg(F.max(precedence).alias("latest"), F.bool_or("is_open").alias("has_open_row"))
-        .selectExpr(
-            "customer_id",
-            *(f"latest.{name}" for name in TRACKED),
-            "latest.date_str AS last_batch",
-            "has_open_row",
-        )
-    )
-
-
-def bookings_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every booking with the customer details that were valid on its booking date, if any were."""
-    bookings = read_table(spark, data_dir, "booking_feed")
-    return intervals.as_of_join(
-        bookings.select("date_str", "booking_id", "customer_id", "booking_date", "amount"),
-        read_table(spark, data_dir, "stored_customers"),
-        day="booking_date",
-        details=["customer_name", "customer_address", "email"],
-    )
-
-
-def customer_base_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of customers that the history holds as valid, on each day when a row starts or ends."""
-    return intervals.customers_over_time(read_table(spark, data_dir, "stored_customers"))

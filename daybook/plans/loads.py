@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.errors import DaybookError
 from daybook.plans.daily_load import DailyLoad
+from daybook.plans.quarantine import CleanRows
 from daybook.sources.datasets import batches_in, read_feeds
 from daybook.sources.landing import FeedTables
 from daybook.sources.warehouse import Warehouse
@@ -16,18 +17,14 @@ def continued_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     return DailyLoad(FeedTables(spark, data_dir), warehouse)
 
 
-def daily_load_dimension(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def daily_load_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Offer every landed batch to the daily job, and return the customer history it leaves."""
     job = continued_load(spark, data_dir, output_dir)
     job.load(job.landed())
     return job.warehouse.history().read()
 
 
-def daily_load_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def daily_load_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Put every landed batch through the daily job's checks, and return the alerts table.
 
     Each refused batch has one alert, for its first failed check. ``DailyLoad.load_object``, the
@@ -38,9 +35,14 @@ def daily_load_alerts(
     return job.warehouse.alerts().read()
 
 
-def first_load_bootstrap(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def daily_load_clean_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the backlog with bad rows set aside instead of refusing their batch; return the fact table."""
+    strict = continued_load(spark, data_dir, output_dir)
+    DailyLoad(CleanRows(strict.source, strict.warehouse), strict.warehouse).catch_up()
+    return strict.warehouse.fact().read()
+
+
+def first_load_bootstrap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build fact table, history and ledger from nothing but the feeds, and return the history."""
     bookings, customers = read_feeds(spark, data_dir)
     batches = batches_in(bookings.select("date_str").union(customers.select("date_str")))
@@ -49,9 +51,7 @@ def first_load_bootstrap(
     return job.warehouse.history().read()
 
 
-def load_restart_after_stop(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def load_restart_after_stop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rehearse recovery from the worst moment to stop, and return the resulting history.
 
     The first run writes the tables for the older half of the backlog and ends before its ledger
@@ -70,9 +70,7 @@ def load_restart_after_stop(
     return warehouse.history().read()
 
 
-def reprocess_resent_batches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def reprocess_resent_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reload the batches that the ledger lists although their files have landed again.
 
     Returns the fact table. New totals replace stored ones of the same key; stored rows that the new

@@ -1,6 +1,7 @@
 """What the runs of the daily job return, in DuckDB SQL."""
 
 from daybook.plans import shared_sql as shared
+from daybook.plans.quarantine_sql import BOOKING_ROW_QUARANTINE, CUSTOMER_ROW_QUARANTINE
 
 DAILY_LOAD_DIMENSION = shared.merged_history(shared.ACCEPTED)
 
@@ -9,23 +10,21 @@ FIRST_LOAD_BOOTSTRAP = shared.merged_history(
     start=f"SELECT * FROM customer_feed WHERE date_str = (SELECT min(date_str) FROM ({shared.PASSING}))",
 )
 
-REPROCESS_RESENT_BATCHES = shared.upserted_fact(shared.passing_with_status("already_processed"))
+REPROCESS_RESENT_BATCHES = shared.upserted_fact(shared.passing(shared.with_status("already_processed")))
+
+_CLEAN_FEEDS = {"bookings": "clean_bookings", "customers": "clean_customers"}
+
+DAILY_LOAD_CLEAN_ROWS = f"""
+WITH clean_bookings AS (
+    FROM booking_feed EXCEPT ALL SELECT * EXCLUDE (reasons) FROM ({BOOKING_ROW_QUARANTINE})),
+clean_customers AS (
+    FROM customer_feed EXCEPT ALL SELECT * EXCLUDE (reasons) FROM ({CUSTOMER_ROW_QUARANTINE}))
+FROM ({shared.upserted_fact(shared.passing(shared.with_status("ready"), **_CLEAN_FEEDS), **_CLEAN_FEEDS)})
+"""
 
 DAILY_LOAD_ALERTS = f"""
 WITH status AS ({shared.BATCH_STATUS}),
-broken AS (
-    SELECT date_str,
-           if(feed = 'bookings', 'Booking', 'Customer') || ' Data Check Failed: ' || CASE rule
-               WHEN 'size' THEN 'Size is 0'
-               WHEN 'unique' THEN column_name || ' is not unique'
-               WHEN 'not_null' THEN column_name || ' has null values'
-               WHEN 'non_negative' THEN column_name || ' has negative values'
-               ELSE printf('%s completeness is %.2f%%', column_name,
-                           round_even(round(metric * 10000, 8), 0) / 100)
-           END AS problem
-    FROM ({shared.rule_results("SELECT date_str FROM status")})
-    WHERE NOT passed
-    QUALIFY row_number() OVER (PARTITION BY date_str ORDER BY ordinal) = 1)
+broken AS ({shared.first_problems(shared.rule_results("SELECT date_str FROM status"))})
 SELECT date_str, 'custom.glue' AS source,
        CASE status WHEN 'missing_pair' THEN 'Glue File Check Failure'
                    WHEN 'already_processed' THEN 'Glue Checkpoint Failure'

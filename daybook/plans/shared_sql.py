@@ -5,7 +5,8 @@ Spark jobs that they check.
 """
 
 OPEN = "DATE '9999-12-31'"
-DETAILS = "customer_id, customer_name, customer_address, phone_number, email, valid_from"
+CONTENT = "customer_name, customer_address, phone_number, email"
+DETAILS = f"customer_id, {CONTENT}, valid_from"
 
 LANDED = r"""
 SELECT regexp_extract(object_key, '_([^_]+)\.csv$', 1) AS date_str,
@@ -97,15 +98,36 @@ def rule_results(
     return f"WITH checked AS ({batches}) {lines}"
 
 
-PASSING = f"SELECT date_str FROM ({rule_results()}) GROUP BY 1 HAVING bool_and(passed)"
+def first_problems(results: str, key: str = "date_str") -> str:
+    """Per batch of ``rule_results`` that breaks a rule, the wording of the first as ``problem``."""
+    return f"""
+    SELECT {key},
+           if(feed = 'bookings', 'Booking', 'Customer') || ' Data Check Failed: ' || CASE rule
+               WHEN 'size' THEN 'Size is 0'
+               WHEN 'unique' THEN column_name || ' is not unique'
+               WHEN 'not_null' THEN column_name || ' has null values'
+               WHEN 'non_negative' THEN column_name || ' has negative values'
+               ELSE printf('%s completeness is %.2f%%', column_name,
+                           round_even(round(metric * 10000, 8), 0) / 100)
+           END AS problem
+    FROM ({results})
+    WHERE NOT passed
+    QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY ordinal) = 1"""
+
+
+def passing(batches: str = FEED_BATCHES, **feeds: str) -> str:
+    """Those of the batches that pass the gate; ``feeds`` are as for ``rule_results``."""
+    return f"SELECT date_str FROM ({rule_results(batches, **feeds)}) GROUP BY 1 HAVING bool_and(passed)"
+
 
+def with_status(status: str) -> str:
+    """The landed batches of one status."""
+    return f"SELECT date_str FROM ({BATCH_STATUS}) WHERE status = '{status}'"
 
-def passing_with_status(status: str) -> str:
-    """The landed batches of one status that pass the gate."""
-    return f"SELECT date_str FROM ({BATCH_STATUS}) WHERE status = '{status}' AND date_str IN ({PASSING})"
 
+PASSING = passing()
 
-ACCEPTED = passing_with_status("ready")
+ACCEPTED = passing(with_status("ready"))
 
 
 def totals(
@@ -121,10 +143,10 @@ def totals(
     GROUP BY ALL"""
 
 
-def upserted_fact(batches: str = FEED_BATCHES) -> str:
-    """The stored fact table after the totals of some batches."""
+def upserted_fact(batches: str = FEED_BATCHES, **feeds: str) -> str:
+    """The stored fact table after the totals of some batches; ``feeds`` are as for ``totals``."""
     return f"""
-    WITH fresh AS (SELECT * FROM ({totals()}) WHERE date_str IN ({batches}))
+    WITH fresh AS (SELECT * FROM ({totals(**feeds)}) WHERE date_str IN ({batches}))
     SELECT * FROM fresh
     UNION ALL BY NAME
     SELECT * FROM stored_fact ANTI JOIN fresh USING (booking_type, customer_id, date_str)"""

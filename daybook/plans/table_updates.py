@@ -1,15 +1,16 @@
 """The steps by which batch jobs and streams change the fact table and the customer history."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.alerts import ROW_COUNT_ANOMALY, as_alerts
+from daybook.operators.partitioning import by_batch
 from daybook.operators.scd2 import IS_OPEN, MergeRule, merge_metrics, merge_open_rows
 from daybook.operators.upsert import upsert
 from daybook.schemas import FACT_KEY
-from daybook.sources.tables import Draft, Table, by_batch
+from daybook.sources.tables import Draft, Table
 from daybook.sources.warehouse import OPEN, Warehouse
 
 
@@ -23,6 +24,13 @@ def draft_upsert(
     return fact.draft(by_batch(upsert(fact.read(batches), totals, key)))
 
 
+def write_upsert(
+    fact: Table, totals: DataFrame, batches: Collection[str], key: Sequence[str] = FACT_KEY
+) -> None:
+    """Draft an upsert and publish it."""
+    fact.publish(draft_upsert(fact, totals, batches, key), replace=batches)
+
+
 def draft_merge(
     history: Table,
     incoming: DataFrame,
@@ -41,9 +49,13 @@ def draft_merge(
     return history.draft(merged.unionByName(closed, allowMissingColumns=True))
 
 
+def write_merge(history: Table, incoming: DataFrame, rule: MergeRule, notes: Mapping | None = None) -> None:
+    """Draft a merge of batches in ascending order and publish it."""
+    history.publish(draft_merge(history, incoming, rule), replace=[OPEN], notes=notes)
+
+
 def record_merge_metrics(
     warehouse: Warehouse,
-    history_version: int,
     before: DataFrame,
     customers: DataFrame,
     draft: Draft,
@@ -55,11 +67,11 @@ def record_merge_metrics(
     The counts come from the written files. An anomaly raises an alert but stops nothing. They are
     filed under the version that the history is about to get, so a repeated attempt replaces them.
     """
-    metrics = merge_metrics(before, customers, draft.read(), step)
-    partition = [str(history_version)]
+    version = draft.table.version + 1
+    measured = merge_metrics(before, customers, draft.read(), step)
     table = warehouse.merge_metrics()
-    table.write(metrics.withColumn("history_version", F.lit(history_version)), replace=partition)
-    metrics = table.read(partition).drop("history_version")
+    table.write(measured.withColumn("history_version", F.lit(version)), replace=[str(version)])
+    metrics = table.read([str(version)]).drop("history_version")
     anomalies = metrics.where("anomaly").select(
         "date_str",
         F.lit(ROW_COUNT_ANOMALY).alias("detail_type"),

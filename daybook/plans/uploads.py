@@ -2,99 +2,102 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from daybook.operators import quality
 from daybook.operators.alerts import as_alerts
-from daybook.operators.batches import office_files, pair_files, with_status
+from daybook.operators.batches import ALREADY_PROCESSED, office_files, pair_files, with_status
 from daybook.operators.csv_records import inferred_types, record_damage, typed_records
 from daybook.operators.facts import fact_rows
-from daybook.operators.joins import skew_join
-from daybook.plans.table_updates import draft_upsert
-from daybook.schemas import BOOKINGS, CUSTOMERS, FACT_KEY, TEXT, Feed, schema_of
+from daybook.operators.partitioning import by_batch, on_all_cores, skew_join
+from daybook.operators.quality import Gate
+from daybook.plans.table_updates import write_upsert
+from daybook.schemas import BOOKINGS, CUSTOMERS, FACT, FACT_KEY, TEXT, Feed, schema_of
 from daybook.session import side_by_side
-from daybook.sources.datasets import batches_in, read_table
+from daybook.sources.datasets import batches_in, frame_of, read_table
 from daybook.sources.scratch import materialize
-from daybook.sources.tables import by_batch
 from daybook.sources.warehouse import Warehouse
 
 # What names a batch when every office sends its own pair of files.
 OFFICE_BATCH = schema_of(office=TEXT, date_str=TEXT)
+OFFICE_FACT = StructType([OFFICE_BATCH["office"], *FACT])
 
 
-def _uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return office_files(read_table(spark, data_dir, "csv_uploads"))
+def ingest(uploads: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame:
+    """Parse one feed's office files into the table ``office_FEED``, a folder per batch, and return it."""
+    records = typed_records(by_batch(office_files(uploads)), feed, ["object_key", "date_str"])
+    return warehouse.table(f"office_{feed.name}", partition_by="date_str").overwrite(records).read()
 
 
-def _ingest(spark: SparkSession, data_dir: str, feed: Feed, output_dir: str | None) -> DataFrame:
-    records = typed_records(by_batch(_uploaded_files(spark, data_dir)), feed, ["object_key", "date_str"])
-    table = Warehouse.at(spark, output_dir).table(f"office_{feed.name}", partition_by="date_str")
-    return table.overwrite(records).read()
+def booking_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Parse the offices' booking files into a typed table, each record with its file and batch."""
+    return ingest(read_table(spark, data_dir, "csv_uploads"), BOOKINGS, Warehouse.at(spark, output_dir))
 
 
-def booking_csv_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Parse the offices' booking files into a typed table, partitioned by batch, and return it."""
-    return _ingest(spark, data_dir, BOOKINGS, output_dir)
+def customer_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Parse the offices' customer files into a typed table, each record with its file and batch."""
+    return ingest(read_table(spark, data_dir, "csv_uploads"), CUSTOMERS, Warehouse.at(spark, output_dir))
 
 
-def customer_csv_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Parse the offices' customer files into a typed table, partitioned by batch, and return it."""
-    return _ingest(spark, data_dir, CUSTOMERS, output_dir)
+def check_offices(uploads: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The bookings, the customers and the gate's verdicts of the office batches not in the ledger."""
+    key = OFFICE_BATCH.names
+    unloaded = office_files(on_all_cores(uploads)).join(ledger, key, "left_anti")
+    bookings, customers = side_by_side(
+        uploads.sparkSession,
+        lambda: materialize(typed_records(unloaded, BOOKINGS, key)),
+        lambda: materialize(typed_records(unloaded, CUSTOMERS, key)),
+    )
+    pairs = with_status(pair_files(office_files(uploads), key), ledger, key)
+    waiting = pairs.where(F.col("status") != ALREADY_PROCESSED)
+    return bookings, customers, Gate(batch_key=key).verdicts(waiting, bookings, customers)
+
+
+def csv_pair_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per office and batch that the load would refuse, its first failed check, for the office to mend."""
+    _, _, verdicts = check_offices(
+        read_table(spark, data_dir, "csv_uploads"), frame_of(spark, [], OFFICE_BATCH)
+    )
+    return verdicts.where("error IS NOT NULL")
 
 
-def csv_pairs_to_fact(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """The daily job for all offices at once: pair, parse, check and total their files.
+def load_offices(uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Load the offices' new pairs into ``office_fact``, alert on those refused, and return that table.
 
-    Returns the fact table per office. The number of pairs grows with the offices, so their
-    verdicts and their ledger are tables, and no step handles pairs one by one. The ledger is
-    written last; a run that stops before then is simply repeated.
+    The number of pairs grows with the offices, so their verdicts and their ledger are tables, and
+    no step handles pairs one by one. The ledger is written last; a run that stops before then is
+    simply repeated.
     """
-    warehouse = Warehouse.at(spark, output_dir)
+    key = OFFICE_BATCH.names
     ledger = warehouse.table("office_ledger", schema=OFFICE_BATCH)
-    batch_key = OFFICE_BATCH.names
-
-    files = _uploaded_files(spark, data_dir)
-    unloaded = files.join(ledger.read(), batch_key, "left_anti").hint("rebalance")
-    bookings, customers = side_by_side(
-        spark,
-        lambda: materialize(typed_records(unloaded, BOOKINGS, batch_key)),
-        lambda: materialize(typed_records(unloaded, CUSTOMERS, batch_key)),
-    )
-    pairs = with_status(pair_files(files, batch_key), ledger.read(), batch_key)
-    verdicts = materialize(quality.verdicts(pairs, bookings, customers, batch_key))
-    accepted = verdicts.where("error IS NULL").select(batch_key)
-
-    totals = fact_rows(bookings, customers.join(accepted, batch_key, "left_semi"), batch_key)
-    totals = totals.select("office", *totals.drop("office").columns)
-    fact = warehouse.table("office_fact", schema=totals.schema, partition_by="date_str")
-    days = batches_in(accepted)
-    alerts = as_alerts(verdicts.where("error IS NOT NULL"), "office_load")
+    fact = warehouse.table("office_fact", schema=OFFICE_FACT, partition_by="date_str")
+    bookings, customers, verdicts = check_offices(uploads, ledger.read())
+    verdicts = materialize(verdicts)
+    accepted = verdicts.where("error IS NULL").select(key)
+    totals = fact_rows(bookings, skew_join(customers, accepted, key, "left_semi"), key)
     side_by_side(
-        spark,
-        lambda: fact.publish(draft_upsert(fact, totals, days, ["office", *FACT_KEY]), replace=days),
-        lambda: warehouse.alerts().write(alerts),
+        warehouse.spark,
+        lambda: write_upsert(fact, totals, batches_in(accepted), ["office", *FACT_KEY]),
+        lambda: warehouse.alerts().write(as_alerts(verdicts.where("error IS NOT NULL"), "office_load")),
     )
     ledger.write(accepted)
     return fact.read()
 
 
-def csv_damage_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Count, per file, the damage that lenient parsing hides behind nulls.
+def csv_pairs_to_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The daily job for all offices at once: pair, parse, check and total their files."""
+    return load_offices(read_table(spark, data_dir, "csv_uploads"), Warehouse.at(spark, output_dir))
+
 
-    The damaged records themselves go to the table ``csv_quarantine``. The files are parsed once for
-    both: a damaged record keeps its own row, and a file's sound records fold into one.
+def report_damage(uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Write the office files' damaged records as ``csv_quarantine``, and return the counts per file.
+
+    The files are parsed once for both: a damaged record keeps its own row, and a file's sound
+    records fold into one.
     """
     damaged = F.expr("surplus_fields != 0 OR bad_values > 0")
     file_columns = ["object_key", "kind", "missing_columns", "extra_columns"]
     findings = materialize(
-        record_damage(_uploaded_files(spark, data_dir).hint("rebalance"))
+        record_damage(office_files(on_all_cores(uploads)))
         .groupBy(
             *file_columns,
             "surplus_fields",
@@ -104,7 +107,7 @@ def csv_damage_report(
         .agg(F.count("record").alias("records"))
     )
     quarantine = findings.where(damaged).drop("missing_columns", "extra_columns", "records")
-    Warehouse.at(spark, output_dir).table("csv_quarantine").overwrite(quarantine)
+    warehouse.table("csv_quarantine").overwrite(quarantine)
     counts = {
         "records": "records",
         "short_records": "IF(surplus_fields < 0, records, 0)",
@@ -118,20 +121,27 @@ def csv_damage_report(
     )
 
 
-def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each file's column types, and flag those that differ from the column's usual type.
+def csv_damage_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count, per file, the damage that lenient parsing hides behind nulls, and keep those records."""
+    return report_damage(read_table(spark, data_dir, "csv_uploads"), Warehouse.at(spark, output_dir))
+
+
+def find_type_drift(uploads: DataFrame) -> DataFrame:
+    """Per office file and column, its inferred type, the column's usual type and whether they differ.
 
     The usual type is the commonest among files of the same kind; ties go to the first by name.
     """
-    columns = materialize(inferred_types(_uploaded_files(spark, data_dir).hint("rebalance")))
+    columns = materialize(inferred_types(office_files(on_all_cores(uploads))))
     usual = columns.groupBy("kind", "column_name").agg(
         F.mode("inferred_type", deterministic=True).alias("usual_type")
     )
-    return skew_join(columns, usual, ["column_name", "kind"], "inner").selectExpr(
-        "object_key",
-        "column_no",
-        "column_name",
-        "inferred_type",
-        "usual_type",
-        "inferred_type != usual_type AS drifted",
+    return (
+        skew_join(columns, usual, ["column_name", "kind"], "inner")
+        .select("object_key", "column_no", "column_name", "inferred_type", "usual_type")
+        .withColumn("drifted", F.expr("inferred_type != usual_type"))
     )
+
+
+def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer each file's column types, and flag those that differ from the column's usual type."""
+    return find_type_drift(read_table(spark, data_dir, "csv_uploads"))

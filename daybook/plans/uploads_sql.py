@@ -65,14 +65,21 @@ BOOKING_CSV_INGEST = f"{PARSED_UPLOADS} SELECT * EXCLUDE (office) FROM bookings"
 
 CUSTOMER_CSV_INGEST = f"{PARSED_UPLOADS} SELECT * EXCLUDE (office) FROM customers"
 
-_PAIRS = "SELECT office, date_str FROM files GROUP BY ALL HAVING count(*) = 2"
+_KEY = "office, date_str"
+_PAIRS = f"SELECT {_KEY} FROM files GROUP BY ALL HAVING count(*) = 2"
+_RULE_RESULTS = shared.rule_results(_PAIRS, "bookings", "customers", _KEY)
+
+CSV_PAIR_REFUSALS = f"""{PARSED_UPLOADS}
+SELECT {_KEY}, 'Glue File Check Failure' AS detail_type, 'Missing paired file for ' || date_str AS error
+FROM files ANTI JOIN ({_PAIRS}) USING ({_KEY})
+UNION ALL
+SELECT {_KEY}, 'Glue Data Quality Failure', problem FROM ({shared.first_problems(_RULE_RESULTS, _KEY)})
+"""
 
 CSV_PAIRS_TO_FACT = f"""{PARSED_UPLOADS}
 SELECT office, * EXCLUDE (office)
-FROM ({shared.totals("bookings", "customers", "office, date_str")})
-SEMI JOIN (SELECT office, date_str
-           FROM ({shared.rule_results(_PAIRS, "bookings", "customers", "office, date_str")})
-           GROUP BY ALL HAVING bool_and(passed)) USING (office, date_str)
+FROM ({shared.totals("bookings", "customers", _KEY)})
+SEMI JOIN (SELECT {_KEY} FROM ({_RULE_RESULTS}) GROUP BY ALL HAVING bool_and(passed)) USING ({_KEY})
 """
 
 CSV_DAMAGE_REPORT = f"""{PARSED_UPLOADS},

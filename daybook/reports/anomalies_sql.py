@@ -1,64 +1,7 @@
-"""What the checks on the feeds return, in DuckDB SQL."""
+"""What the searches for anomalies return, in DuckDB SQL."""
 
 from daybook.plans import shared_sql as shared
 
-QUALITY_RULE_REPORT = f"""
-SELECT *, ordinal IS NOT DISTINCT FROM
-              min(ordinal) FILTER (NOT passed) OVER (PARTITION BY date_str) AS first_failure
-FROM ({shared.rule_results()})
-"""
-
-DUPLICATE_KEY_OFFENDERS = """
-SELECT 'bookings' AS feed, date_str, booking_id AS key_value, count(*) AS row_count,
-       count(DISTINCT b) AS variants
-FROM booking_feed b WHERE booking_id IS NOT NULL GROUP BY 2, 3 HAVING count(*) > 1
-UNION ALL
-SELECT 'customers', date_str, customer_id, count(*), count(DISTINCT c)
-FROM customer_feed c WHERE customer_id IS NOT NULL GROUP BY 2, 3 HAVING count(*) > 1
-"""
-
-BOOKING_ROW_QUARANTINE = """
-SELECT *, concat_ws(',',
-    if(count(booking_id) OVER (PARTITION BY date_str, booking_id) > 1, 'repeated:booking_id', NULL),
-    if(customer_id IS NULL, 'null:customer_id', NULL),
-    if(booking_date IS NULL, 'null:booking_date', NULL),
-    if(amount IS NULL, 'null:amount', NULL),
-    if(booking_type IS NULL, 'null:booking_type', NULL),
-    if(booking_status IS NULL, 'null:booking_status', NULL),
-    if(amount < 0, 'negative:amount', NULL),
-    if(quantity < 0, 'negative:quantity', NULL),
-    if(discount < 0, 'negative:discount', NULL)) AS reasons
-FROM booking_feed QUALIFY reasons <> ''
-"""
-
-CUSTOMER_ROW_QUARANTINE = """
-SELECT *, concat_ws(',',
-    if(count(customer_id) OVER (PARTITION BY date_str, customer_id) > 1,
-       'repeated:customer_id', NULL),
-    if(customer_id IS NULL, 'null:customer_id', NULL),
-    if(customer_name IS NULL, 'null:customer_name', NULL),
-    if(customer_address IS NULL, 'null:customer_address', NULL),
-    if(email IS NULL, 'null:email', NULL),
-    if(valid_from IS NULL, 'null:valid_from', NULL),
-    if(valid_to IS NULL, 'null:valid_to', NULL)) AS reasons
-FROM customer_feed QUALIFY reasons <> ''
-"""
-
-FEED_COLUMN_PROFILE = """
-WITH cells AS (
-    SELECT 'bookings' AS feed, * FROM (SELECT COLUMNS(*)::VARCHAR FROM booking_feed)
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE date_str)))
-    UNION ALL
-    SELECT 'customers', * FROM (SELECT COLUMNS(*)::VARCHAR FROM customer_feed)
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE date_str))))
-SELECT feed, date_str, column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
-       count(*) FILTER (trim(value, ' ') = '') AS blank_count,
-       count(DISTINCT value) AS distinct_count, max(copies) AS top_count
-FROM (SELECT *, count(value) OVER (PARTITION BY feed, date_str, column_name, value) AS copies
-      FROM cells)
-GROUP BY 1, 2, 3
-"""
-
 BATCH_VOLUME_ANOMALY = f"""
 WITH sizes AS (
     SELECT 'bookings' AS feed, date_str,

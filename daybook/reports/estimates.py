@@ -1,5 +1,7 @@
 """Reports from mergeable sketches: one scan of the feed, and a shuffle of sketches instead of rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,12 +25,10 @@ HITTER_CANDIDATES = 1000
 MERGE_GROUPS = 512
 
 
-def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct customers per batch, over the last seven batches and to date."""
-    batches = (
-        read_table(spark, data_dir, "booking_feed")
-        .groupBy("date_str")
-        .agg(F.count("*").alias("bookings"), F.hll_sketch_agg("customer_id", HLL_BITS).alias("sketch"))
+def estimate_customers(bookings: DataFrame) -> DataFrame:
+    """Per batch, its exact bookings and the estimated customers in it, its week and all so far."""
+    batches = bookings.groupBy("date_str").agg(
+        F.count("*").alias("bookings"), F.hll_sketch_agg("customer_id", HLL_BITS).alias("sketch")
     )
     # By now there is one row per batch.
     to_date = Window.orderBy("date_str")
@@ -42,35 +42,47 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of a sale's cost, per type and month."""
+def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per batch, over the last seven batches and to date."""
+    return estimate_customers(read_table(spark, data_dir, "booking_feed"))
+
+
+def estimate_quantiles(bookings: DataFrame) -> DataFrame:
+    """Per type and month, the exact number of priced sales and the estimated ``QUANTILES`` of cost."""
     quantiles = F.percentile_approx(cost(), list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        read_table(spark, data_dir, "booking_feed")
-        .where(is_sale())
-        .where(present("booking_type", "booking_date", "amount", "discount"))
+        bookings.where(is_sale() & present("booking_type", "booking_date", "amount", "discount"))
         .groupBy("booking_type", booking_month())
-        .agg(F.count("*").alias("bookings"), *(quantiles[i].alias(n) for i, n in enumerate(QUANTILES)))
+        .agg(F.count("*").alias("bookings"), *(quantiles[i].alias(name) for i, name in enumerate(QUANTILES)))
     )
 
 
-def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers, hotels and flights that each hold over about 0.15% of their column's values."""
+def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated median, 90th and 99th percentile of a sale's cost, per type and month."""
+    return estimate_quantiles(read_table(spark, data_dir, "booking_feed"))
+
+
+def estimate_heavy_hitters(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, the values in over about 0.15% of its non-null rows, as text, with their rows."""
     values = (
-        read_table(spark, data_dir, "booking_feed")
-        .select(*(F.col(name).cast("string") for name in HITTER_COLUMNS))
-        .unpivot([], HITTER_COLUMNS, "column_name", "value")
+        rows.select(*(F.col(name).cast("string") for name in columns))
+        .unpivot([], list(columns), "column_name", "value")
         .where("value IS NOT NULL")
     )
-    sketches = (
+    started = F.expr(f"approx_top_k_accumulate(value, {HITTER_COUNTERS}) AS sketch")
+    merged = F.expr(f"approx_top_k_combine(sketch, {HITTER_COUNTERS}) AS sketch")
+    return (
         values.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("column_name", "merge_group")
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(value, {HITTER_COUNTERS}) AS sketch"))
+        .agg(F.count("*").alias("rows"), started)
         .groupBy("column_name")
-        .agg(F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {HITTER_COUNTERS}) AS sketch"))
-    )
-    return (
-        sketches.selectExpr("*", f"inline(approx_top_k_estimate(sketch, {HITTER_CANDIDATES}))")
+        .agg(F.sum("rows").alias("rows"), merged)
+        .selectExpr("*", f"inline(approx_top_k_estimate(sketch, {HITTER_CANDIDATES}))")
         .where(F.col("count") >= HITTER_SHARE * F.col("rows"))
         .selectExpr("column_name", "item AS value", "count AS estimated_rows")
     )
+
+
+def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers, hotels and flights that hold a large share of all bookings."""
+    return estimate_heavy_hitters(read_table(spark, data_dir, "booking_feed"), HITTER_COLUMNS)

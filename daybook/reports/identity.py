@@ -3,25 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.values import folded
+from daybook.functions.values import folded, present
 from daybook.operators.components import component_roots
-from daybook.operators.joins import skew_join
+from daybook.operators.partitioning import skew_join
 from daybook.operators.scd2 import IS_OPEN
 from daybook.operators.similarity import similar_ids
-from daybook.sources.datasets import read_table
+from daybook.sources.datasets import read_table, read_tables
 
 
-def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the ids that are linked, directly or through others, by an email or a phone number.
+def cluster_accounts(accounts: DataFrame) -> DataFrame:
+    """Each id with the lowest id and the size of its cluster: all ids that shared contacts connect.
 
     Emails are compared trimmed and in lower case, phones by their digits. Each holder of a contact
     is linked to its lowest holder only, so a placeholder address costs one link per account.
     """
-    listed, stored = (
-        read_table(spark, data_dir, name).select("customer_id", "email", "phone_number")
-        for name in ("customer_feed", "stored_customers")
-    )
-    rows = listed.union(stored).where("customer_id IS NOT NULL")
+    rows = accounts.where("customer_id IS NOT NULL").select("customer_id", "email", "phone_number")
     spellings = F.array(folded("email"), F.regexp_replace("phone_number", "[^0-9]+", ""))
     contacts = (
         rows.distinct()
@@ -47,16 +43,23 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def customer_near_duplicates(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
-    """Pairs of current customers in one town and postcode whose names differ by a typing slip."""
-    current = (
-        read_table(spark, data_dir, "stored_customers")
-        .where(IS_OPEN)
-        .where(F.col("customer_id").isNotNull() & F.col("customer_address").rlike(r"[0-9]{5}\z"))
-        .select(
-            F.col("customer_id").alias("id"),
-            F.substring_index("customer_address", "\n", -1).alias("block"),
-            folded("customer_name").alias("text"),
-        )
+def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the ids that are linked, directly or through others, by an email or a phone number."""
+    listed, stored = read_tables(spark, data_dir, "customer_feed", "stored_customers")
+    return cluster_accounts(listed.drop("date_str").unionByName(stored))
+
+
+def find_near_duplicates(history: DataFrame, max_edits: int = 2) -> DataFrame:
+    """All pairs of ids with open rows whose last address lines are equal and whose names are close."""
+    has_postcode = F.col("customer_address").rlike(r"[0-9]{5}\z")
+    current = history.where(F.expr(IS_OPEN) & present("customer_id", "customer_name") & has_postcode).select(
+        F.col("customer_id").alias("id"),
+        F.substring_index("customer_address", "\n", -1).alias("block"),
+        folded("customer_name").alias("text"),
     )
     return similar_ids(current, max_edits).withColumnRenamed("id", "customer_id")
+
+
+def customer_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of current customers in one town and postcode whose names differ by a typing slip."""
+    return find_near_duplicates(read_table(spark, data_dir, "stored_customers"))

@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+INT = IntegerType()
 LONG = LongType()
 DAY = DateType()
 TIME = TimestampNTZType()
@@ -67,7 +68,7 @@ BOOKINGS = Feed(
         booking_date=DAY,
         amount=MONEY,
         booking_type=TEXT,
-        quantity=IntegerType(),
+        quantity=INT,
         discount=MONEY,
         booking_status=TEXT,
         hotel_name=TEXT,
@@ -114,7 +115,5 @@ INPUT_TABLES = {
     "ledger_versions": schema_of(version_id=LONG, written_at=TIME, body=TEXT),
     "csv_uploads": schema_of(object_key=TEXT, arrived_at=TIME, csv_text=TEXT),
     "arrival_events": schema_of(event_id=LONG, received_at=TIME, payload=TEXT),
-    "bus_events": schema_of(
-        event_id=LONG, event_time=TIME, source=TEXT, detail_type=TEXT, detail=TEXT
-    ),
+    "bus_events": schema_of(event_id=LONG, event_time=TIME, source=TEXT, detail_type=TEXT, detail=TEXT),
 }

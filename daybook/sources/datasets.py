@@ -23,9 +23,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several input tables."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
+def read_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The bookings and the customers of all batches."""
-    return read_table(spark, data_dir, "booking_feed"), read_table(spark, data_dir, "customer_feed")
+    return read_tables(spark, data_dir, "booking_feed", "customer_feed")
 
 
 def stream_table(

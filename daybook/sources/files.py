@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from daybook.errors import ConcurrentCommit
+from daybook.errors import ConcurrentCommit, DaybookError
 
 
 class Entry(NamedTuple):
@@ -26,6 +26,12 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def locate(self) -> str:
+        """The full address, which holds from any working directory. The path must exist."""
+        if not self._fs.exists(self._root):
+            raise DaybookError(f"there is nothing at {self._root.toString()}")
+        return self._fs.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """What the folder holds, sorted, without markers and hidden files; none if it is absent."""
         return sorted(name for name, _ in self._statuses())

@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.values import parse_as
-from daybook.schemas import BOOKINGS, FEEDS, INPUT_TABLES, TEXT, Feed, schema_of
+from daybook.schemas import BOOKINGS, FEEDS, INPUT_TABLES, TEXT, TIME, Feed, schema_of
 from daybook.sources.datasets import frame_of, read_table
 from daybook.sources.files import Folder
 from daybook.sources.scratch import materialize
 
 # Spark reads a quoted empty field as null unless some other text is declared to mean null.
 _UNUSED_NULL_MARKER = "\ufdd0null\ufdd0"
+_FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
+# The object key in the path of a daily file, or of one of its parts.
+_KEY_IN_PATH = r"/(source/[^/]+/[^/]+\.csv)(/[^/]+)?\z"
 
 
 class BatchSource(Protocol):
@@ -72,6 +75,16 @@ class LandingFolder:
         ]
         return frame_of(self.spark, files, INPUT_TABLES["landing_files"])
 
+    def arrivals(self) -> DataFrame:
+        """``listing`` as a stream of the files that are new, of which only names and times are read."""
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+        # Spark's default would skip a file whose time of change is a week behind the newest.
+        files = reader.load(f"{self.root}/source", recursiveFileLookup=True, maxFileAge="36500d")
+        return files.select(
+            F.regexp_extract("path", _KEY_IN_PATH, 1).alias("object_key"),
+            F.col("modificationTime").cast(TIME).alias("arrived_at"),
+        )
+
     def records(self, feed: Feed, batches: Collection[str]) -> DataFrame:
         """The batches' records, parsed once and kept as Parquet for the checks and the load."""
         records = frame_of(self.spark, [], feed.schema)

@@ -1,15 +1,17 @@
 """The ledger: the JSON document ``{"processed_dates": [...]}`` that lists the loaded batches."""
 
+import json
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daybook.errors import LedgerNotUpdated
-from daybook.functions.json_documents import listed_batches
-from daybook.sources.files import VersionedDocument
+from daybook.schemas import INT, TEXT, schema_of
+from daybook.sources.datasets import frame_of
+from daybook.sources.files import Folder, VersionedDocument
 
 _LIST = "processed_dates"
+_ENTRIES = schema_of(entry_no=INT, date_str=TEXT)
 
 
 class Ledger:
@@ -35,6 +37,11 @@ class Ledger:
         if not self.version:
             self._save(batches)
 
+    def adopt(self, document_path: str) -> None:
+        """``start_from`` the entries of a ledger document that lies elsewhere."""
+        folder, _, name = Folder(self._spark, document_path).locate().rpartition("/")
+        self.start_from(json.loads(Folder(self._spark, folder).read_text(name)).get(_LIST, []))
+
     def record(self, batches: Sequence[str]) -> None:
         """Append the batches that aren't listed yet, and check the stored document for them."""
         new = [batch for batch in dict.fromkeys(batches) if batch not in self.batches]
@@ -54,12 +61,11 @@ class Ledger:
         return {batch for number in later for batch in self._document.read(number).get(_LIST, [])}
 
     def read(self) -> DataFrame:
-        """The stored document as ``entry_no``, counted from 1, and ``date_str``."""
-        body = self._spark.read.text(self._document.path_of(self.version), wholetext=True)
-        entries = body.select(F.posexplode(listed_batches("value")).alias("index", "date_str"))
-        return entries.select((F.col("index") + 1).alias("entry_no"), "date_str")
+        """The entries as ``entry_no``, counted from 1, and ``date_str``."""
+        return frame_of(self._spark, enumerate(self.batches, 1), _ENTRIES)
 
     def _save(self, batches: Sequence[str]) -> None:
+        """Write a new version, and take over what is then found in storage."""
         self._document.write(self.version + 1, {**self._content, _LIST: list(batches)})
         self.version = self._document.latest()
         self._content = self._document.read(self.version)

@@ -5,12 +5,12 @@ old rows nor the new. So every write goes to a new folder, and a small JSON mani
 says which folders make up the table. Nothing is ever deleted or changed in place.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,11 +44,7 @@ class Table:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | None = None,
-        partition_by: str = "'all'",
+        self, spark: SparkSession, path: str, schema: StructType | None = None, partition_by: str = "'all'"
     ):
         self.spark = spark
         self.path = path
@@ -80,52 +76,36 @@ class Table:
     def adopt(self, parquet_path: str) -> "Table":
         """Start from Parquet data that lies elsewhere, without copying it, unless the table exists."""
         if not self.exists:
-            self._commit(adopted={"path": parquet_path, "replaced": []})
+            self._commit(adopted={"path": Folder(self.spark, parquet_path).locate(), "replaced": []})
         return self
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that some rows belong in."""
-        partitions = rows.selectExpr(self._manifest["partition_by"]).distinct()
-        return sorted(row[0] for row in partitions.collect())
-
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of some partitions, by default all. Older files show newer columns as null."""
         if not self.schema:
             raise DaybookError(f"there is no table at {self.path}")
-        rows = self.read_folders(
-            [
-                folder
-                for partition, folders in self._manifest["folders"].items()
-                if partitions is None or partition in partitions
-                for folder in folders
-            ],
-            self.schema,
-        )
+        rows = self.read_folders(self._folders(partitions), self.schema)
         adopted = self._manifest["adopted"]
         if not adopted:
             return rows
-        partition = F.expr(self._manifest["partition_by"])
         if partitions is None:
-            wanted = ~partition.isin(adopted["replaced"])
+            wanted = ~self._partition().isin(adopted["replaced"])
         else:
-            wanted = partition.isin(sorted(set(partitions) - set(adopted["replaced"])))
+            wanted = self._partition().isin(sorted(set(partitions) - set(adopted["replaced"])))
         older = self.spark.read.schema(self.schema).parquet(adopted["path"])
         return rows.unionByName(older.where(wanted))
 
+    def read_folders(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        """The rows in some of the table's data folders, published or not."""
+        paths = sorted({f"{self.path}/{folder}" for folder in folders})
+        return self.spark.read.schema(schema).parquet(*paths) if paths else frame_of(self.spark, [], schema)
+
     def draft(self, rows: DataFrame) -> Draft:
         """Write rows without showing them. They may carry more columns, for checks on the draft."""
         types = {field.name: field.dataType for field in rows.schema}
         unfit = [field.name for field in self.schema if types.get(field.name) != field.dataType]
         if unfit:
             raise SchemaMismatch(f"rows for {self.path} lack or mistype {', '.join(unfit)}")
-        root = f"data/{uuid4().hex}"
-        labelled = rows.withColumn("partition", F.expr(self._manifest["partition_by"]))
-        labelled.write.partitionBy("partition").parquet(f"{self.path}/{root}")
-        folders = {}
-        for name in Folder(self.spark, f"{self.path}/{root}").names():
-            partition = unquote(name.removeprefix("partition="))
-            folders["" if partition == _EMPTY_PARTITION else partition] = f"{root}/{name}"
-        return Draft(self, rows.schema, folders)
+        return Draft(self, rows.schema, self._write_folders(rows, f"data/{uuid4().hex}"))
 
     def publish(
         self,
@@ -138,7 +118,7 @@ class Table:
 
         ``add_columns`` names further columns of the draft that become columns of the table.
         """
-        folders = {p: f for p, f in self._manifest["folders"].items() if p not in replace}
+        folders = self._without(replace)
         for partition, folder in draft.folders.items():
             folders[partition] = [*folders.get(partition, []), folder]
         adopted = self._manifest["adopted"]
@@ -147,46 +127,90 @@ class Table:
         schema = self.schema or draft.schema
         added = [draft.schema[name] for name in add_columns if name not in schema.names]
         self._commit(
-            schema=StructType([*schema, *added]).jsonValue(),
-            folders=folders,
-            adopted=adopted,
-            notes={**self.notes, **(notes or {})},
+            notes, schema=StructType([*schema, *added]).jsonValue(), folders=folders, adopted=adopted
         )
         return self
 
-    def write(
-        self, rows: DataFrame, replace: Collection[str] = (), notes: Mapping | None = None
-    ) -> "Table":
+    def write(self, rows: DataFrame, replace: Collection[str] = (), notes: Mapping | None = None) -> "Table":
         """Draft and publish in one call. Without ``replace`` this appends."""
         return self.publish(self.draft(rows), replace, notes)
 
     def overwrite(self, rows: DataFrame, notes: Mapping | None = None) -> "Table":
         """Make the rows the table's whole content. They may be computed from the table itself."""
         draft = self.draft(rows)
-        self._commit(
-            schema=(self.schema or draft.schema).jsonValue(),
-            folders={partition: [folder] for partition, folder in draft.folders.items()},
-            adopted=None,
-            notes={**self.notes, **(notes or {})},
-        )
+        folders = {partition: [folder] for partition, folder in draft.folders.items()}
+        self._commit(notes, schema=(self.schema or draft.schema).jsonValue(), folders=folders, adopted=None)
         return self
 
-    def read_folders(self, folders: Collection[str], schema: StructType) -> DataFrame:
-        """The rows in some of the table's data folders, published or not."""
-        if not folders:
-            return frame_of(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
+    def unused_folders(self) -> list[str]:
+        """The data folders that were replaced or never published, for an operator to remove."""
+        used = set(self._folders())
+        used_roots = {folder.partition("/partition=")[0] for folder in used}
+        unused = []
+        for root in (f"data/{name}" for name in self._names_in("data")):
+            if root not in used_roots:
+                unused.append(root)
+            elif root not in used:
+                unused.extend({f"{root}/{name}" for name in self._names_in(root)} - used)
+        return sorted(f"{self.path}/{folder}" for folder in unused)
+
+    def _partition(self) -> Column:
+        return F.expr(self._manifest["partition_by"])
+
+    def _folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        return [
+            folder
+            for partition, folders in self._manifest["folders"].items()
+            if partitions is None or partition in partitions
+            for folder in folders
+        ]
+
+    def _without(self, partitions: Collection[str]) -> dict[str, list[str]]:
+        return {name: held for name, held in self._manifest["folders"].items() if name not in partitions}
+
+    def _names_in(self, folder: str) -> list[str]:
+        return Folder(self.spark, f"{self.path}/{folder}").names()
+
+    def _write_folders(self, rows: DataFrame, root: str) -> dict[str, str]:
+        labelled = rows.withColumn("partition", self._partition())
+        labelled.write.partitionBy("partition").parquet(f"{self.path}/{root}")
+        folders = {}
+        for name in self._names_in(root):
+            partition = unquote(name.removeprefix("partition="))
+            folders["" if partition == _EMPTY_PARTITION else partition] = f"{root}/{name}"
+        return folders
 
-    def _commit(self, **changes) -> None:
-        manifest = {**self._manifest, **changes}
+    def _commit(self, notes: Mapping | None = None, **changes) -> None:
+        manifest = {**self._manifest, **changes, "notes": {**self.notes, **(notes or {})}}
         self._manifests.write(self.version + 1, manifest)
         self._manifest = manifest
         self.version += 1
 
 
-def by_batch(rows: DataFrame) -> DataFrame:
-    """Gather each batch's rows into evenly sized tasks, so that a write makes few, full files.
+class Journal(Table):
+    """A table that is only appended to. Each write is one folder, listed under all its partitions.
 
-    Spark splits a batch that is too large for one task.
+    Rows are written as they come, with no shuffle or sort. That suits a stream, whose deliveries
+    mostly hold one or two batches each: reading a batch still skips the other deliveries.
     """
-    return rows.hint("rebalance", "date_str")
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of some partitions, by default all."""
+        rows = super().read(partitions)
+        return rows if partitions is None else rows.where(self._partition().isin(list(partitions)))
+
+    def read_alongside(self, rows: DataFrame) -> DataFrame:
+        """What the journal holds in the partitions that some rows belong in."""
+        return self.read(self._partitions_of(rows) if self.exists else [])
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        return [row[0] for row in rows.select(self._partition()).distinct().collect()]
+
+    def _write_folders(self, rows: DataFrame, root: str) -> dict[str, str]:
+        rows.write.parquet(f"{self.path}/{root}")
+        return dict.fromkeys(self._partitions_of(self.read_folders([root], rows.schema)), root)
+
+    def _without(self, partitions: Collection[str]) -> dict[str, list[str]]:
+        if partitions:
+            raise DaybookError(f"the journal at {self.path} can only be appended to")
+        return super()._without(partitions)

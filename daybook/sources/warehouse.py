@@ -11,7 +11,7 @@ from daybook.schemas import FACT, HISTORY
 from daybook.sources.datasets import read_table, table_path
 from daybook.sources.ledger import Ledger
 from daybook.sources.scratch import new_folder
-from daybook.sources.tables import Table
+from daybook.sources.tables import Journal, Table
 
 # The two partitions of the customer history. A merge rewrites the first and adds to the second.
 OPEN, CLOSED = "open", "closed"
@@ -33,12 +33,16 @@ class Warehouse:
         """Any table of the warehouse; ``layout`` is as for ``Table``."""
         return Table(self.spark, f"{self.path}/{name}", **layout)
 
+    def journal(self, name: str, partition_by: str = "date_str", **layout) -> Journal:
+        """A table that a stream appends to."""
+        return Journal(self.spark, f"{self.path}/{name}", partition_by=partition_by, **layout)
+
     def fact(self) -> Table:
         """Totals per booking type, customer and batch. A load rewrites only its own batches."""
         return self.table("booking_fact", schema=FACT, partition_by="date_str")
 
     def history(self) -> Table:
-        """The type 2 customer dimension. A merge neither reads nor rewrites closed versions."""
+        """The type 2 customer dimension. A merge neither shuffles nor rewrites closed versions."""
         partition = f"IF({IS_OPEN}, '{OPEN}', '{CLOSED}')"
         return self.table("customer_history", schema=HISTORY, partition_by=partition)
 

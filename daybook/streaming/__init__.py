@@ -1,6 +1,8 @@
 """Structured Streaming jobs that can be stopped and resumed without losing or repeating rows.
 
 No input is ever too late here, so no watermark could expire state. Spark's state store therefore
-holds only what is small (one row per file pair). Whatever grows with the rows is remembered in
-tables partitioned by batch, of which a delivery reads only the batches that it touches.
+holds only what is small (one row per file pair). Whatever grows with the rows is remembered in a
+journal, of which a delivery reads only the batches that it touches.
+
+To resume a stream, run it again with the same ``output_dir``.
 """

@@ -1,33 +1,41 @@
-"""Folding a job's repeated alerts into bursts, so that an incident is reported once."""
+"""Streams on the event bus: routing notifications, and folding repeated alerts into bursts."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.json_documents import member, parse_document
-from daybook.operators.alerts import ALERT_SOURCE
+from daybook.operators.alerts import ALERT_SOURCE, EVENT_WEEK
+from daybook.plans.events import outbox_for, post_notifications
 from daybook.schemas import LONG, TEXT, TIME, schema_of
 from daybook.sources.datasets import stream_table
-from daybook.sources.scratch import materialize
 from daybook.sources.warehouse import Warehouse
-from daybook.streaming.deliveries import Delivery, drain
+from daybook.streaming.deliveries import Piece, drain, drain_with_journal
 
 # A longer pause than this ends a burst.
 _QUIET = "INTERVAL 30 MINUTES"
-_EVENT_WEEK = "CAST(trunc(DATE(event_time), 'week') AS STRING)"
-_SEEN = schema_of(event_id=LONG, event_time=TIME)
 _KIND = ["job_name", "detail_type"]
 _BURST = [*_KIND, "first_at", "last_at"]
 # A burst's alerts are counted per batch, so that bursts can unite without counting a batch twice.
-_BURST_PARTS = schema_of(job_name=TEXT, detail_type=TEXT, first_at=TIME, last_at=TIME, date_str=TEXT, alerts=LONG)
+_PARTS = schema_of(job_name=TEXT, detail_type=TEXT, first_at=TIME, last_at=TIME, date_str=TEXT, alerts=LONG)
+
+
+def stream_alert_routing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Follow the event bus, put each failed run and each alert in the outbox once, and return it."""
+    bus_events, warehouse = stream_table(spark, data_dir, "bus_events"), Warehouse.at(spark, output_dir)
+    outbox = outbox_for(bus_events, warehouse)
+    drain(bus_events, warehouse.checkpoint("alert_routing"), lambda new: post_notifications(new.rows, outbox))
+    return outbox.read()
 
 
 def job_alerts(bus_events: DataFrame) -> DataFrame:
-    """The jobs' own alerts that name their job."""
+    """The jobs' own alerts that name their job, each once."""
+    details = [member("detail", name) for name in ("job_name", "date_str")]
     return (
         bus_events.where(F.col("source") == ALERT_SOURCE)
         .withColumn("detail", parse_document("detail"))
-        .select("event_id", "event_time", "detail_type", member("detail", "job_name"), member("detail", "date_str"))
+        .select("event_id", "event_time", "detail_type", *details)
         .where("job_name IS NOT NULL")
+        .distinct()
     )
 
 
@@ -63,26 +71,17 @@ def fold_in(parts: DataFrame, alerts: DataFrame) -> DataFrame:
 
 
 def track_bursts(bus_events: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Bring a warehouse's bursts up to date from a stream of bus events, and return them.
+    """Bring a warehouse's bursts up to date from a stream of bus events, and return them."""
+    parts = warehouse.table("burst_parts", schema=_PARTS)
 
-    The ids seen so far are filed by week. A redelivery has the time of its original, so only the
-    weeks that a delivery touches are searched.
-    """
-    seen = warehouse.table("seen_alerts", schema=_SEEN, partition_by=_EVENT_WEEK)
-    parts = warehouse.table("burst_parts", schema=_BURST_PARTS)
-
-    def take(delivery: Delivery) -> None:
-        if delivery.is_in(seen):
-            return
-        alerts = materialize(delivery.rows.distinct())
-        earlier = seen.read(seen.partitions_of(alerts))
-        new = alerts.join(earlier, "event_id", "left_anti")
-        if not delivery.is_in(parts):
-            parts.overwrite(fold_in(parts.read(), new), delivery.receipt)
-        delivery.write(seen, new.select(_SEEN.names))
-
-    drain(job_alerts(bus_events), warehouse.checkpoint("alert_bursts"), take)
-    return parts.read().groupBy(_BURST).agg(F.sum("alerts").alias("alerts"), F.count("date_str").alias("batches"))
+    def take(piece: Piece) -> None:
+        if not piece.is_in(parts):
+            unseen = piece.rows.join(piece.earlier(), "event_id", "left_anti")
+            parts.overwrite(fold_in(parts.read(), unseen), piece.receipt)
+
+    drain_with_journal(bus_events, warehouse, "alert_bursts", take, job_alerts, partition_by=EVENT_WEEK)
+    bursts = parts.read().groupBy(_BURST)
+    return bursts.agg(F.sum("alerts").alias("alerts"), F.count("date_str").alias("batches"))
 
 
 def stream_alert_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

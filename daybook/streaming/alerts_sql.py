@@ -1,6 +1,8 @@
-"""The bursts that the stream of alerts ends with, in DuckDB SQL."""
+"""What the streams on the event bus end with, in DuckDB SQL."""
 
-from daybook.plans.monitoring_sql import PARSED_BUS_EVENTS
+from daybook.plans.events_sql import ALERT_ROUTING, PARSED_BUS_EVENTS
+
+OUTBOX = ALERT_ROUTING
 
 ALERT_BURSTS = f"""
 WITH alerts AS (

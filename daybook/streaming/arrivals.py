@@ -1,71 +1,72 @@
 """Streams that follow files as they arrive: pairing them, loading them and landing their records."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from daybook.functions.json_documents import announced_key, parse_document
-from daybook.operators.batches import daily_files, is_paired, office_files, pair_files, paired_at
+from daybook.operators.batches import (
+    MISSING_PAIR,
+    READY,
+    announced_objects,
+    daily_files,
+    is_paired,
+    landed_pairs,
+    office_files,
+    pair_files,
+    paired_at,
+)
 from daybook.operators.csv_records import typed_records
+from daybook.operators.partitioning import on_all_cores
 from daybook.plans.daily_load import DailyLoad
 from daybook.plans.loads import continued_load
-from daybook.schemas import BOOKINGS, CUSTOMERS, FEEDS, TEXT, Feed, schema_of
+from daybook.schemas import FEEDS, TEXT, Feed, schema_of
 from daybook.session import side_by_side
 from daybook.sources.datasets import stream_table
-from daybook.sources.scratch import materialize
-from daybook.sources.tables import Table, by_batch
+from daybook.sources.tables import Journal
 from daybook.sources.warehouse import Warehouse
-from daybook.streaming.deliveries import Delivery, drain
-
-PAIR_KEY = ["prefix", "date_str"]
+from daybook.streaming.deliveries import Delivery, drain, start
 
 
-def announced_pairs(notices: DataFrame) -> DataFrame:
-    """Per source folder and batch, when each file was first announced and when both had been.
+def track_pairs(objects: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Bring the table ``file_pairs`` up to date from a stream of stored objects, and return it.
 
-    On a stream Spark keeps this row as state, which is how a file waits for its partner across stops.
+    It says per source folder and batch when each file first came, and when both had. Spark keeps
+    that row as state, which is how a file waits for its partner across stops.
     """
-    objects = notices.withColumn("notice", parse_document("payload")).select(
-        "received_at", announced_key("notice").alias("object_key")
+    pairs = pair_files(daily_files(objects), ["prefix", "date_str"]).withColumns(
+        {"ready_at": paired_at(), "status": F.when(is_paired(), READY).otherwise(MISSING_PAIR)}
     )
-    return pair_files(daily_files(objects), PAIR_KEY, time="received_at").withColumns(
-        {"ready_at": paired_at(), "status": F.when(is_paired(), "ready").otherwise("missing_pair")}
-    )
-
-
-def track_pairs(notices: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Bring the table ``file_pairs`` up to date from a stream of notices, and return it."""
-    pairs = announced_pairs(notices)
     table = warehouse.table("file_pairs", schema=pairs.schema)
 
     def take(delivery: Delivery) -> None:
-        changed = materialize(delivery.rows)
-        table.overwrite(table.read().join(changed, PAIR_KEY, "left_anti").unionByName(changed))
+        table.overwrite(delivery.rows)
 
-    drain(pairs, warehouse.checkpoint("file_pairs"), take, mode="update")
+    drain(pairs, warehouse.checkpoint("file_pairs"), take, mode="complete")
     return table.read()
 
 
 def stream_pair_readiness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch the object notices and report when each folder's batches got their second file."""
-    return track_pairs(stream_table(spark, data_dir, "arrival_events"), Warehouse.at(spark, output_dir))
+    notices = stream_table(spark, data_dir, "arrival_events")
+    return track_pairs(announced_objects(notices), Warehouse.at(spark, output_dir))
 
 
-def load_when_ready(notices: DataFrame, job: DailyLoad) -> None:
-    """Run the daily job for each batch as soon as a stream of notices has named both its files.
+def load_when_ready(objects: DataFrame, job: DailyLoad, every: str | None = None) -> StreamingQuery:
+    """Start running the daily job for each batch once a stream of stored objects has both its files.
 
-    The batches of one delivery load in the order in which they became ready. A repeated notice or
+    The batches of one delivery load in the order in which they became ready. A repeated object or
     delivery offers a batch again, and the ledger turns it away.
     """
 
     def take(delivery: Delivery) -> None:
-        ready = delivery.rows.where("status = 'ready'").select(F.col("ready_at").cast("string"), "date_str")
-        batches = [batch for _, batch in sorted(ready.collect())]
-        if batches:
-            job.load(dict.fromkeys(batches, True))
+        ready = sorted(delivery.rows.where(is_paired()).select(paired_at(), "date_str").collect())
+        if ready:
+            job.load({batch: True for _, batch in ready})
 
-    own_pairs = announced_pairs(notices).where("prefix = ''")
-    drain(own_pairs, job.warehouse.checkpoint(job.job_name), take, mode="update")
+    return start(landed_pairs(objects), job.warehouse.checkpoint(job.job_name), take, "update", every)
 
 
 def event_driven_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,25 +75,28 @@ def event_driven_load(spark: SparkSession, data_dir: str, output_dir: str | None
     Notices can be stored days out of order, so all that are waiting are taken in one delivery.
     """
     job = continued_load(spark, data_dir, output_dir)
-    load_when_ready(stream_table(spark, data_dir, "arrival_events", delivery_bytes=None), job)
+    notices = stream_table(spark, data_dir, "arrival_events", delivery_bytes=None)
+    load_when_ready(announced_objects(notices), job).awaitTermination()
     return job.warehouse.history().read()
 
 
-def landed_table(warehouse: Warehouse, feed: Feed) -> Table:
+def landed_table(warehouse: Warehouse, feed: Feed) -> Journal:
     """The table in which ``land_files`` collects one feed's records."""
     schema = StructType([*schema_of(object_key=TEXT), *feed.schema])
-    return warehouse.table(f"landed_{feed.name}", schema=schema, partition_by="date_str")
+    return warehouse.journal(f"landed_{feed.name}", schema=schema)
 
 
 def land_files(uploads: DataFrame, warehouse: Warehouse) -> None:
     """Parse each new office file of a stream and append its records to its feed's table, once."""
 
-    def append(delivery: Delivery, feed: Feed) -> None:
-        records = typed_records(by_batch(office_files(delivery.rows)), feed, ["object_key", "date_str"])
-        delivery.write(landed_table(warehouse, feed), records)
-
     def take(delivery: Delivery) -> None:
-        side_by_side(warehouse.spark, lambda: append(delivery, BOOKINGS), lambda: append(delivery, CUSTOMERS))
+        files = office_files(on_all_cores(delivery.rows))
+
+        def land(feed: Feed) -> None:
+            records = typed_records(files, feed, ["object_key", "date_str"])
+            delivery.append(landed_table(warehouse, feed), records)
+
+        side_by_side(warehouse.spark, *(partial(land, feed) for feed in FEEDS))
 
     drain(uploads, warehouse.checkpoint("csv_landing"), take)
 

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.operators.joins import skew_join
+from daybook.operators.partitioning import skew_join
 from daybook.operators.scd2 import CLOSE_AND_OPEN, MergeRule, merge_history, mergeable_rows
-from daybook.plans.table_updates import draft_merge
-from daybook.schemas import CUSTOMERS
-from daybook.sources.datasets import batches_in, read_table, stream_table
-from daybook.sources.warehouse import OPEN, Warehouse
-from daybook.streaming.deliveries import Delivery, drain
+from daybook.plans.table_updates import write_merge
+from daybook.sources.datasets import read_table, stream_table
+from daybook.sources.warehouse import Warehouse
+from daybook.streaming.deliveries import Piece, drain_with_journal
 
 _NEWEST_BATCH = "newest_batch"
 
@@ -20,29 +19,27 @@ def keep_history(
 
     ``start`` is that history as it was before the stream's first delivery. Batches newer than all
     before them are simply merged. When an older one arrives, its customers' histories are worked
-    out again from ``start`` and ``customer_log``, the table of everything delivered.
+    out again from ``start`` and the journal of everything delivered.
     """
-    log = warehouse.table("customer_log", schema=CUSTOMERS.schema)
     history = warehouse.history()
 
-    def take(delivery: Delivery) -> None:
-        batches = batches_in(delivery.rows)
-        if not batches or delivery.is_in(history):
+    def take(piece: Piece) -> None:
+        if piece.is_in(history):
             return
-        delivery.write(log, delivery.rows)
         newest = history.notes.get(_NEWEST_BATCH)
-        notes = {**delivery.receipt, _NEWEST_BATCH: max(newest or "", batches[-1])}
-        if newest is None or batches[0] > newest:
-            history.publish(draft_merge(history, mergeable_rows(delivery.rows), rule), [OPEN], notes)
+        notes = {**piece.receipt, _NEWEST_BATCH: max(newest or "", *piece.partitions)}
+        if newest is None or min(piece.partitions) > newest:
+            write_merge(history, mergeable_rows(piece.rows), rule, notes)
         else:
-            history.overwrite(_corrected(history.read(), start, log.read(), delivery.rows, rule), notes)
+            delivered = piece.journal.read().unionByName(piece.rows)
+            history.overwrite(_corrected(history.read(), start, delivered, piece.rows, rule), notes)
 
-    drain(customers, warehouse.checkpoint("customer_history"), take)
+    drain_with_journal(customers, warehouse, "customer_history", take)
     return history.read()
 
 
 def _corrected(
-    history: DataFrame, start: DataFrame, log: DataFrame, late: DataFrame, rule: MergeRule
+    history: DataFrame, start: DataFrame, delivered: DataFrame, late: DataFrame, rule: MergeRule
 ) -> DataFrame:
     """The history with the customers of the late rows, and the rows without an id, merged anew."""
     affected = late.select("customer_id").distinct()
@@ -52,13 +49,15 @@ def _corrected(
         return identified.unionByName(rows.where("customer_id IS NULL"))
 
     others = skew_join(history.where("customer_id IS NOT NULL"), affected, ["customer_id"], "left_anti")
-    return others.unionByName(merge_history(theirs(start), mergeable_rows(theirs(log)), rule))
+    return others.unionByName(merge_history(theirs(start), mergeable_rows(theirs(delivered)), rule))
 
 
-def stream_history_late_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_history_late_batches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge streamed customer batches into the stored history, whatever order they come in."""
     return keep_history(
-        stream_table(spark, data_dir, "customer_feed"),
+        stream_table(spark, data_dir, "customer_feed", delivery_bytes=None),
         read_table(spark, data_dir, "stored_customers"),
         Warehouse.at(spark, output_dir).adopt_tables(data_dir),
     )

@@ -1,11 +1,13 @@
 """Running a stream whose deliveries, Spark's micro-batches, take effect exactly once."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from daybook.sources.tables import Table
+from daybook.sources.tables import Journal, Table
+from daybook.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -29,20 +31,75 @@ class Delivery:
         """Whether the table has taken in this delivery already."""
         return table.notes.get(self.stream_id, -1) >= self.number
 
-    def write(self, table: Table, rows: DataFrame, replace: Collection[str] = ()) -> None:
-        """``Table.write``, unless the table has taken in this delivery already."""
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Append rows to the table, unless it has taken in this delivery already."""
         if not self.is_in(table):
-            table.write(rows, replace, self.receipt)
+            table.write(rows, notes=self.receipt)
 
 
-def drain(
-    stream: DataFrame, checkpoint: str, take: Callable[[Delivery], None], mode: str = "append"
-) -> None:
-    """Hand ``take`` everything that has arrived since the last run with this checkpoint, then stop."""
+@dataclass(frozen=True)
+class Piece(Delivery):
+    """A delivery whose rows are written and about to enter some ``partitions`` of a journal."""
+
+    journal: Journal
+    partitions: list[str]
+
+    def earlier(self) -> DataFrame:
+        """What former deliveries brought for the same partitions."""
+        return self.journal.read(self.partitions)
+
+    def so_far(self) -> DataFrame:
+        """All that these partitions hold with this piece."""
+        return self.rows.unionByName(self.earlier())
+
+
+def start(
+    stream: DataFrame,
+    checkpoint: str,
+    take: Callable[[Delivery], None],
+    mode: str = "append",
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start handing ``take`` whatever has arrived since the last run with this checkpoint.
+
+    The stream ends once it has caught up, unless ``every`` is an interval such as '1 minute'.
+    """
 
     def deliver(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        take(Delivery(rows, stream_id, number))
+        take(Delivery(rows, stream_id or checkpoint, number))
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(deliver)
-    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+    timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return timed.start(checkpointLocation=checkpoint)
+
+
+def drain(stream: DataFrame, checkpoint: str, take: Callable[[Delivery], None], mode: str = "append") -> None:
+    """``start`` a stream and wait until it has caught up."""
+    start(stream, checkpoint, take, mode).awaitTermination()
+
+
+def drain_with_journal(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    take: Callable[[Piece], None],
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    partition_by: str = "date_str",
+) -> None:
+    """``drain`` a stream that has to remember its rows, or what ``condense`` makes of each delivery.
+
+    A piece enters the journal only after ``take`` has dealt with it. So after a stop ``take`` may
+    see the same piece, and the same earlier rows, once more.
+    """
+    journal = warehouse.journal(f"{name}_journal", partition_by, schema=condense(stream).schema)
+
+    def remember(delivery: Delivery) -> None:
+        if delivery.is_in(journal):
+            return
+        draft = journal.draft(condense(delivery.rows))
+        if draft.folders:
+            take(Piece(draft.read(), delivery.stream_id, delivery.number, journal, sorted(draft.folders)))
+        journal.publish(draft, notes=delivery.receipt)
+
+    drain(stream, warehouse.checkpoint(name), remember)

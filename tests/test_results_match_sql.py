@@ -3,23 +3,37 @@
 import pytest
 
 from daybook.plans import (
-    data_quality,
-    data_quality_sql,
+    events,
+    events_sql,
     facts,
     facts_sql,
     history,
     history_sql,
-    identity,
-    identity_sql,
     loads,
     loads_sql,
-    monitoring,
-    monitoring_sql,
-    reports,
-    reports_sql,
+    quarantine,
+    quarantine_sql,
     uploads,
     uploads_sql,
 )
+from daybook.reports import (
+    anomalies,
+    anomalies_sql,
+    customer_value,
+    customer_value_sql,
+    feeds,
+    feeds_sql,
+    identity,
+    identity_sql,
+    operations,
+    operations_sql,
+    reconciliation,
+    reconciliation_sql,
+    sales,
+    sales_sql,
+    versions,
+    versions_sql,
+)
 from daybook.streaming import (
     alerts,
     alerts_sql,
@@ -35,59 +49,63 @@ from tests.support import assert_matches_sql
 EXPECTED = {
     loads.daily_load_dimension: loads_sql.DAILY_LOAD_DIMENSION,
     loads.daily_load_alerts: loads_sql.DAILY_LOAD_ALERTS,
+    loads.daily_load_clean_rows: loads_sql.DAILY_LOAD_CLEAN_ROWS,
     loads.first_load_bootstrap: loads_sql.FIRST_LOAD_BOOTSTRAP,
     loads.load_restart_after_stop: loads_sql.DAILY_LOAD_DIMENSION,
     loads.reprocess_resent_batches: loads_sql.REPROCESS_RESENT_BATCHES,
     loads.ledger_commit: loads_sql.LEDGER_COMMIT,
     uploads.csv_pairs_to_fact: uploads_sql.CSV_PAIRS_TO_FACT,
+    uploads.csv_pair_refusals: uploads_sql.CSV_PAIR_REFUSALS,
     uploads.booking_csv_ingest: uploads_sql.BOOKING_CSV_INGEST,
     uploads.customer_csv_ingest: uploads_sql.CUSTOMER_CSV_INGEST,
     uploads.csv_damage_report: uploads_sql.CSV_DAMAGE_REPORT,
     uploads.csv_schema_drift: uploads_sql.CSV_SCHEMA_DRIFT,
-    monitoring.arrival_trigger: monitoring_sql.ARRIVAL_TRIGGER,
-    monitoring.alert_routing: monitoring_sql.ALERT_ROUTING,
-    monitoring.batch_status: monitoring_sql.BATCH_STATUS,
-    monitoring.ledger_lost_batches: monitoring_sql.LEDGER_LOST_BATCHES,
-    monitoring.ledger_fact_consistency: monitoring_sql.LEDGER_FACT_CONSISTENCY,
-    monitoring.job_run_reliability: monitoring_sql.JOB_RUN_RELIABILITY,
-    data_quality.quality_rule_report: data_quality_sql.QUALITY_RULE_REPORT,
-    data_quality.duplicate_key_offenders: data_quality_sql.DUPLICATE_KEY_OFFENDERS,
-    data_quality.booking_row_quarantine: data_quality_sql.BOOKING_ROW_QUARANTINE,
-    data_quality.customer_row_quarantine: data_quality_sql.CUSTOMER_ROW_QUARANTINE,
-    data_quality.feed_column_profile: data_quality_sql.FEED_COLUMN_PROFILE,
-    data_quality.batch_volume_anomaly: data_quality_sql.BATCH_VOLUME_ANOMALY,
-    data_quality.amount_distribution_drift: data_quality_sql.AMOUNT_DISTRIBUTION_DRIFT,
-    data_quality.cross_batch_repeats: data_quality_sql.CROSS_BATCH_REPEATS,
-    data_quality.amount_outliers: data_quality_sql.AMOUNT_OUTLIERS,
-    facts.orphan_bookings: facts_sql.ORPHAN_BOOKINGS,
+    events.arrival_trigger: events_sql.ARRIVAL_TRIGGER,
+    events.alert_routing: events_sql.ALERT_ROUTING,
+    quarantine.booking_row_quarantine: quarantine_sql.BOOKING_ROW_QUARANTINE,
+    quarantine.customer_row_quarantine: quarantine_sql.CUSTOMER_ROW_QUARANTINE,
     facts.fact_aggregate: facts_sql.FACT_AGGREGATE,
     facts.fact_upsert: facts_sql.FACT_UPSERT,
-    facts.fact_resend_differences: facts_sql.FACT_RESEND_DIFFERENCES,
     facts.fact_schema_evolution: facts_sql.FACT_SCHEMA_EVOLUTION,
     facts.fact_late_customer_recovery: facts_sql.FACT_LATE_CUSTOMER_RECOVERY,
-    facts.batch_reconciliation: facts_sql.BATCH_RECONCILIATION,
-    facts.late_booking_restatement: facts_sql.LATE_BOOKING_RESTATEMENT,
     history.scd2_close_only_merge: history_sql.SCD2_CLOSE_ONLY_MERGE,
     history.scd2_close_and_open_merge: history_sql.SCD2_CLOSE_AND_OPEN_MERGE,
     history.scd2_null_safe_merge: history_sql.SCD2_NULL_SAFE_MERGE,
     history.scd2_null_safe_rebuild: history_sql.SCD2_NULL_SAFE_REBUILD,
     history.scd2_merge_metrics: history_sql.SCD2_MERGE_METRICS,
     history.scd2_merge_conflicts: history_sql.SCD2_MERGE_CONFLICTS,
-    history.scd2_interval_audit: history_sql.SCD2_INTERVAL_AUDIT,
     history.scd2_history_repair: history_sql.SCD2_HISTORY_REPAIR,
-    history.customer_attribute_changes: history_sql.CUSTOMER_ATTRIBUTE_CHANGES,
-    history.customer_current_view: history_sql.CUSTOMER_CURRENT_VIEW,
-    history.bookings_point_in_time: history_sql.BOOKINGS_POINT_IN_TIME,
-    history.customer_base_over_time: history_sql.CUSTOMER_BASE_OVER_TIME,
-    reports.fact_rollup: reports_sql.FACT_ROLLUP,
-    reports.customer_running_totals: reports_sql.CUSTOMER_RUNNING_TOTALS,
-    reports.top_customers_by_type: reports_sql.TOP_CUSTOMERS_BY_TYPE,
-    reports.revenue_by_region: reports_sql.REVENUE_BY_REGION,
-    reports.top_hotels_and_flights: reports_sql.TOP_HOTELS_AND_FLIGHTS,
-    reports.monthly_status_mix: reports_sql.MONTHLY_STATUS_MIX,
-    reports.customer_rfm_scores: reports_sql.CUSTOMER_RFM_SCORES,
-    reports.cohort_retention: reports_sql.COHORT_RETENTION,
-    reports.flight_hotel_attach_rate: reports_sql.FLIGHT_HOTEL_ATTACH_RATE,
+    operations.batch_status: operations_sql.BATCH_STATUS,
+    operations.unannounced_files: operations_sql.UNANNOUNCED_FILES,
+    operations.ledger_lost_batches: operations_sql.LEDGER_LOST_BATCHES,
+    operations.ledger_fact_consistency: operations_sql.LEDGER_FACT_CONSISTENCY,
+    operations.job_run_reliability: operations_sql.JOB_RUN_RELIABILITY,
+    feeds.quality_rule_report: feeds_sql.QUALITY_RULE_REPORT,
+    feeds.duplicate_key_offenders: feeds_sql.DUPLICATE_KEY_OFFENDERS,
+    feeds.unnamed_bookings: feeds_sql.UNNAMED_BOOKINGS,
+    feeds.feed_column_profile: feeds_sql.FEED_COLUMN_PROFILE,
+    anomalies.batch_volume_anomaly: anomalies_sql.BATCH_VOLUME_ANOMALY,
+    anomalies.amount_distribution_drift: anomalies_sql.AMOUNT_DISTRIBUTION_DRIFT,
+    anomalies.cross_batch_repeats: anomalies_sql.CROSS_BATCH_REPEATS,
+    anomalies.amount_outliers: anomalies_sql.AMOUNT_OUTLIERS,
+    reconciliation.orphan_bookings: reconciliation_sql.ORPHAN_BOOKINGS,
+    reconciliation.batch_reconciliation: reconciliation_sql.BATCH_RECONCILIATION,
+    reconciliation.fact_resend_differences: reconciliation_sql.FACT_RESEND_DIFFERENCES,
+    reconciliation.late_booking_restatement: reconciliation_sql.LATE_BOOKING_RESTATEMENT,
+    versions.scd2_interval_audit: versions_sql.SCD2_INTERVAL_AUDIT,
+    versions.customer_base_over_time: versions_sql.CUSTOMER_BASE_OVER_TIME,
+    versions.bookings_point_in_time: versions_sql.BOOKINGS_POINT_IN_TIME,
+    versions.customer_attribute_changes: versions_sql.CUSTOMER_ATTRIBUTE_CHANGES,
+    versions.customer_current_view: versions_sql.CUSTOMER_CURRENT_VIEW,
+    sales.fact_rollup: sales_sql.FACT_ROLLUP,
+    sales.revenue_by_region: sales_sql.REVENUE_BY_REGION,
+    sales.top_hotels_and_flights: sales_sql.TOP_HOTELS_AND_FLIGHTS,
+    sales.monthly_status_mix: sales_sql.MONTHLY_STATUS_MIX,
+    sales.flight_hotel_attach_rate: sales_sql.FLIGHT_HOTEL_ATTACH_RATE,
+    customer_value.customer_running_totals: customer_value_sql.CUSTOMER_RUNNING_TOTALS,
+    customer_value.top_customers_by_type: customer_value_sql.TOP_CUSTOMERS_BY_TYPE,
+    customer_value.customer_rfm_scores: customer_value_sql.CUSTOMER_RFM_SCORES,
+    customer_value.cohort_retention: customer_value_sql.COHORT_RETENTION,
     identity.customer_identity_clusters: identity_sql.CUSTOMER_IDENTITY_CLUSTERS,
     arrivals.event_driven_load: arrivals_sql.EVENT_DRIVEN_HISTORY,
     arrivals.stream_pair_readiness: arrivals_sql.PAIR_READINESS,
@@ -97,6 +115,7 @@ EXPECTED = {
     bookings.stream_booking_enrichment: bookings_sql.MATCHED_BOOKINGS,
     bookings.stream_booking_dedup: bookings_sql.UNIQUE_BOOKINGS,
     customers.stream_history_late_batches: customers_sql.HISTORY_IN_BATCH_ORDER,
+    alerts.stream_alert_routing: alerts_sql.OUTBOX,
     alerts.stream_alert_bursts: alerts_sql.ALERT_BURSTS,
 }
 
