@@ -11,7 +11,7 @@ from decimal import Decimal
 from functools import cache
 
 from daybook.schemas import BOOKINGS, CUSTOMERS, FEEDS, OPEN_END, Feed
-from tests.support import booking, customer
+from tests.support import booking, csv_text, customer
 
 AGENCY = 1
 START = datetime(2025, 3, 1)
@@ -88,12 +88,13 @@ def _customer(rng: random.Random, customer_id: int | None, batch: str) -> dict:
     def mostly(usual, others):
         return rng.choice(others) if rng.random() < 0.12 else usual
 
+    number = customer_id or 0
     return customer(
         customer_id=customer_id,
-        customer_name=mostly(NAMES[(customer_id or 0) % 4], NAMES),
-        customer_address=mostly(ADDRESSES[(customer_id or 0) % 5], ADDRESSES),
-        phone_number=rng.choice(PHONES) if (customer_id or 0) % 2 else f"777 {customer_id}",
-        email=mostly(f"{customer_id}@mail.example", [f" {(customer_id or 0) + 2}@MAIL.example", "", "999100"]),
+        customer_name=mostly(NAMES[number % 4], NAMES),
+        customer_address=mostly(ADDRESSES[number % 5], ADDRESSES),
+        phone_number=rng.choice(PHONES) if number % 2 else f"777 {customer_id}",
+        email=mostly(f"{customer_id}@mail.example", [f" {number + 2}@MAIL.example", "", "999100"]),
         valid_from=mostly(date(2024, 1, 1), [date(2023, 1, 1), date(2025, 1, 1), OPEN_END]),
         valid_to=mostly(OPEN_END, [date(2025, 1, 1)]),
         date_str=batch,
@@ -124,8 +125,8 @@ def _feeds(rng: random.Random) -> tuple[list[dict], list[dict]]:
             resent = [{**row, "date_str": batch} for row in all_bookings[:6]]
             bookings, customers = _shredded(rng, bookings) + resent, _shredded(rng, customers)
         if batch == FEW_NAMES:
-            names = ["Inn"] + [" "] * 31
-            bookings = [booking(booking_id=i, hotel_name=name, date_str=batch) for i, name in enumerate(names)]
+            names = enumerate(["Inn"] + [" "] * 31)
+            bookings = [booking(booking_id=i, hotel_name=name, date_str=batch) for i, name in names]
         all_bookings += bookings if batch != NO_BOOKINGS else []
         all_customers += customers if batch != NO_CUSTOMERS else []
     return all_bookings, all_customers
@@ -173,33 +174,23 @@ def _ledger_versions() -> list[dict]:
     ]
 
 
-def csv_text(header: list[str], records: list[list], line_end: str = "\n") -> str:
-    """A file in the uploads' dialect."""
-
-    def field(value) -> str:
-        text = "" if value is None else str(value)
-        if value == "" or set(text) & set(',"\r\n'):
-            return '"' + text.replace("\\", "\\\\").replace('"', '\\"') + '"'
-        return text
-
-    return "".join(",".join(map(field, line)) + line_end for line in [header, *records])
-
-
 def _upload(rng: random.Random, feed: Feed, rows: list[dict], damage: str) -> str:
     header = feed.file_schema.names[:]
     if damage == "columns":
-        header = [*rng.sample(header, len(header) - 1), "Amount", "valid_to" if feed is BOOKINGS else "amount"]
+        of_other_feed = "valid_to" if feed is BOOKINGS else "amount"
+        header = [*rng.sample(header, len(header) - 1), "Amount", of_other_feed]
     if damage == "order":
         header = [*reversed(header), "channel"]
     records = [[row.get(name, "web") for name in header] for row in rows]
     records = [[v.replace("\\", "/") if isinstance(v, str) else v for v in record] for record in records]
     if damage == "values":
-        misspelt = [" 5", "5 ", "+5", "1e3", "1.234", "1.", "-", "007", "-2.5", "9" * 17, "9" * 20, "٣", "5\n"]
-        misspelt += ["2025-02-30", "2025-3-01", "0000-01-01", "2025-03-01T00", "2024-02-29", "3000000000"]
+        misspelt = [" 5", "5 ", "+5", "1e3", "1.234", "1.", "-", "007", "-2.5", "9" * 17, "9" * 20, "٣"]
+        misspelt += ["5\n", "2025-02-30", "2025-3-01", "0000-01-01", "2025-03-01T00", "2024-02-29"]
+        misspelt += ["3000000000"]
         for record in records * 3:
             record[rng.randrange(len(header))] = rng.choice(misspelt)
     if damage == "lengths":
-        records = [rng.choice([record, record[:-1], record[:2], [*record, None], [" "]]) for record in records]
+        records = [rng.choice([whole, whole[:-1], whole[:2], [*whole, None], [" "]]) for whole in records]
     text = csv_text(header, records if damage != "no records" else [], rng.choice(["\n", "\r\n"]))
     return "" if damage == "empty" else rng.choice([text, text.rstrip("\r\n"), text + "\n\r\n"])
 
@@ -209,7 +200,7 @@ def _uploads(rng: random.Random) -> list[dict]:
     files = {}
     for office, damage in enumerate(damages * 2):
         for batch, damaged_feed in [("2025-03-01", BOOKINGS), ("2025-03-02", CUSTOMERS), ("x", None)]:
-            for feed, rows in zip(FEEDS, _sound_batch(rng, batch, 8)):
+            for feed, rows in zip(FEEDS, _sound_batch(rng, batch, 8), strict=True):
                 text = _upload(rng, feed, rows, damage if feed is damaged_feed else "none")
                 files[f"offices/o_{office}/{feed.key(batch)}"] = text
     sound = files.pop(f"offices/o_0/{BOOKINGS.key('x')}")
@@ -227,7 +218,8 @@ def _notices(rng: random.Random, keys: list[str]) -> list[dict]:
     payloads = [notice(key) for key in keys + keys[::3]]
     payloads += [notice(f"offices/7/{key}") for key in keys[:3]] + [notice(f"my{keys[0]}")]
     payloads += [notice("logs/x_2025-03-02.csv.csv"), notice("plain"), notice(""), notice("a", keys[0])]
-    payloads += [notice(), notice(None), notice(7), notice(keys[0])[:-2], notice(keys[0]) + "x", "", "[]", "{}"]
+    payloads += [notice(), notice(None), notice(7), notice(keys[0])[:-2], notice(keys[0]) + "x"]
+    payloads += ["", "[]", "{}"]
     members = [None, {}, [None], [{}], [{"s3": None}], [{"s3": {}}], [{"s3": {"object": []}}]]
     payloads += [json.dumps({"Records": member}) for member in [*members, [{"s3": {"object": {}}}]]]
     rows = [{"event_id": i, "received_at": _moment(rng), "payload": text} for i, text in enumerate(payloads)]

@@ -1,7 +1,7 @@
 """Building small tables, and comparing results with each other and with DuckDB."""
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
@@ -15,20 +15,35 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from daybook.schemas import INPUT_TABLES, OPEN_END
+from daybook.schemas import FEEDS, INPUT_TABLES, OPEN_END
 from daybook.session import session_builder
 from daybook.sources.files import VersionedDocument
 
+# Small data and a short life: few partitions, and no time spent on the optimising compiler.
+_SMALL_SESSION = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.log.level": "OFF",
+}
+
 
 def local_session() -> SparkSession:
-    """The library's session, sized for small data."""
-    return (
-        session_builder("daybook-tests")
-        .master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.log.level", "OFF")
-        .getOrCreate()
-    )
+    """The library's session, sized for the tests."""
+    return session_builder("daybook-tests").master("local[*]").config(map=_SMALL_SESSION).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]):
+    """Change some settings of the session for a while."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def booking(**changes) -> dict:
@@ -85,6 +100,33 @@ def write_tables(data_dir: Path, **tables: Sequence[dict]) -> str:
     return str(data_dir)
 
 
+def csv_text(header: list[str], records: list[list], line_end: str = "\n") -> str:
+    """A file in the dialect of the daily files."""
+
+    def field(value) -> str:
+        text = "" if value is None else str(value)
+        if value == "" or set(text) & set(',"\r\n'):
+            return '"' + text.replace("\\", "\\\\").replace('"', '\\"') + '"'
+        return text
+
+    return "".join(",".join(map(field, line)) + line_end for line in [header, *records])
+
+
+def put_file(root: Path | str, key: str, text: str) -> None:
+    """Store text under an object key of a landing folder."""
+    path = Path(root, key)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+
+
+def land(root: Path | str, batch: str, bookings: list[dict] | None, customers: list[dict] | None) -> None:
+    """Put a batch's CSV files in a landing folder. For None there is no file."""
+    for feed, rows in zip(FEEDS, (bookings, customers), strict=True):
+        if rows is not None:
+            header = feed.file_schema.names
+            put_file(root, feed.key(batch), csv_text(header, [[row[n] for n in header] for row in rows]))
+
+
 def duck(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -107,6 +149,13 @@ def bag(rows: DataFrame | pa.Table | Iterable[dict]) -> Counter:
     )
 
 
+def values(rows: DataFrame, *columns: str) -> list:
+    """Some columns as tuples, or one column's plain values, in a fixed order with nulls first."""
+    found = [tuple(row) for row in rows.select(*columns).collect()]
+    found.sort(key=lambda row: [(value is not None, value) for value in row])
+    return found if len(columns) > 1 else [value for (value,) in found]
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
     """Check column names, types and rows against the SQL's, and return the number of rows."""
     actual, expected = result.toArrow(), duck(data_dir, sql)

@@ -119,14 +119,51 @@ EXPECTED = {
     alerts.stream_alert_bursts: alerts_sql.ALERT_BURSTS,
 }
 
-each_job = pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
+# These also run on the sample tables, which have the size and the flaws of real feeds.
+CORE_JOBS = [
+    loads.daily_load_dimension,
+    loads.daily_load_alerts,
+    uploads.csv_pairs_to_fact,
+    events.arrival_trigger,
+    facts.fact_upsert,
+    feeds.quality_rule_report,
+]
+# These compute something first and then build their plan on it, so they also run without rows.
+TWO_STEP_JOBS = [
+    loads.first_load_bootstrap,
+    loads.ledger_commit,
+    uploads.csv_pairs_to_fact,
+    facts.fact_schema_evolution,
+    history.scd2_merge_metrics,
+    anomalies.amount_distribution_drift,
+    anomalies.amount_outliers,
+    reconciliation.fact_resend_differences,
+    sales.fact_rollup,
+    customer_value.customer_rfm_scores,
+    identity.customer_identity_clusters,
+    bookings.stream_fact_upsert,
+]
 
 
-@each_job
+def each_of(jobs):
+    return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
+
+
+@each_of(EXPECTED)
 def test_on_awkward_data(spark, awkward_dir, job):
     assert assert_matches_sql(job(spark, awkward_dir), awkward_dir, EXPECTED[job]) > 0
 
 
+@each_of(CORE_JOBS)
+def test_on_sample_data(spark, sample_dir, job):
+    assert assert_matches_sql(job(spark, sample_dir), sample_dir, EXPECTED[job]) > 0
+
+
+@each_of(TWO_STEP_JOBS)
+def test_on_empty_tables(spark, empty_dir, job):
+    assert_matches_sql(job(spark, empty_dir), empty_dir, EXPECTED[job])
+
+
 def test_enriched_bookings_share_one_ingestion_time(spark, awkward_dir):
     enriched = facts.enriched_bookings(spark, awkward_dir)
     assert_matches_sql(enriched.drop("ingestion_time"), awkward_dir, facts_sql.ENRICHED_BOOKINGS)
