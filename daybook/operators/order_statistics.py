@@ -88,7 +88,9 @@ def _small_medians(rows: DataFrame, group: Sequence[str], min_rows: int) -> Data
     def middle(values: Column) -> Column:
         return F.get(F.sort_array(values), F.expr("CAST((size(values) - 1) DIV 2 AS INT)"))
 
-    distances = F.transform("values", lambda value: F.abs(value - F.col("median")))
+    # The median stays outside the lambda. Inside, Spark may inline it and sort once per element.
+    centres = F.array_repeat("median", F.size("values"))
+    distances = F.zip_with("values", centres, lambda value, centre: F.abs(value - centre))
     return (
         rows.groupBy(*group)
         .agg(F.collect_list("value").alias("values"))

@@ -104,7 +104,7 @@ def _verified(longer: DataFrame, shorter: DataFrame, max_edits: int) -> DataFram
         longer.join(others, "signature")
         .where("struct(length(text), text) > struct(length(other_text), other_text AS text)")
         .where("block = other_block")
-        .withColumn("edits", F.levenshtein("text", "other_text"))
-        .where(F.col("edits") <= max_edits)
+        .withColumn("edits", F.levenshtein("text", "other_text", max_edits))
+        .where("edits >= 0")
         .drop("signature", "other_block")
     )

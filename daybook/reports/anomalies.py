@@ -110,9 +110,7 @@ def find_outliers(bookings: DataFrame) -> DataFrame:
         is_filled("product") & is_sale() & present("amount")
     )
     usual = materialize(
-        medians(priced.selectExpr(*peers, "amount AS value"), peers, OUTLIER_MIN_PEERS)
-        .where("deviation > 0")
-        .select(
+        medians(priced.selectExpr(*peers, "amount AS value"), peers, OUTLIER_MIN_PEERS).select(
             *peers,
             F.col("median").alias("median_amount"),
             F.col("deviation").cast(MONEY),
@@ -122,7 +120,7 @@ def find_outliers(bookings: DataFrame) -> DataFrame:
         )
     )
     copied = ["date_str", "booking_id", "booking_type", "product", "quantity", "amount"]
-    outliers = priced.join(usual, peers).where("amount < floor OR amount > ceiling")
+    outliers = priced.join(usual, peers).where("deviation > 0 AND (amount < floor OR amount > ceiling)")
     return outliers.select(*copied, "median_amount", "deviation")
 
 

@@ -1,6 +1,7 @@
 """Ranks, quantiles, running sums and samples, against plain sorting in Python."""
 
 import random
+import time
 from collections import Counter, defaultdict
 from itertools import accumulate
 from math import ceil
@@ -9,7 +10,7 @@ from statistics import median_low
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.operators.order_statistics import cut_points, largest_swing, medians, with_rank
+from daybook.operators.order_statistics import SMALL_GROUP, cut_points, largest_swing, medians, with_rank
 from daybook.operators.sampling import sample_per_group
 from daybook.reports.feeds import batch_inspection_sample
 from daybook.schemas import BOOKINGS, LONG, schema_of
@@ -52,6 +53,15 @@ def test_medians(rows, groups, small_group):
     ]
 
 
+def test_a_filter_on_the_deviation_does_not_sort_once_per_value(spark):
+    rows = spark.range(SMALL_GROUP).selectExpr("id DIV 1000000 AS key", f"id * 7919 % {SMALL_GROUP} AS value")
+    started = time.monotonic()
+    found = medians(rows, ["key"]).where("deviation > 0").collect()
+    assert found == [(0, SMALL_GROUP // 2 - 1, SMALL_GROUP // 4)]
+    # It takes about a second, and with a sort per value several minutes.
+    assert time.monotonic() - started < 30
+
+
 def test_largest_swing(rows, groups):
     def swing(members):
         steps = (copies * (value % 3 - 1) for value, copies in sorted(Counter(members).items()))
