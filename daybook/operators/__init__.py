@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them knows an input or output path."""
+"""Transformations from DataFrames to DataFrames.
+
+None of them knows an input or output path. Some compute a small interim result right away, so that
+Spark can plan the rest by its true size.
+"""

@@ -1,20 +1,15 @@
 """Small files and listings on whatever file system the session is configured for."""
 
 import json
-from typing import NamedTuple
+from datetime import datetime, timedelta
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from daybook.errors import ConcurrentCommit, DaybookError
 
-
-class Entry(NamedTuple):
-    """A file or folder in a listing."""
-
-    name: str
-    is_folder: bool
-    modified_ms: int
+_EPOCH = datetime(1970, 1, 1)
 
 
 class Folder:
@@ -34,14 +29,22 @@ class Folder:
 
     def names(self) -> list[str]:
         """What the folder holds, sorted, without markers and hidden files; none if it is absent."""
-        return sorted(name for name, _ in self._statuses())
-
-    def entries(self) -> list[Entry]:
-        """``names`` with their kind and time of last change."""
-        return sorted(
-            Entry(name, status.isDirectory(), status.getModificationTime())
-            for name, status in self._statuses()
-        )
+        return sorted(self._statuses(self._root))
+
+    def change_times(self) -> dict[str, datetime]:
+        """``names``, each with the time of its last change in UTC."""
+        return {
+            name: _EPOCH + timedelta(milliseconds=status.getModificationTime())
+            for name, status in self._statuses(self._root).items()
+        }
+
+    def file_sizes(self, name: str) -> dict[str, int]:
+        """The bytes of a file, or of each file in a subfolder, by its path within this folder."""
+        child = self._child(name)
+        status = self._fs.getFileStatus(child)
+        if status.isFile():
+            return {name: status.getLen()}
+        return {f"{name}/{part}": status.getLen() for part, status in self._statuses(child).items()}
 
     def read_text(self, name: str) -> str:
         """The whole of a small UTF-8 file."""
@@ -72,14 +75,19 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(unfinished, target):
             raise FileExistsError(target.toString())
 
-    def _child(self, name: str):
-        return self._hadoop_path(self._root, self._hadoop_path(None, None, name))
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for one that this run has made."""
+        self._fs.deleteOnExit(self._root)
 
-    def _statuses(self) -> list[tuple]:
-        if not self._fs.exists(self._root):
-            return []
-        named = [(status.getPath().getName(), status) for status in self._fs.listStatus(self._root)]
-        return [(name, status) for name, status in named if not name.startswith(("_", "."))]
+    def _child(self, name: str) -> JavaObject:
+        # The dot keeps a colon in the name from being taken for the end of a scheme.
+        return self._hadoop_path(self._root, f"./{name}")
+
+    def _statuses(self, folder: JavaObject) -> dict[str, JavaObject]:
+        if not self._fs.exists(folder):
+            return {}
+        named = {status.getPath().getName(): status for status in self._fs.listStatus(folder)}
+        return {name: status for name, status in named.items() if not name.startswith(("_", "."))}
 
 
 class VersionedDocument:

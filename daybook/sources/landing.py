@@ -1,19 +1,20 @@
 """Where the daily load gets its batches: CSV files in a landing folder, or typed feed tables."""
 
 import csv
+import re
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.values import parse_as
-from daybook.schemas import BOOKINGS, FEEDS, INPUT_TABLES, TEXT, TIME, Feed, schema_of
+from daybook.schemas import BOOKINGS, FEEDS, INPUT_TABLES, TEXT, TIME, Feed
 from daybook.sources.datasets import frame_of, read_table
 from daybook.sources.files import Folder
+from daybook.sources.large_csv import split_records
 from daybook.sources.scratch import materialize
 
 # Spark reads a quoted empty field as null unless some other text is declared to mean null.
@@ -21,6 +22,12 @@ _UNUSED_NULL_MARKER = "\ufdd0null\ufdd0"
 _FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
 # The object key in the path of a daily file, or of one of its parts.
 _KEY_IN_PATH = r"/(source/[^/]+/[^/]+\.csv)(/[^/]+)?\z"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+
+class _Layout(NamedTuple):
+    header: tuple[str, ...]
+    is_large: bool
 
 
 class BatchSource(Protocol):
@@ -54,24 +61,26 @@ class FeedTables:
 class LandingFolder:
     """Batches as CSV files under ``root/source/booking-data`` and ``root/source/customer-data``.
 
-    Quoted fields may hold line breaks, which makes a file one task for Spark. A day too large for
-    that can land as a folder of part files under the same key. ``escape`` is the character before
-    a quote inside quotes: a backslash, or ``"`` for RFC 4180. With ``keep_empty_text`` a quoted
-    empty field is empty text rather than null.
+    Quoted fields may hold line breaks. ``escape`` is the character before a quote inside quotes: a
+    backslash, or ``"`` for RFC 4180. With ``keep_empty_text`` a quoted empty field is empty text
+    rather than null.
+
+    A file is read by one task, unless it has more than ``large_file_bytes``. Sharing it out takes two
+    shuffles, which a sender can spare by landing a folder of parts, all with the same header.
     """
 
     spark: SparkSession
     root: str
     escape: str = "\\"
     keep_empty_text: bool = False
+    large_file_bytes: int = 1024**3
 
     def listing(self) -> DataFrame:
         """The two source folders' entries, of which there are two a day."""
-        epoch = datetime(1970, 1, 1)
         files = [
-            (f"{feed.folder}/{entry.name}", epoch + timedelta(milliseconds=entry.modified_ms))
+            (f"{feed.folder}/{name}", changed_at)
             for feed in FEEDS
-            for entry in Folder(self.spark, f"{self.root}/{feed.folder}").entries()
+            for name, changed_at in Folder(self.spark, f"{self.root}/{feed.folder}").change_times().items()
         ]
         return frame_of(self.spark, files, INPUT_TABLES["landing_files"])
 
@@ -88,43 +97,46 @@ class LandingFolder:
     def records(self, feed: Feed, batches: Collection[str]) -> DataFrame:
         """The batches' records, parsed once and kept as Parquet for the checks and the load."""
         records = frame_of(self.spark, [], feed.schema)
-        for header, paths in self._paths_by_header(feed, batches).items():
-            records = records.unionByName(self._read_csv(feed, header, paths))
+        for layout, paths in self._paths_by_layout(feed, batches).items():
+            records = records.unionByName(_typed(self._read_fields(layout, paths), layout.header, feed))
         return materialize(records)
 
-    def _paths_by_header(self, feed: Feed, batches: Collection[str]) -> dict[tuple, list[str]]:
+    def _paths_by_layout(self, feed: Feed, batches: Collection[str]) -> dict[_Layout, list[str]]:
         """Spark matches a declared schema by position, so each column order needs its own read."""
-        folder_path = f"{self.root}/{feed.folder}"
-        folder = Folder(self.spark, folder_path)
+        folder = Folder(self.spark, f"{self.root}/{feed.folder}")
         wanted = {feed.key(batch) for batch in batches}
         paths = defaultdict(list)
-        for entry in folder.entries():
-            if f"{feed.folder}/{entry.name}" not in wanted:
+        for name in folder.names():
+            if f"{feed.folder}/{name}" not in wanted:
                 continue
-            path, files = f"{folder_path}/{entry.name}", [entry.name]
-            if entry.is_folder:
-                files = [f"{entry.name}/{part}" for part in Folder(self.spark, path).names()]
-            header = next(filter(None, map(folder.first_line, files)), None)
-            if header:
-                paths[tuple(next(csv.reader([header.removeprefix("\ufeff")])))].append(path)
+            sizes = folder.file_sizes(name)
+            first_line = next(filter(None, map(folder.first_line, sizes)), None)
+            if first_line:
+                header = tuple(next(csv.reader([first_line.removeprefix("\ufeff")])))
+                layout = _Layout(header, is_large=max(sizes.values()) > self.large_file_bytes)
+                paths[layout].append(_GLOB_CHARACTER.sub(r"\\\g<0>", f"{self.root}/{feed.folder}/{name}"))
         return paths
 
-    def _read_csv(self, feed: Feed, header: tuple[str, ...], paths: list[str]) -> DataFrame:
-        fields = self.spark.read.csv(
-            paths,
-            schema=schema_of(**{f"field_{index}": TEXT for index in range(len(header))}),
-            header=True,
-            multiLine=True,
-            escape=self.escape,
-            nullValue=_UNUSED_NULL_MARKER if self.keep_empty_text else "",
-        )
-        columns = [
-            parse_as(F.col(f"field_{header.index(column.name)}"), column.dataType).alias(column.name)
-            if column.name in header
-            else F.lit(None).cast(column.dataType).alias(column.name)
-            for column in feed.file_schema
-        ]
-        file_name = F.substring_index("_metadata.file_path", feed.key_start, -1)
-        encoded_batch = F.substring_index(file_name, ".csv", 1)
-        batch = F.url_decode(F.replace(encoded_batch, F.lit("+"), F.lit("%2B")))
-        return fields.select(*columns, batch.alias("date_str"))
+    def _read_fields(self, layout: _Layout, paths: list[str]) -> DataFrame:
+        """Each record's ``file`` and its fields as text, named ``field_0`` and so on."""
+        schema = ", ".join(f"field_{index} STRING" for index in range(len(layout.header)))
+        dialect = {"escape": self.escape, "nullValue": _UNUSED_NULL_MARKER if self.keep_empty_text else ""}
+        if layout.is_large:
+            records = split_records(self.spark, paths, self.escape)
+            parsed = records.withColumn("fields", F.from_csv("record", schema, dialect))
+            return parsed.select("file", "fields.*")
+        fields = self.spark.read.options(**dialect).csv(paths, schema, header=True, multiLine=True)
+        return fields.selectExpr("_metadata.file_path AS file", "*")
+
+
+def _typed(fields: DataFrame, header: Sequence[str], feed: Feed) -> DataFrame:
+    """Records in the feed's schema. Columns are found by name, and the batch in the file's address."""
+
+    def text_of(name: str) -> Column:
+        return F.col(f"field_{header.index(name)}") if name in header else F.lit(None).cast(TEXT)
+
+    encoded_batch = F.substring_index(F.substring_index("file", feed.key_start, -1), ".csv", 1)
+    return fields.select(
+        *(parse_as(text_of(column.name), column.dataType).alias(column.name) for column in feed.file_schema),
+        F.url_decode(F.replace(encoded_batch, F.lit("+"), F.lit("%2B"))).alias("date_str"),
+    )

@@ -1,0 +1,94 @@
+"""Reading one very large CSV file with many tasks, although its fields may hold line breaks.
+
+Spark gives such a file to a single task, because a task that starts in its middle can't know
+whether it is inside quotes. Here each chunk of lines is tried both ways. The two outcomes per chunk
+then settle, without the text, which way is right and where the chunk's first new record starts.
+"""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from daybook.sources.scratch import materialize
+
+CHUNK_LINES = 1000
+_CHUNK = ["file", "block", "chunk"]
+
+
+def split_records(spark: SparkSession, paths: Sequence[str], escape: str) -> DataFrame:
+    """The unparsed ``record`` and its ``file``, for all records but each file's header."""
+    mark = re.escape(escape)
+    quoted = r'"(?:[^"]++|"")*+"' if escape == '"' else rf'"(?:[^"{mark}]++|{mark}(?s:.))*+"'
+    field = rf'(?:{quoted}|(?!"))[^,\n]*+'
+    record = rf"{field}(?:,{field})*+\n"
+
+    chunks = materialize(_tried_both_ways(_chunks(spark, paths), record))
+    halves = "piece - 1, left(text, cut), piece, substring(text, greatest(cut, 0) + 1)"
+    pieces = (
+        chunks.join(materialize(_cuts(chunks)), _CHUNK)
+        .selectExpr(*_CHUNK, "is_crlf_file", f"stack(2, {halves}) AS (piece, text)")
+        .groupBy("file", "piece", "is_crlf_file")
+        .agg(_joined_by("block", "chunk"))
+        # In a file of CRLF lines, Spark's own reader gives LF for the line breaks inside fields too.
+        .withColumn("text", F.expr(r"IF(is_crlf_file, replace(text, '\r\n', '\n'), text)"))
+    )
+    # Whatever follows a quote that is never closed stays one record, so that no text is lost.
+    found = F.regexp_extract_all("text", F.lit(f"{record}|(?s:.++)"), 0)
+    records = F.array_remove(F.array_remove(found, "\n"), "\r\n")
+    return (
+        pieces.select("file", "piece", F.posexplode_outer(records).alias("index", "record"))
+        .where("index >= IF(piece = 1, 1, 0)")
+        .selectExpr("file", "left(record, length(record) - 1) AS record")
+    )
+
+
+def _joined_by(*order: str) -> Column:
+    """Aggregate: the group's ``text`` values, one after the other."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], "").alias("text")
+
+
+def _chunks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    lines = spark.read.text(list(paths), lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.concat("value", F.lit("\n")).alias("text"),
+    )
+    return lines.groupBy("file", "block", F.expr(f"line DIV {CHUNK_LINES} AS chunk")).agg(_joined_by("line"))
+
+
+def _tried_both_ways(chunks: DataFrame, record: str) -> DataFrame:
+    """Add whether each chunk ends inside quotes if it starts outside them, and if it starts inside.
+
+    In the second case its first ``overhang`` characters finish a record; -1 if all of it doesn't.
+    """
+    resumed = F.concat(F.lit('"'), "text")
+    whole_records = rf"\A(?:{record})*+\z"
+    return chunks.withColumns(
+        {
+            "from_outside": (~F.col("text").rlike(whole_records)).cast("int"),
+            "from_inside": (~resumed.rlike(whole_records)).cast("int"),
+            "overhang": F.length(F.regexp_extract(resumed, rf"\A{record}", 0)) - 1,
+            "is_blank": F.col("text").rlike(r"\A(?:\r?\n)*+\z"),
+            "starts_with_crlf": F.col("text").rlike(r"\A[^\r\n]*+\r\n"),
+        }
+    )
+
+
+def _cuts(chunks: DataFrame) -> DataFrame:
+    """Per chunk, the ``cut`` at which its first new record starts, or -1, and the ``piece`` after it.
+
+    A chunk that ends alike both ways settles the state. Each later one keeps it or flips it.
+    """
+    in_order = Window.partitionBy("file").orderBy("block", "chunk")
+    before_settling = F.expr("IF(from_outside = from_inside, flips - from_outside, 0)")
+    starts_inside = F.lag("ends_inside").over(in_order)
+    return (
+        chunks.withColumn("flips", F.sum("from_outside").over(in_order))
+        .withColumn("ends_inside", (F.col("flips") - F.max(before_settling).over(in_order)) % 2 == 1)
+        .withColumn("cut", F.when(starts_inside, F.col("overhang")).when(F.col("is_blank"), -1).otherwise(0))
+        .withColumn("piece", F.count_if(F.col("cut") >= 0).over(in_order))
+        .select(*_CHUNK, "cut", "piece", F.first("starts_with_crlf").over(in_order).alias("is_crlf_file"))
+    )

@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.errors import DaybookError
+from daybook.sources.files import Folder
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -14,7 +15,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise DaybookError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="daybook-"))
     return context.getCheckpointDir()
@@ -30,8 +31,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache the files outlive any executor. Unlike ``checkpoint()`` they can be read column
     by column and tell the planner their true size, so that it broadcasts them only if they are small.
+    The write refuses a folder that exists, so the one removed when the application ends is its own.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "interim/rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    Folder(spark, folder).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder)

@@ -19,11 +19,9 @@ from daybook.schemas import FEEDS, INPUT_TABLES, OPEN_END
 from daybook.session import session_builder
 from daybook.sources.files import VersionedDocument
 
-# Small data and a short life: few partitions, and no time spent on the optimising compiler.
 _SMALL_SESSION = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.log.level": "OFF",
 }
 

@@ -1,5 +1,7 @@
 """Reading CSV files, from a landing folder and from a table of uploads. All files are made up."""
 
+import random
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -9,8 +11,9 @@ from daybook.operators.batches import daily_files
 from daybook.operators.csv_records import typed_records
 from daybook.plans import uploads
 from daybook.schemas import BOOKINGS, CUSTOMERS, OPEN_END
+from daybook.sources import large_csv
 from daybook.sources.landing import LandingFolder
-from tests.support import bag, booking, csv_text, customer, frame, put_file, values
+from tests.support import bag, booking, csv_text, customer, frame, put_file, settings, values
 
 
 def upload_table(spark, files):
@@ -23,20 +26,21 @@ def file_of(feed, *rows):
     return csv_text(header, [[row[name] for name in header] for row in rows])
 
 
-@pytest.fixture(params=["folder", "table"])
+@pytest.fixture(params=["folder", "large files", "table"])
 def parse(request, spark, tmp_path):
-    """Both readers, as a function from each batch's text to the typed records."""
+    """Each reader, as a function from each batch's text to the typed records."""
 
     def from_folder(feed, **texts):
         for batch, text in texts.items():
             put_file(tmp_path, feed.key(batch), text)
-        return LandingFolder(spark, str(tmp_path)).records(feed, list(texts))
+        limit = 0 if request.param == "large files" else LandingFolder.large_file_bytes
+        return LandingFolder(spark, str(tmp_path), large_file_bytes=limit).records(feed, list(texts))
 
     def from_table(feed, **texts):
         files = upload_table(spark, {feed.key(batch): text for batch, text in texts.items()})
         return typed_records(daily_files(files), feed, ["date_str"])
 
-    return from_folder if request.param == "folder" else from_table
+    return from_table if request.param == "table" else from_folder
 
 
 def test_quoted_fields_keep_commas_line_breaks_quotes_and_spaces(parse):
@@ -83,8 +87,31 @@ def test_a_very_long_field_is_read_whole(parse):
     assert values(records, "customer_address") == [address]
 
 
+@pytest.mark.parametrize(
+    ("escape", "line_end", "chunk_lines"), [("\\", "\n", 1), ("\\", "\r\n", 4), ('"', "\n", 3)]
+)
+def test_a_file_shared_out_over_tasks_reads_as_it_does_in_one(
+    spark, tmp_path, monkeypatch, escape, line_end, chunk_lines
+):
+    rng = random.Random(5)
+
+    def field():
+        inside = rng.choices(["a", "é", ",", line_end, line_end, f'{escape}"'], k=rng.randrange(12))
+        return rng.choice(["", "plain", '5" tall', *[f'"{"".join(inside)}"'] * 3])
+
+    records = [f"{number},{field()},{field()}" for number in range(500)]
+    put_file(tmp_path, CUSTOMERS.key("day"), line_end.join(["", "customer_id,customer_name,email", *records]))
+    in_one = LandingFolder(spark, str(tmp_path), escape, keep_empty_text=True)
+    monkeypatch.setattr(large_csv, "CHUNK_LINES", chunk_lines)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        shared_out = replace(in_one, large_file_bytes=0).records(CUSTOMERS, ["day"])
+
+    assert values(shared_out, "customer_id") == list(range(500))
+    assert bag(shared_out) == bag(in_one.records(CUSTOMERS, ["day"]))
+
+
 def test_a_large_day_may_land_as_a_folder_of_parts(spark, tmp_path):
-    batch = "day 1+50%"
+    batch = "day [1]+50%"
     for part in (1, 2):
         put_file(tmp_path, f"{BOOKINGS.key(batch)}/{part}.csv", file_of(BOOKINGS, booking(booking_id=part)))
     folder = LandingFolder(spark, str(tmp_path))
