@@ -32,6 +32,6 @@ def split_rows(rows: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
     }
     broken = " OR ".join(breaches.values())
     reasons = F.concat_ws(",", *(F.when(F.expr(test), reason) for reason, test in breaches.items()))
-    counted = rows.join(repeated_ids(rows, feed.id_column), ["date_str", feed.id_column], "left")
+    counted = rows.join(repeated_ids(rows, feed.id_column), [feed.id_column, "date_str"], "left")
     clean = counted.where(f"({broken}) IS NOT TRUE").select(rows.columns)
     return clean, counted.where(broken).select(*rows.columns, reasons.alias("reasons"))

@@ -51,7 +51,7 @@ CLOSE_AND_OPEN = MergeRule(reopen=True)
 
 def without_repeats(customers: DataFrame) -> DataFrame:
     """The rows whose id is null or occurs only once in its batch."""
-    return customers.join(repeated_ids(customers, "customer_id"), ["date_str", "customer_id"], "left_anti")
+    return customers.join(repeated_ids(customers, "customer_id"), ["customer_id", "date_str"], "left_anti")
 
 
 def mergeable_rows(customers: DataFrame) -> DataFrame:
@@ -74,48 +74,36 @@ def merge_open_rows(
     which a damaged history may hold any number per customer, are never gathered: each is compared
     with the updates alone.
     """
-    tracked = F.struct(*TRACKED)
-    update = F.struct(F.col(step).alias("step"), *TRACKED)
     identified, anonymous = "customer_id IS NOT NULL", "customer_id IS NULL"
-    no_update = F.when(F.lit(False), update)
-    refusal = F.format_string("merge refused, customer %d occurs twice in one batch", "customer_id")
+    open_rows = open_rows.select("customer_id", *TRACKED)
+    incoming = incoming.select("customer_id", F.col(step).alias("step"), *TRACKED)
 
-    updates = (
-        incoming.where(identified)
-        .groupBy("customer_id")
-        .agg(F.sort_array(F.collect_list(update)).alias("updates"))
-        .where(F.assert_true(F.expr("size(array_distinct(updates.step)) = size(updates)"), refusal).isNull())
-    )
-    stored = skew_join(
-        open_rows.where(identified).select("customer_id", tracked.alias("version")),
-        updates,
-        ["customer_id"],
-        "left",
-    ).select(
-        "customer_id",
-        "version.*",
-        F.get(F.filter("updates", lambda u: rule.closes(F.col("version"), u)), 0).alias("closer"),
+    updates = _lined_up(incoming.where(identified))
+    closers = F.filter("updates", lambda update: rule.closes(F.struct(*TRACKED), update))
+    stored = skew_join(open_rows.where(identified), updates, ["customer_id"], "left").select(
+        "customer_id", *TRACKED, F.get(closers, 0).alias("closer")
     )
     vacancies = stored.groupBy("customer_id").agg(
-        F.bool_or(F.col("closer").isNull()).alias("stays_open"),
-        F.max("closer.step").alias("vacated_in"),
+        F.expr("bool_or(closer IS NULL) AS stays_open"), F.expr("max(closer.step) AS vacated_in")
     )
     added = _successive_versions(updates.join(vacancies, "customer_id", "left"), rule)
-
-    parts = [
-        stored,
-        added,
-        open_rows.where(anonymous).select("customer_id", *TRACKED),
-        incoming.where(anonymous).select(
-            "customer_id", F.col(step).alias("step"), *TRACKED, no_update.alias("closer")
-        ),
-    ]
-    return _union(parts).select(
+    return _union([stored, added, open_rows.where(anonymous), incoming.where(anonymous)]).selectExpr(
         "customer_id",
         *TRACKED,
-        F.coalesce("closer.valid_from", F.lit(OPEN_END)).alias("valid_to"),
-        F.col("step").alias("added_in"),
-        F.col("closer.step").alias("closed_in"),
+        f"coalesce(closer.valid_from, DATE '{OPEN_END}') AS valid_to",
+        "step AS added_in",
+        "closer.step AS closed_in",
+    )
+
+
+def _lined_up(incoming: DataFrame) -> DataFrame:
+    """Each customer's ``updates`` in the order of their steps."""
+    one_per_step = F.expr("size(array_distinct(updates.step)) = size(updates)")
+    refusal = F.format_string("merge refused, customer %d occurs twice in one batch", "customer_id")
+    return (
+        incoming.groupBy("customer_id")
+        .agg(F.sort_array(F.collect_list(F.struct("step", *TRACKED))).alias("updates"))
+        .where(F.assert_true(one_per_step, refusal).isNull())
     )
 
 

@@ -1,13 +1,17 @@
 """Runs of the daily job over the tables of a data folder."""
 
+from contextlib import suppress
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.errors import DaybookError
+from daybook.errors import BatchRefused, DaybookError
 from daybook.plans.daily_load import DailyLoad
 from daybook.plans.quarantine import CleanRows
+from daybook.schemas import CUSTOMERS
 from daybook.sources.datasets import batches_in, read_feeds
-from daybook.sources.landing import FeedTables
+from daybook.sources.landing import FeedTables, LandingFolder
 from daybook.sources.warehouse import Warehouse
 
 
@@ -17,6 +21,22 @@ def continued_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     return DailyLoad(FeedTables(spark, data_dir), warehouse)
 
 
+def load_from_files(landing: LandingFolder, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Continue a data folder's tables and ledger from CSV files, and return the fact table.
+
+    This is the day of a switch-over: the backlog loads in one run, and the newest batch by its
+    object key, as the trigger will load those after it. A refusal shows in the alerts only.
+    """
+    job = replace(continued_load(landing.spark, data_dir, output_dir), source=landing)
+    backlog = job.landed()
+    if backlog:
+        newest, _ = backlog.popitem()
+        job.load(backlog)
+        with suppress(BatchRefused):
+            job.load_object(CUSTOMERS.key(newest))
+    return job.warehouse.fact().read()
+
+
 def daily_load_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Offer every landed batch to the daily job, and return the customer history it leaves."""
     job = continued_load(spark, data_dir, output_dir)
@@ -37,9 +57,9 @@ def daily_load_alerts(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def daily_load_clean_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the backlog with bad rows set aside instead of refusing their batch; return the fact table."""
-    strict = continued_load(spark, data_dir, output_dir)
-    DailyLoad(CleanRows(strict.source, strict.warehouse), strict.warehouse).catch_up()
-    return strict.warehouse.fact().read()
+    job = continued_load(spark, data_dir, output_dir)
+    replace(job, source=CleanRows(job.source, job.warehouse)).catch_up()
+    return job.warehouse.fact().read()
 
 
 def first_load_bootstrap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -21,7 +21,8 @@ def draft_upsert(
 
     ``batches`` must name every batch of the totals; publish the draft in their place.
     """
-    return fact.draft(by_batch(upsert(fact.read(batches), totals, key)))
+    upserted = upsert(fact.read(batches), totals, key)
+    return fact.draft(by_batch(upserted) if len(batches) > 1 else upserted)
 
 
 def write_upsert(

@@ -40,9 +40,12 @@ def repeated_id_variants(rows: DataFrame, feed: Feed) -> DataFrame:
 
     The ids are found first, so that only their rows are shuffled in full.
     """
-    key = ["date_str", feed.id_column]
-    variants = rows.join(repeated_ids(rows, feed.id_column), key).distinct()
-    return variants.groupBy(*key, "row_count").count().toDF("date_str", "key_value", "row_count", "variants")
+    return (
+        rows.join(repeated_ids(rows, feed.id_column), [feed.id_column, "date_str"])
+        .distinct()
+        .groupBy("date_str", F.col(feed.id_column).alias("key_value"), "row_count")
+        .agg(F.count("*").alias("variants"))
+    )
 
 
 def duplicate_key_offenders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,11 +46,13 @@ class Folder:
             return {name: status.getLen()}
         return {f"{name}/{part}": status.getLen() for part, status in self._statuses(child).items()}
 
-    def read_text(self, name: str) -> str:
-        """The whole of a small UTF-8 file."""
+    def read_json(self, name: str) -> dict:
+        """The content of a small JSON file."""
         stream = self._fs.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
+        except ValueError as error:
+            raise DaybookError(f"{self._child(name).toString()} is not readable JSON: {error}") from error
         finally:
             stream.close()
 
@@ -111,7 +113,7 @@ class VersionedDocument:
 
     def read(self, version: int) -> dict:
         """The content of a version; empty for version 0."""
-        return json.loads(self._folder.read_text(self._file_name(version))) if version else {}
+        return self._folder.read_json(self._file_name(version)) if version else {}
 
     def write(self, version: int, content: dict) -> None:
         """Save a version that doesn't exist yet."""

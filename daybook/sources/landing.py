@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,10 +97,13 @@ class LandingFolder:
 
     def records(self, feed: Feed, batches: Collection[str]) -> DataFrame:
         """The batches' records, parsed once and kept as Parquet for the checks and the load."""
-        records = frame_of(self.spark, [], feed.schema)
-        for layout, paths in self._paths_by_layout(feed, batches).items():
-            records = records.unionByName(_typed(self._read_fields(layout, paths), layout.header, feed))
-        return materialize(records)
+        parts = [
+            _typed(self._read_fields(layout, paths), layout.header, feed)
+            for layout, paths in self._paths_by_layout(feed, batches).items()
+        ]
+        if not parts:
+            return frame_of(self.spark, [], feed.schema)
+        return materialize(reduce(lambda records, more: records.unionByName(more), parts))
 
     def _paths_by_layout(self, feed: Feed, batches: Collection[str]) -> dict[_Layout, list[str]]:
         """Spark matches a declared schema by position, so each column order needs its own read."""

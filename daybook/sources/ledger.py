@@ -1,6 +1,5 @@
 """The ledger: the JSON document ``{"processed_dates": [...]}`` that lists the loaded batches."""
 
-import json
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +39,7 @@ class Ledger:
     def adopt(self, document_path: str) -> None:
         """``start_from`` the entries of a ledger document that lies elsewhere."""
         folder, _, name = Folder(self._spark, document_path).locate().rpartition("/")
-        self.start_from(json.loads(Folder(self._spark, folder).read_text(name)).get(_LIST, []))
+        self.start_from(Folder(self._spark, folder).read_json(name).get(_LIST, []))
 
     def record(self, batches: Sequence[str]) -> None:
         """Append the batches that aren't listed yet, and check the stored document for them."""

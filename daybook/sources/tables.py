@@ -83,16 +83,10 @@ class Table:
         """The rows of some partitions, by default all. Older files show newer columns as null."""
         if not self.schema:
             raise DaybookError(f"there is no table at {self.path}")
-        rows = self.read_folders(self._folders(partitions), self.schema)
-        adopted = self._manifest["adopted"]
-        if not adopted:
-            return rows
-        if partitions is None:
-            wanted = ~self._partition().isin(adopted["replaced"])
-        else:
-            wanted = self._partition().isin(sorted(set(partitions) - set(adopted["replaced"])))
-        older = self.spark.read.schema(self.schema).parquet(adopted["path"])
-        return rows.unionByName(older.where(wanted))
+        folders, adopted = self._folders(partitions), self._adopted_rows(partitions)
+        if adopted is None:
+            return self.read_folders(folders, self.schema)
+        return adopted.unionByName(self.read_folders(folders, self.schema)) if folders else adopted
 
     def read_folders(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         """The rows in some of the table's data folders, published or not."""
@@ -165,6 +159,19 @@ class Table:
             for folder in folders
         ]
 
+    def _adopted_rows(self, partitions: Collection[str] | None) -> DataFrame | None:
+        """What the adopted files hold of the partitions that no write has replaced."""
+        adopted = self._manifest["adopted"]
+        if not adopted:
+            return None
+        if partitions is None:
+            wanted = ~self._partition().isin(adopted["replaced"])
+        elif remaining := set(partitions) - set(adopted["replaced"]):
+            wanted = self._partition().isin(sorted(remaining))
+        else:
+            return None
+        return self.spark.read.schema(self.schema).parquet(adopted["path"]).where(wanted)
+
     def _without(self, partitions: Collection[str]) -> dict[str, list[str]]:
         return {name: held for name, held in self._manifest["folders"].items() if name not in partitions}
 

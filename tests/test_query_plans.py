@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators.partitioning import by_batch, on_all_cores, skew_join
+from daybook.operators.scd2 import merge_open_rows
 from daybook.plans import facts
 from daybook.reports import (
     anomalies,
@@ -15,8 +16,9 @@ from daybook.reports import (
     versions,
     versions_sql,
 )
-from daybook.schemas import BOOKINGS
+from daybook.schemas import BOOKINGS, CUSTOMERS
 from daybook.sources.landing import FeedTables
+from daybook.sources.warehouse import OPEN
 from tests.support import assert_matches_sql, settings
 
 # The sizes at which Spark broadcasts and splits, scaled down to the tests' rows.
@@ -79,6 +81,14 @@ def test_the_fact_rows_read_only_what_they_need_and_are_summed_before_the_join(s
     assert plan.index("Join") < plan.index("partial_sum")
 
 
+def test_a_merge_reads_and_shuffles_the_open_rows_once(spark, sample_dir, warehouse, plan_of):
+    history = warehouse.adopt_tables(sample_dir).history()
+    incoming = FeedTables(spark, sample_dir).records(CUSTOMERS, ["2025-03-07"])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(merge_open_rows(history.read([OPEN]), incoming))
+    assert len(re.findall(r"FileScan.*stored_customers.*IsNotNull\(customer_id\)", plan)) == 1
+
+
 def test_a_load_scans_only_its_own_batches(spark, sample_dir, plan_of):
     records = FeedTables(spark, sample_dir).records(BOOKINGS, ["2025-03-07"])
     assert "EqualTo(date_str,2025-03-07)" in plan_of(records)

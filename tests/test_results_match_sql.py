@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns exactly what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from daybook.plans import (
@@ -143,25 +145,31 @@ TWO_STEP_JOBS = [
     identity.customer_identity_clusters,
     bookings.stream_fact_upsert,
 ]
+JOBS_BY_FOLDER = {"awkward_dir": EXPECTED, "sample_dir": CORE_JOBS, "empty_dir": TWO_STEP_JOBS}
 
 
-def each_of(jobs):
-    return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
-
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons. Several run at a time, because a small job leaves most cores idle."""
 
-@each_of(EXPECTED)
-def test_on_awkward_data(spark, awkward_dir, job):
-    assert assert_matches_sql(job(spark, awkward_dir), awkward_dir, EXPECTED[job]) > 0
+    def compare(job, data_dir):
+        return assert_matches_sql(job(spark, data_dir), data_dir, EXPECTED[job])
 
+    tests = [item for item in request.session.items if item.function is test_result_matches_sql]
+    selected = [(test.callspec.params["folder"], test.callspec.params["job"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, job): pool.submit(compare, job, request.getfixturevalue(name)) for name, job in selected}
+    pool.shutdown(cancel_futures=True)
 
-@each_of(CORE_JOBS)
-def test_on_sample_data(spark, sample_dir, job):
-    assert assert_matches_sql(job(spark, sample_dir), sample_dir, EXPECTED[job]) > 0
 
-
-@each_of(TWO_STEP_JOBS)
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, EXPECTED[job])
+@pytest.mark.parametrize(
+    ("folder", "job"),
+    [(folder, job) for folder, jobs in JOBS_BY_FOLDER.items() for job in jobs],
+    ids=lambda parameter: getattr(parameter, "__name__", parameter),
+)
+def test_result_matches_sql(comparisons, folder, job):
+    rows = comparisons[folder, job].result()
+    assert rows > 0 or folder == "empty_dir"
 
 
 def test_enriched_bookings_share_one_ingestion_time(spark, awkward_dir):

@@ -111,7 +111,7 @@ def test_an_unreadable_ledger_is_an_error_rather_than_empty(warehouse):
     folder.mkdir(parents=True)
     # Cut off on purpose.
     (folder / "00000001.json").write_text('{"processed_dates": ["a"')
-    with pytest.raises(json.JSONDecodeError):
+    with pytest.raises(DaybookError, match="00000001.json is not readable"):
         warehouse.ledger()
 
 
