@@ -1,6 +1,7 @@
 """Load daily booking and customer files into a warehouse, and run reports on them."""
 
 import inspect
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -66,8 +67,7 @@ def unused(options: Namespace) -> None:
 
 def jobs(_: Namespace) -> None:
     """List what the command run offers."""
-    for name, job in JOBS.items():
-        print(f"{name:30}{_summary(job)}")
+    print("\n".join(f"{name:30}{_summary(job)}" for name, job in JOBS.items()))
 
 
 def run(options: Namespace) -> None:
@@ -83,6 +83,8 @@ def run(options: Namespace) -> None:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Returns the exit status: 1 if a batch was refused or a job failed."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("daybook").setLevel(logging.INFO)
     try:
         options.command(options)
     except DaybookError as error:

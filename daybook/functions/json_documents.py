@@ -25,6 +25,11 @@ def parse_document(text: Column | str) -> Column:
     return F.try_variant_get(nested, "$[0].document", "variant")
 
 
+def parsed_once(text: Column | str) -> Column:
+    """``parse_document`` as a column of its own, which Spark can't copy into each later filter."""
+    return F.explode(F.array(parse_document(text)))
+
+
 def member(document: Column | str, name: str, data_type: str = "string") -> Column:
     """A top-level member under its own name, null if it is absent or doesn't fit the type."""
     return F.try_variant_get(document, f"$.{name}", data_type).alias(name)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.json_documents import member, parse_document
+from daybook.functions.json_documents import member, parsed_once
 from daybook.schemas import LONG, TEXT, schema_of
 
 # Source and detail types on the event bus, which subscribers match exactly.
@@ -54,7 +54,7 @@ def route(bus_events: DataFrame) -> DataFrame:
     rule = F.when(failed, "job_failed").when(own_alert, "custom_event")
     return (
         bus_events.where(state_change | own_alert)
-        .withColumn("detail", parse_document("detail"))
+        .withColumn("detail", parsed_once("detail"))
         .select(
             "event_id",
             "event_time",

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.json_documents import announced_key, listed_batches, parse_document
+from daybook.functions.json_documents import announced_key, listed_batches, parsed_once
 from daybook.functions.object_keys import BATCH_NAME, daily_file, office_of
 from daybook.schemas import FEEDS
 
@@ -14,7 +14,7 @@ READY, MISSING_PAIR, ALREADY_PROCESSED = "ready", "missing_pair", "already_proce
 
 def announced_objects(notices: DataFrame) -> DataFrame:
     """The ``object_key`` that each notice announces, if any, with its receipt as ``arrived_at``."""
-    return notices.withColumn("notice", parse_document("payload")).select(
+    return notices.withColumn("notice", parsed_once("payload")).select(
         announced_key("notice").alias("object_key"), F.col("received_at").alias("arrived_at")
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.json_documents import parse_document, requested_key
+from daybook.functions.json_documents import parsed_once, requested_key
 from daybook.functions.object_keys import batch_named_in, key_of
 from daybook.operators.alerts import EVENT_WEEK, route
 from daybook.operators.batches import landed_pairs, paired_at
@@ -20,7 +20,7 @@ def decide_triggers(notices: DataFrame, listing: DataFrame) -> DataFrame:
     ``job_key`` is the key to start the load with. A notice that can't be read has only its id.
     """
     requests = (
-        notices.withColumn("notice", parse_document("payload"))
+        notices.withColumn("notice", parsed_once("payload"))
         .select("event_id", "received_at", requested_key("notice").alias("object_key"))
         .distinct()
         .withColumn("date_str", batch_named_in(F.col("object_key")))

@@ -51,8 +51,8 @@ centred AS (
     SELECT *, quantile_disc(amount, 0.5)
                   OVER (PARTITION BY booking_type, product, quantity) AS median_amount
     FROM priced)
-SELECT *, (quantile_disc(abs(amount - median_amount), 0.5) OVER peers)::DECIMAL(18, 2) AS deviation
-FROM centred
+SELECT * EXCLUDE (distance), (quantile_disc(distance, 0.5) OVER peers)::DECIMAL(18, 2) AS deviation
+FROM (SELECT *, abs(amount::DECIMAL(22, 2) - median_amount) AS distance FROM centred)
 WINDOW peers AS (PARTITION BY booking_type, product, quantity)
-QUALIFY count(*) OVER peers >= 10 AND deviation > 0 AND abs(amount - median_amount) > 10 * deviation
+QUALIFY count(*) OVER peers >= 10 AND deviation > 0 AND distance > 10 * deviation::DECIMAL(22, 2)
 """

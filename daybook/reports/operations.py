@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.json_documents import listed_batches, member, parse_document
+from daybook.functions.json_documents import listed_batches, member, parsed_once
 from daybook.functions.values import present
 from daybook.operators.alerts import JOB_STATE_CHANGE
 from daybook.operators.batches import (
@@ -88,7 +88,7 @@ def summarise_runs(bus_events: DataFrame) -> DataFrame:
     details = [member("detail", name) for name in ("job_name", "run_id", "state")]
     events = (
         bus_events.where(F.col("detail_type") == JOB_STATE_CHANGE)
-        .withColumn("detail", parse_document("detail"))
+        .withColumn("detail", parsed_once("detail"))
         .select("event_id", "event_time", *details)
         .where(present("job_name", "run_id"))
     )

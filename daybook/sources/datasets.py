@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from daybook.schemas import INPUT_TABLES
@@ -33,11 +34,16 @@ def read_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "booking_feed", "customer_feed")
 
 
+def new_files(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. Spark's default skips those a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, delivery_bytes: int | None = DELIVERY_BYTES
 ) -> DataFrame:
     """One input table as a stream of its files. With no size, a delivery takes all new files."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+    reader = new_files(spark).schema(INPUT_TABLES[name])
     if delivery_bytes:
         reader = reader.option("maxBytesPerTrigger", delivery_bytes)
     # The file source refuses the path of a single file, but takes a pattern that matches it.

@@ -10,10 +10,11 @@ from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybook.functions.values import parse_as
-from daybook.schemas import BOOKINGS, FEEDS, INPUT_TABLES, TEXT, TIME, Feed
-from daybook.sources.datasets import frame_of, read_table
+from daybook.schemas import BOOKINGS, FEEDS, INPUT_TABLES, TEXT, TIME, Feed, schema_of
+from daybook.sources.datasets import frame_of, new_files, read_table
 from daybook.sources.files import Folder
 from daybook.sources.large_csv import split_records
 from daybook.sources.scratch import materialize
@@ -87,10 +88,8 @@ class LandingFolder:
 
     def arrivals(self) -> DataFrame:
         """``listing`` as a stream of the files that are new, of which only names and times are read."""
-        reader = self.spark.readStream.format("binaryFile").schema(_FILE_LISTING)
-        # Spark's default would skip a file whose time of change is a week behind the newest.
-        files = reader.load(f"{self.root}/source", recursiveFileLookup=True, maxFileAge="36500d")
-        return files.select(
+        reader = new_files(self.spark).format("binaryFile").schema(_FILE_LISTING)
+        return reader.load(f"{self.root}/source", recursiveFileLookup=True).select(
             F.regexp_extract("path", _KEY_IN_PATH, 1).alias("object_key"),
             F.col("modificationTime").cast(TIME).alias("arrived_at"),
         )
@@ -116,21 +115,31 @@ class LandingFolder:
             sizes = folder.file_sizes(name)
             first_line = next(filter(None, map(folder.first_line, sizes)), None)
             if first_line:
-                header = tuple(next(csv.reader([first_line.removeprefix("\ufeff")])))
-                layout = _Layout(header, is_large=max(sizes.values()) > self.large_file_bytes)
+                layout = _Layout(self._header(first_line), max(sizes.values()) > self.large_file_bytes)
                 paths[layout].append(_GLOB_CHARACTER.sub(r"\\\g<0>", f"{self.root}/{feed.folder}/{name}"))
         return paths
 
+    def _header(self, first_line: str) -> tuple[str, ...]:
+        escape = None if self.escape == '"' else self.escape
+        return tuple(next(csv.reader([first_line.removeprefix("\ufeff")], escapechar=escape)))
+
     def _read_fields(self, layout: _Layout, paths: list[str]) -> DataFrame:
         """Each record's ``file`` and its fields as text, named ``field_0`` and so on."""
-        schema = ", ".join(f"field_{index} STRING" for index in range(len(layout.header)))
+        header, positions = list(layout.header), [f"field_{index}" for index in range(len(layout.header))]
         dialect = {"escape": self.escape, "nullValue": _UNUSED_NULL_MARKER if self.keep_empty_text else ""}
         if layout.is_large:
             records = split_records(self.spark, paths, self.escape)
-            parsed = records.withColumn("fields", F.from_csv("record", schema, dialect))
+            parsed = records.withColumn("fields", F.from_csv("record", _texts(positions).toDDL(), dialect))
             return parsed.select("file", "fields.*")
-        fields = self.spark.read.options(**dialect).csv(paths, schema, header=True, multiLine=True)
-        return fields.selectExpr("_metadata.file_path AS file", "*")
+        # Given the header's own names, Spark refuses a part with another. They must be fit for a schema.
+        checkable = len({name.lower() for name in header} - {""}) == len(header)
+        reader = self.spark.read.options(**dialect, header=True, multiLine=True, enforceSchema=not checkable)
+        fields = reader.csv(paths, _texts(header if checkable else positions))
+        return fields.select("_metadata.file_path", "*").toDF("file", *positions)
+
+
+def _texts(names: Sequence[str]) -> StructType:
+    return schema_of(**dict.fromkeys(names, TEXT))
 
 
 def _typed(fields: DataFrame, header: Sequence[str], feed: Feed) -> DataFrame:
@@ -139,7 +148,7 @@ def _typed(fields: DataFrame, header: Sequence[str], feed: Feed) -> DataFrame:
     def text_of(name: str) -> Column:
         return F.col(f"field_{header.index(name)}") if name in header else F.lit(None).cast(TEXT)
 
-    encoded_batch = F.substring_index(F.substring_index("file", feed.key_start, -1), ".csv", 1)
+    encoded_batch = F.regexp_extract(F.substring_index("file", feed.key_start, -1), r"\A([^/]*)\.csv", 1)
     return fields.select(
         *(parse_as(text_of(column.name), column.dataType).alias(column.name) for column in feed.file_schema),
         F.url_decode(F.replace(encoded_batch, F.lit("+"), F.lit("%2B"))).alias("date_str"),

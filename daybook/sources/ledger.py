@@ -3,8 +3,10 @@
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.errors import LedgerNotUpdated
+from daybook.functions.json_documents import listed_batches
 from daybook.schemas import INT, TEXT, schema_of
 from daybook.sources.datasets import frame_of
 from daybook.sources.files import Folder, VersionedDocument
@@ -60,8 +62,12 @@ class Ledger:
         return {batch for number in later for batch in self._document.read(number).get(_LIST, [])}
 
     def read(self) -> DataFrame:
-        """The entries as ``entry_no``, counted from 1, and ``date_str``."""
-        return frame_of(self._spark, enumerate(self.batches, 1), _ENTRIES)
+        """The stored document's entries as ``entry_no``, counted from 1, and ``date_str``."""
+        if not self.version:
+            return frame_of(self._spark, [], _ENTRIES)
+        body = self._spark.read.text(self._document.path_of(self.version), wholetext=True)
+        entries = body.select(F.posexplode(listed_batches("value")).alias(*_ENTRIES.names))
+        return entries.withColumn("entry_no", F.col("entry_no") + 1)
 
     def _save(self, batches: Sequence[str]) -> None:
         """Write a new version, and take over what is then found in storage."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.json_documents import member, parse_document
+from daybook.functions.json_documents import member, parsed_once
 from daybook.operators.alerts import ALERT_SOURCE, EVENT_WEEK
 from daybook.plans.events import outbox_for, post_notifications
 from daybook.schemas import LONG, TEXT, TIME, schema_of
@@ -32,7 +32,7 @@ def job_alerts(bus_events: DataFrame) -> DataFrame:
     details = [member("detail", name) for name in ("job_name", "date_str")]
     return (
         bus_events.where(F.col("source") == ALERT_SOURCE)
-        .withColumn("detail", parse_document("detail"))
+        .withColumn("detail", parsed_once("detail"))
         .select("event_id", "event_time", "detail_type", *details)
         .where("job_name IS NOT NULL")
         .distinct()

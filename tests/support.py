@@ -83,12 +83,12 @@ def frame(spark: SparkSession, table: str, rows: Sequence[dict]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
-def add_file(data_dir: Path | str, table: str, rows: Sequence[dict]) -> None:
+def add_file(data_dir: Path | str, table: str, rows: Sequence[dict]) -> Path:
     """Add one Parquet file to a table of a data folder."""
-    folder = Path(data_dir, f"{table}.parquet")
-    folder.mkdir(parents=True, exist_ok=True)
-    content = pa.Table.from_pylist(rows, to_arrow_schema(INPUT_TABLES[table]))
-    pq.write_table(content, folder / f"{uuid4().hex}.parquet")
+    path = Path(data_dir, f"{table}.parquet", f"{uuid4().hex}.parquet")
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(INPUT_TABLES[table])), path)
+    return path
 
 
 def write_tables(data_dir: Path, **tables: Sequence[dict]) -> str:

@@ -57,7 +57,8 @@ def test_columns_are_found_by_name_in_each_file(parse):
     records = parse(
         BOOKINGS,
         a="booking_id,amount\r\n1,10.5\r\n2\r\n",
-        b="note,amount,booking_id\nx,-7,3,surplus\n",
+        b='"a.b, `c` \\"d\\"",amount, quantity,booking_id\nx,-7,1,3,surplus\n',
+        c="Amount,,amount,booking_id,booking_id\n1,2,3,4,5\n",
         header="booking_id,amount\n",
         empty="",
     )
@@ -65,6 +66,7 @@ def test_columns_are_found_by_name_in_each_file(parse):
         ("a", 1, Decimal("10.5")),
         ("a", 2, None),
         ("b", 3, -7),
+        ("c", 4, 3),
     ]
 
 
@@ -119,6 +121,13 @@ def test_a_large_day_may_land_as_a_folder_of_parts(spark, tmp_path):
     assert values(folder.records(BOOKINGS, [batch]), "date_str", "booking_id") == [(batch, 1), (batch, 2)]
 
 
+def test_a_part_with_another_header_is_an_error_rather_than_misread(spark, tmp_path):
+    put_file(tmp_path, f"{BOOKINGS.key('day')}/1.csv", "amount,discount\n100,1\n")
+    put_file(tmp_path, f"{BOOKINGS.key('day')}/2.csv", "discount,amount\n1,100\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        LandingFolder(spark, str(tmp_path)).records(BOOKINGS, ["day"])
+
+
 def test_doubled_quotes_and_a_byte_order_mark_can_be_read(spark, tmp_path):
     put_file(tmp_path, CUSTOMERS.key("day"), '\ufeffcustomer_id,customer_name\n1,"Ada ""Q"" \\ Quill"\n')
     records = LandingFolder(spark, str(tmp_path), escape='"').records(CUSTOMERS, ["day"])

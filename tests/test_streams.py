@@ -1,6 +1,8 @@
 """Each stream, fed in pieces and stopped in mid-delivery, ends as if it had seen everything at once."""
 
+import os
 import random
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pytest
@@ -42,12 +44,12 @@ def with_late_batches(rows):
 
 @dataclass
 class Stream:
-    job: object
+    job: Callable
     expected: str
     streamed: tuple[str, ...]
     # A stop just before the delivery's last commit leaves all its other writes to be repeated.
     last_commit: str
-    divide: object = at_random
+    divide: Callable = at_random
 
 
 BOOKING_FEED, BOTH_FEEDS = ("booking_feed",), ("booking_feed", "customer_feed")
@@ -116,6 +118,13 @@ def test_a_delivery_that_is_repeated_after_its_last_write_is_not_appended_again(
     assert warehouse.table("copy").read().count() == 1
 
 
+def test_a_file_is_taken_however_old_it_is(spark, tmp_path, warehouse):
+    data_dir = write_tables(tmp_path / "data", booking_feed=[booking()])
+    bookings.stream_booking_dedup(spark, data_dir, warehouse.path)
+    os.utime(add_file(data_dir, "booking_feed", [booking(booking_id=2)]), (10**9, 10**9))
+    assert bookings.stream_booking_dedup(spark, data_dir, warehouse.path).count() == 2
+
+
 def test_a_backlog_is_taken_in_deliveries_of_limited_size(spark, tmp_path, warehouse):
     for _ in range(3):
         add_file(tmp_path, "booking_feed", [booking(), booking(booking_id=None)])
