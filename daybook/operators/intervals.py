@@ -130,7 +130,8 @@ def repair(history: DataFrame) -> DataFrame:
 
 
 def _period(day: Column | str) -> Column:
-    return F.floor(F.unix_date(day) / PERIOD_DAYS)
+    """The first day of the period that a day lies in."""
+    return F.date_sub(day, F.pmod(F.unix_date(day), PERIOD_DAYS))
 
 
 def as_of_join(rows: DataFrame, history: DataFrame, day: str, details: Sequence[str]) -> DataFrame:
@@ -144,49 +145,47 @@ def as_of_join(rows: DataFrame, history: DataFrame, day: str, details: Sequence[
     also compared with all its versions for each of them.
     """
     proper = history.where("customer_id IS NOT NULL AND valid_from < valid_to")
-    last_change = F.when(F.expr(IS_OPEN), F.col("valid_from")).otherwise(F.col("valid_to"))
-    long_histories = materialize(
-        proper.groupBy("customer_id")
-        .agg(F.count("*").alias("versions"), _period(F.max(last_change)).alias("last_period"))
-        .where(F.col("versions") > PERIOD_DAYS)
-        .drop("versions")
-    )
     version = F.struct("valid_from", "valid_to", *details)
+    customer = ["customer_id"]
+
+    def look_up(asked: DataFrame, versions: DataFrame, key: Sequence[str]) -> DataFrame:
+        lists = versions.groupBy(*key).agg(F.collect_list("version").alias("versions"))
+        fitting = F.filter("versions", lambda v: (v.valid_from <= F.col(day)) & (F.col(day) < v.valid_to))
+        return (
+            skew_join(asked, lists, key, "left")
+            .withColumn("in_force", F.array_max(fitting))
+            .select(*rows.columns, *(f"in_force.{name}" for name in (*details, "valid_from", "valid_to")))
+        )
 
-    whole = proper.join(long_histories, "customer_id", "left_anti").select(
-        "customer_id", F.lit(0).cast("bigint").alias("period"), version.alias("version")
-    )
-    cut = _versions_by_period(
-        _longest_per_start(proper.join(long_histories, "customer_id"), [*details, "last_period"]),
-        version,
-    )
-    lists = (
-        whole.unionByName(cut)
-        .groupBy("customer_id", "period")
-        .agg(F.collect_list("version").alias("versions"))
-    )
-
-    period = F.when(F.col("last_period").isNull(), 0).otherwise(F.least(_period(day), "last_period"))
-    placed = rows.join(long_histories, "customer_id", "left").withColumn("period", period)
-    fitting = F.filter("versions", lambda v: (v.valid_from <= F.col(day)) & (F.col(day) < v.valid_to))
-    return (
-        skew_join(placed, lists, ["customer_id", "period"], "left")
-        .withColumn("in_force", F.array_max(fitting))
-        .select(*rows.columns, *(f"in_force.{name}" for name in (*details, "valid_from", "valid_to")))
+    whole = proper.withColumn("version", version)
+    long = materialize(proper.groupBy(customer).count().where(F.col("count") > PERIOD_DAYS))
+    if long.isEmpty():
+        return look_up(rows, whole, customer)
+
+    starts = materialize(_longest_per_start(skew_join(proper, long, customer, "left_semi"), details))
+    eventful = F.array_union(F.collect_set(_period("valid_from")), F.collect_set(_period("valid_to")))
+    periods = materialize(starts.groupBy(customer).agg(eventful.alias("periods")))
+    last_change = F.array_max(F.filter("periods", lambda period: period <= F.col(day)))
+    of_long = look_up(
+        rows.join(periods, customer).withColumn("period", last_change),
+        _versions_by_period(starts.join(periods, customer), version),
+        [*customer, "period"],
     )
+    of_short = look_up(*(side.join(long, customer, "left_anti") for side in (rows, whole)), customer)
+    return of_short.unionByName(of_long)
 
 
 def _versions_by_period(versions: DataFrame, version: Column) -> DataFrame:
-    """Each version in every period where it can be in force.
+    """Each version in those ``periods``, the ones with a start or an end, where it can be in force.
 
     Of the versions that cover the same days of a period only the winner stays, which leaves at
-    most two for each of its days. Nothing changes after ``last_period``, so it stands for all later.
+    most two for each of its days. A period also stands for the uneventful ones that follow it.
     """
-    periods = F.sequence(_period("valid_from"), F.least(_period("valid_to"), "last_period"))
-    starts_inside = F.when(_period("valid_from") == F.col("period"), F.col("valid_from"))
-    ends_inside = F.when(_period("valid_to") == F.col("period"), F.col("valid_to"))
+    first, last = _period("valid_from"), _period("valid_to")
+    starts_inside = F.when(first == F.col("period"), F.col("valid_from"))
+    ends_inside = F.when(last == F.col("period"), F.col("valid_to"))
     return (
-        versions.withColumn("period", F.explode(periods))
+        versions.withColumn("period", F.explode(F.filter("periods", lambda p: p.between(first, last))))
         .groupBy("customer_id", "period", starts_inside, ends_inside)
         .agg(F.max(version).alias("version"))
         .select("customer_id", "period", "version")

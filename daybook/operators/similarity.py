@@ -12,13 +12,14 @@ Candidates come from two filters, neither of which can miss a pair:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.partitioning import skew_join
+from daybook.operators.partitioning import on_all_cores, skew_join
 from daybook.sources.scratch import materialize
 
 # A segment is crowded if more texts than this share it.
 CROWD = 32
 # The holders of one text are paired in shares of about this many.
 HOLDERS_PER_SHARE = 1000
+_TEXT_COLUMNS = ["block", "text", "size", "shares"]
 
 
 def similar_ids(rows: DataFrame, max_edits: int) -> DataFrame:
@@ -35,7 +36,7 @@ def similar_ids(rows: DataFrame, max_edits: int) -> DataFrame:
         "block", "text", "shares", "text AS other_text", "shares AS other_shares", "0 AS edits"
     )
     matches = (
-        _similar_texts(texts.drop("holders"), max_edits)
+        _similar_texts(texts.withColumn("size", F.length("text")).select(_TEXT_COLUMNS), max_edits)
         .unionByName(shared_texts)
         .withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
         .withColumn("other_share", F.expr("explode(sequence(0, other_shares - 1))"))
@@ -67,12 +68,15 @@ def _similar_texts(texts: DataFrame, max_edits: int) -> DataFrame:
         for shift in range(-cut, cut + 1)
         if abs(shorter_by - shift) <= max_edits - cut
     ]
+    texts = on_all_cores(texts)
     offered = _segment_signatures(texts, own_places, max_edits)
     sought = _segment_signatures(texts, sought_places, max_edits)
     crowded = materialize(offered.groupBy("signature").count().where(F.col("count") > CROWD))
+    if crowded.isEmpty():
+        return _verified(sought, offered, max_edits).distinct()
 
     in_crowds = sought.join(crowded, "signature", "left_semi").drop("signature").distinct()
-    shortened = _deletion_signatures(in_crowds, max_edits)
+    shortened = _shared_deletion_signatures(in_crowds, max_edits)
     by_segment = _verified(sought, offered.join(crowded, "signature", "left_anti"), max_edits)
     return by_segment.unionByName(_verified(shortened, shortened, max_edits)).distinct()
 
@@ -81,30 +85,39 @@ def _segment_signatures(texts: DataFrame, places: list[tuple[int, int, int]], ma
     """A signature per place: segment ``cut`` of a text that is ``shorter_by``, moved by ``shift``."""
     signatures = []
     for shorter_by, cut, shift in places:
-        length = f"(length(text) - {shorter_by})"
-        start, end = (f"CAST({length} * {i} DIV {max_edits + 1} AS INT)" for i in (cut, cut + 1))
+        size = f"(size - {shorter_by})"
+        start, end = (f"CAST({size} * {i} DIV {max_edits + 1} AS INT)" for i in (cut, cut + 1))
         segment = f"substring(text, {start} + {shift + 1}, {end} - {start})"
-        signatures.append(f"xxhash64(block, {length}, {cut}, {segment})")
+        signatures.append(f"xxhash64(block, {size}, {cut}, {segment})")
     return texts.selectExpr("*", f"explode(array({', '.join(signatures)})) AS signature")
 
 
-def _deletion_signatures(texts: DataFrame, max_edits: int) -> DataFrame:
-    """A signature per way to delete up to ``max_edits`` characters, from the right to the left."""
-    rows = texts.selectExpr("*", "text AS rest", "length(text) + 1 AS place")
+def _shared_deletion_signatures(texts: DataFrame, max_edits: int) -> DataFrame:
+    """A signature per way to delete up to ``max_edits`` characters that leaves what another text can.
+
+    A name has hundreds of ways, and hardly any is shared. So at first only numbers are shuffled.
+    The result is written out, as Spark would size it by the texts and might broadcast far more.
+    """
+    numbered = materialize(texts.withColumn("number", F.monotonically_increasing_id()))
+    ways = on_all_cores(numbered).selectExpr("*", "text AS rest", "size + 1 AS place")
     for _ in range(max_edits):
-        rows = rows.withColumn("place", F.expr("explode(sequence(0, greatest(place - 1, 0)))"))
-        rows = rows.withColumn("rest", F.expr("IF(place = 0, rest, overlay(rest, '', place, 1))"))
-    return rows.select(*texts.columns, F.xxhash64("block", "rest").alias("signature"))
+        # Each deletion is left of the one before; place 0 stands for none.
+        ways = ways.withColumn("place", F.expr("explode(sequence(0, greatest(place - 1, 0)))"))
+        ways = ways.withColumn("rest", F.expr("IF(place = 0, rest, overlay(rest, '', place, 1))"))
+    signed = ways.withColumn("signature", F.xxhash64("block", "rest"))
+    owners = signed.groupBy("signature").agg(F.expr("min(number) < max(number) AS several"))
+    shared = materialize(owners.where("several").select("signature"))
+    kept = signed.join(shared, "signature", "left_semi")
+    return materialize(kept.select(*_TEXT_COLUMNS, "signature").distinct())
 
 
 def _verified(longer: DataFrame, shorter: DataFrame, max_edits: int) -> DataFrame:
     """The true matches among the texts that share a signature."""
-    others = shorter.withColumnsRenamed({n: f"other_{n}" for n in ("block", "text", "shares")})
+    others = shorter.withColumnsRenamed({name: f"other_{name}" for name in _TEXT_COLUMNS})
     return (
         longer.join(others, "signature")
-        .where("struct(length(text), text) > struct(length(other_text), other_text AS text)")
-        .where("block = other_block")
+        .where("block = other_block AND (size > other_size OR size = other_size AND text > other_text)")
         .withColumn("edits", F.levenshtein("text", "other_text", max_edits))
         .where("edits >= 0")
-        .drop("signature", "other_block")
+        .select("block", "text", "shares", "other_text", "other_shares", "edits")
     )

@@ -2,7 +2,8 @@
 
 import json
 import random
-from datetime import date
+from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 
@@ -15,7 +16,7 @@ from daybook.plans.table_updates import draft_merge, record_merge_metrics, write
 from daybook.schemas import HISTORY, OPEN_END
 from daybook.sources.datasets import read_table
 from daybook.sources.warehouse import CLOSED
-from tests.support import bag, customer, frame, values
+from tests.support import bag, booking, customer, frame, values
 
 
 def merge_one_batch(history, batch, rule):
@@ -104,6 +105,32 @@ def test_a_merge_that_adds_more_rows_than_its_batch_has_alerts_without_failing(s
     }
 
 
+def test_the_as_of_join_finds_the_version_in_force_in_long_and_far_reaching_histories(spark):
+    rng = random.Random(6)
+
+    def some_day():
+        return date(rng.choice([1900, 2020, 2024, 2999]), 1, 1) + timedelta(rng.randrange(150))
+
+    def some_version(number):
+        start = some_day()
+        end = rng.choice([start + timedelta(rng.randrange(-2, 9))] * 18 + [some_day(), date(9999, 12, 30)])
+        return number, start, end, rng.choice("ab")
+
+    stored = [some_version(number) for number in [1] * 400 + [2] * 60 + [3] * 10 + [None] * 50]
+    days = [None, date(1, 1, 1), date(2022, 6, 1), OPEN_END, *(some_day() for _ in range(300))]
+    asked = [(number, day) for number in (1, 2, 3, 4, None) for day in days]
+
+    def in_force(number, day):
+        fitting = [v[1:] for v in stored if number and day and v[0] == number and v[1] <= day < v[2]]
+        return max(fitting, default=(None, None, None))
+
+    history = [customer(customer_id=n, valid_from=a, valid_to=b, email=email) for n, a, b, email in stored]
+    rows = frame(spark, "booking_feed", [booking(customer_id=n, booking_date=day) for n, day in asked])
+    joined = intervals.as_of_join(rows, frame(spark, "stored_customers", history), "booking_date", ["email"])
+    found = bag(joined.select("customer_id", "booking_date", "valid_from", "valid_to", "email"))
+    assert found == Counter((*question, *in_force(*question)) for question in asked)
+
+
 def test_a_repaired_history_is_sound_and_needs_no_second_repair(spark, awkward_dir):
     damaged = read_table(spark, awkward_dir, "stored_customers")
     repaired = intervals.repair(damaged)
