@@ -15,7 +15,7 @@ OUTLIER_MIN_PEERS = 10
 OUTLIER_DEVIATIONS = 10
 
 
-def judge_volumes(bookings: DataFrame, customers: DataFrame) -> DataFrame:
+def rate_volumes(bookings: DataFrame, customers: DataFrame) -> DataFrame:
     """Per feed and batch: its rows, the median of the seven batches before it, and a verdict."""
     feeds = bookings.selectExpr("date_str", "true AS is_booking").union(
         customers.selectExpr("date_str", "false")
@@ -35,7 +35,7 @@ def judge_volumes(bookings: DataFrame, customers: DataFrame) -> DataFrame:
 
 def batch_volume_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag batches over twice, or under half, the usual size of the batches just before them."""
-    return judge_volumes(*read_feeds(spark, data_dir))
+    return rate_volumes(*read_feeds(spark, data_dir))
 
 
 def measure_drift(bookings: DataFrame) -> DataFrame:
