@@ -27,7 +27,7 @@ from daybook.session import side_by_side
 from daybook.sources.datasets import stream_table
 from daybook.sources.tables import Journal
 from daybook.sources.warehouse import Warehouse
-from daybook.streaming.deliveries import Delivery, drain, start
+from daybook.streaming.deliveries import Delivery, drain, few_state_stores, start
 
 
 def track_pairs(objects: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -44,7 +44,9 @@ def track_pairs(objects: DataFrame, warehouse: Warehouse) -> DataFrame:
     def take(delivery: Delivery) -> None:
         table.overwrite(delivery.rows)
 
-    drain(pairs, warehouse.checkpoint("file_pairs"), take, mode="complete")
+    with few_state_stores(warehouse.spark):
+        tracking = start(pairs, warehouse.checkpoint("file_pairs"), take, "complete")
+    tracking.awaitTermination()
     return table.read()
 
 
@@ -66,7 +68,8 @@ def load_when_ready(objects: DataFrame, job: DailyLoad, every: str | None = None
         if ready:
             job.load({batch: True for _, batch in ready})
 
-    return start(landed_pairs(objects), job.warehouse.checkpoint(job.job_name), take, "update", every)
+    with few_state_stores(job.warehouse.spark):
+        return start(landed_pairs(objects), job.warehouse.checkpoint(job.job_name), take, "update", every)
 
 
 def event_driven_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,17 @@
 """Running a stream whose deliveries, Spark's micro-batches, take effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.sources.tables import Journal, Table
 from daybook.sources.warehouse import Warehouse
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -74,9 +77,27 @@ def start(
     return timed.start(checkpointLocation=checkpoint)
 
 
-def drain(stream: DataFrame, checkpoint: str, take: Callable[[Delivery], None], mode: str = "append") -> None:
+@contextmanager
+def few_state_stores(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that is started in this block at most one state store per core.
+
+    A stream keeps a store for each shuffle partition of its first start, and saves all of them at
+    every delivery. For small state that can take longer than the work.
+    """
+    partitions, cores = int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism
+    if partitions <= cores:
+        yield
+        return
+    spark.conf.set(_PARTITIONS, cores)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, partitions)
+
+
+def drain(stream: DataFrame, checkpoint: str, take: Callable[[Delivery], None]) -> None:
     """``start`` a stream and wait until it has caught up."""
-    start(stream, checkpoint, take, mode).awaitTermination()
+    start(stream, checkpoint, take).awaitTermination()
 
 
 def drain_with_journal(

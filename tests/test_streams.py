@@ -4,6 +4,7 @@ import os
 import random
 from collections.abc import Callable
 from dataclasses import dataclass
+from pathlib import Path
 
 import pytest
 
@@ -21,7 +22,14 @@ from daybook.streaming import (
 )
 from daybook.streaming.deliveries import drain
 from tests.awkward_data import awkward_tables
-from tests.support import add_file, assert_matches_sql, booking, stopped_before_commit_to, write_tables
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    booking,
+    settings,
+    stopped_before_commit_to,
+    write_tables,
+)
 
 
 def at_random(rows):
@@ -118,6 +126,14 @@ def test_a_delivery_that_is_repeated_after_its_last_write_is_not_appended_again(
     assert warehouse.table("copy").read().count() == 1
 
 
+def test_small_state_gets_few_stores_and_the_session_keeps_its_partitions(spark, awkward_dir, warehouse):
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        arrivals.stream_pair_readiness(spark, awkward_dir, warehouse.path)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    stores = list(Path(warehouse.checkpoint("file_pairs"), "state/0").glob("[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+
+
 def test_a_file_is_taken_however_old_it_is(spark, tmp_path, warehouse):
     data_dir = write_tables(tmp_path / "data", booking_feed=[booking()])
     bookings.stream_booking_dedup(spark, data_dir, warehouse.path)
