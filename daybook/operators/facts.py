@@ -6,16 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.bookings import cost, is_sale
+from daybook.operators.partitioning import salted_join
 from daybook.schemas import BOOKINGS, HISTORY, MONEY
 
 
 def enrich(bookings: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each booking with the customer rows of its own batch, and the time of processing.
-
-    Both sides come straight from a shuffle, so adaptive execution splits a hot customer.
-    """
+    """Each booking with the customer rows of its own batch, and the time of processing."""
     details = [name for name in HISTORY.names if name != "customer_id"]
-    return bookings.join(customers, ["customer_id", "date_str"]).select(
+    return salted_join(bookings, customers, ["customer_id", "date_str"]).select(
         *BOOKINGS.file_schema.names,
         F.current_timestamp().alias("ingestion_time"),
         "date_str",

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.sources.scratch import materialize
+
+# In a salted join a row meets about this many partners at most, per copy of it that is shuffled.
+PARTNERS_PER_SHARE = 200
+
 
 def skew_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """``rows.join(other, key, how)``, shaped so that a hot key is split over many tasks.
@@ -20,6 +25,28 @@ def skew_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -
     return joined.drop("_route")
 
 
+def salted_join(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on both sides.
+
+    Adaptive execution splits by the size of the input, and so misses a key whose result is far
+    larger. Such a key's rows in ``other`` are dealt into shares, and its ``rows`` go to each share.
+    """
+    key = list(key)
+    shares = other.dropna(subset=key).groupBy(key).agg(F.ceil(F.count("*") / PARTNERS_PER_SHARE).alias("_of"))
+    floods = materialize(shares.where("_of > 1"))
+    if floods.isEmpty():
+        return rows.join(other, key)
+
+    def with_share(side: DataFrame, share: str) -> DataFrame:
+        return side.join(floods, key, "left").fillna(1, "_of").withColumn("_share", F.expr(share)).drop("_of")
+
+    # Written out, because a task that is run again could deal its rows differently.
+    dealt = materialize(with_share(other, "pmod(xxhash64(monotonically_increasing_id()), _of)"))
+    copied = with_share(rows, "explode(sequence(0, _of - 1))")
+    # A broadcast would leave the key's rows in the few tasks that read them.
+    return copied.join(dealt.hint("merge"), [*key, "_share"]).drop("_share")
+
+
 def by_batch(rows: DataFrame) -> DataFrame:
     """Gather each batch's rows into evenly sized tasks, so that a write makes few, full files.
 

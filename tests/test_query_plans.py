@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.operators.partitioning import by_batch, on_all_cores, skew_join
+from daybook.operators.partitioning import by_batch, on_all_cores, salted_join, skew_join
 from daybook.operators.scd2 import merge_open_rows
 from daybook.plans import facts
 from daybook.reports import (
@@ -19,7 +19,7 @@ from daybook.reports import (
 from daybook.schemas import BOOKINGS, CUSTOMERS
 from daybook.sources.landing import FeedTables
 from daybook.sources.warehouse import OPEN
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, bag, settings
 
 # The sizes at which Spark broadcasts and splits, scaled down to the tests' rows.
 AS_IF_LARGE = {
@@ -59,6 +59,17 @@ def test_a_hot_key_is_split_even_between_two_aggregates(skewed, plan_of):
     assert "skew=true" in plan_of(result)
 
 
+def test_a_key_that_floods_both_sides_is_spread_and_every_pair_comes_once(spark):
+    def side(rows, name):
+        return spark.range(rows).selectExpr("IF(id < 5, nullif(id, 0), -1) AS key", f"id AS {name}")
+
+    left, right = side(25, "a"), side(4005, "b")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pairs = salted_join(left, right, ["key"]).withColumn("task", F.spark_partition_id()).toArrow()
+    assert bag(pairs.drop("task")) == bag(left.join(right, "key"))
+    assert max(bag(pairs.select(["task"])).values()) < pairs.num_rows / 4
+
+
 def test_a_large_batch_is_written_by_several_tasks(skewed):
     batches = by_batch(skewed.withColumnRenamed("key", "date_str"))
     placed = batches.withColumn("task", F.spark_partition_id()).collect()
