@@ -5,11 +5,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.llm.decontamination import find_benchmark_items
+from daybook.llm.embeddings import embedding_groups
+from daybook.llm.licences import scan_licences
 from daybook.llm.mixing import Recipe, allocate_copies, cycling_weights
 from daybook.llm.pii import BASE_RECOGNIZERS, find_personal_data
 from daybook.llm.simhash import simhash_groups
+from daybook.llm.style_tree import extract_main_text
 from daybook.llm.substrings import remove_repeated_passages
 from daybook.llm.token_store import write_token_store
+from daybook.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity_model
 from daybook.operators.partitioning import on_all_cores
 from daybook.sources.datasets import table_path
 from daybook.sources.files import Folder
@@ -35,6 +40,55 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document is or carries, where they stand, and its canonical digest."""
+    return scan_licences(read_corpus_table(spark, data_dir)).selectExpr(
+        "doc_id",
+        "array_join(array_sort(array_distinct(matches.licence)), ',') AS licences",
+        "size(matches) > 0 AS has_licence",
+        "array_contains(matches.unit, 'text') AS is_licence_text",
+        "array_join(array_distinct(matches.first_line), ',') AS lines",
+        "lower(hex(digest)) AS digest",
+    )
+
+
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the quarter whose labels are kept for measuring the toxicity model."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def fit_toxicity(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The model learnt from the folder's labels that aren't held out."""
+    labels = docs.sparkSession.read.parquet(table_path(data_dir, "labels"))
+    return train_toxicity_model(docs, labels.where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score and verdict of each document, and whether its label was held out."""
+    docs = read_corpus_table(spark, data_dir)
+    scores = fit_toxicity(docs, data_dir).score(docs)
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of near-duplicates of each embedding, its group, and whether it is the one to keep."""
+    groups = embedding_groups(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.9)
+    return groups.withColumn("kept", F.expr("vec_id <=> component_id"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which, and the word edits of the closest."""
+    benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
+    return find_benchmark_items(read_corpus_table(spark, data_dir), benchmark).selectExpr(
+        "doc_id",
+        "size(matches) > 0 AS contaminated",
+        "CAST(size(matches) AS LONG) AS n_items",
+        "array_join(matches.item_id, ',') AS items",
+        "array_min(matches.edits) AS fewest_edits",
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages that occur twice, and a digest of what is left."""
     cut = remove_repeated_passages(read_corpus_table(spark, data_dir), window=35)
@@ -66,6 +120,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def token_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents as token ids, and list the place, length and checksum of each as read back."""
     return store_and_verify(spark.read.parquet(table_path(data_dir, "documents")), output)
