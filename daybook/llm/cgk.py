@@ -10,6 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -71,12 +72,29 @@ class Walks:
 
 
 class _Table:
-    """The LSH keys of the items of one length."""
+    """The LSH keys of the items of one length, which may suffer ``edits`` edits."""
 
-    def __init__(self, walks: Walks, items: np.ndarray, item_words: np.ndarray):
+    def __init__(self, walks: Walks, edits: int, items: np.ndarray, item_words: np.ndarray):
         keys = walks.keys(item_words).ravel()
         order = np.argsort(keys)
         self.walks, self._keys, self._items = walks, keys[order], items[order % len(items)]
+        self._intact_pairs = walks.length - 1 - 2 * edits
+        self._intact_kinds = min(len(set(pairwise(words))) for words in item_words.tolist()) - 2 * edits
+
+    def screen(self, pairs: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The starts of the windows that hold enough of the items' word pairs, given the pairs' positions."""
+        if self._intact_pairs < 1:
+            return np.arange(len(symbols))
+        earliest = np.maximum(pairs[self._intact_pairs - 1 :] - self.walks.length + 2, 0)
+        latest = pairs[: len(earliest)]
+        # Both ascend, so starting each range after the one before lists no start twice.
+        earliest[1:] = np.maximum(earliest[1:], latest[:-1] + 1)
+        dense = earliest <= latest
+        starts = ranges(earliest[dense], (latest - earliest + 1)[dense])
+        # One word said over and over makes many pairs, but only one kind, whose first may precede the window.
+        fresh = pairs[(symbols[pairs - 1] != symbols[pairs]) | (symbols[pairs] != symbols[pairs + 1])]
+        kinds = np.searchsorted(fresh, starts + self.walks.length - 1) - np.searchsorted(fresh, starts) + 1
+        return starts[kinds >= self._intact_kinds]
 
     def collisions(self, symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each item and window start that share a key, ascending. Equal windows are embedded only once."""
@@ -112,8 +130,8 @@ class ItemIndex:
         for number, length in enumerate(np.unique(counts[counts > 0]).tolist()):
             members = np.flatnonzero(counts == length)
             self._pairs[slots[ranges(items.bounds[members], counts[members] - 1)]] |= np.uint64(1 << number % 64)
-            walks = Walks.for_recall(length, self._most_edits(length), recall, seed)
-            self._tables.append(_Table(walks, members, _windows(self._symbols, items.bounds[members], length)))
+            edits, words = self._most_edits(length), _windows(self._symbols, items.bounds[members], length)
+            self._tables.append(_Table(Walks.for_recall(length, edits, recall, seed), edits, members, words))
 
     def search(self, texts: Words) -> dict[tuple[int, int], int]:
         """The word edits between each item and its closest passage, by text and item, where few enough."""
@@ -136,24 +154,12 @@ class ItemIndex:
         padded = np.pad(symbols, (0, np.diff(self._bounds).max(initial=0)))
         for number, table in enumerate(self._tables):
             length = table.walks.length
-            starts = self._screened(known[flags & np.uint64(1 << number % 64) != 0], length, len(symbols))
+            starts = table.screen(known[flags & np.uint64(1 << number % 64) != 0], symbols)
             for part in portions(np.full(len(starts), table.walks.repetitions + length), WORDS_AT_ONCE):
                 item, start = table.collisions(padded, starts[part])
                 runs = run_bounds(item, owners[start], np.cumsum(np.diff(start, prepend=0) > length))
                 yield from np.column_stack([item[runs[:-1]], start[runs[:-1]], start[runs[1:] - 1]]).tolist()
 
-    def _screened(self, pairs: np.ndarray, length: int, size: int) -> np.ndarray:
-        """The starts of the windows that hold enough of the word pairs at these ascending positions."""
-        needed = length - 1 - 2 * self._most_edits(length)
-        if needed < 1:
-            return np.arange(size)
-        earliest = np.maximum(pairs[needed - 1 :] - length + 2, 0)
-        latest = pairs[: len(earliest)]
-        # Both ascend, so starting each range after the one before lists no start twice.
-        earliest[1:] = np.maximum(earliest[1:], latest[:-1] + 1)
-        dense = earliest <= latest
-        return ranges(earliest[dense], (latest - earliest + 1)[dense])
-
     def _most_edits(self, length: int) -> int:
         return math.floor(self._edit_share * length + 1e-9)
 
