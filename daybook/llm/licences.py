@@ -76,6 +76,8 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One row per document: ``doc_id``, the ``digest`` of its canonical text and its ``matches``.
 
     A match has ``first_line`` and ``last_line`` (from 1), ``unit`` (text, paragraph or line) and ``licence``.
+    If the whole text matches, its parts aren't listed.
+
     ``known`` has a ``licence`` and a ``text`` per row and defaults to ``known_licences``. Null and empty
     texts match nothing. Ids may be null or repeat; rows with equal id and text are one document. Other
     columns are ignored.
@@ -97,7 +99,8 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         looked_up.where("unit = 'text' OR licence IS NOT NULL")
         .groupBy("key")
         .agg(F.expr("max(IF(unit = 'text', digest, NULL)) AS digest"), F.sort_array(F.collect_set(match)).alias("matches"))
-        .select("key.doc_id", "digest", "matches")
+        .withColumn("is_licence", F.array_contains("matches.unit", "text"))
+        .selectExpr("key.doc_id", "digest", "filter(matches, m -> m.unit = 'text' OR NOT is_licence) AS matches")
     )
 
 
