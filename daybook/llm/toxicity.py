@@ -2,7 +2,9 @@
 
 The features are the hashed words, word pairs and skip-grams that a text holds. Each has its own learning
 rate, so a rare insult is learnt from a few examples, and the L1 term keeps nearly all others at exactly
-zero. Weights can't be negative, so no amount of harmless text hides an insult.
+zero. Weights can't be negative, so no amount of harmless text hides an insult. While learning, a feature's
+value is how much it leans towards toxic texts (after Wang and Manning, 2012). Otherwise common words would
+pick up small weights, which add up to a false alarm in a long text.
 
 Shards of a bounded sample are learnt side by side and their weights averaged. Scoring is a single pass
 with the non-zero weights broadcast.
@@ -28,6 +30,9 @@ PAIR_DISTANCES = (1, 2)
 # A word is part of four pairs. At full value they would outweigh it and learn single documents by heart.
 PAIR_VALUE = 0.4
 
+# A feature's leaning starts as if this many average texts held it.
+PRIOR_EXAMPLES = 10
+
 SAMPLE_ROWS = 50_000
 SHARD_BYTES = 32 << 20
 THRESHOLD = 0.3
@@ -37,26 +42,26 @@ THRESHOLD = 0.3
 class Ftrl:
     """The learner's settings. A feature's rate is ``alpha / (beta + root of its summed squared gradients)``."""
 
-    alpha: float = 4.0
+    alpha: float = 10.0
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 0.5
     l2: float = 0.0
     epochs: int = 4
 
     def fit(self, examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
         """The weight of every feature, learnt from the distinct features of each example and its 0 or 1."""
         pulls, squares = np.zeros((2, BIAS + 1), np.float32)
-        random = np.random.default_rng(0)
+        leanings, random = _leanings(examples, labels), np.random.default_rng(0)
         for _ in range(self.epochs):
             for number in random.permutation(len(examples)):
                 features = np.append(examples[number], BIAS)
-                values, pull, square = _values(features), pulls[features], squares[features]
+                values, pull, square = leanings[features], pulls[features], squares[features]
                 weights = self._weights(pull, square)
                 gradient = (_sigmoid(weights @ values) - int(labels[number])) * values
                 grown = square + gradient**2
                 pulls[features] = pull - gradient + (np.sqrt(grown) - np.sqrt(square)) / self.alpha * weights
                 squares[features] = grown
-        return self._weights(pulls, squares)
+        return self._weights(pulls, squares) * leanings
 
     def _weights(self, pulls: np.ndarray, squares: np.ndarray) -> np.ndarray:
         """The closed-form minimum of the proximal objective. The last entry, the bias, is not held back."""
@@ -90,7 +95,7 @@ class ToxicityModel:
             weights = np.zeros(BIAS + 1, np.float32)
             np.put(weights, *model.value)
             owners, features = hashed_features(texts)
-            margins = np.bincount(owners, weights[features] * _values(features), len(texts))
+            margins = np.bincount(owners, weights[features], len(texts))
             return pa.array(_sigmoid(margins + float(weights[BIAS])))
 
         return text_function(scores, "double")(text_of())
@@ -141,8 +146,16 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return distinct >> HASH_BITS + 1, (distinct & BIAS - 1).astype(np.int32)
 
 
-def _values(features: np.ndarray) -> np.ndarray:
-    return np.array([1, PAIR_VALUE, 1], np.float32)[features >> HASH_BITS]
+def _leanings(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Per feature, 0 if the texts that hold it are no more often toxic than others, and up to 1 if all are."""
+    harmless, toxic = counts = np.zeros((2, BIAS + 1), np.float32)
+    for features, label in zip(examples, labels):
+        counts[label, features] += 1
+    usual_odds = float(labels.sum() / max(len(labels) - labels.sum(), 1))
+    leanings = np.maximum(toxic - usual_odds * harmless, 0) / (toxic + harmless + PRIOR_EXAMPLES)
+    leanings[1 << HASH_BITS :] *= PAIR_VALUE
+    leanings[BIAS] = 1
+    return leanings
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
