@@ -22,13 +22,16 @@ from daybook.llm.columns import text_function, text_of
 from daybook.llm.words import plain_words, text_slices
 from daybook.sources.scratch import materialize
 
-# Words hash to the first range of 2^21 features, pairs and skip-grams to the second. The last is the bias.
+# Words hash to the first range of 2^21 features, stems, pairs and skip-grams to the second. Then the bias.
 HASH_BITS = 21
 BIAS = 2 << HASH_BITS
 PAIR_DISTANCES = (1, 2)
 
-# A word is part of four pairs. At full value they would outweigh it and learn single documents by heart.
-PAIR_VALUE = 0.4
+# A word also counts as its stem, so that the inflections of an insult share their few examples.
+STEM_BYTES = 5
+
+# A word has a stem and is part of four pairs. At full value they would outweigh it.
+SECOND_RANGE_VALUE = 0.4
 
 # A feature's leaning starts as if this many average texts held it.
 PRIOR_EXAMPLES = 10
@@ -40,7 +43,7 @@ THRESHOLD = 0.3
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The learner's settings. A feature's rate is ``alpha / (beta + root of its summed squared gradients)``."""
+    """The learner. A feature's rate is ``alpha / (beta + root of its summed squared gradients)``."""
 
     alpha: float = 10.0
     beta: float = 1.0
@@ -78,7 +81,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """One row per input row: ``doc_id`` and ``score``, from 0 to 1, which depends on the whole text alone.
+        """One row per input row: ``doc_id`` and ``score``, from 0 to 1, of the whole text alone.
 
         Null and empty texts get the score of the bias. Ids may be null or repeat. Other columns are ignored.
         """
@@ -109,8 +112,8 @@ def train_toxicity_model(
     Labels without an id, a document or a value of 0 or 1 teach nothing, and repeated rows all count. A
     model that has seen no example scores every text 0. Reruns give the same model.
     """
-    known = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_rows)
+    usable = labels.select("doc_id", F.col("toxic").cast("int")).dropna().where("toxic IN (0, 1)")
+    chosen = usable.orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_rows)
     sample = materialize(docs.select("doc_id", text_of().alias("text")).join(F.broadcast(chosen), "doc_id"))
     size = sample.agg(F.sum(F.octet_length("text") + 1)).first()[0]
     if not size:
@@ -128,15 +131,16 @@ def train_toxicity_model(
     shards = size // SHARD_BYTES + 1
     dealt = sample.withColumn("shard", F.pmod(F.hash("doc_id", "text"), F.lit(shards)))
     learnt = dealt.groupBy("shard").applyInArrow(learn, "feature long, weight float")
-    averaged = learnt.groupBy("feature").agg((F.sum("weight") / shards).alias("weight")).toArrow().sort_by("feature")
-    return ToxicityModel(averaged["feature"].to_numpy(), averaged["weight"].to_numpy())
+    averaged = learnt.groupBy("feature").agg((F.sum("weight") / shards).alias("weight"))
+    return ToxicityModel(*(column.to_numpy() for column in averaged.toArrow().sort_by("feature").columns))
 
 
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of each text, as the number of the text and the feature, in ascending order."""
     words = plain_words(texts)
     hashes, owners = words.hashes(), words.owners()
-    keys = [owners * BIAS + (hashes >> 64 - HASH_BITS).view(np.int64)]
+    stems = (words.stems(STEM_BYTES).hashes() >> 64 - HASH_BITS) + (1 << HASH_BITS)
+    keys = [owners * BIAS + single.view(np.int64) for single in (hashes >> 64 - HASH_BITS, stems)]
     for distance in PAIR_DISTANCES:
         pairs = scramble(hashes[:-distance] * GOLDEN + hashes[distance:] + distance) >> 64 - HASH_BITS
         in_one_text = owners[:-distance] == owners[distance:]
@@ -147,13 +151,13 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _leanings(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Per feature, 0 if the texts that hold it are no more often toxic than others, and up to 1 if all are."""
+    """Per feature, 0 if its texts are no more often toxic than others, and up to 1 if all of them are."""
     harmless, toxic = counts = np.zeros((2, BIAS + 1), np.float32)
     for features, label in zip(examples, labels):
         counts[label, features] += 1
     usual_odds = float(labels.sum() / max(len(labels) - labels.sum(), 1))
     leanings = np.maximum(toxic - usual_odds * harmless, 0) / (toxic + harmless + PRIOR_EXAMPLES)
-    leanings[1 << HASH_BITS :] *= PAIR_VALUE
+    leanings[1 << HASH_BITS :] *= SECOND_RANGE_VALUE
     leanings[BIAS] = 1
     return leanings
 

@@ -75,6 +75,12 @@ class Words(NamedTuple):
         result[long] += np.add.reduceat(hashed(later, np.repeat(ends[long], more)), offsets_of(more)[:-1])
         return result
 
+    def stems(self, size: int) -> "Words":
+        """The same words, each cut off after ``size`` bytes."""
+        edges = self.edges.copy()
+        edges[1::2] = np.minimum(edges[1::2], edges[::2] + size)
+        return self._replace(edges=edges)
+
     def joined(self, keep: np.ndarray) -> pa.Array:
         """Each text as its kept words with one space between them."""
         kept = np.flatnonzero(keep)
