@@ -16,12 +16,12 @@ from daybook.sources.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model learnt from the labels rejects. Null texts score like empty ones; with no labels all stay."""
+    """Drop what the labels' model rejects. Null texts score like empty ones; with no labels all stay."""
     return fit_toxicity(docs, sf_dir).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each SimHash group. Repeated rows are one group, and so are all texts without words."""
+    """Keep the lowest id of each SimHash group. Repeated rows are one group, as are all blank texts."""
     return drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
@@ -31,7 +31,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, so that its source meets its target. Texts without words aren't taken."""
+    """Take each document up to twice, so that its source meets its target. Blank texts aren't taken."""
     return mix_sources(docs, training_recipe())
 
 

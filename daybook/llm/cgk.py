@@ -1,4 +1,4 @@
-"""Searching texts for near copies of short items by the CGK embedding (Chakraborty, Goldenberg, Koucký, 2016).
+"""Searching texts for near copies of short items by the CGK embedding (Chakraborty et al., 2016).
 
 The symbols are word hashes. A walk writes down the word it stands on, then stays or moves on by a coin that
 depends on the step and that word. Two walks that an edit has put out of step soon fall back in step, so a
@@ -41,7 +41,7 @@ class Walks:
 
     @classmethod
     def for_recall(cls, length: int, edits: int, recall: float, seed: int) -> "Walks":
-        """Enough walks to find, with probability ``recall``, an item that has suffered ``edits`` random edits.
+        """Enough walks to find, with probability ``recall``, an item after ``edits`` random edits.
 
         The chance that a single walk finds it is measured on random items that are edited that often.
         """
@@ -105,8 +105,9 @@ class _Table:
         keys = self.walks.keys(windows[by_digest[equals[:-1]]])
         low, high = (np.searchsorted(self._keys, keys.ravel(), side) for side in ("left", "right"))
         distinct = keys.shape[1]
-        hits = self._items[ranges(low, high - low)] * distinct + np.repeat(np.arange(keys.size) % distinct, high - low)
-        item, window = np.divmod(np.unique(hits), distinct)
+        probing = np.repeat(np.arange(keys.size) % distinct, high - low)
+        hits = np.unique(self._items[ranges(low, high - low)] * distinct + probing)
+        item, window = np.divmod(hits, distinct)
         copies = np.diff(equals)[window]
         item, start = np.repeat(item, copies), starts[by_digest[ranges(equals[window], copies)]]
         order = np.lexsort([start, item])
@@ -129,7 +130,8 @@ class ItemIndex:
         counts, slots = items.counts(), self._pair_slots(self._symbols)
         for number, length in enumerate(np.unique(counts[counts > 0]).tolist()):
             members = np.flatnonzero(counts == length)
-            self._pairs[slots[ranges(items.bounds[members], counts[members] - 1)]] |= np.uint64(1 << number % 64)
+            own_pairs = ranges(items.bounds[members], counts[members] - 1)
+            self._pairs[slots[own_pairs]] |= np.uint64(1 << number % 64)
             edits, words = self._most_edits(length), _windows(self._symbols, items.bounds[members], length)
             self._tables.append(_Table(Walks.for_recall(length, edits, recall, seed), edits, members, words))
 
@@ -140,7 +142,8 @@ class ItemIndex:
             wanted, text = self._symbols[self._bounds[item] : self._bounds[item + 1]], int(owners[first])
             most = self._most_edits(len(wanted))
             reach = len(wanted) + most
-            around = symbols[max(first - reach, texts.bounds[text]) : min(last + 2 * reach, texts.bounds[text + 1])]
+            start, end = texts.bounds[text : text + 2]
+            around = symbols[max(first - reach, start) : min(last + 2 * reach, end)]
             edits = closest_passage_distance(wanted.tolist(), around.tolist())
             if edits <= found.get((text, item), most):
                 found[text, item] = edits
@@ -193,9 +196,10 @@ def _windows(symbols: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray
 
 
 def _edited(item: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
-    """The item-sized window that starts where the item stands after random replacements, insertions and deletions."""
+    """The item-sized window at the item's start, after random replacements, insertions and deletions."""
     words = item.tolist()
     strangers = scramble(item).tolist()
     for place in sorted(random.choice(len(item), edits, replace=False), reverse=True):
-        words[place : place + 1] = ([strangers[place]], [words[place], strangers[place]], [])[random.integers(3)]
+        outcomes = [strangers[place]], [words[place], strangers[place]], []
+        words[place : place + 1] = outcomes[random.integers(3)]
     return np.array((words + strangers)[: len(item)], np.uint64)

@@ -42,7 +42,9 @@ def find_benchmark_items(
     so ids may be null or repeat; a repeated item is listed once. Other columns are ignored.
     """
     found = _with_matches(docs, F.col("doc_id"), _searches(benchmark, edit_share, recall, block_characters))
-    return found.select(F.col("row").alias("doc_id"), F.sort_array(F.array_distinct("matches")).alias("matches"))
+    return found.select(
+        F.col("row").alias("doc_id"), F.sort_array(F.array_distinct("matches")).alias("matches")
+    )
 
 
 def drop_contaminated(
@@ -61,7 +63,9 @@ def _with_matches(docs: DataFrame, row: Column, searches: Iterator[Column]) -> D
     return rows
 
 
-def _searches(benchmark: DataFrame, edit_share: float, recall: float, block_characters: int) -> Iterator[Column]:
+def _searches(
+    benchmark: DataFrame, edit_share: float, recall: float, block_characters: int
+) -> Iterator[Column]:
     """For each block of items, the column that lists those in ``text``."""
     if not (0 <= edit_share < 1 and 0 < recall < 1):
         raise ValueError("the edit share must be in [0, 1) and the recall in (0, 1)")

@@ -39,7 +39,9 @@ def embedding_groups(
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("the threshold must be in (0, 1] and the recall in (0, 1)")
     vector = F.col("embedding")
-    rows = embeddings.select(id_of("vec_id"), vector, F.when(_has_direction(vector), _digest(vector)).alias("node"))
+    rows = embeddings.select(
+        id_of("vec_id"), vector, F.when(_has_direction(vector), _digest(vector)).alias("node")
+    )
     folded = rows.dropna(subset="node").groupBy("node", "embedding")
     nodes = materialize(folded.agg(F.min("vec_id").alias("lowest"), F.count("*").alias("copies")))
 
@@ -51,7 +53,9 @@ def embedding_groups(
     members = (
         nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(component_roots(found.select("node", "other")), "node", "left")
-        .selectExpr("node", "lowest", "coalesce(root, node) AS root", "coalesce(links, 0) + copies - 1 AS links")
+        .selectExpr(
+            "node", "lowest", "coalesce(root, node) AS root", "coalesce(links, 0) + copies - 1 AS links"
+        )
     )
     groups = members.groupBy("root").agg(F.min("lowest").alias("component_id"))
     by_node = skew_join(members, groups, ["root"], "left")
@@ -100,16 +104,22 @@ def _compare_tiles(
             vectors = _matrix(batch["embedding"][start:end])
             pairs = _similar_pairs(vectors, probe[start:end] == 0, side[start:end], threshold)
             if pairs.size:
-                one, other = start + _first_meetings(pairs, vectors, batch["node"][start:end], table[start], hashing)
+                one, other = start + _first_meetings(
+                    pairs, vectors, batch["node"][start:end], table[start], hashing
+                )
                 np.add.at(links, one, copies[other])
                 np.add.at(links, other, copies[one])
                 forest.link(one, other)
         linked = np.flatnonzero(links)
         nodes = batch["node"]
-        yield pa.record_batch({"node": nodes.take(linked), "other": nodes.take(forest.roots[linked]), "links": links[linked]})
+        yield pa.record_batch(
+            {"node": nodes.take(linked), "other": nodes.take(forest.roots[linked]), "links": links[linked]}
+        )
 
 
-def _similar_pairs(vectors: np.ndarray, at_home: np.ndarray, side: np.ndarray, threshold: float) -> np.ndarray:
+def _similar_pairs(
+    vectors: np.ndarray, at_home: np.ndarray, side: np.ndarray, threshold: float
+) -> np.ndarray:
     """The rows of a tile's visitors and, below them, of the residents that they are similar to."""
     residents = np.flatnonzero(at_home)
     norms = np.linalg.norm(vectors, axis=1)
@@ -122,7 +132,7 @@ def _similar_pairs(vectors: np.ndarray, at_home: np.ndarray, side: np.ndarray, t
 def _first_meetings(
     pairs: np.ndarray, vectors: np.ndarray, nodes: pa.Array, table: int, hashing: LatticeHash
 ) -> np.ndarray:
-    """The pairs that no earlier table brings together. If each visits the other, the lower one's visit counts."""
+    """The pairs that no earlier table brings together. Of mutual visits, the lower node's counts."""
     involved = np.flatnonzero(np.bincount(pairs.ravel()))
     cells = np.zeros((len(vectors), hashing.tables, hashing.probes), np.int64)
     cells[involved] = hashing.cells(_directions(vectors[involved]))

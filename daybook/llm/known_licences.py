@@ -125,9 +125,14 @@ def known_licences() -> list[tuple[str, str]]:
 def _names() -> list[tuple[str, str]]:
     names = []
     for family, (spellings, versions) in NAMES.items():
-        numbered = [(f"{family}-{version}", f"{name} {version}") for name, version in product(spellings, versions)]
+        numbered = [
+            (f"{family}-{version}", f"{name} {version}") for name, version in product(spellings, versions)
+        ]
         names += numbered or [(family, name) for name in spellings]
     for (short, long), version in product(CREATIVE_COMMONS.items(), ("3.0", "4.0")):
         spelt_out = f"Creative Commons {long} {version}"
-        names += [(f"CC-{short}-{version}", name) for name in (f"CC {short} {version}", spelt_out, f"{spelt_out} International")]
+        names += [
+            (f"CC-{short}-{version}", name)
+            for name in (f"CC {short} {version}", spelt_out, f"{spelt_out} International")
+        ]
     return names

@@ -53,7 +53,7 @@ class LatticeHash:
 
     @classmethod
     def design(cls, vectors: int, threshold: float, recall: float, cell_rows: int = 256) -> "LatticeHash":
-        """Tables whose cells hold at most about ``cell_rows`` unrelated vectors, and enough of them for ``recall``.
+        """Enough tables for ``recall``, with at most about ``cell_rows`` unrelated vectors in a cell.
 
         The recall holds for a pair right at the threshold, and closer pairs do better. It is measured on
         random pairs, since Gaussian projections treat all pairs of one angle alike in any dimension.
@@ -77,7 +77,9 @@ class LatticeHash:
         shift = _on_grid(random.uniform(0, 2, size), 10)
         salts = random.integers(0, 2**64, (self.tables, self.blocks, 9), np.uint64)
         parts = np.array_split(units, len(units) // ROWS_AT_ONCE + 1)
-        return np.concatenate([self._visits(_on_grid(part, 20) @ projection + shift, salts) for part in parts])
+        return np.concatenate(
+            [self._visits(_on_grid(part, 20) @ projection + shift, salts) for part in parts]
+        )
 
     def _visits(self, points: np.ndarray, salts: np.ndarray) -> np.ndarray:
         """A cell's id is linear in its lattice point, so a neighbour's is the home's plus that of a root."""

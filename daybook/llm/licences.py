@@ -98,9 +98,14 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     return (
         looked_up.where("unit = 'text' OR licence IS NOT NULL")
         .groupBy("key")
-        .agg(F.expr("max(IF(unit = 'text', digest, NULL)) AS digest"), F.sort_array(F.collect_set(match)).alias("matches"))
+        .agg(
+            F.expr("max(IF(unit = 'text', digest, NULL)) AS digest"),
+            F.sort_array(F.collect_set(match)).alias("matches"),
+        )
         .withColumn("is_licence", F.array_contains("matches.unit", "text"))
-        .selectExpr("key.doc_id", "digest", "filter(matches, m -> m.unit = 'text' OR NOT is_licence) AS matches")
+        .selectExpr(
+            "key.doc_id", "digest", "filter(matches, m -> m.unit = 'text' OR NOT is_licence) AS matches"
+        )
     )
 
 

@@ -89,7 +89,10 @@ def _plan(measured: DataFrame, recipe: Recipe) -> DataFrame:
         weight=F.greatest(recipe.weight, F.lit(0)),
         cap=F.col("source_size") * recipe.max_copies,
     ).selectExpr(
-        "origin", "source_size", "share AS target", "coalesce(floor(try_divide(share, source_size)), 0) AS whole"
+        "origin",
+        "source_size",
+        "share AS target",
+        "coalesce(floor(try_divide(share, source_size)), 0) AS whole",
     )
     shares = _share_out(
         grades.join(targets, "origin"),
@@ -140,7 +143,9 @@ def _ranked(measured: DataFrame, chances: DataFrame) -> DataFrame:
 
 def _cutoffs(measured: DataFrame, chances: DataFrame) -> DataFrame:
     """Per source, the rank below which the documents hold the number of words nearest to the sample size."""
-    ranked = _ranked(measured, chances).where("chance > 0").withColumn("band", F.floor(F.col("rank") * RANK_BANDS))
+    ranked = _ranked(measured, chances).where("chance > 0").withColumn(
+        "band", F.floor(F.col("rank") * RANK_BANDS)
+    )
     bands = ranked.groupBy("origin", "sample_size", "band").agg(F.sum("size").alias("words"))
     missing = "sample_size + words - sum(words) OVER (PARTITION BY origin ORDER BY band)"
     last_bands = bands.withColumn("missing", F.expr(missing)).where("missing >= 0 AND missing < words")

@@ -8,9 +8,9 @@ from typing import NamedTuple
 from xxhash import xxh64_intdigest
 
 BLOCK_TAGS = frozenset(
-    """address article aside blockquote button canvas caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu nav object ol p pre
-    section select summary svg table tbody td template tfoot th thead tr ul audio video""".split()
+    """address article aside audio blockquote button canvas caption center dd details dialog div dl dt
+    fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu nav
+    object ol p pre section select summary svg table tbody td template tfoot th thead tr ul video""".split()
 )
 PARAGRAPH_TAGS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 
@@ -28,17 +28,21 @@ IMPLIED_ENDS = {
 }
 
 # How markup says that an element is page furniture: by its tag, or by a word of its class, id or role.
-FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer label menu nav object select svg template video".split())
+FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+)
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies share sharing sidebar social sponsor sponsored subscribe""".split()
+    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice
+    pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe""".split()
 )
 
 ROOT = 0
 
+# A start or end tag with its attributes, a comment, or a declaration.
 _TAG = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
+    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
+    r"|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
     re.DOTALL,
 )
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
@@ -48,21 +52,26 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Element:
-    """A block element. Elements with the same path of tags and classes share ``node``, on any page."""
+    """A block element. Elements with the same path of tags and classes share ``node``, on any page.
+
+    ``is_prose`` marks a marked article and the plain paragraphs, headings and lists directly in it.
+    """
 
     __slots__ = ("tag", "parent", "node", "children", "furniture", "suspect", "in_article", "is_prose")
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None"):
         self.tag, self.parent, self.children = tag, parent, []
         if parent is None:
-            self.node, self.furniture, self.suspect, self.in_article, self.is_prose = ROOT, False, 0, False, False
+            self.node, self.suspect = ROOT, 0
+            self.furniture = self.in_article = self.is_prose = False
             return
         words, hidden = _describe(attributes) if attributes else ((), False)
         self.node = node_id(parent.node, " ".join([tag, *words]))
         self.furniture = parent.furniture or hidden or tag in FURNITURE_TAGS
         page_header = not parent.in_article and (tag == "header" or "header" in words)
         # Weaker evidence, counted along the path: some sites wrap everything in a form or a "with-sidebar".
-        self.suspect = parent.suspect + (page_header or tag == "form" or not FURNITURE_WORDS.isdisjoint(words))
+        is_suspect = page_header or tag == "form" or not FURNITURE_WORDS.isdisjoint(words)
+        self.suspect = parent.suspect + is_suspect
         is_article = tag in ("article", "main")
         self.in_article = parent.in_article or is_article
         self.is_prose = is_article or (parent.is_prose and not words and tag != "div")

@@ -37,7 +37,9 @@ class PerfectHash:
                 raise ValueError("the keys of a perfect hash must be distinct")
             levels.append(np.packbits(alone, bitorder="little").tobytes())
             keys = keys[~alone[positions]]
-        return cls(np.array([len(level) // 8 for level in levels], "<i8"), np.frombuffer(b"".join(levels), "<u8"))
+        return cls(
+            np.array([len(level) // 8 for level in levels], "<i8"), np.frombuffer(b"".join(levels), "<u8")
+        )
 
     @classmethod
     def from_bytes(cls, data: bytes) -> "PerfectHash":
@@ -47,7 +49,9 @@ class PerfectHash:
 
     def to_bytes(self) -> bytes:
         """The number of levels, the 64-bit words of each, and their bits; all little-endian."""
-        return len(self._level_words).to_bytes(8, "little") + self._level_words.tobytes() + self._words.tobytes()
+        return (
+            len(self._level_words).to_bytes(8, "little") + self._level_words.tobytes() + self._words.tobytes()
+        )
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
         """The slot of each key. A key that the function wasn't built from gets -1 or any slot."""

@@ -45,7 +45,9 @@ class Recognizer:
 def passes_luhn(digits: Column) -> Column:
     """Whether a string of digits has a right Luhn check digit."""
     values = F.transform(F.split(F.reverse(digits), ""), lambda digit: digit.cast("int"))
-    weighted = F.transform(values, lambda value, at: F.when(at % 2 == 0, value).otherwise(F.lit(DOUBLED_DIGITS)[value]))
+    weighted = F.transform(
+        values, lambda value, at: F.when(at % 2 == 0, value).otherwise(F.lit(DOUBLED_DIGITS)[value])
+    )
     return _total(weighted) % 10 == 0
 
 
@@ -53,7 +55,10 @@ def passes_mod_97(account: Column) -> Column:
     """Whether an IBAN of capitals and digits has right check digits."""
     rotated = F.concat(F.substr(account, F.lit(5)), F.left(account, F.lit(4)))
     values = F.transform(F.split(rotated, ""), lambda character: F.conv(character, 36, 10).cast("int"))
-    return F.aggregate(values, F.lit(0), lambda rest, value: (rest * F.when(value < 10, 10).otherwise(100) + value) % 97) == 1
+    remainder = F.aggregate(
+        values, F.lit(0), lambda rest, value: (rest * F.when(value < 10, 10).otherwise(100) + value) % 97
+    )
+    return remainder == 1
 
 
 def _digits(match: Column) -> Column:
@@ -166,7 +171,9 @@ def personal_spans(
     by_clue: dict[str, list[Column]] = {}
     for rank, recognizer in enumerate(recognizers):
         by_clue.setdefault(recognizer.clue, []).append(F.coalesce(_scored(text, recognizer, rank), nothing))
-    found = F.concat(*(F.when(text.rlike(clue), F.concat(*spans)).otherwise(nothing) for clue, spans in by_clue.items()))
+    found = F.concat(
+        *(F.when(text.rlike(clue), F.concat(*spans)).otherwise(nothing) for clue, spans in by_clue.items())
+    )
     kinds = F.lit([recognizer.kind for recognizer in recognizers])
     return F.transform(
         F.sort_array(F.filter(found, lambda span: span["score"] >= min_score)),
@@ -186,7 +193,9 @@ def mask(text: Column, spans: Column) -> Column:
         return F.struct(so_far.alias("text"), F.greatest(state["done"], span["end"]).alias("done"))
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("done"))
-    return F.aggregate(spans, start, hide, lambda state: F.concat(state["text"], F.substr(text, state["done"] + 1)))
+    return F.aggregate(
+        spans, start, hide, lambda state: F.concat(state["text"], F.substr(text, state["done"] + 1))
+    )
 
 
 def _scored(text: Column, recognizer: Recognizer, rank: int) -> Column:
@@ -198,25 +207,35 @@ def _scored(text: Column, recognizer: Recognizer, rank: int) -> Column:
     def span(match: Column, end: Column, before: Column, after: Column) -> Column:
         score = F.when(recognizer.confirms(match), _score(recognizer, before, after))
         start = end - F.length(match)
-        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), score.alias("score"))
+        return F.struct(
+            start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), score.alias("score")
+        )
 
     def located(matches: Column, gaps: Column) -> Column:
         steps = F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match))
-        return F.transform(_let(steps, _running_totals), lambda end, at: span(matches[at], end, gaps[at], gaps[at + 1]))
+        return F.transform(
+            _let(steps, _running_totals), lambda end, at: span(matches[at], end, gaps[at], gaps[at + 1])
+        )
 
     def if_any(matches: Column) -> Column:
-        return F.when(F.size(matches) > 0, _let(F.split(text, recognizer.pattern), lambda gaps: located(matches, gaps)))
+        return F.when(
+            F.size(matches) > 0, _let(F.split(text, recognizer.pattern), lambda gaps: located(matches, gaps))
+        )
 
     return _let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), if_any)
 
 
 def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
-    nearby = F.concat_ws(" ", F.right(before, F.lit(CHARACTERS_BEFORE)), F.left(after, F.lit(CHARACTERS_AFTER)))
+    nearby = F.concat_ws(
+        " ", F.right(before, F.lit(CHARACTERS_BEFORE)), F.left(after, F.lit(CHARACTERS_AFTER))
+    )
 
     def mentions(words: Sequence[str]) -> Column:
         return nearby.rlike(rf"(?i)\b(?:{'|'.join(words)})\b").cast("int") if words else F.lit(0)
 
-    score = recognizer.score + SUPPORT * mentions(recognizer.supporting_words) - DOUBT * mentions(DOUBTING_WORDS)
+    score = (
+        recognizer.score + SUPPORT * mentions(recognizer.supporting_words) - DOUBT * mentions(DOUBTING_WORDS)
+    )
     return F.round(F.least(score, F.lit(1.0)), 2)
 
 
@@ -228,12 +247,17 @@ def _running_totals(values: Column) -> Column:
         return F.slice(values, first + 1, _SUMS_PER_BLOCK)
 
     def sums_from(base: Column, steps: Column) -> Column:
-        return F.aggregate(steps, F.array(base), lambda sums, step: F.concat(sums, F.array(F.element_at(sums, -1) + step)))
+        return F.aggregate(
+            steps, F.array(base), lambda sums, step: F.concat(sums, F.array(F.element_at(sums, -1) + step))
+        )
 
     def by_block(bases: Column) -> Column:
-        return F.transform(numbers, lambda first, at: F.slice(sums_from(bases[at], block(first)), 2, _SUMS_PER_BLOCK))
+        return F.transform(
+            numbers, lambda first, at: F.slice(sums_from(bases[at], block(first)), 2, _SUMS_PER_BLOCK)
+        )
 
-    return F.flatten(_let(sums_from(F.lit(0), F.transform(numbers, lambda first: _total(block(first)))), by_block))
+    block_totals = F.transform(numbers, lambda first: _total(block(first)))
+    return F.flatten(_let(sums_from(F.lit(0), block_totals), by_block))
 
 
 def _total(values: Column) -> Column:
@@ -241,5 +265,5 @@ def _total(values: Column) -> Column:
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once. Inside a lambda Spark would compute it at every mention."""
+    """``use(value)`` with the value computed once. In a lambda, Spark computes it at every mention."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

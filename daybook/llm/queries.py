@@ -37,7 +37,9 @@ def training_recipe() -> Recipe:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, and the target of its source."""
     copies = allocate_copies(read_corpus_table(spark, data_dir), training_recipe())
-    return copies.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+    return copies.selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
+    )
 
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +133,9 @@ def token_ids(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return store_and_verify(spark.read.parquet(table_path(data_dir, "documents")), output)
 
 
-def store_and_verify(docs: DataFrame, output: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def store_and_verify(
+    docs: DataFrame, output: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write a token store and read every document back through its index.
 
     Without ``output`` the store goes to the shared scratch folder and lasts as long as the application.

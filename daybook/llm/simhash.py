@@ -82,7 +82,9 @@ def fingerprint_links(nodes: DataFrame, radius: int, share_rows: int = SHARE_ROW
 
 def _grouped(docs: DataFrame, shingle_words: int, radius: int, share_rows: int) -> DataFrame:
     """Each row's ``key`` and ``fingerprint``, with the key of its group's ``keeper``."""
-    rows = materialize(docs.select(row_key().alias("key"), fingerprint(text_of(), shingle_words).alias("node")))
+    rows = materialize(
+        docs.select(row_key().alias("key"), fingerprint(text_of(), shingle_words).alias("node"))
+    )
     lowest = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key"))
     nodes = materialize(rows.groupBy("node").agg(lowest.alias("key")))
     roots = component_roots(fingerprint_links(nodes, radius, share_rows))

@@ -49,26 +49,39 @@ def extract_main_text(pages: DataFrame, threshold: float = NOISE_THRESHOLD) -> D
     markup alone. Ids may be null or repeat, and copies of a page don't turn its article into template.
     Other columns are ignored.
     """
-    hosted = pages.select("page_id", "url", _host(text_of("url")).alias("host"), text_of("html").alias("text"))
+    hosted = pages.select(
+        "page_id", "url", _host(text_of("url")).alias("host"), text_of("html").alias("text")
+    )
     sites = site_style_trees(hosted.dropna(subset="host")).groupBy("host")
-    noise = materialize(sites.applyInArrow(lambda nodes: _noisy_branches(nodes, threshold), "host string, noise array<long>"))
+    noise = materialize(
+        sites.applyInArrow(lambda nodes: _noisy_branches(nodes, threshold), "host string, noise array<long>")
+    )
 
     @F.arrow_udf("string")
     def cleaned(htmls: pa.Array, noises: pa.Array) -> pa.Array:
-        return pa.array((_main_text(html.as_py(), set(noise.as_py() or ())) for html, noise in zip(htmls, noises)), pa.string())
+        return pa.array(
+            (_main_text(html.as_py(), set(noise.as_py() or ())) for html, noise in zip(htmls, noises)),
+            pa.string(),
+        )
 
-    return skew_join(hosted, noise, ["host"], "left").select("page_id", "url", cleaned("text", "noise").alias("text"))
+    with_noise = skew_join(hosted, noise, ["host"], "left")
+    return with_noise.select("page_id", "url", cleaned("text", "noise").alias("text"))
 
 
 def site_style_trees(pages: DataFrame) -> DataFrame:
-    """The recurring nodes of each ``host``, with their own ``importance``, from its pages' html in ``text``."""
+    """The recurring nodes of each ``host``, with their own ``importance``, from the html in ``text``."""
     node = ["host", "node", "parent", "depth", "is_text"]
     sums = [F.sum(name).alias(name) for name in ("pages", "characters", "link_characters")]
     observations = pages.select("host", "text").mapInArrow(_observe, _OBSERVATIONS)
     features = observations.groupBy(*node, "feature").agg(F.count("*").alias("uses"), *sums)
     nodes = materialize(
         features.groupBy(node)
-        .agg(*sums, F.count("*").alias("features"), F.expr("avg(ln(uses)) AS spread"), F.expr("sum(uses * ln(uses)) AS sameness"))
+        .agg(
+            *sums,
+            F.count("*").alias("features"),
+            F.expr("avg(ln(uses)) AS spread"),
+            F.expr("sum(uses * ln(uses)) AS sameness"),
+        )
         .where(F.col("pages") >= RECURRING_PAGES)
     )
     hosts = nodes.where(F.col("node") == ROOT).selectExpr("host", "pages AS host_pages")
@@ -80,7 +93,9 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
 
 
 def _host(url: Column) -> Column:
-    host = F.regexp_extract(F.lower(url), r"^\s*+(?:[a-z][a-z0-9+.-]*+:)?//(?:[^/?#@]*+@)?(?:www\.)?([^/?#:\s]++)", 1)
+    host = F.regexp_extract(
+        F.lower(url), r"^\s*+(?:[a-z][a-z0-9+.-]*+:)?//(?:[^/?#@]*+@)?(?:www\.)?([^/?#:\s]++)", 1
+    )
     return F.nullif(host, F.lit(""))
 
 
@@ -113,17 +128,19 @@ def _observations(html: str) -> Iterator[tuple]:
 def _noisy_branches(tree: pa.Table, threshold: float) -> pa.Table:
     """The topmost nodes of one site in whose whole branch nothing reaches the threshold."""
     nodes = tree.sort_by([("depth", "descending"), ("node", "ascending")]).to_pylist()
-    texts = [(node["characters"] * node["importance"], node["importance"]) for node in nodes if node["is_text"]]
+    texts = [
+        (node["characters"] * node["importance"], node["importance"]) for node in nodes if node["is_text"]
+    ]
     limit = threshold * max(texts, default=(0, 0))[1]
     children, noisy = defaultdict(list), set()
     for node in nodes:
         below = children[node["node"]]
-        unmeasured = 0 if node["is_text"] else node["characters"] - sum(child["characters"] for child in below)
+        unmeasured = node["characters"] - sum(child["characters"] for child in below)
         if below:
             inherited = ATTENUATION ** node["features"]
             of_children = sum(child["importance"] for child in below) / len(below)
             node["importance"] += inherited * (of_children - node["importance"])
-        is_measured = unmeasured <= UNMEASURED_SHARE * node["characters"]
+        is_measured = node["is_text"] or unmeasured <= UNMEASURED_SHARE * node["characters"]
         if node["importance"] < limit and is_measured and all(child["node"] in noisy for child in below):
             noisy.add(node["node"])
         children[node["parent"]].append(node)

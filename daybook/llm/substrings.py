@@ -38,7 +38,8 @@ COVERS = {
 }
 
 _PLACE = "position int, doc_id long, variant int"
-_RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start:long, end:long>>"
+_RANGES = "array<struct<start:long, end:long>>"
+_RESULT = f"doc_id long, text string, n_words long, n_removed long, removed {_RANGES}"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -92,7 +93,9 @@ class _Cover:
         for rows in sliced(batches):
             words = spaced_words(rows["text"])
             starts, hashes = np.flatnonzero(self._around_anchors(rows, words)), words.hashes()
-            high, low = (window_hashes(hashes, self.window, base)[starts].view(np.int64) for base in MULTIPLIERS)
+            high, low = (
+                window_hashes(hashes, self.window, base)[starts].view(np.int64) for base in MULTIPLIERS
+            )
             yield pa.record_batch({"high": high, "low": low, **_places(rows, words, starts)})
 
     def cut(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +151,8 @@ def _salt_repeats(anchors: pa.RecordBatch) -> pa.RecordBatch:
 def _places(rows: pa.RecordBatch, words: Words, starts: np.ndarray) -> dict[str, pa.Array]:
     owners = words.owners()[starts]
     doc_id, variant = rows["key"].take(owners).flatten()
-    return {"position": pa.array(starts - words.bounds[owners], pa.int32()), "doc_id": doc_id, "variant": variant}
+    position = pa.array(starts - words.bounds[owners], pa.int32())
+    return {"position": position, "doc_id": doc_id, "variant": variant}
 
 
 def _numbered_through(positions: pa.ListArray, words: Words) -> tuple[np.ndarray, np.ndarray]:

@@ -74,11 +74,15 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     in_order.mapInArrow(write_shard, f"{_PLACES}, file string").write.parquet(f"{root}/keys")
 
     places = spark.read.schema(f"{_PLACES}, file string").parquet(f"{root}/keys")
-    sizes = places.groupBy("shard", "file").agg(F.sum("n_tokens").alias("ids"), F.count("*").alias("documents"))
+    sizes = places.groupBy("shard", "file").agg(
+        F.sum("n_tokens").alias("ids"), F.count("*").alias("documents")
+    )
     shards = sorted(sizes.collect())
     parts = max(len(shards), sum(shard.documents for shard in shards) // MOST_KEYS_PER_PART + 1)
     by_part = places.drop("file").withColumn("part", _part_of_id(parts)).groupBy("part")
-    index = dict(by_part.applyInArrow(lambda rows: _write_index(rows, root), "part long, file string").collect())
+    index = dict(
+        by_part.applyInArrow(lambda rows: _write_index(rows, root), "part long, file string").collect()
+    )
 
     starts = accumulate((shard.ids for shard in shards), initial=0)
     manifest = {

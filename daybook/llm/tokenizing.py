@@ -36,7 +36,8 @@ class Encoder:
         settings = json.loads(definition)
         self._may_cut = _splits_by_pattern(settings)
         self._opens_word = np.arange(256) > 0x20
-        self._opens_word[WHITE_SPACE_LEADS + [token["content"].encode()[0] for token in settings["added_tokens"]]] = False
+        self._opens_word[WHITE_SPACE_LEADS] = False
+        self._opens_word[[token["content"].encode()[0] for token in settings["added_tokens"]]] = False
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +77,7 @@ class Encoder:
 
 
 def _splits_by_pattern(settings: dict) -> bool:
-    """Whether the tokenizer applies the byte-level pattern to the text as it is, and no added token spans a cut."""
+    """Whether the byte-level pattern is applied to the text as it is, and no added token spans a cut."""
     splitter = settings["pre_tokenizer"] or {}
     return (
         settings["normalizer"] is None
