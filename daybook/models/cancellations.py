@@ -1,5 +1,7 @@
 """How likely a booking is to be cancelled: a logistic regression on bands of its own columns."""
 
+from uuid import uuid4
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 from daybook.functions.bookings import is_cancelled
 from daybook.models.holdout import split_by_batch
 from daybook.sources.datasets import read_table
-from daybook.sources.scratch import materialize, new_folder
+from daybook.sources.scratch import materialize
+from daybook.sources.warehouse import Warehouse
 
 # Bands rather than numbers, so that a hundredfold or missing amount distorts nothing.
 BANDS = {
@@ -47,14 +50,24 @@ def score(model: PipelineModel, bookings: DataFrame) -> DataFrame:
     return model.transform(bookings).select(*bookings.columns, chance.alias("probability"))
 
 
-def cancellation_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn from all but the twelve newest batches, and score those.
+def save_model(model: PipelineModel, warehouse: Warehouse) -> None:
+    """Save a model in a new folder of the warehouse, and make it the one in use once it is whole."""
+    register, folder = warehouse.table("cancellation_model"), uuid4().hex
+    model.save(f"{register.path}/{folder}")
+    register.note({"in_use": folder})
 
-    The model is saved in the new folder ``output_dir``; ``PipelineModel.load`` reads it for ``score``.
-    """
+
+def saved_model(warehouse: Warehouse) -> PipelineModel:
+    """The model that was last saved in a warehouse."""
+    register = warehouse.table("cancellation_model")
+    return PipelineModel.load(f"{register.path}/{register.notes['in_use']}")
+
+
+def cancellation_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn from all but the twelve newest batches, save the model, and score those batches."""
     older, newest = split_by_batch(read_table(spark, data_dir, "booking_feed"))
     model = train(older)
-    model.save(output_dir or new_folder(spark, "cancellation-model"))
+    save_model(model, Warehouse.at(spark, output_dir))
     return score(model, newest).select(
         "date_str", "booking_id", "customer_id", "amount", "booking_status", "probability"
     )

@@ -2,16 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.values import parse_as
 from daybook.schemas import DAY
 from daybook.sources.datasets import read_table
+from daybook.sources.scratch import materialize
 
 BOOKING_TYPES = ["Hotel", "Flight"]
-# Twelve weeks even out the noise and are still short against the yearly swing.
-LEARNING_DAYS = 84
+# All days count for the trend, each half as much as one this much later, so that it follows the yearly swing.
+HALF_LIFE_DAYS = 14
 FORECAST_DAYS = 14
 # Bookings keep arriving for weeks after their date, so the most recent days are incomplete.
 UNSETTLED_DAYS = 28
@@ -20,27 +21,38 @@ UNSETTLED_DAYS = 28
 def forecast(bookings: DataFrame, cutoff: date | None) -> DataFrame:
     """Per type and day after the cutoff, the ``actual`` bookings and the ``forecast`` made at it."""
     last_known = F.lit(cutoff).cast(DAY)
-    calendar = bookings.sparkSession.range(1 - LEARNING_DAYS, FORECAST_DAYS + 1, numPartitions=1).select(
-        F.explode(F.lit(BOOKING_TYPES)).alias("booking_type"), F.col("id").cast("int").alias("day")
-    )
-    in_calendar = F.col("booking_date").between(last_known - LEARNING_DAYS, last_known + FORECAST_DAYS)
-    daily = (
-        bookings.where(in_calendar)
+    daily = materialize(
+        bookings.where(F.col("booking_type").isin(BOOKING_TYPES))
+        .where(F.col("booking_date") <= last_known + FORECAST_DAYS)
         .groupBy("booking_type", F.datediff("booking_date", last_known).alias("day"))
         .agg(F.count("*").alias("actual"))
     )
+    # A type's calendar starts with its first booking, as the days before say nothing about its demand.
+    tomorrow = bookings.sparkSession.range(1).select(
+        F.explode(F.lit(BOOKING_TYPES)).alias("booking_type"), F.lit(1)
+    )
+    calendar = (
+        daily.select("booking_type", "day")
+        .union(tomorrow)
+        .groupBy("booking_type")
+        .agg(F.explode(F.sequence(F.min("day"), F.lit(FORECAST_DAYS))).alias("day"))
+    )
     of_type = Window.partitionBy("booking_type")
     of_weekday = Window.partitionBy("booking_type", F.pmod("day", 7))
-    # The days before a type's first booking say nothing about its demand.
-    in_business = F.col("day") >= F.min(F.when(F.col("actual") > 0, F.col("day"))).over(of_type)
     factor = F.try_divide(F.avg("known").over(of_weekday), F.avg("known").over(of_type))
-    slope = F.regr_slope("level", "day").over(of_type)
-    trend = F.regr_intercept("level", "day").over(of_type) + slope * F.col("day")
-    expected = F.coalesce(trend, F.avg("level").over(of_type)) * F.coalesce("factor", F.lit(1.0))
+    day, level = F.col("day").cast("double"), F.col("level")
+    weight = F.when(level.isNotNull(), F.pow(2, day / HALF_LIFE_DAYS))
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value).over(of_type), F.sum(weight).over(of_type))
+
+    spread = mean(day * day) - mean(day) ** 2
+    slope = F.when(spread > 1e-6, (mean(day * level) - mean(day) * mean(level)) / spread).otherwise(0.0)
+    expected = (mean(level) + slope * (day - mean(day))) * F.coalesce("factor", F.lit(1.0))
     return (
         calendar.join(daily, ["booking_type", "day"], "left")
         .fillna(0, "actual")
-        .withColumn("known", F.when((F.col("day") <= 0) & in_business, F.col("actual")))
+        .withColumn("known", F.when(day <= 0, F.col("actual")))
         .withColumn("factor", factor)
         .withColumn("level", F.try_divide("known", "factor"))
         .select(

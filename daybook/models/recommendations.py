@@ -15,9 +15,6 @@ from daybook.operators.partitioning import skew_join
 from daybook.sources.datasets import read_table
 from daybook.sources.scratch import materialize
 
-# This many hotels related to the favourite rank first; all others follow in order of popularity.
-RELATED_HOTELS = 15
-
 
 def hotel_stays(bookings: DataFrame) -> DataFrame:
     """How often, as ``count``, each customer has booked each ``hotel``."""
@@ -42,7 +39,7 @@ def recommend(stays: DataFrame, places: int) -> DataFrame:
     best = f"slice(array_union(coalesce(related, array()), sequence(1L, {enough})), 1, {enough})"
     best_first = Window.partitionBy("customer_id").orderBy("preference")
     return (
-        skew_join(customers, _related(booked, customers), ["favourite"], "left")
+        skew_join(customers, _related(booked, customers, places), ["favourite"], "left")
         .selectExpr("customer_id", f"posexplode_outer({best}) AS (preference, rank)")
         .join(booked, ["customer_id", "rank"], "left_anti")
         .withColumn("place", F.row_number().over(best_first))
@@ -52,8 +49,12 @@ def recommend(stays: DataFrame, places: int) -> DataFrame:
     )
 
 
-def _related(booked: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per ``favourite``, the hotels most strongly linked to it. Those who book widely weigh less."""
+def _related(booked: DataFrame, customers: DataFrame, places: int) -> DataFrame:
+    """Per ``favourite``, the hotels linked to it, strongest first. Those who book widely weigh less.
+
+    The list ends where even the customer who has booked the most is sure to have found enough new ones.
+    """
+    needs = customers.groupBy("favourite").agg((F.max("booked") + places).alias("enough"))
     strongest = Window.partitionBy("favourite").orderBy(F.desc("affinity"), "rank")
     return (
         booked.join(customers, "customer_id")
@@ -62,7 +63,8 @@ def _related(booked: DataFrame, customers: DataFrame) -> DataFrame:
         .groupBy("favourite", "rank")
         .agg(F.expr("sum(ceil(1000 / sqrt(booked))) AS affinity"))
         .withColumn("place", F.row_number().over(strongest))
-        .where(F.col("place") <= RELATED_HOTELS)
+        .join(needs, "favourite")
+        .where("place <= enough")
         .groupBy("favourite")
         .agg(F.sort_array(F.collect_list(F.struct("place", "rank")))["rank"].alias("related"))
     )

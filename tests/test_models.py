@@ -6,7 +6,6 @@ from itertools import islice
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from daybook.models import cancellations, demand, recommendations, segments
 from daybook.models.holdout import HELD_OUT_BATCHES
@@ -34,12 +33,15 @@ def test_cancellations_of_held_out_batches_are_ranked_and_calibrated(spark, samp
     assert settled.probability.mean() == pytest.approx(cancelled.mean(), abs=0.03)
 
 
-def test_held_out_statuses_play_no_part_and_the_saved_model_scores_alike(spark, awkward_dir, tmp_path):
+def test_held_out_statuses_play_no_part_and_the_saved_model_scores_alike(
+    spark, awkward_dir, tmp_path, warehouse
+):
     older, newest = awkward_split()
     all_cancelled = [{**row, "booking_status": "Cancelled"} for row in newest]
     other_dir = write_tables(tmp_path / "data", booking_feed=older + all_cancelled)
-    cancellations.cancellation_model(spark, other_dir, str(tmp_path / "model"))
-    saved = PipelineModel.load(str(tmp_path / "model"))
+    for data_dir in (write_tables(tmp_path / "nothing"), other_dir):
+        cancellations.cancellation_model(spark, data_dir, warehouse.path)
+    saved = cancellations.saved_model(warehouse)
 
     expected = values(cancellations.cancellation_model(spark, awkward_dir), "probability")
     rescored = cancellations.score(saved, frame(spark, "booking_feed", all_cancelled))
@@ -152,3 +154,32 @@ def test_the_forecast_repeats_a_weekly_pattern_and_never_looks_past_the_cutoff(s
     for row in rows:
         usual = 1 + row.booking_date.weekday() if row.booking_type == "Hotel" else 0
         assert row.forecast == pytest.approx(usual)
+
+
+def test_the_forecast_learns_from_the_oldest_days_too(spark):
+    cutoff = date(2025, 3, 1)
+    days = [cutoff - timedelta(back) for back in range(400)]
+    busy_mondays = [day for day in days[200:] if day.weekday() == 0] * 5
+    bookings = frame(spark, "booking_feed", [booking(booking_date=day) for day in days + busy_mondays])
+    expected = dict(
+        values(demand.forecast(bookings, cutoff).where("booking_type = 'Hotel'"), "booking_date", "forecast")
+    )
+    assert expected[date(2025, 3, 3)] > 2 * expected[date(2025, 3, 4)] > 0
+
+
+def test_who_has_booked_the_most_related_hotels_is_offered_the_next(spark):
+    related = [f"related {number:02d}" for number in range(16)]
+    stays = [(0, hotel) for hotel in ["favourite"] * 2 + related[:15]]
+    stays += [
+        (1 + number, name)
+        for number, hotel in enumerate(related)
+        for name in ("favourite", "favourite", hotel)
+    ]
+    stays += [(number, "popular") for number in range(100, 130)]
+    bookings = frame(
+        spark, "booking_feed", [booking(customer_id=guest, hotel_name=hotel) for guest, hotel in stays]
+    )
+    offers = (
+        recommendations.recommend(recommendations.hotel_stays(bookings), places=2).where("customer_id = 0")
+    )
+    assert values(offers, "place", "hotel") == [(1, related[15]), (2, "popular")]
