@@ -1,6 +1,6 @@
 """Reading the JSON of object notices, bus events and the ledger."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The key that a notice stands for when it names no object, as a hand-sent test notice does.
@@ -19,10 +19,18 @@ _NOTICE_MEMBERS = {
 def parse_document(text: Column | str) -> Column:
     """JSON text as a variant, null unless the whole text is one well-formed value.
 
-    Spark's parser stops after the first value; nesting the text makes it see what trails it.
+    Spark's parser stops after the first value. So the text is parsed as the first element of a list whose
+    second is the text's own hash, which no text can supply. Of a repeated member the last value counts.
+    Spark has only a session setting for that, which this turns on.
     """
-    nested = F.try_parse_json(F.concat(F.lit('[{"document":'), text, F.lit("}]")))
-    return F.try_variant_get(nested, "$[0].document", "variant")
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    seal = F.xxhash64(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+
+    def if_sealed(items: Column) -> Column:
+        return F.when(F.get(items, 1).try_cast("long") == seal, F.get(items, 0))
+
+    return F.transform(F.array(parsed.try_cast("array<variant>")), if_sealed)[0]
 
 
 def parsed_once(text: Column | str) -> Column:
