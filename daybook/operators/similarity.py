@@ -1,15 +1,18 @@
 """Finding all texts that are a few edits apart, without comparing every text with every other.
 
-Candidates come from two filters, neither of which can miss a pair:
+Candidates come from three filters, none of which can miss a pair:
 
 * Cut a text into k + 1 segments, and k edits leave one of them intact, near its old place
   (Li et al., "Pass-Join", 2011). This is cheap, but a common first name makes a crowded segment.
 * Texts k edits apart become equal when up to k characters are deleted from each (Bocek et al.,
   "Fast Similarity Search in Large Dictionaries", 2007). This takes more signatures, but they are
-  nearly whole texts and so shared only by near matches. It is used for the crowded segments.
+  nearly whole texts and so shared only by near matches. It is used for short texts in a crowd.
+* k edits spoil at most k * q of a text's q-grams, so close texts share one of their k * q + 1 rarest
+  (Chaudhuri et al., "A Primitive Operator for Similarity Joins", 2006). The work is linear in the
+  length, and what a crowd has in common is never rare. It is used for long texts in a crowd.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.partitioning import on_all_cores, skew_join
@@ -17,6 +20,8 @@ from daybook.sources.scratch import materialize
 
 # A segment is crowded if more texts than this share it.
 CROWD = 32
+# The q of the q-grams. A text is long if each of its segments has room for three of them.
+GRAM = 5
 # The holders of one text are paired in shares of about this many.
 HOLDERS_PER_SHARE = 1000
 _TEXT_COLUMNS = ["block", "text", "size", "shares"]
@@ -76,9 +81,15 @@ def _similar_texts(texts: DataFrame, max_edits: int) -> DataFrame:
         return _verified(sought, offered, max_edits).distinct()
 
     in_crowds = sought.join(crowded, "signature", "left_semi").drop("signature").distinct()
-    shortened = _shared_deletion_signatures(in_crowds, max_edits)
+    numbered = materialize(in_crowds.withColumn("number", F.monotonically_increasing_id()))
+    # The two kinds overlap by as much as edits can change a length, so that every pair is of one kind.
+    surplus = F.col("size") - 3 * GRAM * (max_edits + 1)
+    short = _shared_deletion_signatures(on_all_cores(numbered.where(surplus < max_edits)), max_edits)
+    long = _rare_gram_signatures(on_all_cores(numbered.where(surplus >= 0)), max_edits)
+    # Written out, as Spark would size the signatures by the texts and might broadcast far more.
+    signed = materialize(short.unionByName(long))
     by_segment = _verified(sought, offered.join(crowded, "signature", "left_anti"), max_edits)
-    return by_segment.unionByName(_verified(shortened, shortened, max_edits)).distinct()
+    return by_segment.unionByName(_verified(signed, signed, max_edits)).distinct()
 
 
 def _segment_signatures(texts: DataFrame, places: list[tuple[int, int, int]], max_edits: int) -> DataFrame:
@@ -96,10 +107,8 @@ def _shared_deletion_signatures(texts: DataFrame, max_edits: int) -> DataFrame:
     """A signature per way to delete up to ``max_edits`` characters that leaves what another text can.
 
     A name has hundreds of ways, and hardly any is shared. So at first only numbers are shuffled.
-    The result is written out, as Spark would size it by the texts and might broadcast far more.
     """
-    numbered = materialize(texts.withColumn("number", F.monotonically_increasing_id()))
-    ways = on_all_cores(numbered).selectExpr("*", "text AS rest", "size + 1 AS place")
+    ways = texts.selectExpr("*", "text AS rest", "size + 1 AS place")
     for _ in range(max_edits):
         # Each deletion is left of the one before; place 0 stands for none.
         ways = ways.withColumn("place", F.expr("explode(sequence(0, greatest(place - 1, 0)))"))
@@ -108,7 +117,21 @@ def _shared_deletion_signatures(texts: DataFrame, max_edits: int) -> DataFrame:
     owners = signed.groupBy("signature").agg(F.expr("min(number) < max(number) AS several"))
     shared = materialize(owners.where("several").select("signature"))
     kept = signed.join(shared, "signature", "left_semi")
-    return materialize(kept.select(*_TEXT_COLUMNS, "signature").distinct())
+    return kept.select(*_TEXT_COLUMNS, "signature").distinct()
+
+
+def _rare_gram_signatures(texts: DataFrame, max_edits: int) -> DataFrame:
+    """One signature, and so one comparison, for each two texts that share one of their rarest q-grams."""
+    hashed = f"transform(sequence(1, size - {GRAM - 1}), at -> xxhash64(block, substring(text, at, {GRAM})))"
+    grams = texts.selectExpr("number", f"explode(array_distinct({hashed})) AS signature")
+    counted = skew_join(grams, grams.groupBy("signature").count(), ["signature"], "inner")
+    rarity = F.row_number().over(Window.partitionBy("number").orderBy("count", "signature"))
+    rarest = counted.withColumn("rarity", rarity).where(f"rarity <= {max_edits * GRAM + 1} AND count > 1")
+    pairs = rarest.join(rarest.selectExpr("signature", "number AS other"), "signature")
+    signed = pairs.where("number < other").selectExpr(
+        "xxhash64(number, other) AS signature", "explode(array(number, other)) AS number"
+    )
+    return signed.distinct().join(texts, "number").select(*_TEXT_COLUMNS, "signature")
 
 
 def _verified(longer: DataFrame, shorter: DataFrame, max_edits: int) -> DataFrame:

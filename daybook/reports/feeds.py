@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType, DecimalType, StructField
 
 from daybook.functions.bookings import product
 from daybook.functions.values import is_filled
+from daybook.operators.partitioning import skew_join
 from daybook.operators.quality import FLIGHT_NUMBERS, HOTEL_NAMES, Gate
 from daybook.operators.quarantine import repeated_ids
 from daybook.operators.sampling import sample_per_group
@@ -41,7 +42,7 @@ def repeated_id_variants(rows: DataFrame, feed: Feed) -> DataFrame:
     The ids are found first, so that only their rows are shuffled in full.
     """
     return (
-        rows.join(repeated_ids(rows, feed.id_column), [feed.id_column, "date_str"])
+        skew_join(rows, repeated_ids(rows, feed.id_column), [feed.id_column, "date_str"], "inner")
         .distinct()
         .groupBy("date_str", F.col(feed.id_column).alias("key_value"), "row_count")
         .agg(F.count("*").alias("variants"))

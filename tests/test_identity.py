@@ -45,9 +45,12 @@ def test_components_of_a_long_chain_a_hub_and_loops(spark):
     ]
 
 
-@pytest.mark.parametrize(("max_edits", "crowd"), [(2, 10_000), (2, 8), (2, 0), (1, 8), (3, 8)])
-def test_no_close_pair_is_missed_however_crowded_its_segments(spark, monkeypatch, max_edits, crowd):
+@pytest.mark.parametrize(
+    ("max_edits", "crowd", "gram"), [(2, 10_000, 5), (2, 8, 5), (2, 0, 5), (1, 8, 5), (3, 8, 5), (1, 0, 1)]
+)
+def test_no_close_pair_is_missed_however_crowded_its_segments(spark, monkeypatch, max_edits, crowd, gram):
     monkeypatch.setattr(similarity, "CROWD", crowd)
+    monkeypatch.setattr(similarity, "GRAM", gram)
     monkeypatch.setattr(similarity, "HOLDERS_PER_SHARE", 3)
     rng = random.Random(4)
     rows = [
@@ -72,3 +75,25 @@ def test_near_duplicates_are_the_close_pairs_of_each_locality(spark, request, fo
     expected = close_pairs([tuple(row.values()) for row in current.to_pylist()], max_edits=2)
     found = customer_near_duplicates(spark, data_dir)
     assert expected and values(found, "customer_id", "other_id", "edits") == expected
+
+
+def test_a_crowd_of_very_long_names_takes_no_signature_per_two_deletions(spark):
+    rng = random.Random(5)
+    common = "".join(rng.choices("abcdefgh", k=5000))
+    names = [common + "".join(rng.choices("abcdefgh", k=20)) for _ in range(40)]
+    rows = [(number, "x", name) for number, name in enumerate([*names, names[7][1:-1]])]
+    found = similarity.similar_ids(frame_of(spark, rows, schema_of(id=LONG, block=TEXT, text=TEXT)), 2)
+    assert values(found, "id", "other_id", "edits") == [(7, 40, 2)]
+
+
+def test_no_close_pair_is_missed_around_the_length_at_which_names_count_as_long(spark):
+    rng = random.Random(6)
+    names = ["".join(rng.choices("abc", k=45))]
+    while len(names) < 70:
+        name, at = rng.choice(names), rng.randrange(46)
+        names.append(name[:at] + rng.choice(["", "a", "é"]) + name[at + rng.randrange(2) :])
+    rows = [(number, "x", name) for number, name in enumerate(names)]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(similarity, "CROWD", 0)
+        found = similarity.similar_ids(frame_of(spark, rows, schema_of(id=LONG, block=TEXT, text=TEXT)), 2)
+    assert values(found, "id", "other_id", "edits") == close_pairs(rows, 2)
