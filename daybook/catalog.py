@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from daybook.models import cancellations, demand, recommendations, segments
-from daybook.plans import events, facts, history, loads, quarantine, uploads
+from daybook.plans import events, facts, history, loads, quarantine, retention, rollback, uploads
 from daybook.reports import (
     anomalies,
     customer_value,
@@ -29,6 +29,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         loads.load_restart_after_stop,
         loads.reprocess_resent_batches,
         loads.ledger_commit,
+        loads.load_failure_outbox,
+        rollback.batch_rollback,
+        retention.customer_retention_purge,
         uploads.csv_pairs_to_fact,
         uploads.csv_pair_refusals,
         uploads.booking_csv_ingest,

@@ -3,8 +3,11 @@
 import inspect
 import logging
 import sys
+import time
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,28 +15,52 @@ from daybook.catalog import JOBS
 from daybook.errors import BatchRefused, DaybookError
 from daybook.operators.batches import landed_pairs, with_status
 from daybook.operators.scd2 import MergeRule
-from daybook.plans.daily_load import Admission, DailyLoad
+from daybook.plans import retention, rollback
+from daybook.plans.daily_load import DailyLoad, Outcome
+from daybook.plans.events import post_own_events
 from daybook.plans.quarantine import CleanRows
+from daybook.plans.watching import take_delivery
+from daybook.schemas import FEEDS
 from daybook.session import session_builder
 from daybook.sources.landing import LandingFolder
 from daybook.sources.warehouse import Warehouse
-from daybook.streaming.arrivals import load_when_ready
 
 
 def load(options: Namespace) -> None:
     """Load the landed batches that the ledger lacks, or the one that an object key names."""
-    job = _daily_load(options)
-    _conclude(job.load_object(options.key) if options.key else job.catch_up())
+    with _daily_load(options) as job:
+        _conclude(job.load_object(options.key) if options.key else job.catch_up())
 
 
 def reprocess(options: Namespace) -> None:
     """Load batches again whose files were sent anew."""
-    _conclude(_daily_load(options).reprocess(options.batches))
+    with _daily_load(options) as job:
+        _conclude(job.reprocess(options.batches))
 
 
 def watch(options: Namespace) -> None:
-    """Follow the landing folder as a stream, and load each batch when its second file is there."""
-    load_when_ready(_landing(options).arrivals(), _daily_load(options), options.every).awaitTermination()
+    """Try each pair of files that is new or has changed since the last look."""
+    while True:
+        with _daily_load(options) as job:
+            take_delivery(job)
+        if not options.every:
+            return
+        time.sleep(options.every)
+
+
+def withdraw(options: Namespace) -> None:
+    """Take a wrongly loaded batch out of both tables and the ledger, keeping the later ones."""
+    with _daily_load(options) as job:
+        rollback.withdraw(job, options.batch)
+
+
+def purge(options: Namespace) -> None:
+    """Erase the customers not seen since a day, and list the old folders that must then be removed."""
+    landing, warehouse = _landing(options), _warehouse(options)
+    batches = DailyLoad(landing, warehouse).landed()
+    feeds = [landing.records(feed, batches) for feed in FEEDS]
+    for folder in retention.purge(warehouse, options.cutoff, feeds):
+        print(folder)
 
 
 def status(options: Namespace) -> None:
@@ -116,7 +143,10 @@ def _parser() -> ArgumentParser:
 
     add(load, landing, warehouse, loading).add_argument("--key", help="the key of either file of one batch")
     add(reprocess, landing, warehouse, loading).add_argument("batches", nargs="+", metavar="BATCH")
-    add(watch, landing, warehouse, loading).add_argument("--every", help="keep looking, e.g. '1 minute'")
+    watching = add(watch, landing, warehouse, loading)
+    watching.add_argument("--every", type=float, metavar="SECONDS", help="keep looking, with this pause")
+    add(withdraw, landing, warehouse, loading).add_argument("batch", metavar="BATCH")
+    add(purge, landing, warehouse).add_argument("cutoff", type=date.fromisoformat, metavar="YYYY-MM-DD")
     add(status, landing, warehouse, output)
     adopting = add(adopt, warehouse)
     adopting.add_argument("--fact", help="the fact table, as Parquet")
@@ -148,17 +178,22 @@ def _landing(options: Namespace) -> LandingFolder:
     return LandingFolder(_spark(), options.landing, escape='"' if options.rfc4180 else "\\")
 
 
-def _daily_load(options: Namespace) -> DailyLoad:
+@contextmanager
+def _daily_load(options: Namespace) -> Iterator[DailyLoad]:
+    """The daily job. However the block ends, what the job has reported then goes to the outbox."""
     landing, warehouse = _landing(options), _warehouse(options)
     source = CleanRows(landing, warehouse) if options.quarantine else landing
-    return DailyLoad(source, warehouse, MergeRule(options.reopen, options.null_safe), options.job_name)
+    try:
+        yield DailyLoad(source, warehouse, MergeRule(options.reopen, options.null_safe), options.job_name)
+    finally:
+        post_own_events(warehouse)
 
 
-def _conclude(admission: Admission) -> None:
-    for batch in admission.accepted:
+def _conclude(outcome: Outcome) -> None:
+    for batch in outcome.accepted:
         print(f"loaded {batch}")
-    if admission.refused:
-        raise BatchRefused("; ".join(f"{batch}: {error}" for batch, error in admission.refused.items()))
+    if outcome.refused:
+        raise BatchRefused("; ".join(f"{batch}: {error}" for batch, error in outcome.refused.items()))
 
 
 def _present(rows: DataFrame, options: Namespace) -> None:

@@ -9,6 +9,14 @@ class BatchRefused(DaybookError):
     """A batch lacks a file, was loaded before or breaks a quality rule."""
 
 
+class UnreadableFiles(DaybookError):
+    """The files of some batches can't be read. ``reasons`` says why, by batch."""
+
+    def __init__(self, reasons: dict[str, str]):
+        super().__init__(reasons)
+        self.reasons = reasons
+
+
 class AmbiguousMerge(DaybookError):
     """Several incoming rows match the same open row of the customer history."""
 

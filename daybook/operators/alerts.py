@@ -1,16 +1,21 @@
 """The alerts that the jobs raise, and the rules that pick notifications from the event bus."""
 
+from datetime import datetime, timezone
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.json_documents import member, parsed_once
-from daybook.schemas import LONG, TEXT, schema_of
+from daybook.schemas import LONG, TEXT, TIME, schema_of
 
-# Source and detail types on the event bus, which subscribers match exactly.
+# Sources and detail types on the event bus, which subscribers match exactly.
 ALERT_SOURCE = "custom.glue"
+RUN_SOURCE = "daybook"
 FILE_CHECK_FAILURE = "Glue File Check Failure"
 LEDGER_FAILURE = "Glue Checkpoint Failure"
 QUALITY_FAILURE = "Glue Data Quality Failure"
+UPSERT_FAILURE = "Glue Fact Merge Failure"
 MERGE_FAILURE = "Glue SCD Merge Failure"
 ROW_COUNT_ANOMALY = "Glue Row Count Anomaly"
 JOB_STATE_CHANGE = "Glue Job State Change"
@@ -27,25 +32,37 @@ DETAIL = schema_of(
     row_count_after=LONG,
     expected_max=LONG,
 )
-ALERTS = schema_of(date_str=TEXT, source=TEXT, detail_type=TEXT, error=TEXT, detail=TEXT)
+ALERTS = schema_of(
+    date_str=TEXT, source=TEXT, detail_type=TEXT, error=TEXT, detail=TEXT, event_id=LONG, event_time=TIME
+)
 
 
-def as_alerts(findings: DataFrame, job_name: str) -> DataFrame:
-    """Alert rows from findings that have ``date_str`` and ``detail_type``.
+def as_alerts(findings: DataFrame, job_name: str, source: str = ALERT_SOURCE) -> DataFrame:
+    """Bus events from distinct findings that have ``date_str`` and ``detail_type``.
 
-    The JSON ``detail`` holds the job's name and every column of the finding but its type.
+    Each has a new id and the present time in UTC. The JSON ``detail`` holds the job's name and every
+    column of the finding but its type.
     """
     details = [name for name in findings.columns if name != "detail_type"]
     error = F.col("error") if "error" in details else F.lit(None).cast(TEXT)
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
     return findings.select(
         "date_str",
-        F.lit(ALERT_SOURCE).alias("source"),
+        F.lit(source).alias("source"),
         "detail_type",
         error.alias("error"),
         F.to_json(F.struct(F.lit(job_name).alias("job_name"), *details)).alias("detail"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(uuid4().hex), *findings.columns), 1).alias("event_id"),
+        F.lit(now.isoformat()).cast(TIME).alias("event_time"),
     )
 
 
+def as_failed_runs(findings: DataFrame, job_name: str) -> DataFrame:
+    """``as_alerts`` for the news that each finding has ended its batch's run as failed."""
+    ends = findings.withColumns({"detail_type": F.lit(JOB_STATE_CHANGE), "state": F.lit("FAILED")})
+    return as_alerts(ends, job_name, RUN_SOURCE)
+
+
 def route(bus_events: DataFrame) -> DataFrame:
     """One notification per failed job run ('job_failed') or alert of a job ('custom_event')."""
     state_change = F.col("detail_type") == JOB_STATE_CHANGE

@@ -47,6 +47,11 @@ def paired_at() -> Column:
     return F.when(is_paired(), F.greatest("bookings_at", "customers_at"))
 
 
+def pair_stamp() -> Column:
+    """For a row of ``pair_files``, a text that changes whenever one of its files is stored anew."""
+    return F.concat_ws(" and ", "bookings_at", "customers_at")
+
+
 def landed_pairs(listing: DataFrame, batch_name: str = BATCH_NAME) -> DataFrame:
     """``pair_files`` for the top-level source folders of a listing."""
     return pair_files(daily_files(listing, batch_name).where("prefix = ''"), ["date_str"])

@@ -9,6 +9,7 @@ skipped. A field in double quotes may hold commas, line breaks and ``\\"``. An e
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from daybook.functions.values import DECIMAL, INTEGER, parse_as
 from daybook.schemas import DAY, FEEDS, TEXT, Feed
@@ -68,11 +69,19 @@ def typed_records(files: DataFrame, feed: Feed, tags: list[str]) -> DataFrame:
     Columns are found by header name. Whatever is absent, empty or unparsable becomes null, and the
     rest of its record stays.
     """
-    of_feed = files.where(F.col("kind") == feed.name).select(*tags, "csv_text")
-    records = _declared_text(split_files(of_feed), feed.file_schema.names)
+    return _typed(files.where(F.col("kind") == feed.name), feed.file_schema.fields, tags)
+
+
+def records_of_both_feeds(files: DataFrame, tags: list[str]) -> DataFrame:
+    """``typed_records`` of all files in one pass, with ``kind`` and the columns of either feed."""
+    fields = {field.name: field for feed in FEEDS for field in feed.file_schema}
+    return _typed(files, list(fields.values()), ["kind", *tags])
+
+
+def _typed(files: DataFrame, fields: list[StructField], tags: list[str]) -> DataFrame:
+    records = _declared_text(split_files(files.select(*tags, "csv_text")), [field.name for field in fields])
     return records.where("record_index IS NOT NULL").select(
-        *tags,
-        *(parse_as(F.col(field.name), field.dataType).alias(field.name) for field in feed.file_schema),
+        *tags, *(parse_as(F.col(field.name), field.dataType).alias(field.name) for field in fields)
     )
 
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from daybook.functions.bookings import cost, is_sale
 from daybook.operators.partitioning import salted_join
@@ -32,16 +33,22 @@ def sales_totals(
     """Summed cost and quantity of the sales per type, customer and batch, plus any ``measures``."""
     sales = bookings.where(is_sale()).where("booking_type IS NOT NULL AND customer_id IS NOT NULL")
     return sales.groupBy("booking_type", "customer_id", *batch_key).agg(
-        F.sum(cost()).cast(MONEY).alias("total_amount_sum"),
+        F.sum(cost()).alias("total_amount_sum"),
         F.sum("quantity").alias("total_quantity_sum"),
         *measures,
     )
 
 
+def as_money(totals: DataFrame) -> DataFrame:
+    """The totals with their sums of money in the fact table's type. One that doesn't fit fails the job."""
+    sums = [field.name for field in totals.schema if isinstance(field.dataType, DecimalType)]
+    return totals.withColumns({name: F.col(name).cast(MONEY) for name in sums})
+
+
 def of_listed(totals: DataFrame, customers: DataFrame, batch_key: Sequence[str] = ("date_str",)) -> DataFrame:
-    """The totals of the customers that the same batch lists."""
+    """The totals of the customers that the same batch lists, ``as_money``. The others may be of any size."""
     listed = listed_customers(customers, batch_key)
-    return totals.join(listed, ["customer_id", *batch_key]).select(totals.columns)
+    return as_money(totals.join(listed, ["customer_id", *batch_key]).select(totals.columns))
 
 
 def fact_rows(

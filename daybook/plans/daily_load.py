@@ -1,45 +1,75 @@
 """The daily job: check a batch, update fact table and customer history, record it in the ledger."""
 
 import logging
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.errors import BatchRefused, LedgerNotUpdated
+from daybook.errors import BatchRefused, DaybookError, LedgerNotUpdated, UnreadableFiles
 from daybook.functions.object_keys import batch_named_by
-from daybook.operators.alerts import LEDGER_FAILURE, MERGE_FAILURE, as_alerts
-from daybook.operators.batches import ALREADY_PROCESSED, MISSING_PAIR, READY, is_paired, landed_pairs
+from daybook.operators.alerts import FILE_CHECK_FAILURE, LEDGER_FAILURE, MERGE_FAILURE, UPSERT_FAILURE
+from daybook.operators.batches import (
+    ALREADY_PROCESSED,
+    MISSING_PAIR,
+    READY,
+    is_paired,
+    landed_pairs,
+    pair_stamp,
+)
 from daybook.operators.facts import fact_rows
 from daybook.operators.quality import RULES, Gate, Rule
 from daybook.operators.scd2 import CLOSE_ONLY, MergeRule
+from daybook.plans.failures import Failures, Finding
+from daybook.plans.merge_order import Merged, as_notes, merge_order, rewind_for
 from daybook.plans.table_updates import draft_merge, draft_upsert, record_merge_metrics
-from daybook.schemas import BOOKINGS, CUSTOMERS, HISTORY, TEXT, schema_of
+from daybook.schemas import CUSTOMERS, FEEDS, HISTORY, TEXT, schema_of
 from daybook.session import side_by_side
-from daybook.sources.datasets import frame_of
+from daybook.sources.datasets import batches_in, frame_of
 from daybook.sources.landing import BatchSource
 from daybook.sources.ledger import Ledger
+from daybook.sources.scratch import interim_results
 from daybook.sources.tables import Draft, Table
 from daybook.sources.warehouse import OPEN, Warehouse
 
 log = logging.getLogger(__name__)
 
 _STATUS = schema_of(date_str=TEXT, status=TEXT)
-_FINDING = schema_of(date_str=TEXT, detail_type=TEXT, error=TEXT)
 # The history's note on its last load: the batches, and the ledger version that lacked them.
 _LAST_LOAD = "last_load"
 
 
 @dataclass(frozen=True)
-class Admission:
-    """The outcome of the checks, the accepted rows, and the stored state that they were checked against."""
+class Reading:
+    """The rows of the batches whose files could be read, why the others couldn't, and when that was."""
 
-    accepted: Sequence[str]
-    refused: Mapping[str, str]
     bookings: DataFrame
     customers: DataFrame
+    unreadable: Mapping[str, str]
+    read_at: str
+
+    def of(self, batches: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The bookings and the customers of some batches."""
+        is_wanted = F.col("date_str").isin(list(batches))
+        return self.bookings.where(is_wanted), self.customers.where(is_wanted)
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """The batches that passed all checks, in order, and the first failure of each other one."""
+
+    accepted: Sequence[str]
+    refused: Mapping[str, str]
+
+
+@dataclass(frozen=True)
+class Admission(Outcome):
+    """An outcome with the checked rows, and the stored state that they were checked against."""
+
+    reading: Reading
     history: Table
     ledger: Ledger
 
@@ -62,120 +92,197 @@ class DailyLoad:
     job_name: str = "daily_load"
     quality_rules: Sequence[Rule] = RULES
 
-    def load_object(self, object_key: str) -> Admission:
-        """Load the batch that one object key names. If it is refused, alert and then fail."""
-        batch = batch_named_by(object_key)
-        admission = self.load({batch: self.landed().get(batch, False)})
-        if admission.refused:
-            raise BatchRefused(admission.refused[batch])
-        return admission
+    @property
+    def failures(self) -> Failures:
+        """Where this job reports what goes wrong."""
+        return Failures(self.warehouse, self.job_name)
+
+    def load_object(self, object_key: str, backlog: Mapping[str, bool] | None = None) -> Outcome:
+        """Load the batch that one object key names. If it is refused, alert and then fail.
+
+        A ``backlog``, given as by ``landed``, is loaded in the same pass, and its refusals only alert.
+        """
+        batch, offered = batch_named_by(object_key), dict(backlog or {})
+        if batch not in offered:
+            offered[batch] = self.landed().get(batch, False)
+        outcome = self.load(dict(sorted(offered.items())))
+        if batch in outcome.refused:
+            raise BatchRefused(outcome.refused[batch])
+        return outcome
 
-    def catch_up(self) -> Admission:
-        """Load every landed batch that the ledger doesn't list."""
-        done = self._settled_ledger(self.warehouse.history()).batches
-        return self.load({batch: paired for batch, paired in self.landed().items() if batch not in done})
+    def catch_up(self) -> Outcome:
+        """Load every landed batch that the ledger doesn't list, unless its very files were refused before."""
+        landed, stamps = self.landed_with_stamps()
+        done, refused = self.settled_ledger().batches, self.failures.refused_stamps()
+        due = [batch for batch in landed if batch not in done and refused.get(batch) != stamps[batch]]
+        return self.load({batch: landed[batch] for batch in due}, stamps)
 
-    def reprocess(self, batches: Collection[str]) -> Admission:
+    def reprocess(self, batches: Collection[str]) -> Outcome:
         """Take batches whose files were sent again out of the ledger, and load them anew."""
-        self._settled_ledger(self.warehouse.history()).remove(batches)
+        self.settled_ledger().remove(batches)
         landed = self.landed()
         return self.load({batch: landed.get(batch, False) for batch in sorted(batches)})
 
     def landed(self) -> dict[str, bool]:
         """Each batch with a file in the source, ascending, and whether it has both."""
-        pairs = landed_pairs(self.source.listing()).select("date_str", is_paired())
-        return dict(sorted(pairs.collect()))
+        return self.landed_with_stamps()[0]
 
-    def load(self, batches: Mapping[str, bool]) -> Admission:
+    def landed_with_stamps(self) -> tuple[dict[str, bool], dict[str, str]]:
+        """``landed``, and each batch's stamp: when its files last changed."""
+        with self.failures.running([None]):
+            listed = landed_pairs(self.source.listing()).select("date_str", is_paired(), pair_stamp())
+            pairs = sorted(listed.collect())
+        return {batch: paired for batch, paired, _ in pairs}, {batch: stamp for batch, _, stamp in pairs}
+
+    def load(self, batches: Mapping[str, bool], stamps: Mapping[str, str] | None = None) -> Outcome:
         """Load batches, given as by ``landed``, in their order. A refused one stops no other."""
-        admission = self.admit(batches)
-        self.write_tables(admission)
-        self.record(admission.ledger, admission.accepted)
-        return admission
-
-    def admit(self, batches: Mapping[str, bool]) -> Admission:
-        """Check each batch's file pair, the ledger and the quality rules, and alert on refusals."""
-        spark = self.warehouse.spark
-        history = self.warehouse.history()
-        ledger = self._settled_ledger(history)
-        status = dict.fromkeys(batches, READY)
-        status.update({batch: ALREADY_PROCESSED for batch in ledger.batches if batch in batches})
-        status.update({batch: MISSING_PAIR for batch, paired in batches.items() if not paired})
-
-        ready = [batch for batch in batches if status[batch] == READY]
-        bookings, customers = side_by_side(
-            spark,
-            lambda: self.source.records(BOOKINGS, ready),
-            lambda: self.source.records(CUSTOMERS, ready),
-        )
-        offered = frame_of(spark, status.items(), _STATUS)
-        verdicts = Gate(self.quality_rules).verdicts(offered, bookings, customers)
-        findings = sorted(verdict for verdict in verdicts.collect() if verdict.error)
-        self._alert(findings)
+        if not batches:
+            return Outcome([], {})
+        with interim_results():
+            admission = self.admit(batches, stamps)
+            self.commit(admission)
+        return Outcome(admission.accepted, admission.refused)
+
+    def read(self, batches: Sequence[str]) -> Reading:
+        """Both files of each batch. A batch that can't be read is left out, with the reason."""
+        read_at, unreadable = _now(), {}
+        while True:
+            readable = [batch for batch in batches if batch not in unreadable]
+            reads = (partial(self.source.records, feed, readable) for feed in FEEDS)
+            try:
+                return Reading(*side_by_side(self.warehouse.spark, *reads), unreadable, read_at)
+            except UnreadableFiles as error:
+                unreadable |= error.reasons
+
+    def admit(
+        self,
+        batches: Mapping[str, bool],
+        stamps: Mapping[str, str] | None = None,
+        reading: Reading | None = None,
+    ) -> Admission:
+        """Check each batch's file pair, the ledger and the quality rules, and report the refusals.
+
+        A batch that has a stamp is reported only once for it. ``reading`` spares reading the files again.
+        """
+        with self.failures.running(batches):
+            history = self.warehouse.history()
+            ledger = self.settled_ledger(history)
+            status = dict.fromkeys(batches, READY)
+            status.update({batch: ALREADY_PROCESSED for batch in ledger.batches if batch in batches})
+            status.update({batch: MISSING_PAIR for batch, paired in batches.items() if not paired})
+            reading = reading or self.read([batch for batch in batches if status[batch] == READY])
+            findings = self._check(status, reading)
+        self.failures.refuse(findings, stamps or {})
 
         refused = {finding.date_str: finding.error for finding in findings}
-        accepted = [batch for batch in ready if batch not in refused]
+        accepted = [batch for batch in batches if batch not in refused]
         log.info("accepted %s, refused %s", accepted, refused)
-        is_accepted = F.col("date_str").isin(accepted)
-        return Admission(
-            accepted, refused, bookings.where(is_accepted), customers.where(is_accepted), history, ledger
-        )
+        return Admission(accepted, refused, reading, history, ledger)
 
-    def write_tables(self, admission: Admission) -> None:
-        """Upsert the accepted totals and merge the accepted customers. If one fails, neither shows."""
-        batches, history = admission.accepted, admission.history
-        if not batches:
+    def commit(self, admission: Admission, ranks: Mapping[str, tuple] | None = None) -> None:
+        """``write_tables`` and ``record`` the accepted batches."""
+        with self.failures.running(admission.accepted):
+            self.write_tables(admission, ranks)
+            self.record(admission.ledger, admission.accepted)
+
+    def write_tables(self, admission: Admission, ranks: Mapping[str, tuple] | None = None) -> None:
+        """Upsert the accepted totals and merge the accepted customers. If one fails, neither shows.
+
+        The batches that have ``ranks`` take effect in that order, even if some were merged before.
+        """
+        batches, history, fact = admission.accepted, admission.history, self.warehouse.fact()
+        new = [Merged(batch, admission.reading.read_at, fact.version, history.version) for batch in batches]
+        order = _by_rank([*merge_order(history), *new], ranks or {})
+        if order == merge_order(history):
             return
-        fact = self.warehouse.fact()
-        totals = fact_rows(admission.bookings, admission.customers)
-        fact_draft, history_draft = side_by_side(
-            self.warehouse.spark,
-            lambda: draft_upsert(fact, totals, batches),
-            lambda: self._draft_history(history, admission.customers, batches),
+        bookings, customers = admission.reading.of(batches)
+
+        def draft_facts() -> Draft:
+            with self.failures.alerting(UPSERT_FAILURE, batches):
+                return draft_upsert(fact, fact_rows(bookings, customers), batches)
+
+        fact_draft, (history_draft, notes) = side_by_side(
+            self.warehouse.spark, draft_facts, lambda: self.draft_history(history, order, customers)
         )
         fact.publish(fact_draft, replace=batches)
-        note = {"batches": list(batches), "ledger_version": admission.ledger.version}
-        history.publish(history_draft, replace=[OPEN], notes={_LAST_LOAD: note})
+        notes[_LAST_LOAD] = {"batches": list(batches), "ledger_version": admission.ledger.version}
+        history_draft.table.publish(history_draft, replace=[OPEN], notes=notes)
 
     def record(self, ledger: Ledger, batches: Sequence[str]) -> None:
         """Append batches to the ledger and read it back. If one is absent, alert and then fail."""
         try:
             ledger.record(batches)
         except LedgerNotUpdated as absent:
-            self._alert([(batch, LEDGER_FAILURE, "Failed to update checkpoint") for batch in absent.args])
+            error = "Failed to update checkpoint"
+            self.failures.alert([Finding(batch, LEDGER_FAILURE, error) for batch in absent.args])
             raise
 
-    def _draft_history(self, history: Table, customers: DataFrame, batches: Sequence[str]) -> Draft:
-        """A history that doesn't exist yet starts as the first batch's rows, just as they are."""
+    def settled_ledger(self, history: Table | None = None) -> Ledger:
+        """The ledger, completed if the last run stopped between its table writes and its entry."""
+        last_load = (history or self.warehouse.history()).notes.get(_LAST_LOAD)
+        ledger = self.warehouse.ledger()
+        if last_load:
+            recorded = ledger.listed_after(last_load["ledger_version"])
+            self.record(ledger, [batch for batch in last_load["batches"] if batch not in recorded])
+        return ledger
+
+    def draft_history(
+        self, history: Table, order: Sequence[Merged], new_customers: DataFrame | None = None
+    ) -> tuple[Draft, dict]:
+        """The draft and notes that give the history this merge order, to be published over its open rows.
+
+        Batches that must be merged once more are read from the source; the others are in ``new_customers``.
+        """
+        start, held, lacking = rewind_for(history, order)
+        batches = [entry.batch for entry in lacking]
+        again = [entry for entry in merge_order(history)[len(held) :] if entry in order]
+        with self.failures.alerting(MERGE_FAILURE, batches):
+            customers = self._read_again(again) if again or new_customers is None else new_customers
+            if again and new_customers is not None:
+                customers = customers.unionByName(new_customers)
+            return self._draft_merge(start, customers, batches), as_notes(history, [*held, *lacking])
+
+    def _check(self, status: Mapping[str, str], reading: Reading) -> list[Finding]:
+        offered = frame_of(self.warehouse.spark, status.items(), _STATUS)
+        verdicts = Gate(self.quality_rules).verdicts(offered, reading.bookings, reading.customers)
+        findings = {verdict.date_str: Finding(*verdict) for verdict in verdicts.collect() if verdict.error}
+        for batch, reason in reading.unreadable.items():
+            if status.get(batch) == READY:
+                findings[batch] = Finding(batch, FILE_CHECK_FAILURE, reason)
+        return sorted(findings.values())
+
+    def _read_again(self, merged: Sequence[Merged]) -> DataFrame:
+        """The customers of batches that were merged before, provided their files are still the same."""
+        batches = [entry.batch for entry in merged]
+        files = landed_pairs(self.source.listing()).where(F.col("date_str").isin(batches))
+        changed_at = dict(files.dropna(subset="customers_at").select("date_str", "customers_at").collect())
+        for batch, read_at, *_ in merged:
+            is_replaced = batch in changed_at and read_at < changed_at[batch].isoformat() <= _now()
+            if is_replaced or batches.count(batch) > 1:
+                raise DaybookError(f"{batch} can't be merged again: its customer file was replaced")
+        customers = self.source.records(CUSTOMERS, batches)
+        if gone := set(batches) - set(batches_in(customers)):
+            raise DaybookError(f"{min(gone)} can't be merged again: its customer file is gone")
+        return customers
+
+    def _draft_merge(self, history: Table, customers: DataFrame, batches: Sequence[str]) -> Draft:
+        """A history without any files starts as the first batch's rows, just as they are."""
         before, first_rows = history.read(), None
-        if not history.exists:
+        if history.is_blank and batches:
             is_first = F.col("date_str") == batches[0]
             before = first_rows = customers.where(is_first).select(HISTORY.names)
             customers = customers.where(~is_first)
         incoming = customers.withColumn("turn", F.array_position(F.lit(list(batches)), F.col("date_str")))
-        with self._alerting(MERGE_FAILURE, batches):
-            draft = draft_merge(history, incoming, self.merge_rule, step="turn", first_rows=first_rows)
+        draft = draft_merge(history, incoming, self.merge_rule, step="turn", first_rows=first_rows)
         record_merge_metrics(self.warehouse, before, incoming, draft, self.job_name, step="turn")
         return draft
 
-    def _settled_ledger(self, history: Table) -> Ledger:
-        """The ledger, completed if the last run stopped between its table writes and its entry."""
-        ledger = self.warehouse.ledger()
-        last_load = history.notes.get(_LAST_LOAD)
-        if last_load:
-            recorded = ledger.listed_after(last_load["ledger_version"])
-            self.record(ledger, [batch for batch in last_load["batches"] if batch not in recorded])
-        return ledger
 
-    @contextmanager
-    def _alerting(self, detail_type: str, batches: Sequence[str]) -> Iterator[None]:
-        try:
-            yield
-        except Exception as error:
-            self._alert([(batch, detail_type, str(error)) for batch in batches])
-            raise
+def _by_rank(order: Sequence[Merged], ranks: Mapping[str, tuple]) -> list[Merged]:
+    """The same order, but with the ranked batches sorted among their places."""
+    ranked = sorted((entry for entry in order if entry.batch in ranks), key=lambda entry: ranks[entry.batch])
+    return [ranked.pop(0) if entry.batch in ranks else entry for entry in order]
+
 
-    def _alert(self, findings: Sequence[Sequence[str]]) -> None:
-        if findings:
-            rows = frame_of(self.warehouse.spark, findings, _FINDING).coalesce(1)
-            self.warehouse.alerts().write(as_alerts(rows, self.job_name))
+def _now() -> str:
+    return datetime.now(timezone.utc).replace(tzinfo=None).isoformat()

@@ -1,5 +1,7 @@
 """The events around the daily job: the notices that trigger it and the alerts that it sends out."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,9 +50,20 @@ def outbox_for(bus_events: DataFrame, warehouse: Warehouse) -> Journal:
     return warehouse.journal("outbox", EVENT_WEEK, schema=route(bus_events).schema)
 
 
-def post_notifications(bus_events: DataFrame, outbox: Journal) -> None:
+def post_notifications(bus_events: DataFrame, outbox: Journal, notes: Mapping | None = None) -> None:
     """Append the events' notifications that the outbox lacks, so that none is sent twice."""
-    outbox.write(route(bus_events).join(outbox.read_alongside(bus_events), "event_id", "left_anti"))
+    unsent = route(bus_events).join(outbox.read_alongside(bus_events), "event_id", "left_anti")
+    outbox.write(unsent, notes=notes)
+
+
+def post_own_events(warehouse: Warehouse) -> Journal:
+    """Route a warehouse's own alerts and failed runs like bus events, and return its outbox."""
+    alerts, failed_runs = warehouse.alerts(), warehouse.failed_runs()
+    events = failed_runs.read().unionByName(alerts.read())
+    outbox, versions = outbox_for(events, warehouse), [alerts.version, failed_runs.version]
+    if outbox.notes.get("routed_versions", [0, 0]) != versions:
+        post_notifications(events.where("event_id IS NOT NULL"), outbox, {"routed_versions": versions})
+    return outbox
 
 
 def alert_routing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

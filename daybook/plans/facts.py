@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.bookings import cost, is_cancelled, is_sale, money_total
-from daybook.operators.facts import enrich, fact_rows, sales_totals
+from daybook.operators.facts import as_money, enrich, fact_rows, sales_totals
 from daybook.plans.table_updates import draft_upsert, write_upsert
-from daybook.schemas import FACT, FACT_KEY, MONEY
+from daybook.schemas import FACT, FACT_KEY
 from daybook.session import side_by_side
 from daybook.sources.datasets import batches_in, read_feeds
 from daybook.sources.scratch import materialize
@@ -50,7 +50,7 @@ def fact_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def fact_schema_evolution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all batches with a new measure, ``cancelled_amount_sum``, and return the widened table."""
-    cancelled = money_total(F.when(is_cancelled(), cost())).cast(MONEY).alias("cancelled_amount_sum")
+    cancelled = money_total(F.when(is_cancelled(), cost())).alias("cancelled_amount_sum")
     fact = Warehouse.at(spark, output_dir).adopt_tables(data_dir).fact()
     backfill(*read_feeds(spark, data_dir), fact, measures=[cancelled])
     return fact.read()
@@ -67,6 +67,7 @@ def held_totals(bookings: DataFrame, customers: DataFrame) -> DataFrame:
         .join(listings, "customer_id", "left")
         .where("array_contains(listed_in, date_str) IS NOT TRUE")
         .selectExpr(*FACT.names, "array_min(filter(listed_in, batch -> batch > date_str)) AS released_in")
+        .transform(as_money)
     )
 
 

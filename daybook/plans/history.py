@@ -1,6 +1,7 @@
 """Jobs that merge, rebuild and repair the type 2 customer history, with no gate or ledger."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.errors import AmbiguousMerge
 from daybook.operators import intervals
@@ -13,18 +14,31 @@ from daybook.operators.scd2 import (
     merge_conflicts,
     mergeable_rows,
 )
+from daybook.plans.merge_order import merge_order
 from daybook.plans.table_updates import draft_merge, record_merge_metrics, write_merge
 from daybook.schemas import HISTORY
 from daybook.sources.datasets import batches_in, read_table
 from daybook.sources.scratch import materialize
+from daybook.sources.tables import Table
 from daybook.sources.warehouse import OPEN, Warehouse
 
 JOB_NAME = "history_merge"
+_MERGED = "merged_batches"
+
+
+def _unmerged(history: Table, customers: DataFrame) -> tuple[DataFrame, dict]:
+    """The rows of the batches that the history lacks and, if there are any, the note that it has them."""
+    merged = [*history.notes.get(_MERGED, []), *(entry.batch for entry in merge_order(history))]
+    rows = customers.where(~F.col("date_str").isin(merged))
+    batches = batches_in(rows)
+    return rows, {_MERGED: [*merged, *batches]} if batches else {}
 
 
 def _merge_feed(spark: SparkSession, data_dir: str, rule: MergeRule, output_dir: str | None) -> DataFrame:
     history = Warehouse.at(spark, output_dir).adopt_tables(data_dir).history()
-    write_merge(history, mergeable_rows(read_table(spark, data_dir, "customer_feed")), rule)
+    customers, notes = _unmerged(history, read_table(spark, data_dir, "customer_feed"))
+    if notes:
+        write_merge(history, mergeable_rows(customers), rule, notes)
     return history.read()
 
 
@@ -52,11 +66,13 @@ def scd2_merge_metrics(spark: SparkSession, data_dir: str, output_dir: str | Non
     A batch that adds more rows than it has raises an alert, but doesn't fail the merge.
     """
     warehouse = Warehouse.at(spark, output_dir).adopt_tables(data_dir)
-    history, customers = warehouse.history(), read_table(spark, data_dir, "customer_feed")
-    draft = draft_merge(history, mergeable_rows(customers), CLOSE_ONLY)
-    metrics = record_merge_metrics(warehouse, history.read(), customers, draft, JOB_NAME)
-    history.publish(draft, replace=[OPEN])
-    return metrics
+    history = warehouse.history()
+    customers, notes = _unmerged(history, read_table(spark, data_dir, "customer_feed"))
+    if notes or not warehouse.merge_metrics().exists:
+        draft = draft_merge(history, mergeable_rows(customers), CLOSE_ONLY)
+        record_merge_metrics(warehouse, history.read(), customers, draft, JOB_NAME)
+        history.publish(draft, replace=[OPEN], notes=notes)
+    return warehouse.merge_metrics().read().drop("history_version")
 
 
 def check_for_conflicts(warehouse: Warehouse, customers: DataFrame) -> DataFrame:

@@ -3,11 +3,14 @@
 from contextlib import suppress
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.errors import BatchRefused, DaybookError
+from daybook.operators.scd2 import MergeRule
 from daybook.plans.daily_load import DailyLoad
+from daybook.plans.events import post_own_events
+from daybook.plans.merge_order import merge_order
 from daybook.plans.quarantine import CleanRows
 from daybook.schemas import CUSTOMERS
 from daybook.sources.datasets import batches_in, read_feeds
@@ -24,16 +27,13 @@ def continued_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 def load_from_files(landing: LandingFolder, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Continue a data folder's tables and ledger from CSV files, and return the fact table.
 
-    This is the day of a switch-over: the backlog loads in one run, and the newest batch by its
-    object key, as the trigger will load those after it. A refusal shows in the alerts only.
+    This is the day of a switch-over: the newest batch's object key starts the load, as the trigger will
+    for those after it, and the backlog is loaded in the same pass. A refusal shows in the alerts only.
     """
     job = replace(continued_load(landing.spark, data_dir, output_dir), source=landing)
-    backlog = job.landed()
-    if backlog:
-        newest, _ = backlog.popitem()
-        job.load(backlog)
+    if landed := job.landed():
         with suppress(BatchRefused):
-            job.load_object(CUSTOMERS.key(newest))
+            job.load_object(CUSTOMERS.key(max(landed)), backlog=landed)
     return job.warehouse.fact().read()
 
 
@@ -51,8 +51,8 @@ def daily_load_alerts(spark: SparkSession, data_dir: str, output_dir: str | None
     run for a single batch, writes the same alert and then fails.
     """
     job = continued_load(spark, data_dir, output_dir)
-    job.admit(job.landed())
-    return job.warehouse.alerts().read()
+    job.admit(*job.landed_with_stamps())
+    return job.warehouse.alerts().read().drop("event_id", "event_time")
 
 
 def daily_load_clean_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,7 +97,8 @@ def reprocess_resent_batches(spark: SparkSession, data_dir: str, output_dir: str
     files no longer yield stay. A batch that now fails the gate stays out of the ledger.
     """
     job = continued_load(spark, data_dir, output_dir)
-    listed = job.warehouse.ledger().batches
+    reloaded = {entry.batch for entry in merge_order(job.warehouse.history())}
+    listed = set(job.warehouse.ledger().batches) - reloaded
     job.reprocess([batch for batch, paired in job.landed().items() if paired and batch in listed])
     return job.warehouse.fact().read()
 
@@ -112,3 +113,28 @@ def ledger_commit(spark: SparkSession, data_dir: str, output_dir: str | None = N
     former_entries = len(admission.ledger.batches)
     job.record(admission.ledger, admission.accepted)
     return admission.ledger.read().withColumn("added", F.col("entry_no") > former_entries)
+
+
+class _RehearsedFailure(DaybookError):
+    pass
+
+
+class _FailingMerge(MergeRule):
+    def closes(self, version: Column, update: Column) -> Column:
+        raise _RehearsedFailure("the merge was made to fail, to rehearse its notifications")
+
+
+def load_failure_outbox(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rehearse what subscribers are told when loads fail, and return the outbox.
+
+    The backlog is loaded, but the merge of its last sound batch is made to fail. That batch and each
+    refused one give two notifications: the alert, and the end of the run.
+    """
+    job = continued_load(spark, data_dir, output_dir)
+    admission = job.admit(*job.landed_with_stamps())
+    job.commit(replace(admission, accepted=admission.accepted[:-1]))
+    last = replace(admission, accepted=admission.accepted[-1:], history=job.warehouse.history())
+    with suppress(_RehearsedFailure):
+        replace(job, merge_rule=_FailingMerge()).commit(last)
+    outbox = post_own_events(job.warehouse).read()
+    return outbox.select("event_id", "event_time", "rule", "detail_type", "job_name", "date_str", "error")

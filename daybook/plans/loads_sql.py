@@ -43,3 +43,14 @@ FROM (SELECT *, false AS added FROM ({shared.LEDGER})
       UNION ALL BY NAME
       SELECT *, true AS added FROM ({shared.ACCEPTED}))
 """
+
+# Without the ids, times and error texts, which are the job's own.
+FAILURE_NOTIFICATIONS = f"""
+WITH failures AS (
+    SELECT date_str, detail_type FROM ({DAILY_LOAD_ALERTS})
+    UNION ALL
+    (SELECT date_str, 'Glue SCD Merge Failure' FROM ({shared.ACCEPTED}) ORDER BY date_str DESC LIMIT 1))
+SELECT 'custom_event' AS rule, detail_type, date_str FROM failures
+UNION ALL
+SELECT 'job_failed', 'Glue Job State Change', date_str FROM failures
+"""

@@ -5,20 +5,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.operators.alerts import as_alerts
-from daybook.operators.batches import ALREADY_PROCESSED, office_files, pair_files, with_status
-from daybook.operators.csv_records import inferred_types, record_damage, typed_records
+from daybook.operators.batches import (
+    ALREADY_PROCESSED,
+    READY,
+    office_files,
+    pair_files,
+    pair_stamp,
+    with_status,
+)
+from daybook.operators.csv_records import inferred_types, record_damage, records_of_both_feeds, typed_records
 from daybook.operators.facts import fact_rows
 from daybook.operators.partitioning import by_batch, on_all_cores, skew_join
 from daybook.operators.quality import Gate
 from daybook.plans.table_updates import write_upsert
-from daybook.schemas import BOOKINGS, CUSTOMERS, FACT, FACT_KEY, TEXT, Feed, schema_of
+from daybook.schemas import BOOKINGS, CUSTOMERS, FACT, FACT_KEY, FEEDS, TEXT, TIME, Feed, schema_of
 from daybook.session import side_by_side
 from daybook.sources.datasets import batches_in, frame_of, read_table
-from daybook.sources.scratch import materialize
+from daybook.sources.scratch import interim_results, materialize
 from daybook.sources.warehouse import Warehouse
 
 # What names a batch when every office sends its own pair of files.
 OFFICE_BATCH = schema_of(office=TEXT, date_str=TEXT)
+OFFICE_REFUSAL = schema_of(office=TEXT, date_str=TEXT, stamp=TEXT)
 OFFICE_FACT = StructType([OFFICE_BATCH["office"], *FACT])
 
 
@@ -38,48 +46,65 @@ def customer_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | No
     return ingest(read_table(spark, data_dir, "csv_uploads"), CUSTOMERS, Warehouse.at(spark, output_dir))
 
 
-def check_offices(uploads: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The bookings, the customers and the gate's verdicts of the office batches not in the ledger."""
+def waiting_pairs(uploads: DataFrame, ledger: DataFrame, refused: DataFrame) -> DataFrame:
+    """The office batches to try, with their ``status``, found from the keys and times of the files alone.
+
+    A batch doesn't wait if it is in the ledger, or was ``refused`` with just the files it has now.
+    """
     key = OFFICE_BATCH.names
-    unloaded = office_files(on_all_cores(uploads)).join(ledger, key, "left_anti")
-    bookings, customers = side_by_side(
-        uploads.sparkSession,
-        lambda: materialize(typed_records(unloaded, BOOKINGS, key)),
-        lambda: materialize(typed_records(unloaded, CUSTOMERS, key)),
-    )
     pairs = with_status(pair_files(office_files(uploads), key), ledger, key)
-    waiting = pairs.where(F.col("status") != ALREADY_PROCESSED)
+    unloaded = pairs.where(F.col("status") != ALREADY_PROCESSED).withColumn("stamp", pair_stamp())
+    return materialize(unloaded.join(refused, OFFICE_REFUSAL.names, "left_anti"))
+
+
+def check_offices(uploads: DataFrame, waiting: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The bookings, the customers and the gate's verdicts of ``waiting_pairs``.
+
+    The uploads' text is scanned once, from the oldest waiting file on, and only complete pairs are parsed.
+    """
+    key, ready = OFFICE_BATCH.names, waiting.where(F.col("status") == READY)
+    (oldest,) = ready.agg(F.min(F.least("bookings_at", "customers_at")).cast(TEXT)).first()
+    recent = on_all_cores(uploads.where(F.col("arrived_at") >= F.lit(oldest).cast(TIME)))
+    records = materialize(records_of_both_feeds(office_files(recent).join(ready, key, "left_semi"), key))
+    bookings, customers = (
+        records.where(F.col("kind") == feed.name).select(*key, *feed.file_schema.names) for feed in FEEDS
+    )
     return bookings, customers, Gate(batch_key=key).verdicts(waiting, bookings, customers)
 
 
 def csv_pair_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per office and batch that the load would refuse, its first failed check, for the office to mend."""
-    _, _, verdicts = check_offices(
-        read_table(spark, data_dir, "csv_uploads"), frame_of(spark, [], OFFICE_BATCH)
-    )
+    uploads, nothing = read_table(spark, data_dir, "csv_uploads"), frame_of(spark, [], OFFICE_REFUSAL)
+    _, _, verdicts = check_offices(uploads, waiting_pairs(uploads, nothing, nothing))
     return verdicts.where("error IS NOT NULL")
 
 
 def load_offices(uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load the offices' new pairs into ``office_fact``, alert on those refused, and return that table.
 
-    The number of pairs grows with the offices, so their verdicts and their ledger are tables, and
-    no step handles pairs one by one. The ledger is written last; a run that stops before then is
-    simply repeated.
+    The number of pairs grows with the offices, so their verdicts, refusals and ledger are tables, and
+    no step handles pairs one by one. Refusals and ledger are published last; a run that stops before
+    then is simply repeated.
     """
     key = OFFICE_BATCH.names
     ledger = warehouse.table("office_ledger", schema=OFFICE_BATCH)
+    refusals = warehouse.table("office_refusals", schema=OFFICE_REFUSAL)
     fact = warehouse.table("office_fact", schema=OFFICE_FACT, partition_by="date_str")
-    bookings, customers, verdicts = check_offices(uploads, ledger.read())
-    verdicts = materialize(verdicts)
-    accepted = verdicts.where("error IS NULL").select(key)
-    totals = fact_rows(bookings, skew_join(customers, accepted, key, "left_semi"), key)
-    side_by_side(
-        warehouse.spark,
-        lambda: write_upsert(fact, totals, batches_in(accepted), ["office", *FACT_KEY]),
-        lambda: warehouse.alerts().write(as_alerts(verdicts.where("error IS NOT NULL"), "office_load")),
-    )
-    ledger.write(accepted)
+    with interim_results():
+        waiting = waiting_pairs(uploads, ledger.read(), refusals.read())
+        bookings, customers, verdicts = check_offices(uploads, waiting)
+        verdicts = materialize(verdicts)
+        accepted, refused = verdicts.where("error IS NULL").select(key), verdicts.where("error IS NOT NULL")
+        totals = fact_rows(bookings, skew_join(customers, accepted, key, "left_semi"), key)
+        _, *drafts = side_by_side(
+            warehouse.spark,
+            lambda: write_upsert(fact, totals, batches_in(accepted), ["office", *FACT_KEY]),
+            lambda: warehouse.alerts().draft(as_alerts(refused, "office_load")),
+            lambda: refusals.draft(waiting.join(refused, key, "left_semi").select(OFFICE_REFUSAL.names)),
+            lambda: ledger.draft(accepted),
+        )
+    for draft in drafts:
+        draft.table.publish(draft)
     return fact.read()
 
 

@@ -32,19 +32,18 @@ class Folder:
         return sorted(self._statuses(self._root))
 
     def change_times(self) -> dict[str, datetime]:
-        """``names``, each with the time of its last change in UTC."""
-        return {
-            name: _EPOCH + timedelta(milliseconds=status.getModificationTime())
-            for name, status in self._statuses(self._root).items()
-        }
-
-    def file_sizes(self, name: str) -> dict[str, int]:
-        """The bytes of a file, or of each file in a subfolder, by its path within this folder."""
+        """``names``, each with the time in UTC of the last change to it or to a file in it."""
+        times = {}
+        for name, status in self._statuses(self._root).items():
+            parts = [] if status.isFile() else self._statuses(status.getPath()).values()
+            newest = max(part.getModificationTime() for part in (status, *parts))
+            times[name] = _EPOCH + timedelta(milliseconds=newest)
+        return times
+
+    def parts(self, name: str) -> list[str]:
+        """A file, or each file in a subfolder, by its path within this folder."""
         child = self._child(name)
-        status = self._fs.getFileStatus(child)
-        if status.isFile():
-            return {name: status.getLen()}
-        return {f"{name}/{part}": status.getLen() for part, status in self._statuses(child).items()}
+        return [name] if self._fs.isFile(child) else [f"{name}/{part}" for part in self._statuses(child)]
 
     def read_json(self, name: str) -> dict:
         """The content of a small JSON file."""
@@ -56,13 +55,11 @@ class Folder:
         finally:
             stream.close()
 
-    def first_line(self, name: str) -> str:
-        """The first non-empty line of a UTF-8 file of any size, or '' if it has none."""
-        java_io = self._jvm.java.io
+    def head(self, name: str, size: int) -> bytes:
+        """The first bytes of a file of any size."""
         stream = self._fs.open(self._child(name))
         try:
-            reader = java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8"))
-            return next(filter(None, iter(reader.readLine, None)), "")
+            return bytes(stream.readNBytes(size))
         finally:
             stream.close()
 
@@ -81,6 +78,11 @@ class Folder:
         """Have the folder removed when the application ends. Only for one that this run has made."""
         self._fs.deleteOnExit(self._root)
 
+    def remove_early(self) -> None:
+        """Remove the folder now, if ``remove_at_exit`` has marked it."""
+        if self._fs.cancelDeleteOnExit(self._root):
+            self._fs.delete(self._root, True)
+
     def _child(self, name: str) -> JavaObject:
         # The dot keeps a colon in the name from being taken for the end of a scheme.
         return self._hadoop_path(self._root, f"./{name}")

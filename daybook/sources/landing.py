@@ -3,33 +3,42 @@
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple, Protocol
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from daybook.errors import UnreadableFiles
 from daybook.functions.values import parse_as
-from daybook.schemas import BOOKINGS, FEEDS, INPUT_TABLES, TEXT, TIME, Feed, schema_of
-from daybook.sources.datasets import frame_of, new_files, read_table
+from daybook.schemas import BOOKINGS, FEEDS, INPUT_TABLES, TEXT, Feed, schema_of
+from daybook.sources.datasets import frame_of, read_table
 from daybook.sources.files import Folder
-from daybook.sources.large_csv import split_records
 from daybook.sources.scratch import materialize
 
+# Anything longer is no CSV or follows a quote that never closes. It fails its batch and is never cut.
+LONGEST_HEADER_BYTES = 16 * 1024
+LONGEST_FIELD_CHARACTERS = 4 * 1024**2
+
 # Spark reads a quoted empty field as null unless some other text is declared to mean null.
 _UNUSED_NULL_MARKER = "\ufdd0null\ufdd0"
-_FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
-# The object key in the path of a daily file, or of one of its parts.
-_KEY_IN_PATH = r"/(source/[^/]+/[^/]+\.csv)(/[^/]+)?\z"
+_FIRST_LINE = re.compile(rb"(?:\xef\xbb\xbf)?[\r\n]*([^\r\n]*)(\r\n|\r|\n|)")
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_JVM_ERRORS = (Py4JJavaError, PySparkException)
 
 
 class _Layout(NamedTuple):
     header: tuple[str, ...]
-    is_large: bool
+    line_end: str
+
+
+class _Part(NamedTuple):
+    layout: _Layout
+    path: str
 
 
 class BatchSource(Protocol):
@@ -39,7 +48,10 @@ class BatchSource(Protocol):
         """``object_key`` and ``arrived_at`` of everything in the two source folders."""
 
     def records(self, feed: Feed, batches: Collection[str]) -> DataFrame:
-        """One feed's rows for some batches, in a form that is cheap to read more than once."""
+        """One feed's rows for some batches, in a form that is cheap to read more than once.
+
+        Raises ``UnreadableFiles`` for those of the batches whose files can't be read.
+        """
 
 
 @dataclass(frozen=True)
@@ -67,15 +79,15 @@ class LandingFolder:
     backslash, or ``"`` for RFC 4180. With ``keep_empty_text`` a quoted empty field is empty text
     rather than null.
 
-    A file is read by one task, unless it has more than ``large_file_bytes``. Sharing it out takes two
-    shuffles, which a sender can spare by landing a folder of parts, all with the same header.
+    Records end with LF or CRLF, in any mix, or all with CR if the header does. Since a line break may
+    lie inside quotes, Spark gives each file to one task. So a large day should land as a folder of parts
+    under the file's name. Each part has its own header.
     """
 
     spark: SparkSession
     root: str
     escape: str = "\\"
     keep_empty_text: bool = False
-    large_file_bytes: int = 1024**3
 
     def listing(self) -> DataFrame:
         """The two source folders' entries, of which there are two a day."""
@@ -86,60 +98,100 @@ class LandingFolder:
         ]
         return frame_of(self.spark, files, INPUT_TABLES["landing_files"])
 
-    def arrivals(self) -> DataFrame:
-        """``listing`` as a stream of the files that are new, of which only names and times are read."""
-        reader = new_files(self.spark).format("binaryFile").schema(_FILE_LISTING)
-        return reader.load(f"{self.root}/source", recursiveFileLookup=True).select(
-            F.regexp_extract("path", _KEY_IN_PATH, 1).alias("object_key"),
-            F.col("modificationTime").cast(TIME).alias("arrived_at"),
-        )
-
     def records(self, feed: Feed, batches: Collection[str]) -> DataFrame:
         """The batches' records, parsed once and kept as Parquet for the checks and the load."""
-        parts = [
-            _typed(self._read_fields(layout, paths), layout.header, feed)
-            for layout, paths in self._paths_by_layout(feed, batches).items()
-        ]
-        if not parts:
-            return frame_of(self.spark, [], feed.schema)
-        return materialize(reduce(lambda records, more: records.unionByName(more), parts))
-
-    def _paths_by_layout(self, feed: Feed, batches: Collection[str]) -> dict[_Layout, list[str]]:
-        """Spark matches a declared schema by position, so each column order needs its own read."""
+        parts = self._parts(feed, batches)
+        try:
+            return self._parse(feed, [part for own in parts.values() for part in own])
+        except _JVM_ERRORS as error:
+            reasons = _is_read_failure(error) and self._read_failures(feed, parts)
+            if not reasons:
+                raise
+            raise UnreadableFiles(reasons) from error
+
+    def _parts(self, feed: Feed, batches: Collection[str]) -> dict[str, list[_Part]]:
+        """Each batch's files that have a header."""
         folder = Folder(self.spark, f"{self.root}/{feed.folder}")
-        wanted = {feed.key(batch) for batch in batches}
-        paths = defaultdict(list)
+        wanted = {feed.key(batch): batch for batch in batches}
+        parts, reasons = defaultdict(list), {}
         for name in folder.names():
-            if f"{feed.folder}/{name}" not in wanted:
+            if (batch := wanted.get(f"{feed.folder}/{name}")) is None:
                 continue
-            sizes = folder.file_sizes(name)
-            first_line = next(filter(None, map(folder.first_line, sizes)), None)
-            if first_line:
-                layout = _Layout(self._header(first_line), max(sizes.values()) > self.large_file_bytes)
-                paths[layout].append(_GLOB_CHARACTER.sub(r"\\\g<0>", f"{self.root}/{feed.folder}/{name}"))
-        return paths
-
-    def _header(self, first_line: str) -> tuple[str, ...]:
-        escape = None if self.escape == '"' else self.escape
-        return tuple(next(csv.reader([first_line.removeprefix("\ufeff")], escapechar=escape)))
+            try:
+                for part in folder.parts(name):
+                    layout = self._layout(folder.head(part, LONGEST_HEADER_BYTES))
+                    if layout.header:
+                        parts[batch].append(_Part(layout, f"{self.root}/{feed.folder}/{part}"))
+            except (*_JVM_ERRORS, ValueError) as error:
+                reasons[batch] = _reason(feed, batch, error)
+        if reasons:
+            raise UnreadableFiles(reasons)
+        return parts
+
+    def _layout(self, head: bytes) -> _Layout:
+        first_line = _FIRST_LINE.match(head)
+        if first_line.end() == LONGEST_HEADER_BYTES:
+            raise ValueError("the header line doesn't end")
+        names = csv.reader([first_line[1].decode()], escapechar=None if self.escape == '"' else self.escape)
+        return _Layout(tuple(next(names)), first_line[2].decode())
+
+    def _parse(self, feed: Feed, parts: Sequence[_Part]) -> DataFrame:
+        """Spark matches a declared schema by position, so each column order needs its own read."""
+        paths = defaultdict(list)
+        for layout, path in parts:
+            paths[layout].append(_GLOB_CHARACTER.sub(r"\\\g<0>", path))
+        if not paths:
+            return frame_of(self.spark, [], feed.schema)
+        reads = (_typed(self._read_fields(layout, paths[layout]), layout.header, feed) for layout in paths)
+        return materialize(reduce(lambda records, more: records.unionByName(more), reads))
+
+    def _read_failures(self, feed: Feed, parts: Mapping[str, Sequence[_Part]]) -> dict[str, str]:
+        """The batches whose files fail when they are parsed alone."""
+        reasons = {}
+        for batch, own in parts.items():
+            try:
+                self._parse(feed, own)
+            except _JVM_ERRORS as error:
+                if not _is_read_failure(error):
+                    raise
+                reasons[batch] = _reason(feed, batch, error)
+        return reasons
 
     def _read_fields(self, layout: _Layout, paths: list[str]) -> DataFrame:
-        """Each record's ``file`` and its fields as text, named ``field_0`` and so on."""
-        header, positions = list(layout.header), [f"field_{index}" for index in range(len(layout.header))]
-        dialect = {"escape": self.escape, "nullValue": _UNUSED_NULL_MARKER if self.keep_empty_text else ""}
-        if layout.is_large:
-            records = split_records(self.spark, paths, self.escape)
-            parsed = records.withColumn("fields", F.from_csv("record", _texts(positions).toDDL(), dialect))
-            return parsed.select("file", "fields.*")
-        # Given the header's own names, Spark refuses a part with another. They must be fit for a schema.
-        checkable = len({name.lower() for name in header} - {""}) == len(header)
-        reader = self.spark.read.options(**dialect, header=True, multiLine=True, enforceSchema=not checkable)
-        fields = reader.csv(paths, _texts(header if checkable else positions))
-        return fields.select("_metadata.file_path", "*").toDF("file", *positions)
-
-
-def _texts(names: Sequence[str]) -> StructType:
-    return schema_of(**dict.fromkeys(names, TEXT))
+        """Each record's ``file`` and its fields as text, named ``field_0`` and so on.
+
+        Left to itself, Spark takes the first line end for the only kind. So records are cut at LF, and
+        the CR that is then left in a record's last field, or as a blank line, is dropped.
+        """
+        names = [f"field_{index}" for index in range(len(layout.header))]
+        fields = self.spark.read.csv(
+            paths,
+            schema_of(**dict.fromkeys(names, TEXT)),
+            header=True,
+            multiLine=True,
+            escape=self.escape,
+            nullValue=_UNUSED_NULL_MARKER if self.keep_empty_text else "",
+            maxCharsPerColumn=LONGEST_FIELD_CHARACTERS,
+            **({"lineSep": "\r"} if layout.line_end == "\r" else {"lineSep": "\n", "comment": "\r"}),
+        )
+        cleaned = []
+        for index, name in enumerate(names):
+            is_last = f"coalesce({', '.join([*names[index + 1 :], 'NULL'])}) IS NULL"
+            trimmed = f"nullif(left({name}, length({name}) - 1), '')"
+            text = rf"IF(endswith({name}, '\r') AND {is_last}, {trimmed}, {name})"
+            # An address must not count as changed because its sender has changed the line end.
+            cleaned.append(rf"replace({text}, '\r\n', '\n')" if layout.line_end == "\r\n" else text)
+        return fields.selectExpr("_metadata.file_path", *cleaned).toDF("file", *names)
+
+
+def _is_read_failure(error: Exception) -> bool:
+    return "FAILED_READ_FILE" in str(error)
+
+
+def _reason(feed: Feed, batch: str, error: Exception) -> str:
+    """The first line of the innermost cause."""
+    cause = re.split(r"\nCaused by: |\n: ", str(error))[-1].partition("\n")[0]
+    return f"Unreadable file {feed.key(batch)}: {cause}"
 
 
 def _typed(fields: DataFrame, header: Sequence[str], feed: Feed) -> DataFrame:

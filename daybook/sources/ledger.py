@@ -54,7 +54,9 @@ class Ledger:
 
     def remove(self, batches: Collection[str]) -> None:
         """Take batches out, so that they can be loaded again."""
-        self._save([batch for batch in self.batches if batch not in batches])
+        kept = [batch for batch in self.batches if batch not in batches]
+        if kept != self.batches:
+            self._save(kept)
 
     def listed_after(self, version: int) -> set[str]:
         """Every batch that some version later than the given one lists."""

@@ -1,6 +1,9 @@
 """Working folders in the shared location that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.errors import DaybookError
 from daybook.sources.files import Folder
 
+_made_in_block: ContextVar[list[Folder]] = ContextVar("made_in_block")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -36,5 +41,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "interim/rows")
     rows.write.parquet(folder, mode="errorifexists")
-    Folder(spark, folder).remove_at_exit()
+    written = Folder(spark, folder)
+    written.remove_at_exit()
+    _made_in_block.get([]).append(written)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def interim_results() -> Iterator[None]:
+    """Remove what ``materialize`` writes in this block when the block ends, for jobs that run for long."""
+    made: list[Folder] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            folder.remove_early()

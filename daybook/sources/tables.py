@@ -6,6 +6,7 @@ says which folders make up the table. Nothing is ever deleted or changed in plac
 """
 
 from collections.abc import Collection, Iterable, Mapping
+from copy import copy
 from dataclasses import dataclass
 from urllib.parse import unquote
 from uuid import uuid4
@@ -57,12 +58,20 @@ class Table:
             "adopted": None,
             "notes": {},
         }
+        # A column that was declared after the table was made is null in the older rows.
+        newer = [field for field in schema or () if field.name not in self.schema.names]
+        self._manifest["schema"] = StructType([*self.schema, *newer]).jsonValue()
 
     @property
     def exists(self) -> bool:
         """Whether anything was ever published or adopted."""
         return self.version > 0
 
+    @property
+    def is_blank(self) -> bool:
+        """Whether the table has no files, neither its own nor adopted ones."""
+        return not (self._manifest["folders"] or self._manifest["adopted"])
+
     @property
     def schema(self) -> StructType:
         """The table's columns. A table that declared none takes those of its first rows."""
@@ -136,6 +145,21 @@ class Table:
         self._commit(notes, schema=(self.schema or draft.schema).jsonValue(), folders=folders, adopted=None)
         return self
 
+    def note(self, notes: Mapping) -> "Table":
+        """Save notes without changing a row."""
+        self._commit(notes)
+        return self
+
+    def rewound(self, version: int) -> "Table":
+        """This table with the rows of an earlier version, whose folders must not have been removed.
+
+        Nothing changes until something is published through it, which then builds on those rows.
+        """
+        earlier, table = self._manifests.read(version), copy(self)
+        files = {"folders": earlier.get("folders", {}), "adopted": earlier.get("adopted")}
+        table._manifest = self._manifest | files
+        return table
+
     def unused_folders(self) -> list[str]:
         """The data folders that were replaced or never published, for an operator to remove."""
         used = set(self._folders())

@@ -54,6 +54,10 @@ class Warehouse:
         """Every alert that a job has raised."""
         return self.table("alerts", schema=ALERTS)
 
+    def failed_runs(self) -> Table:
+        """An event for each batch whose load has ended as failed."""
+        return self.table("failed_runs", schema=ALERTS)
+
     def ledger(self) -> Ledger:
         """The list of loaded batches."""
         return Ledger(self.spark, f"{self.path}/ledger")

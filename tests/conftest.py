@@ -1,12 +1,10 @@
 """The Spark session and the data folders that the tests share."""
 
-import os
-
 import pytest
 
 from daybook.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
-from tests.support import local_session, write_tables
+from tests.support import local_session, sample_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,12 +14,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """Building small tables, and comparing results with each other and with DuckDB."""
 
+import os
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
@@ -31,6 +32,13 @@ def local_session() -> SparkSession:
     return session_builder("daybook-tests").master("local[*]").config(map=_SMALL_SESSION).getOrCreate()
 
 
+def sample_folder(name: str) -> str:
+    """One of the sample data folders."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]):
     """Change some settings of the session for a while."""

@@ -62,3 +62,26 @@ def test_mistakes_are_explained(daybook, awkward_dir, warehouse):
     here = ("--warehouse", warehouse.path)
     assert "writes no tables" in daybook("run", "fact_rollup", "--data", awkward_dir, *here, status=1)
     assert "there is no table" in daybook("show", "mistyped", *here, status=1)
+
+
+def test_watching_withdrawing_and_purging(daybook, tmp_path, warehouse):
+    folders = ("--landing", tmp_path, "--warehouse", warehouse.path)
+    for batch, number in (("2024-01-01", 1), ("2025-01-01", 2), ("2025-01-02", 3)):
+        land(tmp_path, batch, [booking(customer_id=number)], [customer(customer_id=number)])
+    land(tmp_path, "2025-01-03", [], [customer(customer_id=4)])
+    daybook("watch", *folders)
+    assert values(warehouse.table("outbox").read(), "rule") == ["custom_event", "job_failed"]
+
+    daybook("withdraw", "2025-01-02", *folders)
+    assert daybook("purge", "2024-06-01", *folders).split() == warehouse.history().unused_folders() != []
+    assert daybook("load", *folders) == "" and values(warehouse.history().read(), "customer_id") == [2]
+
+
+@pytest.mark.parametrize(
+    "job", ["scd2_close_and_open_merge", "scd2_merge_metrics", "reprocess_resent_batches"]
+)
+def test_a_job_that_is_run_again_merges_nothing_twice(daybook, awkward_dir, warehouse, job):
+    daybook("run", job, "--data", awkward_dir, "--warehouse", warehouse.path)
+    version = warehouse.history().version
+    daybook("run", job, "--data", awkward_dir, "--warehouse", warehouse.path)
+    assert warehouse.history().version == version > 1

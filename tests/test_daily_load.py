@@ -4,19 +4,41 @@ from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from json import loads
+from pathlib import Path
 
 import pytest
 
 from daybook.errors import BatchRefused, ConcurrentCommit, LedgerNotUpdated
 from daybook.operators import quality
-from daybook.operators.alerts import FILE_CHECK_FAILURE, LEDGER_FAILURE, MERGE_FAILURE, QUALITY_FAILURE
+from daybook.operators.alerts import (
+    FILE_CHECK_FAILURE,
+    JOB_STATE_CHANGE,
+    LEDGER_FAILURE,
+    MERGE_FAILURE,
+    QUALITY_FAILURE,
+    UPSERT_FAILURE,
+)
 from daybook.plans.daily_load import DailyLoad
+from daybook.plans.events import post_own_events
+from daybook.plans.loads import load_failure_outbox, load_from_files
+from daybook.plans.loads_sql import FAILURE_NOTIFICATIONS
 from daybook.plans.quarantine import CleanRows
+from daybook.plans.watching import load_attempts, take_delivery
 from daybook.schemas import BOOKINGS, CUSTOMERS, OPEN_END
 from daybook.sources.files import VersionedDocument
 from daybook.sources.landing import LandingFolder
-from daybook.streaming.arrivals import load_when_ready
-from tests.support import booking, customer, land, stopped_before_commit_to, values, write_tables
+from daybook.sources.scratch import shared_root
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    booking,
+    customer,
+    land,
+    put_file,
+    stopped_before_commit_to,
+    values,
+    write_tables,
+)
 
 MONDAY, TUESDAY, WEDNESDAY = "2025-03-03", "2025-03-04", "2025-03-05"
 MOVED_ON = date(2025, 3, 4)
@@ -175,16 +197,99 @@ def test_bad_rows_can_be_set_aside_instead_of_refusing_their_batch(job, landing,
     assert values(warehouse.table("set_aside_customers").read(), "reasons") == ["repeated:customer_id"] * 2
 
 
-def test_watching_the_folder_loads_a_batch_when_its_second_file_lands(job, landing, warehouse):
+def test_an_unreadable_batch_is_refused_and_the_others_load_in_one_pass(job, landing, warehouse, tmp_path):
+    for batch in (MONDAY, TUESDAY, WEDNESDAY):
+        land(landing, batch, [booking()], [ADA])
+    # Made up for the test: a spreadsheet that was sent under the name of a CSV file.
+    (landing / BOOKINGS.key(TUESDAY)).write_bytes(b"PK\x03\x04\xff\xfe")
+    fact = load_from_files(job.source, write_tables(tmp_path / "earlier"), warehouse.path)
+
+    assert values(fact, "date_str") == warehouse.ledger().batches == [MONDAY, WEDNESDAY]
+    ((batch, detail_type, error),) = alerts_of(job)
+    assert (batch, detail_type) == (TUESDAY, FILE_CHECK_FAILURE) and BOOKINGS.key(TUESDAY) in error
+    assert values(warehouse.merge_metrics().read(), "history_version") == [2, 2]
+
+
+def test_a_failed_upsert_alerts_and_changes_neither_table(job, landing, warehouse):
+    huge = [booking(booking_id=number, amount=Decimal("9" * 16)) for number in (1, 2)]
+    land(landing, MONDAY, huge, [ADA])
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        job.catch_up()
+    assert [alert[:2] for alert in alerts_of(job)] == [(MONDAY, UPSERT_FAILURE)]
+    assert values(warehouse.failed_runs().read(), "date_str") == [MONDAY]
+    assert not warehouse.fact().exists and not warehouse.history().exists
+
+
+def test_an_unchanged_refusal_is_read_and_alerted_again_only_by_name(job, landing, monkeypatch):
+    land(landing, MONDAY, [booking(amount=-1)], [ADA])
+    with stopped_before_commit_to("failed_runs"):
+        job.catch_up()
+    assert list(job.catch_up().refused) == [MONDAY]
+    with monkeypatch.context() as patch:
+        patch.delattr(LandingFolder, "records")
+        assert job.catch_up().refused == {}
+    assert len(alerts_of(job)) == job.warehouse.failed_runs().read().count() == 1
+
+    with pytest.raises(BatchRefused):
+        job.load_object(BOOKINGS.key(MONDAY))
+    assert len(alerts_of(job)) == 2
+
+
+def test_watching_loads_completed_and_mended_pairs_and_leaves_the_rest_alone(
+    job, landing, warehouse, monkeypatch
+):
     land(landing, MONDAY, [booking()], None)
-    load_when_ready(job.source.arrivals(), job).awaitTermination()
-    assert warehouse.ledger().batches == []
+    land(landing, TUESDAY, [booking(amount=-1)], [ADA])
+    land(landing, WEDNESDAY, [booking()], None)
+    put_file(landing, CUSTOMERS.key(WEDNESDAY), "")
+    assert list(take_delivery(job).refused) == [TUESDAY, WEDNESDAY]
 
     land(landing, MONDAY, None, [ADA])
-    watching = load_when_ready(job.source.arrivals(), job, every="200 milliseconds")
-    try:
-        watching.processAllAvailable()
-    finally:
-        watching.stop()
-    assert warehouse.ledger().batches == [MONDAY]
-    assert alerts_of(job) == []
+    land(landing, TUESDAY, [booking(amount=30)], None)
+    with stopped_before_commit_to("ledger"):
+        take_delivery(job)
+    assert take_delivery(job).accepted == warehouse.ledger().batches == [MONDAY, TUESDAY]
+    land(landing, MONDAY, None, [ADA, BEN])
+    take_delivery(job)
+    monkeypatch.delattr(LandingFolder, "records")
+    take_delivery(job)
+
+    assert sorted(load_attempts(warehouse).read().collect()) == [
+        (1, TUESDAY, 1, 1, "refused", None),
+        (1, WEDNESDAY, 1, 0, "empty", None),
+        (2, MONDAY, 1, 1, "loaded", 90),
+        (2, TUESDAY, 1, 1, "loaded", 20),
+        (3, MONDAY, 1, 2, "already_processed", None),
+    ]
+    assert [error for *_, error in alerts_of(job)] == [
+        f"File pair for {MONDAY} already processed",
+        "Booking Data Check Failed: amount has negative values",
+        "Customer Data Check Failed: Size is 0",
+    ]
+
+
+def test_a_load_leaves_no_interim_files(spark, job, landing):
+    interim = Path(shared_root(spark).removeprefix("file:"), "daybook", "interim")
+    before = set(interim.glob("*"))
+    land(landing, MONDAY, [booking()], [ADA])
+    assert job.catch_up().accepted == [MONDAY]
+    assert interim.exists() and set(interim.glob("*")) == before
+
+
+def test_each_failure_reaches_the_outbox_once_with_id_and_time(spark, awkward_dir, warehouse):
+    with stopped_before_commit_to("outbox"):
+        load_failure_outbox(spark, awkward_dir, warehouse.path)
+    outbox = post_own_events(warehouse).read()
+    count = assert_matches_sql(
+        outbox.select("rule", "detail_type", "date_str"), awkward_dir, FAILURE_NOTIFICATIONS
+    )
+
+    rows = outbox.collect()
+    ended_at = {row.date_str: row.event_time for row in rows if row.detail_type == JOB_STATE_CHANGE}
+    assert len({row.event_id for row in rows} - {None}) == count
+    assert all(row.error and row.job_name and row.event_time <= ended_at[row.date_str] for row in rows)
+    (unmerged,) = (row.date_str for row in rows if row.detail_type == MERGE_FAILURE)
+    assert unmerged not in warehouse.ledger().batches and warehouse.fact().read([unmerged]).isEmpty()
+
+    warehouse.alerts().note({})
+    assert bag(post_own_events(warehouse).read()) == bag(outbox)

@@ -1,18 +1,20 @@
 """Reading CSV files, from a landing folder and from a table of uploads. All files are made up."""
 
 import random
-from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from daybook.errors import UnreadableFiles
 from daybook.operators.batches import daily_files
 from daybook.operators.csv_records import typed_records
 from daybook.plans import uploads
 from daybook.schemas import BOOKINGS, CUSTOMERS, OPEN_END
-from daybook.sources import large_csv
+from daybook.sources import landing
 from daybook.sources.landing import LandingFolder
+from daybook.sources.scratch import materialize
 from tests.support import bag, booking, csv_text, customer, frame, put_file, settings, values
 
 
@@ -26,15 +28,16 @@ def file_of(feed, *rows):
     return csv_text(header, [[row[name] for name in header] for row in rows])
 
 
-@pytest.fixture(params=["folder", "large files", "table"])
+@pytest.fixture(params=["folder", "table"])
 def parse(request, spark, tmp_path):
     """Each reader, as a function from each batch's text to the typed records."""
 
     def from_folder(feed, **texts):
         for batch, text in texts.items():
             put_file(tmp_path, feed.key(batch), text)
-        limit = 0 if request.param == "large files" else LandingFolder.large_file_bytes
-        return LandingFolder(spark, str(tmp_path), large_file_bytes=limit).records(feed, list(texts))
+        # Every file is larger than a split, as it would be at full scale.
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
+            return LandingFolder(spark, str(tmp_path)).records(feed, list(texts))
 
     def from_table(feed, **texts):
         files = upload_table(spark, {feed.key(batch): text for batch, text in texts.items()})
@@ -89,27 +92,35 @@ def test_a_very_long_field_is_read_whole(parse):
     assert values(records, "customer_address") == [address]
 
 
-@pytest.mark.parametrize(
-    ("escape", "line_end", "chunk_lines"), [("\\", "\n", 1), ("\\", "\r\n", 4), ('"', "\n", 3)]
-)
-def test_a_file_shared_out_over_tasks_reads_as_it_does_in_one(
-    spark, tmp_path, monkeypatch, escape, line_end, chunk_lines
-):
+@pytest.mark.parametrize(("escape", "line_end"), [("\\", "\n"), ("\\", "\r\n"), ('"', "\n")])
+def test_any_mix_of_quotes_commas_and_line_breaks_comes_back(spark, tmp_path, escape, line_end):
     rng = random.Random(5)
 
     def field():
-        inside = rng.choices(["a", "é", ",", line_end, line_end, f'{escape}"'], k=rng.randrange(12))
-        return rng.choice(["", "plain", '5" tall', *[f'"{"".join(inside)}"'] * 3])
-
-    records = [f"{number},{field()},{field()}" for number in range(500)]
+        value = "".join(rng.choices('aé,\n\n"', k=rng.randrange(12)))
+        written = value.replace('"', f'{escape}"').replace("\n", line_end)
+        return rng.choice(
+            [("", None), ("plain", "plain"), ('5" tall', '5" tall'), *[(f'"{written}"', value)] * 3]
+        )
+
+    rows = [(number, field(), field()) for number in range(500)]
+    records = [f"{number},{name[0]},{email[0]}" for number, name, email in rows]
     put_file(tmp_path, CUSTOMERS.key("day"), line_end.join(["", "customer_id,customer_name,email", *records]))
-    in_one = LandingFolder(spark, str(tmp_path), escape, keep_empty_text=True)
-    monkeypatch.setattr(large_csv, "CHUNK_LINES", chunk_lines)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        shared_out = replace(in_one, large_file_bytes=0).records(CUSTOMERS, ["day"])
+    found = LandingFolder(spark, str(tmp_path), escape, keep_empty_text=True).records(CUSTOMERS, ["day"])
+    expected = [(number, name[1], email[1]) for number, name, email in rows]
+    assert values(found, "customer_id", "customer_name", "email") == expected
+
 
-    assert values(shared_out, "customer_id") == list(range(500))
-    assert bag(shared_out) == bag(in_one.records(CUSTOMERS, ["day"]))
+def test_line_ends_of_any_kind_give_the_same_records(spark, tmp_path):
+    texts = {
+        "crlf-then-lf": "booking_id,amount\r\n1,10\n\n2\n3,30\n",
+        "lf-then-crlf": 'booking_id,amount\n1,10\r\n\r\n2\r\n3,"30"\r\n',
+        "cr": "booking_id,amount\r1,10\r\r2,\r3,30\r",
+    }
+    for batch, text in texts.items():
+        put_file(tmp_path, BOOKINGS.key(batch), text)
+    records = LandingFolder(spark, str(tmp_path)).records(BOOKINGS, texts)
+    assert bag(records.select("booking_id", "amount")) == {(1, 10): 3, (2, None): 3, (3, 30): 3}
 
 
 def test_a_large_day_may_land_as_a_folder_of_parts(spark, tmp_path):
@@ -121,11 +132,20 @@ def test_a_large_day_may_land_as_a_folder_of_parts(spark, tmp_path):
     assert values(folder.records(BOOKINGS, [batch]), "date_str", "booking_id") == [(batch, 1), (batch, 2)]
 
 
-def test_a_part_with_another_header_is_an_error_rather_than_misread(spark, tmp_path):
+def test_each_part_is_read_by_its_own_header(spark, tmp_path):
     put_file(tmp_path, f"{BOOKINGS.key('day')}/1.csv", "amount,discount\n100,1\n")
-    put_file(tmp_path, f"{BOOKINGS.key('day')}/2.csv", "discount,amount\n1,100\n")
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        LandingFolder(spark, str(tmp_path)).records(BOOKINGS, ["day"])
+    put_file(tmp_path, f"{BOOKINGS.key('day')}/2.csv", "discount,amount\n2,200\n")
+    records = LandingFolder(spark, str(tmp_path)).records(BOOKINGS, ["day"])
+    assert values(records, "amount", "discount") == [(100, 1), (200, 2)]
+
+
+def test_a_quote_that_never_closes_fails_its_own_batch_and_is_not_cut(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "LONGEST_FIELD_CHARACTERS", 1000)
+    put_file(tmp_path, BOOKINGS.key("sound"), "booking_id,hotel_name\n1,Inn\n")
+    put_file(tmp_path, BOOKINGS.key("open"), 'booking_id,hotel_name\n1,"Inn\n' + "2,Inn\n" * 500)
+    with pytest.raises(UnreadableFiles) as raised:
+        LandingFolder(spark, str(tmp_path)).records(BOOKINGS, ["sound", "open"])
+    assert list(raised.value.reasons) == ["open"]
 
 
 def test_doubled_quotes_and_a_byte_order_mark_can_be_read(spark, tmp_path):
@@ -163,3 +183,16 @@ def test_an_office_pair_loads_once_and_a_late_file_completes_its_pair(spark, war
     assert bag(warehouse.table("office_ledger").read()) == {("east", "d"): 1, ("west", "d"): 1}
     (alert,) = warehouse.alerts().read().collect()
     assert alert.error == "Missing paired file for d" and '"office":"west"' in alert.detail
+
+
+def test_an_unchanged_office_refusal_and_a_loaded_pair_are_not_parsed_again(spark, warehouse):
+    pair = {feed.key("d"): file_of(feed, booking() | customer()) for feed in (BOOKINGS, CUSTOMERS)}
+    files = {f"offices/{office}/{key}": text for office in ("east", "west") for key, text in pair.items()}
+    table = upload_table(spark, files | {f"offices/west/{BOOKINGS.key('d')}": ""})
+    uploads.load_offices(table, warehouse)
+    untouchable = materialize(table).withColumn("csv_text", F.expr("CAST(raise_error(object_key) AS STRING)"))
+    assert values(uploads.load_offices(untouchable, warehouse), "office") == ["east"]
+    assert warehouse.alerts().read().count() == 1
+
+    mended = upload_table(spark, files).withColumn("arrived_at", F.expr("arrived_at + INTERVAL 1 HOUR"))
+    assert values(uploads.load_offices(mended, warehouse), "office") == ["east", "west"]

@@ -15,6 +15,10 @@ from daybook.plans import (
     loads_sql,
     quarantine,
     quarantine_sql,
+    retention,
+    retention_sql,
+    rollback,
+    rollback_sql,
     uploads,
     uploads_sql,
 )
@@ -56,6 +60,8 @@ EXPECTED = {
     loads.load_restart_after_stop: loads_sql.DAILY_LOAD_DIMENSION,
     loads.reprocess_resent_batches: loads_sql.REPROCESS_RESENT_BATCHES,
     loads.ledger_commit: loads_sql.LEDGER_COMMIT,
+    rollback.batch_rollback: rollback_sql.ROLLBACK_CHANGES,
+    retention.customer_retention_purge: retention_sql.RETAINED_HISTORY,
     uploads.csv_pairs_to_fact: uploads_sql.CSV_PAIRS_TO_FACT,
     uploads.csv_pair_refusals: uploads_sql.CSV_PAIR_REFUSALS,
     uploads.booking_csv_ingest: uploads_sql.BOOKING_CSV_INGEST,
@@ -134,6 +140,8 @@ CORE_JOBS = [
 TWO_STEP_JOBS = [
     loads.first_load_bootstrap,
     loads.ledger_commit,
+    rollback.batch_rollback,
+    retention.customer_retention_purge,
     uploads.csv_pairs_to_fact,
     facts.fact_schema_evolution,
     history.scd2_merge_metrics,
