@@ -8,6 +8,7 @@ from daybook.operators.alerts import ALERT_SOURCE, EVENT_WEEK
 from daybook.plans.events import outbox_for, post_notifications
 from daybook.schemas import LONG, TEXT, TIME, schema_of
 from daybook.sources.datasets import stream_table
+from daybook.sources.scratch import materialize
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.deliveries import Piece, drain, drain_with_journal
 
@@ -17,6 +18,7 @@ _KIND = ["job_name", "detail_type"]
 _BURST = [*_KIND, "first_at", "last_at"]
 # A burst's alerts are counted per batch, so that bursts can unite without counting a batch twice.
 _PARTS = schema_of(job_name=TEXT, detail_type=TEXT, first_at=TIME, last_at=TIME, date_str=TEXT, alerts=LONG)
+_PART_WEEK = EVENT_WEEK.replace("event_time", "first_at")
 
 
 def stream_alert_routing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,48 +41,67 @@ def job_alerts(bus_events: DataFrame) -> DataFrame:
     )
 
 
-def fold_in(parts: DataFrame, alerts: DataFrame) -> DataFrame:
-    """The burst parts after new alerts have extended, united or added to them.
+def fold(parts: DataFrame, scope: list[str]) -> DataFrame:
+    """Burst parts, with those united that agree in ``scope`` and that no quiet gap separates.
 
     Whatever starts within one half hour of the clock belongs to one burst. So the window that finds
     the quiet gaps sees a row per half hour, however many alerts a job raises.
     """
-    moments = alerts.selectExpr(
-        *_KIND, "event_time AS first_at", "event_time AS last_at", "date_str", "1L AS alerts"
-    )
     slot = f"(first_at - TIMESTAMP_NTZ '0001-01-01 00:00:00') DIV {_QUIET}"
-    slotted = parts.unionByName(moments).withColumn("slot", F.expr(slot))
+    slotted = parts.withColumn("slot", F.expr(slot))
 
-    timeline = Window.partitionBy(*_KIND).orderBy("slot")
+    timeline = Window.partitionBy(*scope).orderBy("slot")
     noisy_until = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    burst = Window.partitionBy(*_KIND, "burst_no")
+    burst = Window.partitionBy(*scope, "burst_no")
     bounds = (
-        slotted.groupBy(*_KIND, "slot")
+        slotted.groupBy(*scope, "slot")
         .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
         .withColumn("after_gap", F.col("first_at") > noisy_until + F.expr(_QUIET))
         .withColumn("burst_no", F.count_if("after_gap").over(timeline))
         .withColumns({"first_at": F.min("first_at").over(burst), "last_at": F.max("last_at").over(burst)})
     )
     return (
-        slotted.groupBy(*_KIND, "slot", "date_str")
+        slotted.groupBy(*scope, "slot", "date_str")
         .agg(F.sum("alerts").alias("alerts"))
-        .join(bounds, [*_KIND, "slot"])
+        .join(bounds, [*scope, "slot"])
         .groupBy(*_BURST, "date_str")
         .agg(F.sum("alerts").alias("alerts"))
     )
 
 
+def fold_in(parts: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The parts of some weeks after new alerts have extended, united or added to those near them."""
+    moments = alerts.selectExpr(
+        *_KIND, "event_time AS first_at", "event_time AS last_at", "date_str", "1L AS alerts"
+    )
+    parts, moments = (rows.withColumn("week", F.expr(_PART_WEEK)) for rows in (parts, moments))
+    scope = [*_KIND, "week"]
+    reach = moments.groupBy(scope).agg(
+        F.expr(f"min(first_at) - {_QUIET} AS since"), F.expr(f"max(last_at) + {_QUIET} AS until")
+    )
+    stored, is_near = parts.join(reach, scope, "left"), "(last_at >= since AND first_at <= until) IS TRUE"
+    near = stored.where(is_near).select(parts.columns)
+    far = stored.where(f"NOT ({is_near})").select(_PARTS.names)
+    return fold(near.unionByName(moments), scope).unionByName(far)
+
+
 def track_bursts(bus_events: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Bring a warehouse's bursts up to date from a stream of bus events, and return them."""
-    parts = warehouse.table("burst_parts", schema=_PARTS)
+    """Bring a warehouse's bursts up to date from a stream of bus events, and return them.
+
+    They are stored by week, and a delivery rewrites only the weeks of its unseen alerts. A burst that
+    runs into the next week is stored in two parts, which are united when the bursts are read.
+    """
+    parts = warehouse.table("burst_parts", schema=_PARTS, partition_by=_PART_WEEK)
 
     def take(piece: Piece) -> None:
-        if not piece.is_in(parts):
-            unseen = piece.rows.join(piece.earlier(), "event_id", "left_anti")
-            parts.overwrite(fold_in(parts.read(), unseen), piece.receipt)
+        if piece.is_in(parts):
+            return
+        unseen = materialize(piece.rows.join(piece.earlier(), "event_id", "left_anti"))
+        if weeks := [week for (week,) in unseen.select(F.expr(EVENT_WEEK)).distinct().collect()]:
+            parts.write(fold_in(parts.read(weeks), unseen), replace=weeks, notes=piece.receipt)
 
     drain_with_journal(bus_events, warehouse, "alert_bursts", take, job_alerts, partition_by=EVENT_WEEK)
-    bursts = parts.read().groupBy(_BURST)
+    bursts = fold(parts.read(), _KIND).groupBy(_BURST)
     return bursts.agg(F.sum("alerts").alias("alerts"), F.count("date_str").alias("batches"))
 
 

@@ -22,60 +22,78 @@ from daybook.operators.csv_records import typed_records
 from daybook.operators.partitioning import on_all_cores
 from daybook.plans.daily_load import DailyLoad
 from daybook.plans.loads import continued_load
+from daybook.plans.merge_order import merge_order
+from daybook.plans.table_updates import write_upsert
 from daybook.schemas import FEEDS, TEXT, Feed, schema_of
 from daybook.session import side_by_side
-from daybook.sources.datasets import stream_table
+from daybook.sources.datasets import batches_in, stream_table
+from daybook.sources.scratch import materialize
 from daybook.sources.tables import Journal
 from daybook.sources.warehouse import Warehouse
-from daybook.streaming.deliveries import Delivery, drain, few_state_stores, start
+from daybook.streaming.deliveries import Delivery, drain, start, state_stores
 
 
-def track_pairs(objects: DataFrame, warehouse: Warehouse) -> DataFrame:
+def track_pairs(objects: DataFrame, warehouse: Warehouse, state_partitions: int | None = None) -> DataFrame:
     """Bring the table ``file_pairs`` up to date from a stream of stored objects, and return it.
 
     It says per source folder and batch when each file first came, and when both had. Spark keeps
-    that row as state, which is how a file waits for its partner across stops.
+    that row as state, which is how a file waits for its partner across stops. ``state_partitions`` is
+    fixed at the first start; allow one per million pairs to come. A delivery rewrites only its own batches.
     """
-    pairs = pair_files(daily_files(objects), ["prefix", "date_str"]).withColumns(
+    key = ["prefix", "date_str"]
+    pairs = pair_files(daily_files(objects), key).withColumns(
         {"ready_at": paired_at(), "status": F.when(is_paired(), READY).otherwise(MISSING_PAIR)}
     )
-    table = warehouse.table("file_pairs", schema=pairs.schema)
+    table = warehouse.table("file_pairs", schema=pairs.schema, partition_by="date_str")
 
     def take(delivery: Delivery) -> None:
-        table.overwrite(delivery.rows)
+        touched = materialize(delivery.rows)
+        write_upsert(table, touched, batches_in(touched), key)
 
-    with few_state_stores(warehouse.spark):
-        tracking = start(pairs, warehouse.checkpoint("file_pairs"), take, "complete")
+    with state_stores(warehouse.spark, state_partitions):
+        tracking = start(pairs, warehouse.checkpoint("file_pairs"), take, "update")
     tracking.awaitTermination()
     return table.read()
 
 
-def stream_pair_readiness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_pair_readiness(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Watch the object notices and report when each folder's batches got their second file."""
     notices = stream_table(spark, data_dir, "arrival_events")
-    return track_pairs(announced_objects(notices), Warehouse.at(spark, output_dir))
+    return track_pairs(announced_objects(notices), Warehouse.at(spark, output_dir), state_partitions)
 
 
 def load_when_ready(objects: DataFrame, job: DailyLoad, every: str | None = None) -> StreamingQuery:
-    """Start running the daily job for each batch once a stream of stored objects has both its files.
+    """Start running the daily job once for each batch, when a stream of stored objects has both its files.
 
-    The batches of one delivery load in the order in which they became ready. A repeated object or
-    delivery offers a batch again, and the ledger turns it away.
+    The history takes the batches in the order in which they became ready, however the objects are
+    delivered. If a late one moves a batch ahead of some that are loaded, those are merged again after it.
     """
 
     def take(delivery: Delivery) -> None:
-        ready = sorted(delivery.rows.where(is_paired()).select(paired_at(), "date_str").collect())
-        if ready:
-            job.load({batch: True for _, batch in ready})
-
-    with few_state_stores(job.warehouse.spark):
+        offers = job.warehouse.table(f"{job.job_name}_offers")
+        ready = delivery.rows.where(is_paired()).select("date_str", paired_at()).collect()
+        ready_at = offers.notes.get("ready_at", {}) | {batch: time.isoformat() for batch, time in ready}
+        offered_in = {batch: delivery.number for batch, _ in ready} | offers.notes.get("offered_in", {})
+        if ready_at != offers.notes.get("ready_at", {}):
+            offers.note({"ready_at": ready_at, "offered_in": offered_in, **delivery.receipt})
+        # Only a delivery that changes a ready time leaves its receipt, and it has work even if it is repeated.
+        if not delivery.is_in(offers):
+            return
+        ranks = {batch: (time, batch) for batch, time in ready_at.items()}
+        merged = {entry.batch for entry in merge_order(job.warehouse.history())}
+        due = [batch for _, batch in sorted(ranks.values()) if offered_in[batch] == delivery.number]
+        job.commit(job.admit({batch: True for batch in due if batch not in merged}, stamps=ready_at), ranks)
+
+    with state_stores(job.warehouse.spark):
         return start(landed_pairs(objects), job.warehouse.checkpoint(job.job_name), take, "update", every)
 
 
 def event_driven_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Trigger and daily job as one stream over the object notices; returns the customer history.
 
-    Notices can be stored days out of order, so all that are waiting are taken in one delivery.
+    All waiting notices are taken in one delivery, so that those out of order cost no second merge.
     """
     job = continued_load(spark, data_dir, output_dir)
     notices = stream_table(spark, data_dir, "arrival_events", delivery_bytes=None)

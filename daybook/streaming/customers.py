@@ -1,63 +1,97 @@
-"""A customer history kept from batches that may arrive in any order."""
+"""A customer history kept from batches that may arrive in any order.
+
+The history, its starting rows and the journal of deliveries are all stored in buckets by a hash of the
+customer id. A delivery reads and rewrites only the buckets of its own customers.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.operators.partitioning import skew_join
-from daybook.operators.scd2 import CLOSE_AND_OPEN, MergeRule, merge_history, mergeable_rows
-from daybook.plans.table_updates import write_merge
+from daybook.operators.scd2 import CLOSE_AND_OPEN, IS_OPEN, MergeRule, merge_history, mergeable_rows
+from daybook.schemas import HISTORY
+from daybook.session import side_by_side
 from daybook.sources.datasets import read_table, stream_table
-from daybook.sources.warehouse import Warehouse
+from daybook.sources.scratch import materialize
+from daybook.sources.warehouse import CLOSED, OPEN, Warehouse
 from daybook.streaming.deliveries import Piece, drain_with_journal
 
+BUCKETS = 16
+
+# Rows without an id match nothing, in whatever order they come. Their bucket is only ever added to.
+_ANONYMOUS = "anonymous"
 _NEWEST_BATCH = "newest_batch"
 
 
 def keep_history(
-    customers: DataFrame, start: DataFrame, warehouse: Warehouse, rule: MergeRule = CLOSE_AND_OPEN
+    customers: DataFrame,
+    start: DataFrame,
+    warehouse: Warehouse,
+    rule: MergeRule = CLOSE_AND_OPEN,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Keep a warehouse's history as if the streamed batches had come in order, and return it.
+    """Keep the table ``streamed_history`` as if the streamed batches had come in order, and return it.
 
-    ``start`` is that history as it was before the stream's first delivery. Batches newer than all
-    before them are simply merged. When an older one arrives, its customers' histories are worked
-    out again from ``start`` and the journal of everything delivered.
+    It begins as ``start``. Batches newer than all before them are simply merged. When an older one arrives,
+    its customers' histories are worked out again from ``start`` and the journal. ``buckets`` is fixed at
+    the first start; allow one per gigabyte of history to come.
     """
-    history = warehouse.history()
+    buckets = warehouse.table("streamed_history_start").notes.get("buckets", buckets)
+    bucket = f"IF(customer_id IS NULL, '{_ANONYMOUS}', CAST(pmod(xxhash64(customer_id), {buckets}) AS STRING))"
+    state_and_bucket = f"IF({IS_OPEN}, '{OPEN}-', '{CLOSED}-') || {bucket}"
+    origin = warehouse.table("streamed_history_start", schema=HISTORY, partition_by=bucket)
+    history = warehouse.table("streamed_history", schema=HISTORY, partition_by=state_and_bucket)
+
+    def by_bucket(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.expr(bucket)).hint("rebalance", "bucket").drop("bucket")
+
+    for table in (origin, history):
+        if not table.exists:
+            table.write(by_bucket(start), notes={"buckets": buckets})
 
     def take(piece: Piece) -> None:
         if piece.is_in(history):
             return
+        touched = [name for name in piece.partitions if name != _ANONYMOUS]
         newest = history.notes.get(_NEWEST_BATCH)
-        notes = {**piece.receipt, _NEWEST_BATCH: max(newest or "", *piece.partitions)}
-        if newest is None or min(piece.partitions) > newest:
-            write_merge(history, mergeable_rows(piece.rows), rule, notes)
+        first, last = piece.rows.agg(F.min("date_str"), F.max("date_str")).first()
+        replaced = [f"{OPEN}-{name}" for name in touched]
+        if newest is None or first > newest:
+            rows = merge_history(history.read(replaced), mergeable_rows(piece.rows), rule)
         else:
-            delivered = piece.journal.read().unionByName(piece.rows)
-            history.overwrite(_corrected(history.read(), start, delivered, piece.rows, rule), notes)
+            replaced += [f"{CLOSED}-{name}" for name in touched]
+            rows = _corrected(
+                history.read(replaced), origin.read(touched), piece.journal.read(touched), piece.rows, rule
+            )
+        history.write(by_bucket(rows), replaced, {**piece.receipt, _NEWEST_BATCH: max(newest or "", last)})
 
-    drain_with_journal(customers, warehouse, "customer_history", take)
+    drain_with_journal(customers, warehouse, "streamed_history", take, by_bucket, bucket, scattered=True)
     return history.read()
 
 
 def _corrected(
-    history: DataFrame, start: DataFrame, delivered: DataFrame, late: DataFrame, rule: MergeRule
+    history: DataFrame, start: DataFrame, earlier: DataFrame, late: DataFrame, rule: MergeRule
 ) -> DataFrame:
-    """The history with the customers of the late rows, and the rows without an id, merged anew."""
-    affected = late.select("customer_id").distinct()
+    """Some buckets of the history, with the customers of the late rows merged anew."""
+    affected = materialize(late.select("customer_id").distinct())
 
     def theirs(rows: DataFrame) -> DataFrame:
-        identified = skew_join(rows, affected, ["customer_id"], "left_semi")
-        return identified.unionByName(rows.where("customer_id IS NULL"))
+        return materialize(skew_join(rows, affected, ["customer_id"], "left_semi"))
 
-    others = skew_join(history.where("customer_id IS NOT NULL"), affected, ["customer_id"], "left_anti")
-    return others.unionByName(merge_history(theirs(start), mergeable_rows(theirs(delivered)), rule))
+    start, earlier = side_by_side(history.sparkSession, partial(theirs, start), partial(theirs, earlier))
+    others = skew_join(history, affected, ["customer_id"], "left_anti")
+    return others.unionByName(merge_history(start, mergeable_rows(earlier.unionByName(late)), rule))
 
 
 def stream_history_late_batches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
     """Merge streamed customer batches into the stored history, whatever order they come in."""
     return keep_history(
         stream_table(spark, data_dir, "customer_feed", delivery_bytes=None),
         read_table(spark, data_dir, "stored_customers"),
-        Warehouse.at(spark, output_dir).adopt_tables(data_dir),
+        Warehouse.at(spark, output_dir),
+        buckets=buckets,
     )

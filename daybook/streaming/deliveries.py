@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.sources.tables import Journal, Table
+from daybook.sources.scratch import interim_results
+from daybook.sources.tables import Table
 from daybook.sources.warehouse import Warehouse
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -44,7 +45,7 @@ class Delivery:
 class Piece(Delivery):
     """A delivery whose rows are written and about to enter some ``partitions`` of a journal."""
 
-    journal: Journal
+    journal: Table
     partitions: list[str]
 
     def earlier(self) -> DataFrame:
@@ -70,7 +71,8 @@ def start(
 
     def deliver(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        take(Delivery(rows, stream_id or checkpoint, number))
+        with interim_results():
+            take(Delivery(rows, stream_id or checkpoint, number))
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(deliver)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -78,17 +80,18 @@ def start(
 
 
 @contextmanager
-def few_state_stores(spark: SparkSession) -> Iterator[None]:
-    """Give a stream that is started in this block at most one state store per core.
+def state_stores(spark: SparkSession, count: int | None = None) -> Iterator[None]:
+    """Give a stream that first starts in this block ``count`` state stores, by default at most one per core.
 
     A stream keeps a store for each shuffle partition of its first start, and saves all of them at
     every delivery. For small state that can take longer than the work.
     """
-    partitions, cores = int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism
-    if partitions <= cores:
+    partitions = int(spark.conf.get(_PARTITIONS))
+    count = count or min(partitions, spark.sparkContext.defaultParallelism)
+    if count == partitions:
         yield
         return
-    spark.conf.set(_PARTITIONS, cores)
+    spark.conf.set(_PARTITIONS, count)
     try:
         yield
     finally:
@@ -107,13 +110,16 @@ def drain_with_journal(
     take: Callable[[Piece], None],
     condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     partition_by: str = "date_str",
+    scattered: bool = False,
 ) -> None:
     """``drain`` a stream that has to remember its rows, or what ``condense`` makes of each delivery.
 
     A piece enters the journal only after ``take`` has dealt with it. So after a stop ``take`` may
-    see the same piece, and the same earlier rows, once more.
+    see the same piece, and the same earlier rows, once more. If the rows of a delivery are ``scattered``
+    over most partitions, each partition gets files of its own.
     """
-    journal = warehouse.journal(f"{name}_journal", partition_by, schema=condense(stream).schema)
+    open_table = warehouse.table if scattered else warehouse.journal
+    journal = open_table(f"{name}_journal", partition_by=partition_by, schema=condense(stream).schema)
 
     def remember(delivery: Delivery) -> None:
         if delivery.is_in(journal):

@@ -2,13 +2,17 @@
 
 import os
 import random
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
+from daybook.schemas import FEEDS, OPEN_END
 from daybook.sources.datasets import stream_table
+from daybook.sources.tables import Journal
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming import (
     alerts,
@@ -21,13 +25,15 @@ from daybook.streaming import (
     customers_sql,
 )
 from daybook.streaming.deliveries import drain
-from tests.awkward_data import awkward_tables
+from tests.awkward_data import awkward_tables, notice
 from tests.support import (
     add_file,
     assert_matches_sql,
     booking,
+    customer,
     settings,
     stopped_before_commit_to,
+    values,
     write_tables,
 )
 
@@ -37,12 +43,6 @@ def at_random(rows):
     return [shuffled[start::3] for start in range(3)]
 
 
-def by_time_of_receipt(rows):
-    times = sorted({row["received_at"] for row in rows})
-    third = {time: 3 * index // len(times) for index, time in enumerate(times)}
-    return [[row for row in rows if third[row["received_at"]] == part] for part in range(3)]
-
-
 def with_late_batches(rows):
     """Whole batches: two deliveries in order, then the third of the batches that they skipped."""
     batches = sorted({row["date_str"] for row in rows})
@@ -78,16 +78,15 @@ STREAMS = [
         customers.stream_history_late_batches,
         customers_sql.HISTORY_IN_BATCH_ORDER,
         ("customer_feed",),
-        "customer_history_journal",
+        "streamed_history_journal",
         with_late_batches,
     ),
     Stream(alerts.stream_alert_bursts, alerts_sql.ALERT_BURSTS, BUS, "alert_bursts_journal"),
     Stream(alerts.stream_alert_routing, alerts_sql.OUTBOX, BUS, "outbox"),
     Stream(arrivals.stream_pair_readiness, arrivals_sql.PAIR_READINESS, NOTICES, "file_pairs"),
     Stream(arrivals.stream_csv_landing, arrivals_sql.LANDED_RECORDS, ("csv_uploads",), "landed_customers"),
-    Stream(
-        arrivals.event_driven_load, arrivals_sql.EVENT_DRIVEN_HISTORY, NOTICES, "ledger", by_time_of_receipt
-    ),
+    Stream(arrivals.event_driven_load, arrivals_sql.EVENT_DRIVEN_HISTORY, NOTICES, "ledger"),
+    Stream(arrivals.event_driven_load, arrivals_sql.EVENT_DRIVEN_HISTORY, NOTICES, "customer_history"),
 ]
 
 
@@ -148,3 +147,107 @@ def test_a_backlog_is_taken_in_deliveries_of_limited_size(spark, tmp_path, wareh
     (figures,) = bookings.monitor_quality(stream, warehouse).collect()
     assert (figures.row_count, figures.repeated_ids, figures.passed) == (6, 2, False)
     assert warehouse.table("quality_figures").version == 3
+
+
+def announcing(batch, day):
+    return [
+        {
+            "event_id": 10 * day + number,
+            "received_at": datetime(2025, 3, day),
+            "payload": notice(feed.key(batch)),
+        }
+        for number, feed in enumerate(FEEDS)
+    ]
+
+
+def files_of(warehouse, table):
+    return set(warehouse.table(table).read().inputFiles())
+
+
+def partitions_in(files):
+    return {Path(file).parent.name.removeprefix("partition=") for file in files}
+
+
+def test_late_notices_put_batches_in_their_place_and_repeats_change_nothing(spark, tmp_path, warehouse):
+    stored, a, b = (date(2025, month, 1) for month in (1, 2, 3))
+    data_dir = write_tables(
+        tmp_path / "data",
+        stored_customers=[customer(valid_from=stored)],
+        booking_feed=[booking(date_str="a"), booking(date_str="b")],
+        customer_feed=[customer(date_str="a", valid_from=a), customer(date_str="b", valid_from=b)],
+    )
+
+    def history_after(notices):
+        add_file(data_dir, "arrival_events", notices)
+        return values(arrivals.event_driven_load(spark, data_dir, warehouse.path), "valid_from", "valid_to")
+
+    assert history_after(announcing("b", 3)) == [(stored, b)]
+    assert history_after(announcing("a", 2)) == [(stored, a), (b, OPEN_END)]
+    assert history_after(announcing("b", 1)) == [(stored, b), (a, OPEN_END)]
+    version = warehouse.history().version
+    history_after(announcing("a", 2))
+    assert warehouse.history().version == version and not warehouse.alerts().exists
+    assert sorted(warehouse.ledger().batches) == values(warehouse.fact().read(), "date_str") == ["a", "b"]
+
+
+def test_one_notice_rewrites_only_the_pairs_of_its_batch(spark, tmp_path, warehouse):
+    data_dir = write_tables(tmp_path / "data", arrival_events=[*announcing("a", 1), announcing("b", 2)[0]])
+    arrivals.stream_pair_readiness(spark, data_dir, warehouse.path, state_partitions=3)
+    before = files_of(warehouse, "file_pairs")
+    add_file(data_dir, "arrival_events", announcing("b", 2)[1:])
+    assert values(arrivals.stream_pair_readiness(spark, data_dir, warehouse.path), "status") == ["ready"] * 2
+    assert partitions_in(before ^ files_of(warehouse, "file_pairs")) == {"b"}
+    assert len(list(Path(warehouse.checkpoint("file_pairs"), "state/0").glob("[0-9]*"))) == 3
+
+
+def test_a_late_customer_rewrites_only_their_bucket(spark, tmp_path, warehouse):
+    everyone = [customer(customer_id=number, date_str="b") for number in range(200)]
+    data_dir = write_tables(tmp_path / "data", stored_customers=everyone, customer_feed=everyone)
+    customers.stream_history_late_batches(spark, data_dir, warehouse.path)
+    before = files_of(warehouse, "streamed_history")
+    add_file(data_dir, "customer_feed", [customer(date_str="a", valid_from=date(2025, 1, 1))])
+    assert customers.stream_history_late_batches(spark, data_dir, warehouse.path, buckets=3).count() == 202
+    rewritten = partitions_in(before ^ files_of(warehouse, "streamed_history"))
+    assert len(partitions_in(before)) == customers.BUCKETS and len(
+        {name.split("-")[1] for name in rewritten}
+    ) == 1
+
+
+def test_an_alert_rewrites_only_its_week_and_a_burst_may_span_two(spark, tmp_path, warehouse):
+    def alert(minutes):
+        time = datetime(2025, 3, 3) + timedelta(minutes=minutes)
+        kind = {"source": "custom.glue", "detail_type": "A", "detail": '{"job_name": "load"}'}
+        return {"event_id": minutes, "event_time": time, **kind}
+
+    def deliver(*minutes):
+        add_file(tmp_path, "bus_events", list(map(alert, minutes)))
+        bursts = alerts.stream_alert_bursts(spark, str(tmp_path), warehouse.path)
+        return values(bursts, "alerts"), files_of(warehouse, "burst_parts")
+
+    counts, files = deliver(-20, 40, 5000)
+    assert counts == [1, 1, 1] and deliver(40) == (counts, files)
+    counts, later_files = deliver(10)
+    assert counts == [1, 3] and partitions_in(files ^ later_files) == {"2025-03-03"}
+
+
+def test_deduplication_shuffles_only_the_earlier_rows_with_a_delivered_id(
+    spark, tmp_path, warehouse, monkeypatch, capsys
+):
+    data_dir = write_tables(
+        tmp_path / "data", booking_feed=[booking(booking_id=number) for number in range(5000)]
+    )
+    bookings.stream_booking_dedup(spark, data_dir, warehouse.path)
+    add_file(data_dir, "booking_feed", [booking(booking_id=0), booking(booking_id=4999, amount=1)])
+    draft, shuffled = Journal.draft, []
+
+    def measured_draft(table, rows):
+        rows.collect()
+        rows.explain("formatted")
+        shuffled.extend(
+            map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out))
+        )
+        return draft(table, rows)
+
+    monkeypatch.setattr(Journal, "draft", measured_draft)
+    assert bookings.stream_booking_dedup(spark, data_dir, warehouse.path).count() == 5001
+    assert shuffled and max(shuffled) <= 4
