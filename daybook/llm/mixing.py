@@ -5,7 +5,8 @@ still missing are spread over them as unequal inclusion probabilities. Documents
 odds divided by inclusion odds and taken in that order until the sample has its size, which is fixed in
 words. So a source misses its target by half a document at most.
 
-The sample is a cutoff rank per source, found from sums over bands of ranks. No source is sorted as a whole.
+The sample is a cutoff rank per source, found from sums over bands of ranks. No source is sorted as a whole,
+and the only windows without a partition see one row per source.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,9 @@ from daybook.operators.partitioning import skew_join
 from daybook.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-RANK_BANDS = 1 << 14
+
+# The search for a cutoff narrows the ranks down to one band, then to one band of that, before it sorts any.
+BANDS, NARROWINGS = 256, 2
 
 
 @dataclass(frozen=True, eq=False)
@@ -143,17 +146,22 @@ def _ranked(measured: DataFrame, chances: DataFrame) -> DataFrame:
 
 def _cutoffs(measured: DataFrame, chances: DataFrame) -> DataFrame:
     """Per source, the rank below which the documents hold the number of words nearest to the sample size."""
-    ranked = _ranked(measured, chances).where("chance > 0").withColumn(
-        "band", F.floor(F.col("rank") * RANK_BANDS)
-    )
-    bands = ranked.groupBy("origin", "sample_size", "band").agg(F.sum("size").alias("words"))
-    missing = "sample_size + words - sum(words) OVER (PARTITION BY origin ORDER BY band)"
-    last_bands = bands.withColumn("missing", F.expr(missing)).where("missing >= 0 AND missing < words")
+    ranked = _ranked(measured, chances).where("chance > 0")
+    inside = ranked.selectExpr("origin", "rank", "size", "sample_size AS missing")
+    words_so_far = "sum(words) OVER (PARTITION BY origin ORDER BY band)"
+    for level in range(1, NARROWINGS + 1):
+        banded = inside.withColumn("band", F.floor(F.col("rank") * BANDS**level))
+        last_bands = materialize(
+            banded.groupBy("origin", "missing", "band")
+            .agg(F.sum("size").alias("words"))
+            .withColumn("missing", F.expr(f"missing + words - {words_so_far}"))
+            .where("missing >= 0 AND missing < words")
+        )
+        inside = banded.drop("missing").join(last_bands.drop("words"), ["origin", "band"])
 
-    inside = ranked.join(materialize(last_bands.select("origin", "band", "missing")), ["origin", "band"])
     ranks = inside.groupBy("origin", "band", "missing", "rank").agg(F.sum("size").alias("words"))
     overshoots = "sum(words) OVER (PARTITION BY origin ORDER BY rank) - words / 2 > missing"
-    limits = ranks.selectExpr("origin", f"IF({overshoots}, rank, (band + 1) / {RANK_BANDS}) AS cutoff")
+    limits = ranks.selectExpr("origin", f"IF({overshoots}, rank, (band + 1) / {BANDS**NARROWINGS}) AS cutoff")
     return limits.groupBy("origin").agg(F.min("cutoff").alias("cutoff"))
 
 
