@@ -40,6 +40,8 @@ log = logging.getLogger(__name__)
 _STATUS = schema_of(date_str=TEXT, status=TEXT)
 # The history's note on its last load: the batches, and the ledger version that lacked them.
 _LAST_LOAD = "last_load"
+# The fact table's note on its version before each batch's first upsert, which a restart may repeat.
+VERSION_BEFORE = "version_before"
 
 
 @dataclass(frozen=True)
@@ -191,7 +193,7 @@ class DailyLoad:
         The batches that have ``ranks`` take effect in that order, even if some were merged before.
         """
         batches, history, fact = admission.accepted, admission.history, self.warehouse.fact()
-        new = [Merged(batch, admission.reading.read_at, fact.version, history.version) for batch in batches]
+        new = [Merged(batch, admission.reading.read_at, history.version) for batch in batches]
         order = _by_rank([*merge_order(history), *new], ranks or {})
         if order == merge_order(history):
             return
@@ -204,7 +206,8 @@ class DailyLoad:
         fact_draft, (history_draft, notes) = side_by_side(
             self.warehouse.spark, draft_facts, lambda: self.draft_history(history, order, customers)
         )
-        fact.publish(fact_draft, replace=batches)
+        before = dict.fromkeys(batches, fact.version) | fact.notes.get(VERSION_BEFORE, {})
+        fact.publish(fact_draft, replace=batches, notes={VERSION_BEFORE: before})
         notes[_LAST_LOAD] = {"batches": list(batches), "ledger_version": admission.ledger.version}
         history_draft.table.publish(history_draft, replace=[OPEN], notes=notes)
 
@@ -256,7 +259,7 @@ class DailyLoad:
         batches = [entry.batch for entry in merged]
         files = landed_pairs(self.source.listing()).where(F.col("date_str").isin(batches))
         changed_at = dict(files.dropna(subset="customers_at").select("date_str", "customers_at").collect())
-        for batch, read_at, *_ in merged:
+        for batch, read_at, _ in merged:
             is_replaced = batch in changed_at and read_at < changed_at[batch].isoformat() <= _now()
             if is_replaced or batches.count(batch) > 1:
                 raise DaybookError(f"{batch} can't be merged again: its customer file was replaced")

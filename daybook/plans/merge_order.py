@@ -13,14 +13,13 @@ _NOTE = "merge_order"
 
 
 class Merged(NamedTuple):
-    """One loaded batch: when it was read, in UTC, and the versions of the two tables that it was applied to.
+    """One loaded batch: when it was read, in UTC, and the version of the history that it was applied to.
 
     Batches that were merged in one pass share their ``history_version``.
     """
 
     batch: str
     read_at: str
-    fact_version: int
     history_version: int
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.errors import DaybookError
-from daybook.plans.daily_load import DailyLoad
+from daybook.plans.daily_load import VERSION_BEFORE, DailyLoad
 from daybook.plans.loads import continued_load
 from daybook.plans.merge_order import merge_order
 from daybook.sources.scratch import interim_results
@@ -26,11 +26,12 @@ def withdraw(job: DailyLoad, batch: str) -> None:
     ledger, order = job.settled_ledger(history), merge_order(history)
     if batch not in ledger.batches:
         return
-    if own := [entry for entry in order if entry.batch == batch]:
+    others = [entry for entry in order if entry.batch != batch]
+    if others != order:
         fact = job.warehouse.fact()
         with interim_results():
-            draft, notes = job.draft_history(history, [entry for entry in order if entry.batch != batch])
-        fact.write(fact.rewound(own[0].fact_version).read([batch]), replace=[batch])
+            draft, notes = job.draft_history(history, others)
+        fact.write(fact.rewound(fact.notes[VERSION_BEFORE][batch]).read([batch]), replace=[batch])
         draft.table.publish(draft, replace=[OPEN], notes=notes | {_WITHDRAWN: [batch, history.version + 1]})
     elif history.notes.get(_WITHDRAWN) != [batch, history.version]:
         raise DaybookError(

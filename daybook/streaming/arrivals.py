@@ -78,7 +78,7 @@ def load_when_ready(objects: DataFrame, job: DailyLoad, every: str | None = None
         offered_in = {batch: delivery.number for batch, _ in ready} | offers.notes.get("offered_in", {})
         if ready_at != offers.notes.get("ready_at", {}):
             offers.note({"ready_at": ready_at, "offered_in": offered_in, **delivery.receipt})
-        # Only a delivery that changes a ready time leaves its receipt, and it has work even if it is repeated.
+        # Only a delivery that changes a ready time leaves a receipt. It has work even when repeated.
         if not delivery.is_in(offers):
             return
         ranks = {batch: (time, batch) for batch, time in ready_at.items()}

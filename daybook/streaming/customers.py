@@ -39,7 +39,7 @@ def keep_history(
     the first start; allow one per gigabyte of history to come.
     """
     buckets = warehouse.table("streamed_history_start").notes.get("buckets", buckets)
-    bucket = f"IF(customer_id IS NULL, '{_ANONYMOUS}', CAST(pmod(xxhash64(customer_id), {buckets}) AS STRING))"
+    bucket = f"IF(customer_id IS NULL, '{_ANONYMOUS}', STRING(pmod(xxhash64(customer_id), {buckets})))"
     state_and_bucket = f"IF({IS_OPEN}, '{OPEN}-', '{CLOSED}-') || {bucket}"
     origin = warehouse.table("streamed_history_start", schema=HISTORY, partition_by=bucket)
     history = warehouse.table("streamed_history", schema=HISTORY, partition_by=state_and_bucket)

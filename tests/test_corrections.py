@@ -51,7 +51,11 @@ def state_of(job):
 
 
 def test_a_withdrawal_leaves_what_the_other_batches_give_wherever_it_stops(loaded):
-    job = loaded("ab", "c")
+    job = loaded()
+    with stopped_before_commit_to("customer_history"):
+        job.load({"a": True, "b": True})
+    job.load({"a": True, "b": True})
+    job.load({"c": True})
     for stop in ("customer_history", "ledger"):
         with stopped_before_commit_to(stop):
             withdraw(job, "b")
