@@ -29,7 +29,7 @@ from daybook.sources.warehouse import Warehouse
 def load(options: Namespace) -> None:
     """Load the landed batches that the ledger lacks, or the one that an object key names."""
     with _daily_load(options) as job:
-        _conclude(job.load_object(options.key) if options.key else job.catch_up())
+        _conclude(job.load_object(options.key) if options.key else job.catch_up(options.retry))
 
 
 def reprocess(options: Namespace) -> None:
@@ -141,7 +141,9 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(load, landing, warehouse, loading).add_argument("--key", help="the key of either file of one batch")
+    catching_up = add(load, landing, warehouse, loading)
+    catching_up.add_argument("--key", help="the key of either file of one batch")
+    catching_up.add_argument("--retry", action="store_true", help="also try refused files that are unchanged")
     add(reprocess, landing, warehouse, loading).add_argument("batches", nargs="+", metavar="BATCH")
     watching = add(watch, landing, warehouse, loading)
     watching.add_argument("--every", type=float, metavar="SECONDS", help="keep looking, with this pause")

@@ -112,10 +112,13 @@ class DailyLoad:
             raise BatchRefused(outcome.refused[batch])
         return outcome
 
-    def catch_up(self) -> Outcome:
-        """Load every landed batch that the ledger doesn't list, unless its very files were refused before."""
+    def catch_up(self, retry: bool = False) -> Outcome:
+        """Load every landed batch that the ledger doesn't list, unless its very files were refused before.
+
+        ``retry`` tries those too, as is needed after a change of the rules or the dialect.
+        """
         landed, stamps = self.landed_with_stamps()
-        done, refused = self.settled_ledger().batches, self.failures.refused_stamps()
+        done, refused = self.settled_ledger().batches, {} if retry else self.failures.refused_stamps()
         due = [batch for batch in landed if batch not in done and refused.get(batch) != stamps[batch]]
         return self.load({batch: landed[batch] for batch in due}, stamps)
 
@@ -230,7 +233,7 @@ class DailyLoad:
         return ledger
 
     def draft_history(
-        self, history: Table, order: Sequence[Merged], new_customers: DataFrame | None = None
+        self, history: Table, order: Sequence[Merged], new_customers: DataFrame
     ) -> tuple[Draft, dict]:
         """The draft and notes that give the history this merge order, to be published over its open rows.
 
@@ -240,9 +243,7 @@ class DailyLoad:
         batches = [entry.batch for entry in lacking]
         again = [entry for entry in merge_order(history)[len(held) :] if entry in order]
         with self.failures.alerting(MERGE_FAILURE, batches):
-            customers = self._read_again(again) if again or new_customers is None else new_customers
-            if again and new_customers is not None:
-                customers = customers.unionByName(new_customers)
+            customers = new_customers.unionByName(self._read_again(again)) if again else new_customers
             return self._draft_merge(start, customers, batches), as_notes(history, [*held, *lacking])
 
     def _check(self, status: Mapping[str, str], reading: Reading) -> list[Finding]:

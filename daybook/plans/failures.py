@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from daybook.sources.warehouse import Warehouse
 # Each table's note on the refusals that it holds: the stamp of the refused files, by batch.
 _REFUSED = "refused"
 _FINDING = schema_of(date_str=TEXT, detail_type=TEXT, error=TEXT)
+# The two tables of a load are written side by side, and may fail together.
+_ONE_ALERT_AT_A_TIME = Lock()
 
 
 class Finding(NamedTuple):
@@ -82,7 +85,8 @@ class Failures:
 
     def alert(self, findings: Sequence[Finding]) -> None:
         """Raise an alert for each finding."""
-        self.warehouse.alerts().write(as_alerts(self._frame(findings), self.job_name))
+        with _ONE_ALERT_AT_A_TIME:
+            self.warehouse.alerts().write(as_alerts(self._frame(findings), self.job_name))
 
     def _frame(self, findings: Sequence[Finding]) -> DataFrame:
         return frame_of(self.warehouse.spark, findings, _FINDING).coalesce(1)

@@ -2,6 +2,7 @@
 
 from contextlib import suppress
 from dataclasses import replace
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def load_from_files(landing: LandingFolder, data_dir: str, output_dir: str | Non
 def daily_load_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Offer every landed batch to the daily job, and return the customer history it leaves."""
     job = continued_load(spark, data_dir, output_dir)
-    job.load(job.landed())
+    job.load(*job.landed_with_stamps())
     return job.warehouse.history().read()
 
 
@@ -79,8 +80,9 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str, output_dir: str
     nothing left to change.
     """
     stopped = continued_load(spark, data_dir, output_dir)
-    landed = list(stopped.landed().items())
-    stopped.write_tables(stopped.admit(dict(landed[: (len(landed) + 1) // 2])))
+    landed, stamps = stopped.landed_with_stamps()
+    older_half = dict(islice(landed.items(), (len(landed) + 1) // 2))
+    stopped.write_tables(stopped.admit(older_half, stamps))
 
     warehouse = Warehouse(spark, stopped.warehouse.path)
     restarted = DailyLoad(FeedTables(spark, data_dir), warehouse)
@@ -124,17 +126,26 @@ class _FailingMerge(MergeRule):
         raise _RehearsedFailure("the merge was made to fail, to rehearse its notifications")
 
 
+def _load_but_fail_last(job: DailyLoad) -> None:
+    landed, stamps = job.landed_with_stamps()
+    loaded = {entry.batch for entry in merge_order(job.warehouse.history())}
+    admission = job.admit({batch: paired for batch, paired in landed.items() if batch not in loaded}, stamps)
+    job.commit(replace(admission, accepted=admission.accepted[:-1]))
+    last = replace(admission, accepted=admission.accepted[-1:], history=job.warehouse.history())
+    with suppress(_RehearsedFailure):
+        replace(job, merge_rule=_FailingMerge()).commit(last)
+
+
 def load_failure_outbox(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rehearse what subscribers are told when loads fail, and return the outbox.
 
     The backlog is loaded, but the merge of its last sound batch is made to fail. That batch and each
-    refused one give two notifications: the alert, and the end of the run.
+    refused one give two notifications: the alert, and the end of the run. A second call only routes again.
     """
     job = continued_load(spark, data_dir, output_dir)
-    admission = job.admit(*job.landed_with_stamps())
-    job.commit(replace(admission, accepted=admission.accepted[:-1]))
-    last = replace(admission, accepted=admission.accepted[-1:], history=job.warehouse.history())
-    with suppress(_RehearsedFailure):
-        replace(job, merge_rule=_FailingMerge()).commit(last)
+    rehearsal = job.warehouse.table("failure_rehearsal")
+    if not rehearsal.exists:
+        _load_but_fail_last(job)
+        rehearsal.note({"done": True})
     outbox = post_own_events(job.warehouse).read()
     return outbox.select("event_id", "event_time", "rule", "detail_type", "job_name", "date_str", "error")

@@ -48,8 +48,8 @@ def purge(warehouse: Warehouse, cutoff: date, feeds: Sequence[DataFrame] = ()) -
     The history is written anew and shown in one step, so a purge that fails changes nothing. The table then
     uses no file that it had before, and no batch loaded earlier can be withdrawn any more.
 
-    Returns the folders that earlier runs wrote for the history. The library never deletes what another run
-    has made, so the erasure is complete once an operator has removed them.
+    Former versions that this run wrote are removed. Those of earlier runs are returned instead: the library
+    never deletes what another run has made, so the erasure is complete once an operator has removed them.
     """
     history = warehouse.history()
     rows, version = history.read(), history.version + 1
@@ -60,6 +60,7 @@ def purge(warehouse: Warehouse, cutoff: date, feeds: Sequence[DataFrame] = ()) -
             erasures(warehouse).write(record, replace=[str(version)])
             datable = rows.where(F.col("customer_id").isNotNull() | (F.col("valid_from") >= cutoff))
             history.overwrite(skew_join(datable, lapsed, ["customer_id"], "left_anti"))
+            history.remove_own_leftovers()
     return history.unused_folders()
 
 

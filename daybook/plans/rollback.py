@@ -7,6 +7,9 @@ from daybook.errors import DaybookError
 from daybook.plans.daily_load import VERSION_BEFORE, DailyLoad
 from daybook.plans.loads import continued_load
 from daybook.plans.merge_order import merge_order
+from daybook.plans.watching import mark_tried
+from daybook.schemas import CUSTOMERS
+from daybook.sources.datasets import frame_of
 from daybook.sources.scratch import interim_results
 from daybook.sources.warehouse import OPEN
 
@@ -18,9 +21,9 @@ def withdraw(job: DailyLoad, batch: str) -> None:
     """Leave fact table, history and ledger as if a batch had never been loaded. If it isn't, do nothing.
 
     The batch's partition of the fact table gets its former rows back. The history goes back to before
-    the batch and takes in the later ones again, so those versions and customer files must still be there.
-    The ledger is changed last, so after a stop the call is simply repeated. The batch is then held back
-    until its files change or it is loaded by name.
+    the batch and takes in the later ones again by the job's merge rule, so those versions and customer
+    files must still be there. The ledger is changed last, so after a stop the call is simply repeated.
+    The batch is then held back until its files change or it is loaded by name.
     """
     history = job.warehouse.history()
     ledger, order = job.settled_ledger(history), merge_order(history)
@@ -28,17 +31,18 @@ def withdraw(job: DailyLoad, batch: str) -> None:
         return
     others = [entry for entry in order if entry.batch != batch]
     if others != order:
-        fact = job.warehouse.fact()
+        fact, no_new_rows = job.warehouse.fact(), frame_of(job.warehouse.spark, [], CUSTOMERS.schema)
         with interim_results():
-            draft, notes = job.draft_history(history, others)
+            draft, notes = job.draft_history(history, others, no_new_rows)
         fact.write(fact.rewound(fact.notes[VERSION_BEFORE][batch]).read([batch]), replace=[batch])
         draft.table.publish(draft, replace=[OPEN], notes=notes | {_WITHDRAWN: [batch, history.version + 1]})
     elif history.notes.get(_WITHDRAWN) != [batch, history.version]:
         raise DaybookError(
             f"{batch} was loaded before the history was adopted, purged or changed by another job"
         )
-    _, stamps = job.landed_with_stamps()
-    job.failures.hold_back(batch, stamps.get(batch, ""))
+    stamp = job.landed_with_stamps()[1].get(batch, "")
+    job.failures.hold_back(batch, stamp)
+    mark_tried(job.warehouse, batch, stamp)
     ledger.remove([batch])
 
 

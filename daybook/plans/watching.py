@@ -29,6 +29,12 @@ def load_attempts(warehouse: Warehouse) -> Table:
     return warehouse.table("load_attempts", schema=ATTEMPTS)
 
 
+def mark_tried(warehouse: Warehouse, batch: str, stamp: str) -> None:
+    """Keep ``take_delivery`` from trying a batch for as long as its files have this stamp."""
+    attempts = load_attempts(warehouse)
+    attempts.note({"tried": {**attempts.notes.get("tried", {}), batch: stamp}})
+
+
 def take_delivery(job: DailyLoad) -> Outcome:
     """Try each complete pair with a file that is new or changed since the last call, and record the attempt.
 

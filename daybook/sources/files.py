@@ -78,10 +78,10 @@ class Folder:
         """Have the folder removed when the application ends. Only for one that this run has made."""
         self._fs.deleteOnExit(self._root)
 
-    def remove_early(self) -> None:
-        """Remove the folder now, if ``remove_at_exit`` has marked it."""
-        if self._fs.cancelDeleteOnExit(self._root):
-            self._fs.delete(self._root, True)
+    def remove_now(self) -> None:
+        """Remove the folder. Only for one that this run has made."""
+        self._fs.cancelDeleteOnExit(self._root)
+        self._fs.delete(self._root, True)
 
     def _child(self, name: str) -> JavaObject:
         # The dot keeps a colon in the name from being taken for the end of a scheme.

@@ -57,4 +57,4 @@ def interim_results() -> Iterator[None]:
     finally:
         _made_in_block.reset(outer)
         for folder in made:
-            folder.remove_early()
+            folder.remove_now()

@@ -2,9 +2,11 @@
 
 Spark can't overwrite plain Parquet that it is reading, and a failed overwrite leaves neither the
 old rows nor the new. So every write goes to a new folder, and a small JSON manifest, saved last,
-says which folders make up the table. Nothing is ever deleted or changed in place.
+says which folders make up the table. Nothing is changed in place, and nothing that an earlier run
+wrote is ever deleted.
 """
 
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
 from copy import copy
 from dataclasses import dataclass
@@ -22,6 +24,9 @@ from daybook.sources.files import Folder, VersionedDocument
 # Spark's folder name for a partition value that is empty.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The data folders that this run has made, by the path of their table.
+_made_by_this_run: defaultdict[str, set[str]] = defaultdict(set)
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -108,7 +113,10 @@ class Table:
         unfit = [field.name for field in self.schema if types.get(field.name) != field.dataType]
         if unfit:
             raise SchemaMismatch(f"rows for {self.path} lack or mistype {', '.join(unfit)}")
-        return Draft(self, rows.schema, self._write_folders(rows, f"data/{uuid4().hex}"))
+        root = f"data/{uuid4().hex}"
+        folders = self._write_folders(rows, root)
+        _made_by_this_run[self.path].add(root)
+        return Draft(self, rows.schema, folders)
 
     def publish(
         self,
@@ -162,8 +170,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The data folders that were replaced or never published, for an operator to remove."""
-        used = set(self._folders())
-        used_roots = {folder.partition("/partition=")[0] for folder in used}
+        used, used_roots = set(self._folders()), self._used_roots()
         unused = []
         for root in (f"data/{name}" for name in self._names_in("data")):
             if root not in used_roots:
@@ -172,6 +179,14 @@ class Table:
                 unused.extend({f"{root}/{name}" for name in self._names_in(root)} - used)
         return sorted(f"{self.path}/{folder}" for folder in unused)
 
+    def remove_own_leftovers(self) -> None:
+        """Remove the data folders that this very run has made and of which the table uses nothing."""
+        for root in _made_by_this_run[self.path] - self._used_roots():
+            Folder(self.spark, f"{self.path}/{root}").remove_now()
+
+    def _used_roots(self) -> set[str]:
+        return {folder.partition("/partition=")[0] for folder in self._folders()}
+
     def _partition(self) -> Column:
         return F.expr(self._manifest["partition_by"])
 

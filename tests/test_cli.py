@@ -7,6 +7,7 @@ import pytest
 from daybook.catalog import JOBS
 from daybook.cli import main
 from daybook.schemas import BOOKINGS, OPEN_END
+from daybook.sources import tables
 from tests.support import booking, customer, land, values, write_tables
 
 
@@ -64,7 +65,7 @@ def test_mistakes_are_explained(daybook, awkward_dir, warehouse):
     assert "there is no table" in daybook("show", "mistyped", *here, status=1)
 
 
-def test_watching_withdrawing_and_purging(daybook, tmp_path, warehouse):
+def test_watching_withdrawing_and_purging(daybook, tmp_path, warehouse, monkeypatch):
     folders = ("--landing", tmp_path, "--warehouse", warehouse.path)
     for batch, number in (("2024-01-01", 1), ("2025-01-01", 2), ("2025-01-02", 3)):
         land(tmp_path, batch, [booking(customer_id=number)], [customer(customer_id=number)])
@@ -73,6 +74,8 @@ def test_watching_withdrawing_and_purging(daybook, tmp_path, warehouse):
     assert values(warehouse.table("outbox").read(), "rule") == ["custom_event", "job_failed"]
 
     daybook("withdraw", "2025-01-02", *folders)
+    # On a command line, the purge is a run of its own.
+    monkeypatch.delitem(tables._made_by_this_run, warehouse.history().path)
     assert daybook("purge", "2024-06-01", *folders).split() == warehouse.history().unused_folders() != []
     assert daybook("load", *folders) == "" and values(warehouse.history().read(), "customer_id") == [2]
 
@@ -85,3 +88,10 @@ def test_a_job_that_is_run_again_merges_nothing_twice(daybook, awkward_dir, ware
     version = warehouse.history().version
     daybook("run", job, "--data", awkward_dir, "--warehouse", warehouse.path)
     assert warehouse.history().version == version > 1
+
+
+def test_an_unchanged_refusal_can_be_retried_with_other_options(daybook, tmp_path, warehouse):
+    folders = ("--landing", tmp_path, "--warehouse", warehouse.path)
+    land(tmp_path, "day", [booking(), booking(booking_id=2, amount=-1)], [customer()])
+    daybook("load", *folders, status=1)
+    assert "loaded day" in daybook("load", *folders, "--quarantine", "--retry")

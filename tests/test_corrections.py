@@ -103,7 +103,8 @@ def test_a_purge_leaves_no_erased_detail_in_any_file_and_records_the_ids(spark,
         ],
         customer_feed=[customer(customer_id=None)],
     )
-    warehouse.adopt_tables(data_dir)
+    history = warehouse.adopt_tables(data_dir).history()
+    history.overwrite(history.read())
     with stopped_before_commit_to("customer_history"):
         customer_retention_purge(spark, data_dir, warehouse.path)
     assert warehouse.history().read().count() == 9
