@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from daybook.llm.words import text_slices
 
+ROW_KEY = "struct<doc_id:long, variant:int>"
+
 
 def text_of(name: str = "text") -> Column:
     """A text column as well-formed UTF-8, with null as the empty text."""
@@ -22,9 +24,10 @@ def id_of(name: str = "doc_id") -> Column:
 def row_key() -> Column:
     """What a decision is joined back to its document by, even if ids are null or repeat.
 
-    Structs with null fields are equal in a join, and the hash tells apart two texts under one id.
+    Structs with null fields are equal in a join, and the hash tells apart two texts under one id. The
+    cast gives the type that a key has when read from Parquet, so that a join keeps its partitioning.
     """
-    return F.struct(id_of(), F.hash(text_of()).alias("variant"))
+    return F.struct(id_of(), F.hash(text_of())).cast(ROW_KEY)
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from daybook.llm.columns import row_key, text_function, text_of
+from daybook.llm.columns import ROW_KEY, row_key, text_function, text_of
 from daybook.llm.known_licences import known_licences
 from daybook.llm.words import sliced
 from daybook.operators.partitioning import skew_join
@@ -69,7 +69,7 @@ _VERSION_MARKS = re.compile(r"v(?=[0-9])|(?<=[0-9])\.0\b")
 _TITLE = re.compile(r"(?:\w+ ){1,4}license(?: \w+)?")
 _RESERVED = "all rights reserved"
 
-_UNITS = "key struct<doc_id:long, variant:int>, unit string, first_line int, last_line int, digest binary"
+_UNITS = f"key {ROW_KEY}, unit string, first_line int, last_line int, digest binary"
 
 
 def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:

@@ -55,14 +55,19 @@ def simhash_groups(
     links lead to. Null and empty texts have fingerprint 0 and link like any other. Repeated rows each get
     their row. A null id names no group, unless the group has no other. Other columns are ignored.
     """
-    groups = _grouped(docs, shingle_words, radius, share_rows)
-    return groups.select("key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
+    rows = _fingerprinted(docs, shingle_words)
+    members, keepers = _groups(rows, radius, share_rows)
+    by_node = skew_join(members, keepers, ["root"], "left")
+    return skew_join(rows, by_node, ["node"], "left").selectExpr(
+        "key.doc_id", "node AS fingerprint", "keeper.doc_id AS component_id"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """One document of each group of ``simhash_groups``, that with the lowest id, with all its columns."""
-    keepers = _grouped(docs, shingle_words, radius, SHARE_ROWS).where("key = keeper").select("key")
-    kept = docs.select(row_key().alias("key"), F.struct("*").alias("row")).join(keepers, "key", "left_semi")
+    _, keepers = _groups(_fingerprinted(docs, shingle_words), radius, SHARE_ROWS)
+    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    kept = keyed.join(keepers.selectExpr("keeper AS key"), "key", "left_semi")
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
     return kept.withColumn("place", place).where("place = 1").select("row.*")
 
@@ -80,18 +85,18 @@ def fingerprint_links(nodes: DataFrame, radius: int, share_rows: int = SHARE_ROW
     return tiles.mapInArrow(partial(_spanning_links, radius=radius), "node long, other long")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, radius: int, share_rows: int) -> DataFrame:
-    """Each row's ``key`` and ``fingerprint``, with the key of its group's ``keeper``."""
-    rows = materialize(
-        docs.select(row_key().alias("key"), fingerprint(text_of(), shingle_words).alias("node"))
-    )
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    node = fingerprint(text_of(), shingle_words).alias("node")
+    return materialize(docs.select(row_key().alias("key"), node))
+
+
+def _groups(rows: DataFrame, radius: int, share_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The ``root`` of each distinct fingerprint's group, and for each root the key of its ``keeper``."""
     lowest = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key"))
     nodes = materialize(rows.groupBy("node").agg(lowest.alias("key")))
     roots = component_roots(fingerprint_links(nodes, radius, share_rows))
     members = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    keepers = members.groupBy("root").agg(lowest.alias("keeper"))
-    by_node = skew_join(members.drop("key"), keepers, ["root"], "left")
-    return skew_join(rows, by_node, ["node"], "left").selectExpr("key", "node AS fingerprint", "keeper")
+    return members.drop("key"), members.groupBy("root").agg(lowest.alias("keeper"))
 
 
 def _spanning_links(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
