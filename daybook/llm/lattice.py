@@ -14,8 +14,9 @@ ROOTS = np.array(
     + [point for point in product((-0.5, 0.5), repeat=8) if sum(point) % 2 == 0]
 )
 
-# Lattice spacings to choose from, as multiples of the distance between two unit vectors at the threshold.
-SPACINGS = (4.5, 4.0, 3.5, 3.0, 2.5)
+# The widest lattice spacing, as a multiple of the distance between two unit vectors at the threshold.
+WIDEST_SPACING = 6.0
+MOST_BLOCKS = 4
 TRIAL_PAIRS = 4000
 ROWS_AT_ONCE = 1024
 
@@ -58,14 +59,15 @@ class LatticeHash:
         The recall holds for a pair right at the threshold, and closer pairs do better. It is measured on
         random pairs, since Gaussian projections treat all pairs of one angle alike in any dimension.
         """
-        distance, blocks = max(math.sqrt(2 - 2 * threshold), 0.05), 1
-        while True:
-            for spacing in SPACINGS:
-                single = cls(1, blocks, spacing * distance, probes=4 * blocks)
-                if vectors * single._chance_of_one_home() <= cell_rows:
-                    tables = math.log(1 - recall) / math.log(1 - single._chance_of_meeting(threshold))
-                    return replace(single, tables=max(2, math.ceil(tables)))
-            blocks += 1
+        widest = WIDEST_SPACING * max(math.sqrt(2 - 2 * threshold), 0.05)
+        designs = []
+        for blocks in range(1, MOST_BLOCKS + 1):
+            # A cell has volume 1, so unrelated vectors share one by their difference's density at 0.
+            spacing = math.sqrt(4 * math.pi) * (cell_rows / max(vectors, 1)) ** (1 / (8 * blocks))
+            single = cls(1, blocks, min(spacing, widest))
+            tables = math.log(1 - recall) / math.log(1 - single._chance_of_meeting(threshold))
+            designs.append(replace(single, tables=math.ceil(tables) + 1))
+        return min(designs, key=lambda design: design.tables)
 
     def cells(self, units: np.ndarray) -> np.ndarray:
         """The ids of the cells that unit vectors visit, by vector, table and probe. Probe 0 is the home."""
@@ -93,10 +95,6 @@ class LatticeHash:
             ids[:, table, 1:] += steps[nearest]
         return scramble(ids).view(np.int64)
 
-    def _chance_of_one_home(self) -> float:
-        """For two orthogonal vectors: a cell's volume, 1, times the density of their difference at zero."""
-        return (4 * math.pi / self.spacing**2) ** (-4 * self.blocks)
-
     def _chance_of_meeting(self, cosine: float) -> float:
         """How often, in a single table, one of two vectors with this cosine visits the home of the other."""
         random = np.random.default_rng(self.seed)
@@ -105,7 +103,8 @@ class LatticeHash:
         salts = random.integers(0, 2**64, (1, self.blocks, 9), np.uint64)
         second = cosine * first + math.sqrt(1 - cosine**2) * noise
         one, other = (self._visits(points + shift, salts)[:, 0] for points in (first, second))
-        return (visits_home(one, other) | visits_home(other, one)).sum() / (TRIAL_PAIRS + 1)
+        meetings = (visits_home(one, other) | visits_home(other, one)).sum()
+        return (meetings + 0.5) / (TRIAL_PAIRS + 1)
 
 
 def visits_home(visitors: np.ndarray, residents: np.ndarray) -> np.ndarray:
