@@ -8,7 +8,7 @@ keys, and what shares a key is verified by its exact edit distance.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,7 +18,7 @@ from daybook.llm.arrays import GOLDEN, portions, ranges, run_bounds, scramble
 from daybook.llm.words import Words
 
 SAMPLED_STEPS = 3
-MOST_REPETITIONS = 1024
+PIECE_WORDS = 64
 TRIAL_ITEMS, TRIAL_WALKS = 48, 64
 WORDS_AT_ONCE = 1 << 18
 SLOTS_PER_PAIR = 32
@@ -50,8 +50,9 @@ class Walks:
         edited = np.array([_edited(item, edits, random) for item in items])
         trial = cls.draw(length, TRIAL_WALKS, random)
         finds = (trial.keys(items) == trial.keys(edited)).sum(axis=0)
-        counts = np.arange(1, MOST_REPETITIONS)
-        missed = ((1 - (finds[:, None] + 0.5) / (TRIAL_WALKS + 1)) ** counts).mean(axis=0)
+        misses = 1 - (finds[:, None] + 0.5) / (TRIAL_WALKS + 1)
+        enough_for_all = math.ceil(math.log(1 - recall, misses.max()))
+        missed = (misses ** np.arange(1, enough_for_all + 1)).mean(axis=0)
         return cls.draw(length, 1 + np.count_nonzero(missed > 1 - recall), random)
 
     @property
@@ -115,7 +116,10 @@ class _Table:
 
 
 class ItemIndex:
-    """The LSH tables of a set of items, one per item length.
+    """The LSH tables of a set of items, one per length.
+
+    An item longer than ``PIECE_WORDS`` is indexed in even pieces. If it matches, one of them has no more
+    than its share of the edits and leads to the passage, against which the whole item is verified.
 
     An edit spoils at most two pairs of adjacent words. So a window that holds too few of the items' word
     pairs can't start a match, and is not embedded. That screen loses nothing and spares nearly all walks.
@@ -123,45 +127,49 @@ class ItemIndex:
 
     def __init__(self, items: Words, edit_share: float, recall: float, seed: int = 0):
         self._symbols, self._bounds, self._edit_share = items.hashes(), items.bounds, edit_share
+        self._piece_items, self._piece_starts, lengths = _pieces(items)
         self._slot_bits = (SLOTS_PER_PAIR * len(self._symbols) + 1).bit_length()
-        # Bit n says that an item of table n, modulo 64, may hold the word pair.
+        # Bit n - 1 says that a piece of n words may hold the word pair.
         self._pairs = np.zeros(1 << self._slot_bits, np.uint64)
         self._tables = []
-        counts, slots = items.counts(), self._pair_slots(self._symbols)
-        for number, length in enumerate(np.unique(counts[counts > 0]).tolist()):
-            members = np.flatnonzero(counts == length)
-            own_pairs = ranges(items.bounds[members], counts[members] - 1)
-            self._pairs[slots[own_pairs]] |= np.uint64(1 << number % 64)
-            edits, words = self._most_edits(length), _windows(self._symbols, items.bounds[members], length)
-            self._tables.append(_Table(Walks.for_recall(length, edits, recall, seed), edits, members, words))
+        slots = self._pair_slots(self._symbols)
+        for length in np.unique(lengths).tolist():
+            pieces, edits = np.flatnonzero(lengths == length), self._most_edits(length)
+            self._pairs[_windows(slots, self._piece_starts[pieces], length - 1)] |= _bit_of(length)
+            words = _windows(self._symbols, self._piece_starts[pieces], length)
+            self._tables.append(_Table(Walks.for_recall(length, edits, recall, seed), edits, pieces, words))
 
     def search(self, texts: Words) -> dict[tuple[int, int], int]:
         """The word edits between each item and its closest passage, by text and item, where few enough."""
-        symbols, owners, found = texts.hashes(), texts.owners(), {}
-        for item, first, last in self._candidates(symbols, owners):
-            wanted, text = self._symbols[self._bounds[item] : self._bounds[item + 1]], int(owners[first])
-            most = self._most_edits(len(wanted))
-            reach = len(wanted) + most
-            start, end = texts.bounds[text : text + 2]
-            around = symbols[max(first - reach, start) : min(last + 2 * reach, end)]
-            edits = closest_passage_distance(wanted.tolist(), around.tolist())
-            if edits <= found.get((text, item), most):
+        symbols, owners = texts.hashes(), texts.owners()
+        suspects = defaultdict(list)
+        for piece, first, last in self._candidates(symbols, owners):
+            item, text = int(self._piece_items[piece]), int(owners[first])
+            before, after = self._bounds[item : item + 2] - self._piece_starts[piece]
+            slack = PIECE_WORDS + self._most_edits(after - before)
+            stretch = np.clip([first + before - slack, last + after + slack], *texts.bounds[text : text + 2])
+            suspects[text, item].append(stretch.tolist())
+
+        found = {}
+        for (text, item), stretches in suspects.items():
+            wanted = self._symbols[self._bounds[item] : self._bounds[item + 1]]
+            edits = min(closest_passage_distance(wanted, symbols[part]) for part in _united(stretches))
+            if edits <= self._most_edits(len(wanted)):
                 found[text, item] = edits
         return found
 
     def _candidates(self, symbols: np.ndarray, owners: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """An item with the first and last start of nearby windows, in one text, that share a key with it."""
+        """A piece with the first and last start of nearby windows, in one text, that share a key with it."""
         flags = self._pairs[self._pair_slots(symbols)]
         known = np.flatnonzero(flags)
-        flags = flags[known]
-        padded = np.pad(symbols, (0, np.diff(self._bounds).max(initial=0)))
-        for number, table in enumerate(self._tables):
+        flags, padded = flags[known], np.pad(symbols, (0, PIECE_WORDS))
+        for table in self._tables:
             length = table.walks.length
-            starts = table.screen(known[flags & np.uint64(1 << number % 64) != 0], symbols)
+            starts = table.screen(known[flags & _bit_of(length) != 0], symbols)
             for part in portions(np.full(len(starts), table.walks.repetitions + length), WORDS_AT_ONCE):
-                item, start = table.collisions(padded, starts[part])
-                runs = run_bounds(item, owners[start], np.cumsum(np.diff(start, prepend=0) > length))
-                yield from np.column_stack([item[runs[:-1]], start[runs[:-1]], start[runs[1:] - 1]]).tolist()
+                piece, start = table.collisions(padded, starts[part])
+                runs = run_bounds(piece, owners[start], np.cumsum(np.diff(start, prepend=0) > length))
+                yield from np.column_stack([piece[runs[:-1]], start[runs[:-1]], start[runs[1:] - 1]]).tolist()
 
     def _most_edits(self, length: int) -> int:
         return math.floor(self._edit_share * length + 1e-9)
@@ -170,17 +178,19 @@ class ItemIndex:
         return ((symbols[:-1] * GOLDEN + symbols[1:]) >> 64 - self._slot_bits).view(np.int64)
 
 
-def closest_passage_distance(item: Sequence[int], text: Sequence[int]) -> int:
+def closest_passage_distance(item: np.ndarray, text: np.ndarray) -> int:
     """The least edit distance between a non-empty item and any passage of a text (Myers, 1999).
 
     A column of the distance table is held as two bit sets: the rows where it rises and where it falls.
     """
+    if text.tobytes().find(item.tobytes()) % item.itemsize == 0:
+        return 0
     rows_of = defaultdict(int)
-    for row, symbol in enumerate(item):
+    for row, symbol in enumerate(item.tolist()):
         rows_of[symbol] |= 1 << row
     all_rows, bottom = (1 << len(item)) - 1, len(item) - 1
     rises, falls, distance, least = all_rows, 0, len(item), len(item)
-    for symbol in text:
+    for symbol in text.tolist():
         equal = rows_of.get(symbol, 0) | falls
         same_as_diagonal = (((equal & rises) + rises) ^ rises) | equal
         grows, shrinks = falls | ~(same_as_diagonal | rises), rises & same_as_diagonal
@@ -191,6 +201,29 @@ def closest_passage_distance(item: Sequence[int], text: Sequence[int]) -> int:
     return least
 
 
+def _pieces(items: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The item, the first word and the length of each piece."""
+    counts = -(-items.counts() // PIECE_WORDS)
+    item, number = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
+    start, end = ((number + step) * items.counts()[item] // counts[item] for step in (0, 1))
+    return item, items.bounds[item] + start, end - start
+
+
+def _united(stretches: list[list[int]]) -> Iterator[slice]:
+    """The stretches with those joined that overlap."""
+    (first, reach), *later = sorted(stretches)
+    for start, end in later:
+        if start > reach:
+            yield slice(first, reach)
+            first = start
+        reach = max(reach, end)
+    yield slice(first, reach)
+
+
+def _bit_of(length: int) -> np.uint64:
+    return np.uint64(1 << length - 1)
+
+
 def _windows(symbols: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     return symbols[starts[:, None] + np.arange(length)]
 

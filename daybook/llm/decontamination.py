@@ -18,7 +18,7 @@ from daybook.sources.scratch import materialize
 EDIT_SHARE = 0.2
 RECALL = 0.99
 
-# Bounds what the driver holds and sends to the tasks: an index takes about 100 bytes per character.
+# Bounds the index that is built in one place and sent to the tasks. It takes about 100 bytes per character.
 BLOCK_CHARACTERS = 1 << 19
 
 _MATCH = pa.struct([("item_id", pa.int64()), ("edits", pa.int32())])

@@ -40,7 +40,7 @@ def test_the_bit_parallel_distance_is_exact():
     rng = random.Random(0)
     for _ in range(500):
         item, text = (rng.choices(range(3), k=rng.randint(least, 90)) for least in (1, 0))
-        assert closest_passage_distance(item, text) == plain_distance(item, text)
+        assert closest_passage_distance(np.array(item), np.array(text, int)) == plain_distance(item, text)
 
 
 def test_edited_items_reach_the_recall_and_no_match_is_false():
@@ -66,6 +66,15 @@ def test_edited_items_reach_the_recall_and_no_match_is_false():
     )
 
 
+def test_a_very_long_item_is_verified_as_a_whole():
+    rng = random.Random(4)
+    item = prose(rng, 10_000)
+    index = ItemIndex(plain_words(pa.array([" ".join(item)])), edit_share=0.2, recall=0.99)
+    texts = [item, ["zz"] * 2000 + item[2000:], item[:7999], [word for word in item if rng.random() > 0.1]]
+    found = index.search(plain_words(pa.array(map(" ".join, texts))))
+    assert found == {(0, 0): 0, (1, 0): 2000, (3, 0): len(item) - len(texts[3])}
+
+
 def test_an_item_split_over_two_texts_is_in_neither():
     item = prose(random.Random(2), 30)
     index = ItemIndex(plain_words(pa.array([" ".join(item)])), edit_share=0.2, recall=0.99)
