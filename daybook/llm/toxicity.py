@@ -47,7 +47,7 @@ class Ftrl:
 
     alpha: float = 10.0
     beta: float = 1.0
-    l1: float = 0.5
+    l1: float = 0.2
     l2: float = 0.0
     epochs: int = 4
 
@@ -157,6 +157,8 @@ def _leanings(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
         counts[label, features] += 1
     usual_odds = float(labels.sum() / max(len(labels) - labels.sum(), 1))
     leanings = np.maximum(toxic - usual_odds * harmless, 0) / (toxic + harmless + PRIOR_EXAMPLES)
+    # One toxic text alone proves nothing about its words, and each harmless one casts doubt.
+    leanings *= (toxic > 1) * toxic / np.maximum(toxic + harmless, 1)
     leanings[1 << HASH_BITS :] *= SECOND_RANGE_VALUE
     leanings[BIAS] = 1
     return leanings
