@@ -159,19 +159,25 @@ def _main_text(html: str, noise: set[int]) -> str:
         node = block.element.node
         return block.element.is_prose or noise.isdisjoint((node, node_id(node, "#text")))
 
-    blocks = [block for block in blocks if not block.element.furniture]
-    blocks = [block for block in blocks if is_important(block)] or blocks
-    return "\n".join(block.text for block in _unsuspected(blocks))
+    important = [block for block in blocks if is_important(block)]
+    return "\n".join(block.text for block in _by_markup(important) or _by_markup(blocks))
 
 
-def _unsuspected(blocks: list[Block]) -> list[Block]:
-    """The blocks of the article if one is marked, without those whose class calls them furniture.
+def _by_markup(blocks: list[Block]) -> list[Block]:
+    """The blocks that the markup doesn't call furniture, and only those of the article if it marks one.
 
-    A suspect element is just a wrapper if the article in it has the page's title or its only text.
+    A marked article is the page's own if it has the title or, unless it lies in a suspect element, most
+    of the text. Otherwise it is a teaser or a comment.
     """
-    plain = [block for block in blocks if not block.element.suspect]
-    article = [block for block in blocks if block.element.in_article]
-    wrappers = min((block.element.suspect for block in article), default=0)
-    article = [block for block in article if block.element.suspect == wrappers]
+    shown = [block for block in blocks if not block.element.furniture]
+    plain = [block for block in shown if not block.element.suspect]
+    marked = [block for block in shown if block.element.in_article]
+    wrappers = min((block.element.suspect for block in marked), default=0)
+    article = [block for block in marked if block.element.suspect == wrappers]
     has_title = any(block.element.tag == "h1" for block in article)
-    return article if article and (not wrappers or has_title or not plain) else plain
+    has_most = not wrappers and 2 * _length(article) > _length(plain)
+    return article if has_title or has_most or not plain else plain
+
+
+def _length(blocks: list[Block]) -> int:
+    return sum(len(block.text) for block in blocks)

@@ -82,8 +82,9 @@ def test_markup_cleans_a_page_that_has_no_site(spark):
         f"{furniture}<div>Loose</div>{article}{comments}<footer>End",
         f"<form><div class='with-sidebar'>{furniture}{article}{comments}</div></form>",
         f"{furniture}<div><h1>Title</h1><p>Story</div>{comments}",
+        "<div><h1>Title</h1></div><article>Story</article>",
     ]
-    assert texts_of(spark, [(None, page) for page in marked]) == ["Title\nStory"] * 3
+    assert texts_of(spark, [(None, page) for page in marked]) == ["Title\nStory"] * 4
 
 
 def test_odd_rows_copies_of_one_page_and_a_very_long_page(spark):
