@@ -45,8 +45,6 @@ SLOT = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("
 MOST_KEYS_PER_PART = 500_000
 TEXT_BYTES_AT_ONCE = 6 << 20
 IDS_PER_READ = 2 << 20
-
-# The seed of Spark's xxhash64, which is also its hash of null.
 SPARK_SEED = 42
 
 _PLACES = "doc_id long, copy long, shard int, offset long, n_tokens long"
@@ -79,7 +77,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     )
     shards = sorted(sizes.collect())
     parts = max(len(shards), sum(shard.documents for shard in shards) // MOST_KEYS_PER_PART + 1)
-    by_part = places.drop("file").withColumn("part", _part_of_id(parts)).groupBy("part")
+    by_part = places.drop("file").withColumn("part", _part_of_key(parts)).groupBy("part")
     index = dict(
         by_part.applyInArrow(lambda rows: _write_index(rows, root), "part long, file string").collect()
     )
@@ -114,12 +112,8 @@ class TokenStore:
 
     def get(self, doc_id: int | None, copy: int = 0) -> np.ndarray | None:
         """The ids of one document, or None if it isn't stored. Takes four small reads and no Spark job."""
-        hashed = SPARK_SEED
-        if doc_id is not None:
-            digest = xxh64_digest(doc_id.to_bytes(8, "little", signed=True), SPARK_SEED)
-            hashed = int.from_bytes(digest, "big", signed=True)
         key = _keys(pa.array([doc_id], pa.int64()), np.array([copy]))
-        for slot in self._look_up(hashed % len(self.index), key)[1]:
+        for slot in self._look_up(_spark_hash(doc_id, copy) % len(self.index), key)[1]:
             return self._read_ids(slot["shard"], slot["offset"], slot["n_tokens"])
         return None
 
@@ -134,7 +128,7 @@ class TokenStore:
         ``ids`` as little-endian unsigned 32-bit integers.
         """
         wanted = keys.select(id_of(), id_of("copy")).dropna(subset="copy")
-        by_part = wanted.withColumn("part", _part_of_id(len(self.index))).hint("rebalance", "part")
+        by_part = wanted.withColumn("part", _part_of_key(len(self.index))).hint("rebalance", "part")
         places = by_part.sortWithinPartitions("part").mapInArrow(self._locate, _PLACES)
         by_shard = places.repartition("shard", F.floor(F.col("offset") / IDS_PER_READ))
         return by_shard.sortWithinPartitions("shard", "offset").mapInArrow(
@@ -224,6 +218,8 @@ def _write_shard(
                     "file": pa.repeat(name, len(rows)),
                 }
             )
+    # The worker lives on, and would hold on to its work space while other stages run.
+    pa.default_memory_pool().release_unused()
 
 
 def _write_index(places: pa.Table, root: str) -> pa.Table:
@@ -240,8 +236,17 @@ def _write_index(places: pa.Table, root: str) -> pa.Table:
     return pa.table({"part": [part], "file": [name]})
 
 
-def _part_of_id(parts: int) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.lit(parts))
+def _part_of_key(parts: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id", "copy"), F.lit(parts))
+
+
+def _spark_hash(*longs: int | None) -> int:
+    """Spark's ``xxhash64``: each non-null value is hashed with the hash so far as its seed."""
+    digest = SPARK_SEED.to_bytes(8, "big")
+    for value in longs:
+        if value is not None:
+            digest = xxh64_digest(value.to_bytes(8, "little", signed=True), int.from_bytes(digest, "big"))
+    return int.from_bytes(digest, "big", signed=True)
 
 
 def _keys(doc_ids: pa.Array, copies: np.ndarray) -> np.ndarray:

@@ -38,12 +38,15 @@ class Encoder:
         self._opens_word = np.arange(256) > 0x20
         self._opens_word[WHITE_SPACE_LEADS] = False
         self._opens_word[[token["content"].encode()[0] for token in settings["added_tokens"]]] = False
-        self._forget()
+        self._pieces = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts laid end to end, and the offsets that bound each text's ids."""
         if self._pieces.nbytes > REMEMBERED_BYTES:
-            self._forget()
+            # The pieces that came first are mostly the frequent ones.
+            half = len(self._pieces) // 2
+            self._pieces, self._ids = self._pieces[:half], self._ids[:half]
         data, offsets = utf8_bytes(texts)
         cuts = self._cuts(data, offsets) if self._may_cut else offsets
         known = len(self._pieces)
@@ -54,10 +57,6 @@ class Encoder:
         ids = self._ids.take(coded.indices[known:])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
-
     def _ask(self, pieces: pa.Array) -> pa.Array:
         encoded = self._tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)
         ids = [encoding.ids for encoding in encoded]
