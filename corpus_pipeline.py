@@ -3,16 +3,21 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the labels and the
 benchmark, and works on all that the one before it kept. All but the last return documents with their
 columns unchanged. No rows in give no rows out.
+
+As a script: ``spark-submit corpus_pipeline.py DATA STORE``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.llm.decontamination import drop_contaminated
 from daybook.llm.mixing import mix_sources
 from daybook.llm.queries import fit_toxicity, read_corpus_table, store_and_verify, training_recipe
 from daybook.llm.simhash import drop_near_duplicates
+from daybook.session import session_builder
 from daybook.sources.datasets import table_path
-from daybook.sources.scratch import materialize
+from daybook.sources.scratch import interim_results, materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +40,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return mix_sources(docs, training_recipe())
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, store: str | None = None) -> DataFrame:
     """Write a token store and list every stored copy as read back. A null text is the end id alone."""
-    return store_and_verify(docs)
+    return store_and_verify(docs, store)
 
 
 STAGES = [
@@ -49,9 +54,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result goes through Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result goes through Parquet in the shared folder.
+
+    ``store`` is a new folder for the token ids. Without one they last only as long as the application.
+    """
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, encoding) = STAGES
+    with interim_results():
+        for _, stage in cleaning:
+            docs = materialize(stage(spark, docs, sf_dir))
+        stored = encoding(spark, docs, sf_dir, store) if store else encoding(spark, docs, sf_dir)
+    return materialize(stored)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("store", help="a new folder for the token ids")
+    options = parser.parse_args()
+    stored = run(session_builder("corpus-pipeline").getOrCreate(), options.data, options.store)
+    stored.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from daybook.llm.token_store import TokenStore
 from daybook.sources.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import values
@@ -53,7 +54,8 @@ def test_each_stage_takes_out_its_own_fault_and_nothing_else(spark, tmp_path):
     assert polite - unique == Counter([400, 401, 901, 902, 904, None])
     assert unique - clean == Counter([500])
     assert mixed <= clean + clean and max(mixed.values()) >= 2
-    assert encoded == mixed == Counter(values(corpus_pipeline.run(spark, folder), "doc_id"))
+    assert encoded == mixed == Counter(values(corpus_pipeline.run(spark, folder, f"{folder}/ids"), "doc_id"))
+    assert TokenStore.open(f"{folder}/ids").keys(spark).count() == mixed.total()
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None, None)]])
