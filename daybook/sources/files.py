@@ -1,6 +1,7 @@
 """Small files and listings on whatever file system the session is configured for."""
 
 import json
+import sys
 from datetime import datetime, timedelta
 from uuid import uuid4
 
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 from daybook.errors import ConcurrentCommit, DaybookError
 
 _EPOCH = datetime(1970, 1, 1)
+# The JVM sends a larger answer in two packets, and TCP holds the second back for 40 ms.
+_BYTES_PER_CALL = 4096
 
 
 class Folder:
@@ -47,19 +50,18 @@ class Folder:
 
     def read_json(self, name: str) -> dict:
         """The content of a small JSON file."""
-        stream = self._fs.open(self._child(name))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return json.loads(self.head(name, sys.maxsize))
         except ValueError as error:
             raise DaybookError(f"{self._child(name).toString()} is not readable JSON: {error}") from error
-        finally:
-            stream.close()
 
     def head(self, name: str, size: int) -> bytes:
         """The first bytes of a file of any size."""
-        stream = self._fs.open(self._child(name))
+        stream, data = self._fs.open(self._child(name)), bytearray()
         try:
-            return bytes(stream.readNBytes(size))
+            while chunk := stream.readNBytes(min(_BYTES_PER_CALL, size - len(data))):
+                data += chunk
+            return bytes(data)
         finally:
             stream.close()
 
