@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.errors import DaybookError
 from daybook.sources.files import Folder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_block: ContextVar[list[Folder]] = ContextVar("made_in_block")
 
 
@@ -47,6 +49,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_and_free(rows: DataFrame) -> DataFrame:
+    """``materialize``, after which Spark drops the shuffle files at once and not at some later time."""
+    settings = rows.sparkSession.conf
+    usual = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_FREE_SHUFFLES, usual)
+
+
 @contextmanager
 def interim_results() -> Iterator[None]:
     """Remove what ``materialize`` writes in this block when the block ends, for jobs that run for long."""
