@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from daybook.llm.arrays import MULTIPLIERS, covered, run_bounds, scramble
 from daybook.llm.columns import row_key, text_of
 from daybook.llm.words import Words, sliced, spaced_words, window_hashes
-from daybook.sources.scratch import materialize
+from daybook.sources.scratch import materialize_and_free
 
 # Perfect difference sets by their period.
 COVERS = {
@@ -37,7 +37,6 @@ COVERS = {
     73: (0, 1, 3, 7, 15, 31, 36, 54, 63),
 }
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PLACE = "position int, doc_id long, variant int"
 _RANGES = "array<struct<start:long, end:long>>"
 _RESULT = f"doc_id long, text string, n_words long, n_removed long, removed {_RANGES}"
@@ -59,7 +58,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     anchors = texts.mapInArrow(cover.anchors, f"anchor long, {_PLACE}, has_twin boolean")
     has_twin = F.col("has_twin") | (F.count("*").over(Window.partitionBy("anchor")) > 1)
     twins = anchors.withColumn("has_twin", has_twin).where("has_twin")
-    shared = _materialize_and_free(_by_document(twins, "anchors"))
+    shared = materialize_and_free(_by_document(twins, "anchors"))
 
     # Most extensions find their twin. Sending back the few that don't needs no join on a hot window.
     extended = texts.join(shared, "key").mapInArrow(cover.extensions, f"high long, low long, {_PLACE}")
@@ -70,17 +69,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     return texts.join(shared, "key", "left").join(lone, "key", "left").mapInArrow(cover.cut, _RESULT)
 
 
-def _materialize_and_free(rows: DataFrame) -> DataFrame:
-    """``materialize``, after which Spark drops the shuffle files at once and not at some later time."""
-    settings = rows.sparkSession.conf
-    usual = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
-        return materialize(rows)
-    finally:
-        settings.set(_FREE_SHUFFLES, usual)
-
-
 def _by_document(places: DataFrame, name: str) -> DataFrame:
     key = F.struct("doc_id", "variant").alias("key")
     return places.groupBy("doc_id", "variant").agg(F.collect_set("position").alias(name)).select(key, name)
