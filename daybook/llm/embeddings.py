@@ -1,12 +1,20 @@
 """Near-duplicate embeddings, found by hashing to E8 lattice cells and verified by their cosine.
 
-Equal vectors are folded into one first. Each vector then visits its own and the nearest neighbouring cells
-in several tables, and is compared with the vectors at home there. A pair counts only in the first table in
-which it meets. So tasks emit link counts and a spanning forest, and no list of pairs is ever made.
+Equal vectors are folded into one first. Each then visits its own and the nearest neighbouring cells in
+several tables. Most visits meet only strangers, so they are made twice:
+
+1. Screening sends a 32-byte sketch in the vector's place, and keeps the visits that meet a similar sketch.
+2. Verifying repeats those visits with the whole vector. A pair counts only where it meets first, so tasks
+   emit link counts and a spanning forest, and no list of pairs is ever made.
+
+Both run in passes, each of which frees its shuffle before the next begins. So the disk space needed doesn't
+grow with the number of tables.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+import math
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -16,13 +24,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.columns import id_of
-from daybook.llm.lattice import LatticeHash, visits_home
+from daybook.llm.lattice import LatticeHash, also_visited
+from daybook.llm.sign_sketch import as_signs, lowest_sign_cosine, sketches
 from daybook.llm.tiles import Forest, in_tiles, whole_tiles
 from daybook.operators.components import component_roots
 from daybook.operators.partitioning import skew_join
-from daybook.sources.scratch import materialize
+from daybook.sources.scratch import materialize, materialize_and_free
 
 SHARE_ROWS = 768
+COSINES_AT_ONCE = 1 << 17
+
+# What one pass shuffles: the sketches for this many tables, or about this many copies of the vectors.
+TABLES_PER_PASS = 3
+COPIES_PER_PASS = 2
+
+# The share of the misses allowed by the recall that screening may cause.
+SCREENING_RISK = 0.01
 
 
 def embedding_groups(
@@ -45,10 +62,10 @@ def embedding_groups(
     folded = rows.dropna(subset="node").groupBy("node", "embedding")
     nodes = materialize(folded.agg(F.min("vec_id").alias("lowest"), F.count("*").alias("copies")))
 
-    hashing = LatticeHash.design(nodes.count(), threshold, recall)
-    tiles = in_tiles(_visits(nodes, hashing), share_rows)
-    compare = partial(_compare_tiles, hashing=hashing, threshold=threshold)
-    found = materialize(tiles.mapInArrow(compare, "node binary, other binary, links long"))
+    distinct = max(nodes.count(), 1)
+    search = _Search(LatticeHash.design(distinct, threshold, recall), threshold, recall, share_rows)
+    visits = search.screen(nodes)
+    found = search.verify(nodes, visits, passes=math.ceil(visits.count() / (COPIES_PER_PASS * distinct)) or 1)
 
     members = (
         nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -75,73 +92,115 @@ def _digest(vector: Column) -> Column:
     return F.unhex(F.concat(*halves))
 
 
-def _visits(nodes: DataFrame, hashing: LatticeHash) -> DataFrame:
-    """One row per vector and visited cell."""
-
-    @F.arrow_udf("array<long>")
-    def cells(vectors: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(vectors).to_numpy()
-        ids = np.empty((len(vectors), hashing.tables, hashing.probes), np.int64)
-        for length in np.unique(lengths):
-            ids[lengths == length] = hashing.cells(_directions(_matrix(vectors.filter(lengths == length))))
-        return pa.FixedSizeListArray.from_arrays(ids.ravel(), ids[0].size).cast(pa.list_(pa.int64()))
-
-    hashed = materialize(nodes.select("node", "copies", "embedding", cells("embedding").alias("cells")))
-    return hashed.selectExpr("node", "copies", "embedding", "posexplode(cells) AS (visit, bucket)")
-
-
-def _compare_tiles(
-    batches: Iterable[pa.RecordBatch], hashing: LatticeHash, threshold: float
-) -> Iterator[pa.RecordBatch]:
-    """For each row with links in its tile: their number, copies counted, and the root of its tree."""
-    for batch, bounds in whole_tiles(batches):
-        table, probe = np.divmod(batch["visit"].to_numpy(), hashing.probes)
-        side, copies = batch["side"].to_numpy(), batch["copies"].to_numpy()
-        forest, links = Forest(len(batch)), np.zeros(len(batch), np.int64)
-        for start, end in pairwise(bounds.tolist()):
-            if end - start == 1 or probe[start:end].all():
-                continue
-            vectors = _matrix(batch["embedding"][start:end])
-            pairs = _similar_pairs(vectors, probe[start:end] == 0, side[start:end], threshold)
-            if pairs.size:
-                one, other = start + _first_meetings(
-                    pairs, vectors, batch["node"][start:end], table[start], hashing
-                )
-                np.add.at(links, one, copies[other])
-                np.add.at(links, other, copies[one])
-                forest.link(one, other)
-        linked = np.flatnonzero(links)
-        nodes = batch["node"]
-        yield pa.record_batch(
-            {"node": nodes.take(linked), "other": nodes.take(forest.roots[linked]), "links": links[linked]}
-        )
+@dataclass(frozen=True)
+class _Search:
+    """The search for links among ``nodes``: distinct vectors, with their ``node`` and their ``copies``."""
+
+    hashing: LatticeHash
+    threshold: float
+    recall: float
+    share_rows: int
+
+    def screen(self, nodes: DataFrame) -> DataFrame:
+        """The ``node``, ``table`` and ``bucket`` of each visit that meets a similar sketch."""
+        tables = range(self.hashing.tables)
+        groups = [tables[first : first + TABLES_PER_PASS] for first in tables[::TABLES_PER_PASS]]
+        return reduce(DataFrame.union, [self._screen_tables(nodes, group) for group in groups])
 
+    def verify(self, nodes: DataFrame, visits: DataFrame, passes: int) -> DataFrame:
+        """Per visit that has links: the ``node``, their number with copies counted, and its tree's root."""
 
-def _similar_pairs(
-    vectors: np.ndarray, at_home: np.ndarray, side: np.ndarray, threshold: float
-) -> np.ndarray:
-    """The rows of a tile's visitors and, below them, of the residents that they are similar to."""
-    residents = np.flatnonzero(at_home)
+        def one_pass(number: int) -> DataFrame:
+            due = visits.where(F.pmod("bucket", F.lit(passes)) == number)
+            tiles = in_tiles(due.join(nodes.drop("lowest"), "node"), self.share_rows)
+            return tiles.mapInArrow(self._count_links, "node binary, other binary, links long")
+
+        return reduce(DataFrame.union, [materialize_and_free(one_pass(number)) for number in range(passes)])
+
+    def _screen_tables(self, nodes: DataFrame, tables: range) -> DataFrame:
+        @F.arrow_udf("binary")
+        def sketch(vectors: pa.Array) -> pa.Array:
+            return pa.array(map(bytes, _of_directions(sketches, vectors)), pa.binary())
+
+        def visited(units: np.ndarray) -> np.ndarray:
+            return np.hstack([self.hashing.cells(units, table) for table in tables])
+
+        @F.arrow_udf("array<long>")
+        def cells(vectors: pa.Array) -> pa.Array:
+            ids = _of_directions(visited, vectors)
+            return pa.FixedSizeListArray.from_arrays(ids.ravel(), ids.shape[1]).cast(pa.list_(pa.int64()))
+
+        hashed = nodes.select("node", sketch("embedding").alias("sketch"), cells("embedding").alias("cells"))
+        visits = hashed.selectExpr("node", "sketch", "posexplode(cells) AS (visit, bucket)").selectExpr(
+            "node", "sketch", f"{tables.start} + visit DIV {self.hashing.probes} AS table", "bucket"
+        )
+        tiles = in_tiles(visits, self.share_rows)
+        promising = tiles.mapInArrow(self._with_company, "node binary, table long, bucket long")
+        return materialize_and_free(promising.distinct())
+
+    def _with_company(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        threshold = lowest_sign_cosine(self.threshold, SCREENING_RISK * (1 - self.recall))
+        for batch, bounds in whole_tiles(batches):
+            side, has_company = batch["side"].to_numpy(), np.zeros(len(batch), bool)
+            signs = as_signs(b"".join(batch["sketch"].to_pylist()))
+            for start, end in _shared_tiles(bounds):
+                for pairs in _similar_pairs(signs[start:end], side[start:end], threshold):
+                    has_company[start + pairs] = True
+            yield batch.select(["node", "table", "bucket"]).filter(has_company)
+
+    def _count_links(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, bounds in whole_tiles(batches):
+            table, cell = batch["table"].to_numpy(), batch["bucket"].to_numpy()
+            side, copies = batch["side"].to_numpy(), batch["copies"].to_numpy()
+            forest, links = Forest(len(batch)), np.zeros(len(batch), np.int64)
+            for start, end in _shared_tiles(bounds):
+                vectors = _matrix(batch["embedding"][start:end])
+                for pairs in _similar_pairs(vectors, side[start:end], self.threshold):
+                    one, other = start + self._first_meetings(pairs, vectors, table[start], cell[start])
+                    np.add.at(links, one, copies[other])
+                    np.add.at(links, other, copies[one])
+                    forest.link(one, other)
+            linked, nodes = np.flatnonzero(links), batch["node"]
+            roots = nodes.take(forest.roots[linked])
+            yield pa.record_batch({"node": nodes.take(linked), "other": roots, "links": links[linked]})
+
+    def _first_meetings(self, pairs: np.ndarray, vectors: np.ndarray, table: int, cell: int) -> np.ndarray:
+        """The pairs that meet in no earlier table, and in no cell of this one that has a lower id."""
+        cells = np.zeros((len(vectors), self.hashing.probes), np.int64)
+        for number in range(table + 1):
+            involved = np.flatnonzero(np.bincount(pairs.ravel()))
+            cells[involved] = self.hashing.cells(_directions(vectors[involved]), number)
+            own, others = cells[pairs]
+            is_earlier = (own < cell) | (number < table)
+            pairs = pairs[:, ~(also_visited(own, others) & is_earlier).any(axis=1)]
+            if not pairs.size:
+                break
+        return pairs
+
+
+def _shared_tiles(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+    return ((start, end) for start, end in pairwise(bounds.tolist()) if end - start > 1)
+
+
+def _similar_pairs(vectors: np.ndarray, side: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
+    """The similar pairs of a tile, each once, as two rows of positions in portions of bounded size."""
     norms = np.linalg.norm(vectors, axis=1)
-    similar = vectors @ vectors[residents].T / np.outer(norms, norms[residents]) >= threshold
-    similar[residents, np.arange(len(residents))] = False
-    visitor, resident = np.nonzero(similar & (side[:, None] + side[residents] == 0))
-    return np.stack([visitor, residents[resident]])
-
-
-def _first_meetings(
-    pairs: np.ndarray, vectors: np.ndarray, nodes: pa.Array, table: int, hashing: LatticeHash
-) -> np.ndarray:
-    """The pairs that no earlier table brings together. Of mutual visits, the lower node's counts."""
-    involved = np.flatnonzero(np.bincount(pairs.ravel()))
-    cells = np.zeros((len(vectors), hashing.tables, hashing.probes), np.int64)
-    cells[involved] = hashing.cells(_directions(vectors[involved]))
-    for earlier in range(table):
-        visitors, residents = cells[:, earlier][pairs]
-        pairs = pairs[:, ~(visits_home(visitors, residents) | visits_home(residents, visitors))]
-    rank = pc.rank(nodes).to_numpy()
-    visitors, residents = cells[:, table][pairs]
-    return pairs[:, (rank[pairs[0]] < rank[pairs[1]]) | ~visits_home(residents, visitors)]
+    left_end, right_start = np.count_nonzero(side <= 0), np.count_nonzero(side < 0)
+    step = max(COSINES_AT_ONCE // len(vectors), 1)
+    for first in range(0, left_end, step):
+        left, right = slice(first, min(first + step, left_end)), slice(max(first + 1, right_start), None)
+        similar = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold
+        pairs = (np.argwhere(similar) + (left.start, right.start)).T
+        if (ascending := pairs[0] < pairs[1]).any():
+            yield pairs[:, ascending]
+
+
+def _of_directions(compute: Callable[[np.ndarray], np.ndarray], vectors: pa.Array) -> np.ndarray:
+    """A row per vector from ``compute``, which is given the unit vectors of one length at a time."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    alike = [np.flatnonzero(lengths == length) for length in np.unique(lengths)]
+    rows = np.concatenate([compute(_directions(_matrix(vectors.take(some)))) for some in alike])
+    return rows[np.argsort(np.concatenate(alike))]
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:

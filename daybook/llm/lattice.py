@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass, replace
+from functools import lru_cache
 from itertools import product
 
 import numpy as np
@@ -43,18 +44,19 @@ def _nearest_with_even_sum(points: np.ndarray) -> np.ndarray:
 class LatticeHash:
     """Hash tables that each project a vector to ``blocks`` times eight coordinates and decode them to E8.
 
-    A vector has its home in one cell per table, and visits ``probes`` cells: that and its nearest neighbours.
+    In each table a vector visits ``probes`` cells: its own and the nearest neighbouring ones. Two vectors
+    meet in every cell that both visit.
     """
 
     tables: int
     blocks: int
     spacing: float
-    probes: int = 4
+    probes: int = 3
     seed: int = 0
 
     @classmethod
     def design(cls, vectors: int, threshold: float, recall: float, cell_rows: int = 256) -> "LatticeHash":
-        """Enough tables for ``recall``, with at most about ``cell_rows`` unrelated vectors in a cell.
+        """Enough tables for ``recall``, with at most about ``cell_rows`` unrelated vectors at home in a cell.
 
         The recall holds for a pair right at the threshold, and closer pairs do better. It is measured on
         random pairs, since Gaussian projections treat all pairs of one angle alike in any dimension.
@@ -69,15 +71,9 @@ class LatticeHash:
             designs.append(replace(single, tables=math.ceil(tables) + 1))
         return min(designs, key=lambda design: design.tables)
 
-    def cells(self, units: np.ndarray) -> np.ndarray:
-        """The ids of the cells that unit vectors visit, by vector, table and probe. Probe 0 is the home."""
-        dimension = units.shape[1]
-        random = np.random.default_rng([self.seed, dimension])
-        size = self.tables * self.blocks * 8
-        # On binary grids the products are exact, so every task finds the same cells for a vector.
-        projection = _on_grid(random.standard_normal((dimension, size)) / self.spacing, 10)
-        shift = _on_grid(random.uniform(0, 2, size), 10)
-        salts = random.integers(0, 2**64, (self.tables, self.blocks, 9), np.uint64)
+    def cells(self, units: np.ndarray, table: int) -> np.ndarray:
+        """The ids of the cells that unit vectors visit in one table, a row per vector with its own first."""
+        projection, shift, salts = _drawn_table(self, table, units.shape[1])
         parts = np.array_split(units, len(units) // ROWS_AT_ONCE + 1)
         return np.concatenate(
             [self._visits(_on_grid(part, 20) @ projection + shift, salts) for part in parts]
@@ -85,31 +81,39 @@ class LatticeHash:
 
     def _visits(self, points: np.ndarray, salts: np.ndarray) -> np.ndarray:
         """A cell's id is linear in its lattice point, so a neighbour's is the home's plus that of a root."""
-        ids = np.empty((len(points), self.tables, self.probes), np.uint64)
-        for table, (part, salt) in enumerate(zip(np.split(points, self.tables, axis=1), salts)):
-            homes = nearest_points(part.reshape(-1, 8))
-            pull = ((part.reshape(-1, 8) - homes) @ ROOTS.T).reshape(len(points), self.blocks * len(ROOTS))
-            nearest = np.argpartition(-pull, self.probes - 1, axis=1)[:, : self.probes - 1]
-            steps = (salt[:, :8] @ _doubled(ROOTS).T).ravel()
-            ids[:, table] = (_doubled(homes).reshape(part.shape) @ salt[:, :8].ravel() + salt[0, 8])[:, None]
-            ids[:, table, 1:] += steps[nearest]
-        return scramble(ids).view(np.int64)
+        homes = nearest_points(points.reshape(-1, 8))
+        pull = ((points.reshape(-1, 8) - homes) @ ROOTS.T).reshape(len(points), self.blocks * len(ROOTS))
+        nearest = np.argpartition(-pull, self.probes - 1, axis=1)[:, : self.probes - 1]
+        steps = (salts[:, :8] @ _doubled(ROOTS).T).ravel()
+        home_ids = _doubled(homes).reshape(points.shape) @ salts[:, :8].ravel() + salts[0, 8]
+        return scramble(np.column_stack([home_ids, home_ids[:, None] + steps[nearest]])).view(np.int64)
 
     def _chance_of_meeting(self, cosine: float) -> float:
-        """How often, in a single table, one of two vectors with this cosine visits the home of the other."""
+        """How often two vectors with this cosine meet in a single table."""
         random = np.random.default_rng(self.seed)
         first, noise = random.standard_normal((2, TRIAL_PAIRS, 8 * self.blocks)) / self.spacing
         shift = random.uniform(0, 2, first.shape)
-        salts = random.integers(0, 2**64, (1, self.blocks, 9), np.uint64)
+        salts = random.integers(0, 2**64, (self.blocks, 9), np.uint64)
         second = cosine * first + math.sqrt(1 - cosine**2) * noise
-        one, other = (self._visits(points + shift, salts)[:, 0] for points in (first, second))
-        meetings = (visits_home(one, other) | visits_home(other, one)).sum()
-        return (meetings + 0.5) / (TRIAL_PAIRS + 1)
+        shared = also_visited(self._visits(first + shift, salts), self._visits(second + shift, salts))
+        return (shared.any(axis=1).sum() + 0.5) / (TRIAL_PAIRS + 1)
 
 
-def visits_home(visitors: np.ndarray, residents: np.ndarray) -> np.ndarray:
-    """For rows of one table's cells, whether each visitor comes to the home of its resident."""
-    return (visitors == residents[:, :1]).any(axis=1)
+def also_visited(cells: np.ndarray, other_cells: np.ndarray) -> np.ndarray:
+    """For each of a row's cells, whether the same row of ``other_cells`` has it too."""
+    return np.any([cells == other[:, None] for other in other_cells.T], axis=0)
+
+
+@lru_cache(maxsize=256)
+def _drawn_table(hashing: LatticeHash, table: int, dimension: int) -> tuple[np.ndarray, ...]:
+    """The projection, shift and salts of one table.
+
+    On binary grids the products are exact, so every task finds the same cells for a vector.
+    """
+    random = np.random.default_rng([hashing.seed, table, dimension])
+    projection = _on_grid(random.standard_normal((dimension, 8 * hashing.blocks)) / hashing.spacing, 10)
+    shift = _on_grid(random.uniform(0, 2, 8 * hashing.blocks), 10)
+    return projection, shift, random.integers(0, 2**64, (hashing.blocks, 9), np.uint64)
 
 
 def _on_grid(values: np.ndarray, bits: int) -> np.ndarray:

@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 
 from daybook.llm.embeddings import embedding_groups
-from daybook.llm.lattice import ROOTS, LatticeHash, nearest_points, visits_home
+from daybook.llm.lattice import ROOTS, LatticeHash, also_visited, nearest_points
 from daybook.llm.queries import embedding_duplicates
+from daybook.llm.sign_sketch import as_signs, lowest_sign_cosine, sketches
 from tests.llm.corpus import groups_of, stored, table
 from tests.support import bag, values
 
@@ -36,9 +37,8 @@ def plain_groups(vectors):
 def test_no_neighbour_is_nearer_than_the_decoded_point():
     points = np.random.default_rng(0).normal(0, 3, (2000, 8))
     nearest = nearest_points(points)
-    assert len(ROOTS) == 240 and (nearest.sum(axis=1) % 2 == 0).all() and (
-        np.ptp(nearest % 1, axis=1) == 0
-    ).all()
+    assert len(ROOTS) == 240
+    assert (nearest.sum(axis=1) % 2 == 0).all() and (np.ptp(nearest % 1, axis=1) == 0).all()
     assert ((points - nearest) @ ROOTS.T <= 1).all()
 
 
@@ -47,14 +47,27 @@ def test_tables_for_any_corpus_size_keep_their_recall_at_the_threshold(corpus_si
     rng = np.random.default_rng(1)
     hashing = LatticeHash.design(corpus_size, threshold=0.9, recall=0.99)
     vectors = units(rng.standard_normal((1000, 64)))
-    one, other = hashing.cells(vectors), hashing.cells(at_cosine(vectors, 0.9, rng))
+    partners = at_cosine(vectors, 0.9, rng)
     met = [
-        visits_home(one[:, at], other[:, at]) | visits_home(other[:, at], one[:, at])
-        for at in range(hashing.tables)
+        also_visited(hashing.cells(vectors, number), hashing.cells(partners, number)).any(axis=1)
+        for number in range(hashing.tables)
     ]
     assert np.any(met, axis=0).mean() > 0.975
 
 
+@pytest.mark.parametrize("dimension", [2, 64, 768])
+def test_sketches_let_close_pairs_through_and_stop_unrelated_ones(dimension):
+    rng = np.random.default_rng(5)
+    vectors = units(rng.standard_normal((5000, dimension)))
+
+    def share_let_through(cosine):
+        sides = vectors, at_cosine(vectors, cosine, rng)
+        one, other = (as_signs(sketches(side).tobytes()) for side in sides)
+        return ((one * other).mean(axis=1) >= lowest_sign_cosine(0.9, risk=1e-5)).mean()
+
+    assert (share_let_through(0.9), share_let_through(0.2)) == (1, 0)
+
+
 @pytest.mark.parametrize("share_rows", [768, 25])
 def test_every_link_counts_once_in_a_crowd_a_chain_and_among_copies(spark, share_rows):
     rng = np.random.default_rng(2)
@@ -68,6 +81,13 @@ def test_every_link_counts_once_in_a_crowd_a_chain_and_among_copies(spark, share
     assert values(found, "vec_id", "n_links", "component_id") == plain_groups(vectors)
 
 
+def test_a_crowd_too_large_to_compare_at_once_loses_no_link(spark):
+    rng = np.random.default_rng(4)
+    crowd = at_cosine(np.repeat(units(rng.standard_normal((1, 64))), 1500, axis=0), 0.995, rng)
+    found = embedding_groups(embeddings(spark, list(enumerate(crowd.tolist()))))
+    assert values(found, "vec_id", "n_links", "component_id") == [(number, 1499, 0) for number in range(1500)]
+
+
 def test_pairs_just_above_the_threshold_link_and_none_just_below(spark):
     rng = np.random.default_rng(3)
     vectors = units(rng.standard_normal((1000, 64)))
