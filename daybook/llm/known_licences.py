@@ -105,6 +105,24 @@ CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+# The ``licences.text_digest`` of each long licence as published and, if it has an appendix on how to apply
+# it, of the text up to "END OF TERMS AND CONDITIONS". They change whenever the canonical form does.
+FULL_TEXT_DIGESTS = {
+    "Apache-2.0": ["74d0299f6692ca1a48891581c6c67838", "84caea37d2b41cbb408f76a4cb2218e0"],
+    "Artistic-1.0-Perl": ["b8b87963911187944467292dc182996a"],
+    "CC0-1.0": ["edad7a31b734b554ea54e2814020c947"],
+    "GFDL-1.2": ["9a12690921a1f6a970a9df1b304c38f7"],
+    "GFDL-1.3": ["5700b11631db47ceb189e205eef773d7"],
+    "GPL-1.0": ["3c39969eb5a59a1dbd4be2a54fda423d", "91034a22568b07b9815c3d9a98f5bd08"],
+    "GPL-2.0": ["95142bbae97e145b405486c7b6e5d0d5", "31fe2a3809f1f75e20d78cbef5ffd374"],
+    "GPL-3.0": ["a5351fee776ec1a5395dd61e7e639efd", "1ad469c7d9f585d1450daf7ec9ed2909"],
+    "LGPL-2.0": ["9e6292415895d3c2c274806b38479a17", "c8ada26cadd39a8522e807e248639608"],
+    "LGPL-2.1": ["2d039f802e186646133628d00c37c696", "0d0ba81e9e03990ae583fb6b00bb20be"],
+    "LGPL-3.0": ["ae3cf1050e6eb3fb7fc52675229e6ba9"],
+    "MPL-1.1": ["0c5ce0e073f81877f8ae6405e24849f0"],
+    "MPL-2.0": ["5e1655d0d53f14227a3c017d3944b96f"],
+}
+
 # A one-line notice is a subject, a verb, a link and a name, or a label and a name.
 SUBJECTS = ("", "This work is", "This project is", "This software is", "This file is", "This article is")
 VERBS = ("licensed", "released", "distributed", "available", "published")

@@ -12,12 +12,12 @@ from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from daybook.llm.columns import ROW_KEY, row_key, text_function, text_of
-from daybook.llm.known_licences import known_licences
+from daybook.llm.known_licences import FULL_TEXT_DIGESTS, known_licences
 from daybook.llm.words import sliced
 from daybook.operators.partitioning import skew_join
 from daybook.sources.scratch import materialize
@@ -78,16 +78,12 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     A match has ``first_line`` and ``last_line`` (from 1), ``unit`` (text, paragraph or line) and ``licence``.
     If the whole text matches, its parts aren't listed.
 
-    ``known`` has a ``licence`` and a ``text`` per row and defaults to ``known_licences``. Null and empty
-    texts match nothing. Ids may be null or repeat; rows with equal id and text are one document. Other
-    columns are ignored.
+    ``known`` has a ``licence`` and a ``text`` per row, as from ``read_licence_folder``, and replaces the
+    built-in catalogue. Null and empty texts match nothing. Ids may be null or repeat; rows with equal id and
+    text are one document. Other columns are ignored.
     """
-    if known is None:
-        licences, texts = zip(*known_licences())
-        known = docs.sparkSession.createDataFrame(pa.table({"licence": licences, "text": texts}))
-    digest = text_function(lambda texts: pa.array(map(text_digest, texts.to_pylist()), pa.binary()), "binary")
-    digested = known.select("licence", digest(text_of()).alias("digest")).distinct()
-    digests = materialize(digested).where(F.col("digest") != F.lit(text_digest("")))
+    catalogue = _built_in_digests(docs.sparkSession) if known is None else _digested(known)
+    digests = materialize(catalogue.distinct()).where(F.col("digest") != F.lit(text_digest("")))
 
     units = docs.select(row_key().alias("key"), text_of().alias("text")).mapInArrow(_digest_units, _UNITS)
     if digests.count() <= MOST_BROADCAST_DIGESTS:
@@ -109,11 +105,32 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
 
 
+def read_licence_folder(spark: SparkSession, path: str) -> DataFrame:
+    """A catalogue from one file ``IDENTIFIER.txt`` per licence, which is how the SPDX list is laid out."""
+    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.txt")
+    # File names come as parts of addresses, in which a plus stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return files.select(F.regexp_replace(name, r"\.txt$", "").alias("licence"), F.col("value").alias("text"))
+
+
 def text_digest(text: str) -> bytes:
     """The 128-bit digest of a text's canonical form."""
     return next(_units(text))[-1]
 
 
+def _built_in_digests(spark: SparkSession) -> DataFrame:
+    licences, texts = zip(*known_licences())
+    short = spark.createDataFrame(pa.table({"licence": licences, "text": texts}))
+    long = pa.table({"licence": list(FULL_TEXT_DIGESTS), "digests": list(FULL_TEXT_DIGESTS.values())})
+    digest = F.explode(F.transform("digests", F.unhex))
+    return _digested(short).union(spark.createDataFrame(long).select("licence", digest))
+
+
+def _digested(known: DataFrame) -> DataFrame:
+    digest = text_function(lambda texts: pa.array(map(text_digest, texts.to_pylist()), pa.binary()), "binary")
+    return known.select("licence", digest(text_of()).alias("digest"))
+
+
 def _digest_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in sliced(batches):
         units = [(row, *unit) for row, text in enumerate(rows["text"].to_pylist()) for unit in _units(text)]

@@ -2,19 +2,23 @@
 
 import textwrap
 from collections import defaultdict
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
 from daybook.llm import licences
-from daybook.llm.known_licences import TEXTS, known_licences
-from daybook.llm.licences import scan_licences, text_digest
+from daybook.llm.known_licences import FULL_TEXT_DIGESTS, TEXTS, known_licences
+from daybook.llm.licences import read_licence_folder, scan_licences, text_digest
 from daybook.llm.queries import licence_scan
 from tests.llm.corpus import ODD_ROWS, documents, stored, table
 from tests.support import values
 
 FULL_TEXTS = {licence: "\n\n".join(parts) for licence, *parts in TEXTS}
 
+# Where Debian and its derivatives keep the published texts of the long licences.
+PUBLISHED = Path("/usr/share/common-licenses")
+
 
 def matches_of(spark, texts, known=None):
     return [
@@ -70,6 +74,28 @@ def test_entire_texts_paragraphs_and_lines_match_but_mentions_and_changed_terms_
     assert (found[2][0][:2], found[3][0][:2]) == ((3, 4), (100_001, 100_001))
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system has no folder of licence texts")
+def test_long_licences_match_with_or_without_their_appendix_but_not_with_a_changed_term(spark):
+    expected = {}
+    for licence in FULL_TEXT_DIGESTS:
+        names = licence, licence.removesuffix(".0"), licence.partition("-")[0]
+        text = next(PUBLISHED / name for name in names if (PUBLISHED / name).exists()).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        restyled = textwrap.indent(f"Copyright 2021 Ada Quill\n\n{text.upper()}", "# ")
+        expected |= dict.fromkeys([text, terms, restyled], [licence])
+        expected[text.replace(" not ", " ", 3)] = []
+    found = matches_of(spark, expected)
+    assert [[match.licence for match in own if match.unit == "text"] for own in found] == [*expected.values()]
+
+
+def test_a_catalogue_from_a_folder_of_texts(spark, tmp_path):
+    files = {"Pier 1.0+.txt": "Free to moor.\nNo wake.", "Quay-2.txt": "Pay first.", "notes.md": "Ahoy"}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    found = matches_of(spark, ["free to moor, no wake", "Ahoy"], read_licence_folder(spark, str(tmp_path)))
+    assert found == [[(1, 1, "text", "Pier 1.0+")], []]
+
+
 @pytest.mark.parametrize("most_broadcast", [0, 100])
 def test_a_catalogue_of_ones_own_and_odd_rows(spark, monkeypatch, most_broadcast):
     monkeypatch.setattr(licences, "MOST_BROADCAST_DIGESTS", most_broadcast)
