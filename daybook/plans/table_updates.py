@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from daybook.operators.alerts import ROW_COUNT_ANOMALY, as_alerts
@@ -69,7 +69,9 @@ def record_merge_metrics(
     filed under the version that the history is about to get, so a repeated attempt replaces them.
     """
     version = draft.table.version + 1
+    written = Observation()
     measured = merge_metrics(before, customers, draft.read(), step)
+    measured = measured.observe(written, F.count_if("anomaly").alias("anomalies"))
     table = warehouse.merge_metrics()
     table.write(measured.withColumn("history_version", F.lit(version)), replace=[str(version)])
     metrics = table.read([str(version)]).drop("history_version")
@@ -80,6 +82,6 @@ def record_merge_metrics(
         "row_count_after",
         "expected_max",
     )
-    if not anomalies.isEmpty():
+    if written.get["anomalies"]:
         warehouse.alerts().write(as_alerts(anomalies, job_name))
     return metrics
