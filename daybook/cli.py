@@ -23,7 +23,7 @@ from daybook.plans.watching import take_delivery
 from daybook.schemas import FEEDS
 from daybook.session import session_builder
 from daybook.sources.landing import LandingFolder
-from daybook.sources.warehouse import Warehouse
+from daybook.sources.warehouse import FACT_TABLE, Warehouse
 
 
 def load(options: Namespace) -> None:
@@ -83,7 +83,10 @@ def adopt(options: Namespace) -> None:
 
 def show(options: Namespace) -> None:
     """Show a table of a warehouse, or save it as plain Parquet."""
-    _present(_warehouse(options).table(options.table).read(), options)
+    warehouse = _warehouse(options)
+    table = warehouse.table(options.table)
+    is_fact = options.table == FACT_TABLE and table.exists
+    _present((warehouse.snapshot().fact if is_fact else table).read(), options)
 
 
 def unused(options: Namespace) -> None:

@@ -33,7 +33,7 @@ from daybook.sources.landing import BatchSource
 from daybook.sources.ledger import Ledger
 from daybook.sources.scratch import interim_results
 from daybook.sources.tables import Draft, Table
-from daybook.sources.warehouse import OPEN, Warehouse
+from daybook.sources.warehouse import OPEN, Warehouse, awaiting
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +85,7 @@ class DailyLoad:
 
     A run may stop anywhere. The fact table is published first, and its upsert can safely be
     repeated. The history's merge can't, so the history notes what it has taken in, and the next
-    run begins by entering that in the ledger.
+    run begins by entering that in the ledger. ``Warehouse.snapshot`` shows both tables change at once.
     """
 
     source: BatchSource
@@ -210,7 +210,7 @@ class DailyLoad:
             self.warehouse.spark, draft_facts, lambda: self.draft_history(history, order, customers)
         )
         before = dict.fromkeys(batches, fact.version) | fact.notes.get(VERSION_BEFORE, {})
-        fact.publish(fact_draft, replace=batches, notes={VERSION_BEFORE: before})
+        fact.publish(fact_draft, replace=batches, notes={VERSION_BEFORE: before} | awaiting(fact, history))
         notes[_LAST_LOAD] = {"batches": list(batches), "ledger_version": admission.ledger.version}
         history_draft.table.publish(history_draft, replace=[OPEN], notes=notes)
 

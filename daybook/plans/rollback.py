@@ -11,7 +11,7 @@ from daybook.plans.watching import mark_tried
 from daybook.schemas import CUSTOMERS
 from daybook.sources.datasets import frame_of
 from daybook.sources.scratch import interim_results
-from daybook.sources.warehouse import OPEN
+from daybook.sources.warehouse import OPEN, awaiting
 
 # The history's note on the batch that it last gave up, and the version that did so.
 _WITHDRAWN = "withdrawn"
@@ -34,7 +34,8 @@ def withdraw(job: DailyLoad, batch: str) -> None:
         fact, no_new_rows = job.warehouse.fact(), frame_of(job.warehouse.spark, [], CUSTOMERS.schema)
         with interim_results():
             draft, notes = job.draft_history(history, others, no_new_rows)
-        fact.write(fact.rewound(fact.notes[VERSION_BEFORE][batch]).read([batch]), replace=[batch])
+        former_rows = fact.rewound(fact.notes[VERSION_BEFORE][batch]).read([batch])
+        fact.write(former_rows, replace=[batch], notes=awaiting(fact, history))
         draft.table.publish(draft, replace=[OPEN], notes=notes | {_WITHDRAWN: [batch, history.version + 1]})
     elif history.notes.get(_WITHDRAWN) != [batch, history.version]:
         raise DaybookError(

@@ -158,6 +158,13 @@ class Table:
         self._commit(notes)
         return self
 
+    def as_of(self, version: int) -> "Table":
+        """An earlier version with its own notes, for reading. A write through it is refused as outdated."""
+        table = self.rewound(version)
+        table._manifest["notes"] = self._manifests.read(version).get("notes", {})
+        table.version = version
+        return table
+
     def rewound(self, version: int) -> "Table":
         """This table with the rows of an earlier version, whose folders must not have been removed.
 

@@ -1,6 +1,7 @@
 """The tables that the daily load keeps, and how each is laid out."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,23 @@ from daybook.sources.tables import Journal, Table
 # The two partitions of the customer history. A merge rewrites the first and adds to the second.
 OPEN, CLOSED = "open", "closed"
 
+FACT_TABLE, HISTORY_TABLE = "booking_fact", "customer_history"
+
+# The fact table's note on its version before the last load, and the history's version after that load.
+_AWAITS = "awaits_history"
+
+
+class Snapshot(NamedTuple):
+    """Fact table and customer history as of the same load."""
+
+    fact: Table
+    history: Table
+
+
+def awaiting(fact: Table, history: Table) -> dict:
+    """The notes that keep the fact table's next version out of snapshots until the history has its next."""
+    return {_AWAITS: {"fact_before": fact.version, "history_version": history.version + 1}}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -39,12 +57,22 @@ class Warehouse:
 
     def fact(self) -> Table:
         """Totals per booking type, customer and batch. A load rewrites only its own batches."""
-        return self.table("booking_fact", schema=FACT, partition_by="date_str")
+        return self.table(FACT_TABLE, schema=FACT, partition_by="date_str")
 
     def history(self) -> Table:
         """The type 2 customer dimension. A merge neither shuffles nor rewrites closed versions."""
         partition = f"IF({IS_OPEN}, '{OPEN}', '{CLOSED}')"
-        return self.table("customer_history", schema=HISTORY, partition_by=partition)
+        return self.table(HISTORY_TABLE, schema=HISTORY, partition_by=partition)
+
+    def snapshot(self) -> Snapshot:
+        """Both tables for reading together. A load that is under way, or has stopped, shows in neither.
+
+        A load publishes the fact table first, so its totals are held back here until the history follows.
+        """
+        history, fact = self.history(), self.fact()
+        while (load := fact.notes.get(_AWAITS)) and load["history_version"] > history.version:
+            fact = fact.as_of(load["fact_before"])
+        return Snapshot(fact, history)
 
     def merge_metrics(self) -> Table:
         """Row counts of the history around each batch's merge."""

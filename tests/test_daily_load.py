@@ -23,6 +23,7 @@ from daybook.plans.events import post_own_events
 from daybook.plans.loads import load_failure_outbox, load_from_files
 from daybook.plans.loads_sql import FAILURE_NOTIFICATIONS
 from daybook.plans.quarantine import CleanRows
+from daybook.plans.rollback import withdraw
 from daybook.plans.watching import load_attempts, take_delivery
 from daybook.schemas import BOOKINGS, CUSTOMERS, OPEN_END
 from daybook.sources.files import VersionedDocument
@@ -134,6 +135,33 @@ def test_a_restart_after_any_stop_applies_the_batch_once(job_that_knows_ada, lan
     assert warehouse.ledger().batches == [TUESDAY]
 
 
+def test_a_snapshot_never_shows_totals_ahead_of_the_history(job, landing, warehouse):
+    def visible():
+        fact, history = warehouse.snapshot()
+        return values(fact.read(), "date_str"), values(history.read(), "customer_id")
+
+    land(landing, MONDAY, [booking()], [ADA])
+    with stopped_before_commit_to("customer_history"):
+        job.catch_up()
+    assert visible() == ([], [])
+    job.catch_up()
+
+    land(landing, TUESDAY, [booking(customer_id=2)], [BEN])
+    for _ in range(2):
+        with stopped_before_commit_to("customer_history"):
+            job.catch_up()
+    assert visible() == ([MONDAY], [1])
+    with pytest.raises(ConcurrentCommit):
+        warehouse.snapshot().fact.note({})
+    job.catch_up()
+
+    with stopped_before_commit_to("customer_history"):
+        withdraw(job, TUESDAY)
+    assert visible() == ([MONDAY, TUESDAY], [1, 2])
+    withdraw(job, TUESDAY)
+    assert visible() == ([MONDAY], [1])
+
+
 def test_reprocessing_replaces_totals_and_leaves_a_refused_batch_unlisted(job, landing, warehouse):
     land(landing, MONDAY, [booking(), booking(booking_id=2, customer_id=2)], [ADA, BEN])
     land(landing, TUESDAY, [booking()], [ADA])
