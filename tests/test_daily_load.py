@@ -4,7 +4,6 @@ from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from json import loads
-from pathlib import Path
 
 import pytest
 
@@ -28,7 +27,6 @@ from daybook.plans.watching import load_attempts, take_delivery
 from daybook.schemas import BOOKINGS, CUSTOMERS, OPEN_END
 from daybook.sources.files import VersionedDocument
 from daybook.sources.landing import LandingFolder
-from daybook.sources.scratch import shared_root
 from tests.support import (
     assert_matches_sql,
     bag,
@@ -296,12 +294,11 @@ def test_watching_loads_completed_and_mended_pairs_and_leaves_the_rest_alone(
     ]
 
 
-def test_a_load_leaves_no_interim_files(spark, job, landing):
-    interim = Path(shared_root(spark).removeprefix("file:"), "daybook", "interim")
-    before = set(interim.glob("*"))
+def test_a_load_leaves_no_interim_files(job, landing, tmp_path, monkeypatch):
     land(landing, MONDAY, [booking()], [ADA])
+    monkeypatch.setattr("daybook.sources.scratch.shared_root", lambda _: str(tmp_path))
     assert job.catch_up().accepted == [MONDAY]
-    assert interim.exists() and set(interim.glob("*")) == before
+    assert list((tmp_path / "daybook" / "interim").iterdir()) == []
 
 
 def test_each_failure_reaches_the_outbox_once_with_id_and_time(spark, awkward_dir, warehouse):
