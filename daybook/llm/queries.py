@@ -114,7 +114,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         places = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(places, ",")
 
-    return find_personal_data(read_corpus_table(spark, data_dir)).select(
+    return find_personal_data(spark.read.parquet(table_path(data_dir, "documents"))).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
