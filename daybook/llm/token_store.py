@@ -15,6 +15,7 @@ So a lost executor or a speculative task can't damage a store.
 """
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -27,8 +28,9 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from xxhash import xxh64_digest
 
@@ -38,7 +40,9 @@ from daybook.llm.columns import id_of, text_of
 from daybook.llm.perfect_hash import PerfectHash, key_hashes
 from daybook.llm.tokenizing import Encoder
 from daybook.llm.words import sliced
+from daybook.sources.datasets import frame_of
 from daybook.sources.files import Folder
+from daybook.sources.scratch import materialize
 
 MANIFEST = "manifest.json"
 SLOT = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("n_tokens", "<u4")])
@@ -47,6 +51,9 @@ TEXT_BYTES_AT_ONCE = 6 << 20
 IDS_PER_READ = 2 << 20
 SPARK_SEED = 42
 
+# The rows of one id are split between shards by this many leading characters, which keeps their order.
+SPLITTING_CHARACTERS = 32
+
 _PLACES = "doc_id long, copy long, shard int, offset long, n_tokens long"
 
 
@@ -66,18 +73,17 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     # Texts are sorted before they are encoded, because a range shuffle computes its input twice.
     texts = docs.select(id_of(), text_of().alias("text"))
-    in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    opening = F.substring("text", 1, SPLITTING_CHARACTERS)
+    in_order = texts.repartitionByRange("doc_id", opening).sortWithinPartitions("doc_id", "text")
     tokenizer = spark.sparkContext.broadcast({"definition": definition})
     write_shard = partial(_write_shard, root=root, tokenizer=tokenizer, end_id=end_id, id_type=id_type)
-    in_order.mapInArrow(write_shard, f"{_PLACES}, file string").write.parquet(f"{root}/keys")
+    written = materialize(in_order.mapInArrow(write_shard, f"{_PLACES}, file string"))
 
-    places = spark.read.schema(f"{_PLACES}, file string").parquet(f"{root}/keys")
-    sizes = places.groupBy("shard", "file").agg(
-        F.sum("n_tokens").alias("ids"), F.count("*").alias("documents")
-    )
-    shards = sorted(sizes.collect())
+    shards = _list_shards(written)
+    _number_copies_through(written, shards).write.parquet(f"{root}/keys")
+    places = spark.read.schema(_PLACES).parquet(f"{root}/keys")
     parts = max(len(shards), sum(shard.documents for shard in shards) // MOST_KEYS_PER_PART + 1)
-    by_part = places.drop("file").withColumn("part", _part_of_key(parts)).groupBy("part")
+    by_part = places.withColumn("part", _part_of_key(parts)).groupBy("part")
     index = dict(
         by_part.applyInArrow(lambda rows: _write_index(rows, root), "part long, file string").collect()
     )
@@ -222,6 +228,30 @@ def _write_shard(
     pa.default_memory_pool().release_unused()
 
 
+def _list_shards(written: DataFrame) -> list[Row]:
+    """One row per shard, in order: its file, its size, and the ids at its two ends."""
+    shards = written.groupBy("shard", "file").agg(
+        F.sum("n_tokens").alias("ids"),
+        F.count("*").alias("documents"),
+        F.min_by("doc_id", "offset").alias("first_id"),
+        F.max_by("doc_id", "offset").alias("last_id"),
+        (F.max_by("copy", "offset") + 1).alias("last_id_rows"),
+    )
+    return sorted(shards.collect())
+
+
+def _number_copies_through(written: DataFrame, shards: list[Row]) -> DataFrame:
+    """Each shard counts copies from 0. An id that began in an earlier shard goes on from there instead."""
+    rows_so_far, continued = Counter(), []
+    for shard in shards:
+        continued.append((shard.shard, shard.first_id, rows_so_far[shard.first_id]))
+        rows_so_far[shard.last_id] += shard.last_id_rows
+    schema = StructType.fromDDL("shard int, first_id long, earlier long")
+    joined = written.join(F.broadcast(frame_of(written.sparkSession, continued, schema)), "shard")
+    copy = "copy + IF(doc_id <=> first_id, earlier, 0) AS copy"
+    return joined.selectExpr("doc_id", copy, "shard", "offset", "n_tokens")
+
+
 def _write_index(places: pa.Table, root: str) -> pa.Table:
     part = places["part"][0].as_py()
     keys = _keys(places["doc_id"].combine_chunks(), places["copy"].to_numpy())

@@ -56,6 +56,21 @@ def test_equal_keys_are_refused():
         PerfectHash.build(np.array([[1, 0], [2, 0], [1, 0]]))
 
 
+@pytest.mark.parametrize("flooding_id", [None, 50])
+def test_an_id_on_most_rows_is_spread_over_shards_and_numbered_through(spark, tmp_path, flooding_id):
+    rng = random.Random(2)
+    flood = sorted(" ".join(prose(rng, 9)) for _ in range(700))
+    rows = [(number, "calm") for number in range(1, 100, 2)] + [(flooding_id, text) for text in flood]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store = write_token_store(documents(spark, rows), str(tmp_path), tokenizer_file(), end_id=2)
+
+    sizes = [shard.stat().st_size for shard in tmp_path.glob("ids-*.bin")]
+    assert max(sizes) < sum(sizes) / 4
+    read = store.read(store.keys(spark)).collect()
+    found = {row.copy: np.frombuffer(row.ids, "<u4").tolist() for row in read if row.doc_id == flooding_id}
+    assert len(read) == len(rows) and found == {copy: [*ids, 2] for copy, ids in enumerate(plain_ids(flood))}
+
+
 @pytest.mark.parametrize(("end_id", "id_type"), [(2, "<u2"), (70_000, "<u4")])
 def test_odd_rows_come_back_in_order_in_bulk_and_one_by_one(spark, tmp_path, end_id, id_type):
     rng = random.Random(1)
@@ -69,9 +84,8 @@ def test_odd_rows_come_back_in_order_in_bulk_and_one_by_one(spark, tmp_path, end
     ids = [[*own, end_id] for own in plain_ids(text for _, text in rows)]
     keys = [(doc_id, [row[0] for row in rows[:at]].count(doc_id)) for at, (doc_id, _) in enumerate(rows)]
     shards = sorted(folder.glob("ids-*.bin"))
-    assert len(shards) > 1 and np.concatenate(
-        [np.fromfile(shard, id_type) for shard in shards]
-    ).tolist() == sum(ids, [])
+    assert len(shards) > 1
+    assert np.concatenate([np.fromfile(shard, id_type) for shard in shards]).tolist() == sum(ids, [])
 
     # What an attempt left behind that died with its executor.
     (folder / "ids-000000-lost.bin").write_bytes(b"\xff" * 99)
