@@ -11,15 +11,17 @@ one node. What varies from page to page is content, and what repeats is template
 Branches of low importance throughout are removed from every page. A host with one or two pages has no
 measurable template, and neither have reader comments, so what the markup itself calls furniture goes too.
 
-The merge is two aggregations with partial sums, so a host's pages never meet in one task. Only its recurring
-nodes do: at most 1 / ``RECURRING_SHARE`` times the nodes of its average page.
+The merge is two aggregations with partial sums, so a host's pages never meet in one task. Every node that
+``RECURRING_PAGES`` pages share is judged, however large its host. A large tree is judged in steps from the
+leaves up, with wide levels dealt over many tasks, and its noise is joined to the pages node by node.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.columns import text_of
@@ -28,13 +30,19 @@ from daybook.llm.words import sliced
 from daybook.operators.partitioning import skew_join
 from daybook.sources.scratch import materialize
 
-RECURRING_PAGES, RECURRING_SHARE = 3, 0.005
+RECURRING_PAGES = 3
 ATTENUATION = 0.9
 NOISE_THRESHOLD = 0.75
 
 # An element is never noise if more of its text than this lies in branches too rare to measure.
 UNMEASURED_SHARE = 0.05
 
+# About how many nodes one task judges, and how many noisy ones go to all pages of a host as one list.
+# They decide how the work is spread and change no result.
+TASK_NODES = 50_000
+LISTED_NODES = 256
+
+_JUDGED = "host string, node long, parent long, characters long, importance double, noisy boolean"
 _OBSERVATIONS = (
     "host string, node long, parent long, depth long, is_text boolean, feature long, "
     "pages long, characters long, link_characters long"
@@ -52,10 +60,7 @@ def extract_main_text(pages: DataFrame, threshold: float = NOISE_THRESHOLD) -> D
     hosted = pages.select(
         "page_id", "url", _host(text_of("url")).alias("host"), text_of("html").alias("text")
     )
-    sites = site_style_trees(hosted.dropna(subset="host")).groupBy("host")
-    noise = materialize(
-        sites.applyInArrow(lambda nodes: _noisy_branches(nodes, threshold), "host string, noise array<long>")
-    )
+    noise = _noisy_branches(site_style_trees(hosted.dropna(subset="host")), threshold)
 
     @F.arrow_udf("string")
     def cleaned(htmls: pa.Array, noises: pa.Array) -> pa.Array:
@@ -64,8 +69,7 @@ def extract_main_text(pages: DataFrame, threshold: float = NOISE_THRESHOLD) -> D
             pa.string(),
         )
 
-    with_noise = skew_join(hosted, noise, ["host"], "left")
-    return with_noise.select("page_id", "url", cleaned("text", "noise").alias("text"))
+    return _with_noise(hosted, noise).select("page_id", "url", cleaned("text", "noise").alias("text"))
 
 
 def site_style_trees(pages: DataFrame) -> DataFrame:
@@ -84,12 +88,10 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
         )
         .where(F.col("pages") >= RECURRING_PAGES)
     )
-    hosts = nodes.where(F.col("node") == ROOT).selectExpr("host", "pages AS host_pages")
-    recurring = skew_join(nodes, hosts, ["host"], "inner").where(f"pages >= host_pages * {RECURRING_SHARE}")
     content = "(1 - spread / ln(pages)) * (1 - link_characters / characters)"
     presentation = "1 - sameness / (pages * ln(pages))"
     importance = f"round(IF(is_text, {content}, {presentation}), 9) AS importance"
-    return recurring.selectExpr(*node, "pages", "features", "characters", importance)
+    return nodes.selectExpr(*node, "pages", "features", "characters", importance)
 
 
 def _host(url: Column) -> Column:
@@ -125,27 +127,93 @@ def _observations(html: str) -> Iterator[tuple]:
         characters[parent] += characters[node]
 
 
-def _noisy_branches(tree: pa.Table, threshold: float) -> pa.Table:
-    """The topmost nodes of one site in whose whole branch nothing reaches the threshold."""
-    nodes = tree.sort_by([("depth", "descending"), ("node", "ascending")]).to_pylist()
-    texts = [
-        (node["characters"] * node["importance"], node["importance"]) for node in nodes if node["is_text"]
-    ]
-    limit = threshold * max(texts, default=(0, 0))[1]
-    children, noisy = defaultdict(list), set()
-    for node in nodes:
-        below = children[node["node"]]
-        unmeasured = node["characters"] - sum(child["characters"] for child in below)
-        if below:
+def _noisy_branches(nodes: DataFrame, threshold: float) -> DataFrame:
+    """The ``host`` and ``node`` of the topmost nodes in whose whole branch nothing reaches the threshold."""
+    levels = materialize(_levels(nodes, threshold))
+    steps = []
+    for step in range(1, (levels.agg(F.max("step")).first()[0] or 1) + 1):
+        due = skew_join(nodes, levels.where(F.col("step") == step), ["host", "depth"], "inner")
+        if steps:
+            due = skew_join(due, _sums_by_parent(steps[-1]), ["host", "node"], "left")
+        dealt = due.withColumn("share", F.pmod("node", "shares")).groupBy("host", "share")
+        steps.append(materialize(dealt.applyInArrow(_judge, _JUDGED)))
+    noisy = reduce(DataFrame.union, steps).where("noisy")
+    parents = noisy.selectExpr("host", "node AS parent")
+    return materialize(skew_join(noisy, parents, ["host", "parent"], "left_anti").select("host", "node"))
+
+
+def _levels(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Per ``host`` and ``depth``, the ``step`` that judges it, in how many ``shares`` and by what ``limit``.
+
+    Counted from the leaves, levels within one run of ``TASK_NODES`` nodes share a step. Any other level has
+    its own. So a deep, narrow tree takes few steps, and a wide level can be split anywhere.
+    """
+    levels = nodes.groupBy("host", "depth").agg(
+        F.count("*").alias("width"),
+        F.expr("max(struct(characters * importance, importance)) FILTER (WHERE is_text) AS main"),
+    )
+    site, width = Window.partitionBy("host"), F.col("width")
+    end = F.sum(width).over(site.orderBy(F.desc("depth")))
+    placed = levels.withColumn("runs", F.floor((end - width) / TASK_NODES) + F.floor(end / TASK_NODES))
+    return placed.select(
+        "host",
+        "depth",
+        F.dense_rank().over(site.orderBy("runs")).alias("step"),
+        F.ceil(width / TASK_NODES).alias("shares"),
+        F.coalesce(F.max("main").over(site)["importance"] * threshold, F.lit(0.0)).alias("limit"),
+    )
+
+
+def _sums_by_parent(judged: DataFrame) -> DataFrame:
+    """What each ``node`` needs to know of the judged children ``below`` it."""
+    sums = [F.sum(name).alias(name) for name in ("characters", "importance")]
+    below = F.struct(F.count("*").alias("children"), F.count_if("noisy").alias("noisy"), *sums)
+    return judged.groupBy("host", F.col("parent").alias("node")).agg(below.alias("below"))
+
+
+def _judge(levels: pa.Table) -> pa.Table:
+    """The composite importance of nodes in adjacent levels of one site, and whether each is all noise."""
+    levels = levels.sort_by([("depth", "descending"), ("node", "ascending")])
+    sums, importances, verdicts = defaultdict(Counter), [], []
+    for node in levels.to_pylist():
+        below = node.get("below") or sums.pop(node["node"], Counter())
+        importance, characters = node["importance"], node["characters"]
+        if below["children"]:
             inherited = ATTENUATION ** node["features"]
-            of_children = sum(child["importance"] for child in below) / len(below)
-            node["importance"] += inherited * (of_children - node["importance"])
-        is_measured = node["is_text"] or unmeasured <= UNMEASURED_SHARE * node["characters"]
-        if node["importance"] < limit and is_measured and all(child["node"] in noisy for child in below):
-            noisy.add(node["node"])
-        children[node["parent"]].append(node)
-    topmost = [node["node"] for node in nodes if node["node"] in noisy and node["parent"] not in noisy]
-    return pa.table({"host": tree["host"][:1], "noise": pa.array([topmost], pa.list_(pa.int64()))})
+            importance += inherited * (below["importance"] / below["children"] - importance)
+        is_measured = node["is_text"] or characters - below["characters"] <= UNMEASURED_SHARE * characters
+        noisy = importance < node["limit"] and is_measured and below["noisy"] == below["children"]
+        sums[node["parent"]].update(children=1, noisy=noisy, characters=characters, importance=importance)
+        importances.append(importance)
+        verdicts.append(noisy)
+    kept = {name: levels[name] for name in ("host", "node", "parent", "characters")}
+    return pa.table(kept | {"importance": importances, "noisy": verdicts})
+
+
+def _with_noise(pages: DataFrame, noise: DataFrame) -> DataFrame:
+    """Each page with ``noise``: all of its host's if that is a short list, or else the nodes that it has."""
+    large = materialize(noise.groupBy("host").count().where(F.col("count") > LISTED_NODES).select("host"))
+    listed = F.collect_set("node").alias("noise")
+    by_host = materialize(skew_join(noise, large, ["host"], "left_anti").groupBy("host").agg(listed))
+    if large.isEmpty():
+        return skew_join(pages, by_host, ["host"], "left")
+
+    @F.arrow_udf("array<long>")
+    def nodes_of(htmls: pa.Array) -> pa.Array:
+        return pa.array((_page_nodes(html.as_py()) for html in htmls), pa.list_(pa.int64()))
+
+    of_small = skew_join(skew_join(pages, large, ["host"], "left_anti"), by_host, ["host"], "left")
+    of_large = skew_join(pages, large, ["host"], "left_semi").withColumn("digest", F.sha2("text", 256))
+    page = ["host", "digest"]
+    nodes = of_large.select(*page, F.explode_outer(nodes_of("text")).alias("node"))
+    by_page = materialize(skew_join(nodes, noise, ["host", "node"], "left_semi").groupBy(page).agg(listed))
+    return of_small.unionByName(skew_join(of_large, by_page, page, "left").drop("digest"))
+
+
+def _page_nodes(html: str) -> list[int]:
+    elements, blocks = read_page(html)
+    texts = {node_id(block.element.node, "#text") for block in blocks}
+    return list(texts.union(element.node for element in elements))
 
 
 def _main_text(html: str, noise: set[int]) -> str:

@@ -8,6 +8,7 @@ import re
 import pyarrow as pa
 import pytest
 
+from daybook.llm import style_tree
 from daybook.llm.page_tree import read_page
 from daybook.llm.queries import page_texts
 from daybook.llm.style_tree import extract_main_text, site_style_trees
@@ -65,6 +66,41 @@ def test_a_template_is_learnt_per_host_without_help_from_the_markup(spark):
     assert "Harbour News" in elsewhere
 
 
+def test_a_small_section_of_a_large_host_loses_its_template(spark):
+    rng = random.Random(2)
+    articles = [[" ".join(prose(rng, 12)) for _ in range(3)] for _ in range(40)]
+    stories = [" ".join(prose(rng, 5)) for _ in range(12_000)]
+    markup = [unmarked_page(rng, article) for article in articles] + [f"<p>{story}" for story in stories]
+    found = texts_of(spark, [("//news.example", page) for page in markup])
+    assert found[:40] == list(map("\n".join, articles))
+    assert found[40:] == stories
+
+
+def test_text_that_few_pages_have_inside_the_template_is_judged_and_kept(spark):
+    notes = [f"<div class=n>note {number}</div>" for number in range(3)] + [""] * 1000
+    markup = [f"<div class=a>Harbour News{note}</div><p>story {number}" for number, note in enumerate(notes)]
+    found = texts_of(spark, [("//news.example", page) for page in markup])
+    assert found[:4] == ["note 0\nstory 0", "note 1\nstory 1", "note 2\nstory 2", "story 3"]
+
+
+def test_a_tree_spread_over_steps_and_tasks_is_judged_as_a_whole(spark, monkeypatch):
+    monkeypatch.setattr(style_tree, "TASK_NODES", 4)
+    monkeypatch.setattr(style_tree, "LISTED_NODES", 1)
+    rng = random.Random(3)
+    articles = [[" ".join(prose(rng, 12)) for _ in range(3)] for _ in range(40)]
+    markup = [unmarked_page(rng, article) for article in articles]
+    # Only the verdict on the branch around it can remove what a single page has.
+    markup[0] = markup[0].replace("Harbour News", "Harbour News<div class=z>Gale</div>")
+    rows = [("//news.example", page) for page in [*markup, markup[1], None]] + [(None, "plain")]
+    rows += [("//small.example", f"<div>Menu</div><p>{number}") for number in range(3)]
+    assert texts_of(spark, rows) == [*map("\n".join, [*articles, articles[1]]), "", "plain", "0", "1", "2"]
+
+
+def test_a_very_deep_template(spark):
+    rows = [("//deep.example", f"{'<div>' * 5000}Menu<p>{number}") for number in range(3)]
+    assert texts_of(spark, rows) == ["0", "1", "2"]
+
+
 def test_importance_is_one_less_the_entropy_of_a_blocks_spread(spark):
     rows = [("site", f"<h1>same</h1><h2>half {number % 2}</h2><h3>own {number}</h3>") for number in range(16)]
     nodes = site_style_trees(table(spark, rows, host=pa.string(), text=pa.string()))
