@@ -6,11 +6,15 @@ zero. Weights can't be negative, so no amount of harmless text hides an insult.
 value is how much it leans towards toxic texts (after Wang and Manning, 2012). Otherwise common words would
 pick up small weights, which add up to a false alarm in a long text.
 
-Shards of a bounded sample are learnt side by side and their weights averaged. Scoring is a single pass
+Shards of a bounded sample are hashed and counted side by side, and the leanings come from the whole sample.
+One learner then steps through the features that lean, so the model doesn't depend on the number of shards:
+an average of several learners would weaken the insults of which each sees few. Scoring is a single pass
 with the non-zero weights broadcast.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from tempfile import TemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.arrays import GOLDEN, run_bounds, scramble
 from daybook.llm.columns import text_function, text_of
-from daybook.llm.words import plain_words, text_slices
+from daybook.llm.words import plain_words, sliced
 from daybook.sources.scratch import materialize
 
 # Words hash to the first range of 2^21 features, stems, pairs and skip-grams to the second. Then the bias.
@@ -51,10 +55,10 @@ class Ftrl:
     l2: float = 0.0
     epochs: int = 4
 
-    def fit(self, examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    def fit(self, examples: list[np.ndarray], labels: np.ndarray, leanings: np.ndarray) -> np.ndarray:
         """The weight of every feature, learnt from the distinct features of each example and its 0 or 1."""
         pulls, squares = np.zeros((2, BIAS + 1), np.float32)
-        leanings, random = _leanings(examples, labels), np.random.default_rng(0)
+        random = np.random.default_rng(0)
         for _ in range(self.epochs):
             for number in random.permutation(len(examples)):
                 features = np.append(examples[number], BIAS)
@@ -115,24 +119,27 @@ def train_toxicity_model(
     usable = labels.select("doc_id", F.col("toxic").cast("int")).dropna().where("toxic IN (0, 1)")
     chosen = usable.orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_rows)
     sample = materialize(docs.select("doc_id", text_of().alias("text")).join(F.broadcast(chosen), "doc_id"))
-    size = sample.agg(F.sum(F.octet_length("text") + 1)).first()[0]
+    size, texts, toxic = sample.agg(F.sum(F.octet_length("text") + 1), F.count("*"), F.sum("toxic")).first()
     if not size:
         return ToxicityModel(np.array([BIAS]), np.array([-np.inf]))
 
-    def learn(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "toxic", "text")])
-        texts, examples = rows["text"].combine_chunks(), []
-        for part in text_slices(texts):
-            owners, features = hashed_features(texts[part])
-            examples += np.split(features, np.searchsorted(owners, np.arange(1, part.stop - part.start)))
-        weights = learner.fit(examples, rows["toxic"].to_numpy())
-        return pa.table({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
+    shards = sample.coalesce(size // SHARD_BYTES + 1)
+    shared = docs.sparkSession.sparkContext.broadcast(_leanings(shards, toxic / max(texts - toxic, 1)))
 
-    shards = size // SHARD_BYTES + 1
-    dealt = sample.withColumn("shard", F.pmod(F.hash("doc_id", "text"), F.lit(shards)))
-    learnt = dealt.groupBy("shard").applyInArrow(learn, "feature long, weight float")
-    averaged = learnt.groupBy("feature").agg((F.sum("weight") / shards).alias("weight"))
-    return ToxicityModel(*(column.to_numpy() for column in averaged.toArrow().sort_by("feature").columns))
+    def leaning_features(texts: pa.Array) -> pa.Array:
+        owners, features = hashed_features(texts)
+        leans = shared.value[features] > 0
+        bounds = np.searchsorted(owners[leans], np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(bounds, features[leans])
+
+    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = learner.fit(*_spooled(batches), shared.value)
+        yield pa.record_batch({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
+
+    examples = sample.withColumn("features", text_function(leaning_features, "array<int>")(F.col("text")))
+    ordered = examples.drop("text").repartition(1).sortWithinPartitions("doc_id", "toxic", "features")
+    learnt = ordered.mapInArrow(learn, "feature long, weight float")
+    return ToxicityModel(*(column.to_numpy() for column in learnt.toArrow().columns))
 
 
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -150,19 +157,43 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return distinct >> HASH_BITS + 1, (distinct & BIAS - 1).astype(np.int32)
 
 
-def _leanings(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+def _leanings(shards: DataFrame, usual_odds: float) -> np.ndarray:
     """Per feature, 0 if its texts are no more often toxic than others, and up to 1 if all of them are."""
-    harmless, toxic = counts = np.zeros((2, BIAS + 1), np.float32)
-    for features, label in zip(examples, labels):
-        counts[label, features] += 1
-    usual_odds = float(labels.sum() / max(len(labels) - labels.sum(), 1))
-    leanings = np.maximum(toxic - usual_odds * harmless, 0) / (toxic + harmless + PRIOR_EXAMPLES)
+    counts = shards.mapInArrow(_count_texts, "feature long, harmless int, toxic int")
+    totals = counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("harmless", "toxic")))
     # One toxic text alone proves nothing about its words, and each harmless one casts doubt.
-    leanings *= (toxic > 1) * toxic / np.maximum(toxic + harmless, 1)
+    features, *held_by = (column.to_numpy() for column in totals.where("toxic > 1").toArrow().columns)
+    harmless, toxic = np.array(held_by, np.float32)
+    leanings = np.zeros(BIAS + 1, np.float32)
+    leanings[features] = np.maximum(toxic - usual_odds * harmless, 0) / (toxic + harmless + PRIOR_EXAMPLES)
+    leanings[features] *= toxic / (toxic + harmless)
     leanings[1 << HASH_BITS :] *= SECOND_RANGE_VALUE
     leanings[BIAS] = 1
     return leanings
 
 
+def _count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many harmless and toxic texts of one shard hold each feature."""
+    harmless, toxic = counts = np.zeros((2, BIAS), np.int32)
+    for rows in sliced(batches):
+        owners, features = hashed_features(rows["text"])
+        np.add.at(counts.ravel(), rows["toxic"].to_numpy()[owners] * BIAS + features, np.int32(1))
+    seen = np.flatnonzero(counts.any(axis=0))
+    yield pa.record_batch({"feature": seen, "harmless": harmless[seen], "toxic": toxic[seen]})
+
+
+def _spooled(batches: Iterable[pa.RecordBatch]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The ``features`` of each row, mapped from a file so that they needn't fit in memory, and the labels."""
+    sizes, labels = [], []
+    with TemporaryFile() as spool:
+        for rows in batches:
+            spool.write(rows["features"].flatten().to_numpy())
+            sizes += rows["features"].value_lengths().to_pylist()
+            labels += rows["toxic"].to_pylist()
+        spool.flush()
+        features = np.asarray(np.memmap(spool, np.int32, "r") if any(sizes) else [], np.int32)
+    return np.split(features, np.cumsum(sizes)[:-1]), np.array(labels)
+
+
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margin))

@@ -58,6 +58,22 @@ def test_words_pairs_and_skip_grams_are_learnt_with_few_weights(spark, monkeypat
     assert len(learnt.features) < 1000
 
 
+def test_a_rare_insult_is_learnt_alike_from_any_number_of_shards(spark, monkeypatch):
+    rng = random.Random(3)
+    rare = [(5000 + number, " ".join([*rng.choices(VOCABULARY, k=20), "snarfle"]), 1) for number in range(6)]
+    rows = [*labelled_texts(3000, seed=1), *rare]
+    whole = trained(spark, rows)
+    monkeypatch.setattr(toxicity, "SHARD_BYTES", 50_000)
+    sharded = trained(spark, rows)
+    assert sharded.drop_toxic(documents(spark, [(1, "what a snarfle")])).isEmpty()
+    assert sharded.features.tolist() == whole.features.tolist()
+    assert sharded.weights.tolist() == whole.weights.tolist()
+
+
+def test_a_single_toxic_text_teaches_only_the_bias(spark):
+    assert trained(spark, [(0, "grimble", 1)]).features.tolist() == [toxicity.BIAS]
+
+
 def test_the_order_of_the_rows_does_not_change_the_model(spark, model):
     again = trained(spark, list(labelled_texts(3000, seed=1))[::-1])
     assert (again.features.tolist(), again.weights.tolist()) == (
