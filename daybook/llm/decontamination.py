@@ -1,26 +1,37 @@
 """Finding the documents that hold a benchmark item, word for word or lightly edited.
 
-The items are indexed by their CGK embeddings (see ``cgk``) and the index goes to the documents, which are
-never shuffled. A benchmark too large for one index is taken in blocks, with one pass over the corpus each.
+Tasks index the items by their CGK embeddings (see ``cgk``) and the index goes to the documents, which are
+read once and never shuffled. A benchmark too large for one index is indexed in blocks. Tasks then read these
+in turn from the shared folder, through Arrow's file systems, for each batch of documents.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.llm.arrays import portions
 from daybook.llm.cgk import ItemIndex
-from daybook.llm.columns import id_of, text_function, text_of
-from daybook.llm.words import plain_words
+from daybook.llm.columns import id_of, text_of
+from daybook.llm.words import plain_words, text_slices
 from daybook.sources.scratch import materialize
 
 EDIT_SHARE = 0.2
 RECALL = 0.99
 
-# Bounds the index that is built in one place and sent to the tasks. It takes about 100 bytes per character.
+# Bounds the index that a task builds or searches at a time. It takes about 100 bytes per character.
 BLOCK_CHARACTERS = 1 << 19
+BLOCKS_PER_TASK = 4
 
+# An index is stored in parts, because Parquet's writer and reader buffer many rows.
+PART_BYTES = 1 << 18
+
+_Block = tuple[list[int | None], ItemIndex]
 _MATCH = pa.struct([("item_id", pa.int64()), ("edits", pa.int32())])
 _MATCHES = "array<struct<item_id:long, edits:int>>"
 
@@ -41,54 +52,74 @@ def find_benchmark_items(
     Null and empty texts hold nothing, and items without words are in nothing. Rows are searched one by one,
     so ids may be null or repeat; a repeated item is listed once. Other columns are ignored.
     """
-    found = _with_matches(docs, F.col("doc_id"), _searches(benchmark, edit_share, recall, block_characters))
-    return found.select(
-        F.col("row").alias("doc_id"), F.sort_array(F.array_distinct("matches")).alias("matches")
-    )
+    matches = _matches(benchmark, edit_share, recall, block_characters)
+    return docs.select("doc_id", F.sort_array(F.array_distinct(matches)).alias("matches"))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE, recall: float = RECALL
 ) -> DataFrame:
     """The documents in which ``find_benchmark_items`` finds nothing, with all their columns."""
-    found = _with_matches(docs, F.struct("*"), _searches(benchmark, edit_share, recall, BLOCK_CHARACTERS))
-    return found.where(F.size("matches") == 0).select("row.*")
+    return docs.where(F.size(_matches(benchmark, edit_share, recall, BLOCK_CHARACTERS)) == 0)
 
 
-def _with_matches(docs: DataFrame, row: Column, searches: Iterator[Column]) -> DataFrame:
-    """Each pass but the last is written out, so that only one index is in use at a time."""
-    rows = docs.select(row.alias("row"), text_of().alias("text"), F.array().cast(_MATCHES).alias("matches"))
-    for number, search in enumerate(searches):
-        rows = (materialize(rows) if number else rows).withColumn("matches", F.concat("matches", search))
-    return rows
+def _matches(benchmark: DataFrame, edit_share: float, recall: float, block_characters: int) -> Column:
+    """The column that lists the items in ``text``."""
+    if not (0 <= edit_share < 1 and 0 < recall < 1):
+        raise ValueError("the edit share must be in [0, 1) and the recall in (0, 1)")
+    blocks = _block_source(_stored_blocks(benchmark, edit_share, recall, block_characters))
 
+    @F.arrow_udf(_MATCHES)
+    def matches_of(texts: pa.Array) -> pa.Array:
+        matches = [[] for _ in range(len(texts))]
+        for item_ids, index in blocks():
+            for part in text_slices(texts):
+                for (text, item), edits in index.search(plain_words(texts[part])).items():
+                    matches[part.start + text].append((item_ids[item], edits))
+        return pa.array(matches, pa.list_(_MATCH))
+
+    return matches_of(text_of())
 
-def _searches(
+
+def _stored_blocks(
     benchmark: DataFrame, edit_share: float, recall: float, block_characters: int
-) -> Iterator[Column]:
-    """For each block of items, the column that lists those in ``text``."""
-    if not (0 <= edit_share < 1 and 0 < recall < 1):
-        raise ValueError("the edit share must be in [0, 1) and the recall in (0, 1)")
+) -> DataFrame:
+    """The item ids and index of each block, pickled, as rows of one ``part`` each up to the ``last``."""
+
+    def embed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in portions(pc.utf8_length(batch["text"]).to_numpy() + 1, block_characters):
+                index = ItemIndex(plain_words(batch["text"][block]), edit_share, recall)
+                data = cloudpickle.dumps((batch["item_id"][block].to_pylist(), index))
+                for start in range(0, len(data), PART_BYTES):
+                    end = start + PART_BYTES
+                    yield pa.record_batch({"part": [data[start:end]], "last": [end >= len(data)]})
+
     items = benchmark.select(id_of("item_id"), text_of().alias("text"))
-    block, size = [], 0
-    for item in items.hint("rebalance").toLocalIterator():
-        block.append(item)
-        size += len(item.text) + 1
-        if size >= block_characters:
-            yield _search(block, edit_share, recall)
-            block, size = [], 0
-    if block:
-        yield _search(block, edit_share, recall)
+    size = items.agg(F.sum(F.length("text") + 1)).first()[0] or 0
+    dealt = items.repartition(size // (BLOCKS_PER_TASK * block_characters) + 1)
+    return materialize(dealt.mapInArrow(embed, "part binary, last boolean"))
 
 
-def _search(items: list[tuple[int, str]], edit_share: float, recall: float) -> Column:
-    item_ids, item_texts = zip(*items)
-    index = ItemIndex(plain_words(pa.array(item_texts, pa.string())), edit_share, recall)
+def _block_source(stored: DataFrame) -> Callable[[], Iterable[_Block]]:
+    """How a task gets the blocks: a single one is sent along, and more are read one at a time."""
+    if stored.where(F.col("last")).count() <= 1:
+        parts = stored.toArrow().to_batches()
+        return lambda: _unpickled(parts)
+    files = sorted(stored.inputFiles())
+    return lambda: _unpickled(batch for address in files for batch in _read_parts(address))
+
+
+def _read_parts(address: str) -> Iterator[pa.RecordBatch]:
+    system, path = fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
+    with system.open_input_file(path) as file:
+        yield from pq.ParquetFile(file, buffer_size=PART_BYTES).iter_batches(batch_size=16)
 
-    def matches_of(texts: pa.Array) -> pa.Array:
-        matches = [[] for _ in range(len(texts))]
-        for (text, item), edits in index.search(plain_words(texts)).items():
-            matches[text].append((item_ids[item], edits))
-        return pa.array(matches, pa.list_(_MATCH))
 
-    return text_function(matches_of, _MATCHES)(F.col("text"))
+def _unpickled(batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
+    data = bytearray()
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        data += row["part"]
+        if row["last"]:
+            block, data = cloudpickle.loads(data), bytearray()
+            yield block

@@ -101,6 +101,20 @@ def test_odd_rows_odd_items_and_a_very_long_text(spark, block_characters):
     assert bag(drop_contaminated(docs, items)) == bag(documents(spark, ODD_ROWS))
 
 
+def test_a_benchmark_of_many_blocks_stays_in_the_tasks_and_takes_one_scan(spark, tmp_path, monkeypatch):
+    rng = random.Random(5)
+    items = [(number, " ".join(prose(rng, 20))) for number in range(30)]
+    folder = str(tmp_path / "docs")
+    documents(spark, [(number, f"before {text} after") for number, text in items]).write.parquet(folder)
+    docs = spark.read.parquet(folder)
+    with monkeypatch.context() as patch:
+        for fetch in ("toLocalIterator", "toArrow"):
+            patch.setattr(type(docs), fetch, lambda *_: pytest.fail("the items left the tasks"))
+        found = find_benchmark_items(docs, benchmark(spark, items), block_characters=500)
+    assert sorted(found.inputFiles()) == sorted(docs.inputFiles())
+    assert dict(found.collect()) == {number: [(number, 0)] for number, _ in items}
+
+
 def test_empty_tables(spark):
     assert find_benchmark_items(documents(spark, []), benchmark(spark, [(1, "an item")])).isEmpty()
     for items in ([], [(1, None)]):
