@@ -81,7 +81,7 @@ class LandingFolder:
 
     Records end with LF or CRLF, in any mix, or all with CR if the header does. Since a line break may
     lie inside quotes, Spark gives each file to one task. So a large day should land as a folder of parts
-    under the file's name. Each part has its own header.
+    under the file's name. Each part has its own header, and is gzipped if its name ends in ``.gz``.
     """
 
     spark: SparkSession
@@ -119,7 +119,7 @@ class LandingFolder:
                 continue
             try:
                 for part in folder.parts(name):
-                    layout = self._layout(folder.head(part, LONGEST_HEADER_BYTES))
+                    layout = self._layout(folder.head(part, LONGEST_HEADER_BYTES, unpack=True))
                     if layout.header:
                         parts[batch].append(_Part(layout, f"{self.root}/{feed.folder}/{part}"))
             except (*_JVM_ERRORS, ValueError) as error:

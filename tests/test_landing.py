@@ -1,5 +1,6 @@
 """Reading CSV files, from a landing folder and from a table of uploads. All files are made up."""
 
+import gzip
 import random
 from datetime import date, datetime
 from decimal import Decimal
@@ -139,6 +140,28 @@ def test_each_part_is_read_by_its_own_header(spark, tmp_path):
     assert values(records, "amount", "discount") == [(100, 1), (200, 2)]
 
 
+def test_gzipped_parts_are_read_beside_plain_and_empty_ones(spark, tmp_path):
+    put_file(tmp_path, f"{BOOKINGS.key('day')}/1.csv", "amount,hotel_name\n100,Inn\n")
+    day = tmp_path / BOOKINGS.key("day")
+    (day / "2.csv.gz").write_bytes(gzip.compress('hotel_name,amount\r\n"Château\nInn",200\r\n'.encode()))
+    (day / "3.csv.gz").write_bytes(gzip.compress(b""))
+    (day / "4.csv.gz").write_bytes(b"")
+    records = LandingFolder(spark, str(tmp_path)).records(BOOKINGS, ["day"])
+    assert values(records, "amount", "hotel_name") == [(100, "Inn"), (200, "Château\nInn")]
+
+
+@pytest.mark.parametrize("kept_share", [0.001, 0.9])
+def test_a_gzipped_part_that_breaks_off_fails_its_own_batch(spark, tmp_path, kept_share):
+    whole = gzip.compress(csv_text(["booking_id"], [[number] for number in range(50_000)]).encode())
+    # The damage is made up for the test.
+    for batch, content in {"sound": whole, "cut": whole[: int(len(whole) * kept_share)]}.items():
+        (tmp_path / BOOKINGS.key(batch)).mkdir(parents=True)
+        (tmp_path / BOOKINGS.key(batch) / "1.csv.gz").write_bytes(content)
+    with pytest.raises(UnreadableFiles) as raised:
+        LandingFolder(spark, str(tmp_path)).records(BOOKINGS, ["sound", "cut"])
+    assert list(raised.value.reasons) == ["cut"]
+
+
 def test_a_quote_that_never_closes_fails_its_own_batch_and_is_not_cut(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(landing, "LONGEST_FIELD_CHARACTERS", 1000)
     put_file(tmp_path, BOOKINGS.key("sound"), "booking_id,hotel_name\n1,Inn\n")
